@@ -1,0 +1,78 @@
+"""How well the zones of a given map fit the trips."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridegrid.functions.distance import great_circle_miles
+from ridegrid.functions.grid import cell_coordinates
+from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.zoning import ZoneMap
+from ridegrid.workspace import materialise
+
+_ZONE = ["trip_end", "zone_id"]
+
+
+def zones_in_use(cells: DataFrame, zones: ZoneMap) -> DataFrame:
+    """Each zone that has trips, with its load and how far its trips are from its centre."""
+    return (
+        zones.describe(zones.assign_cells(cells))
+        .where("zone_id IS NOT NULL")
+        .select("*", *cell_coordinates())
+        .withColumn("miles", great_circle_miles("cell_lon", "cell_lat", "lon", "lat"))
+        .groupBy(_ZONE)
+        .agg(
+            F.expr("sum(trips) AS trips"),
+            F.expr("count(*) AS cells"),
+            F.expr("sum(miles * trips) / sum(trips) AS avg_miles"),
+            F.expr("max(miles) AS max_miles"),
+        )
+    )
+
+
+def zone_silhouette(cells: DataFrame, zones: ZoneMap) -> DataFrame:
+    """The mean silhouette of each zone's trips, from -1 (misplaced) to 1 (compact and apart).
+
+    Distances are squared degrees. The mean of those from a point to a zone's trips is its squared
+    distance to their mean plus their variance, so no two trips are ever compared.
+    """
+    zoned = materialise(zones.assign_cells(cells).where("zone_id IS NOT NULL"))
+    # Whole-number sums keep the variance exact, though it is tiny beside the squared coordinates.
+    shapes = (
+        zoned.withColumn("weight", F.expr("cast(trips AS DECIMAL(18, 0))"))
+        .groupBy(_ZONE)
+        .agg(
+            F.expr("sum(trips) AS size"),
+            F.expr("sum(weight * x) AS sum_x"),
+            F.expr("sum(weight * y) AS sum_y"),
+            F.expr("sum(weight * x * x + weight * y * y) AS sum_squares"),
+        )
+        .selectExpr(
+            "trip_end",
+            "struct(zone_id, size, double(sum_x) / size AS x, double(sum_y) / size AS y,"
+            " double(size * sum_squares - sum_x * sum_x - sum_y * sum_y) / size / size AS variance)"
+            " AS shape",
+        )
+        .groupBy("trip_end")
+        .agg(F.expr("collect_list(shape) AS shapes"))
+    )
+
+    def mean_gap(shape: str) -> str:
+        return f"(pow(x - {shape}.x, 2) + pow(y - {shape}.y, 2) + {shape}.variance)"
+
+    others = "filter(shapes, shape -> shape.zone_id != zone_id)"
+    silhouette = "nvl(try_divide(outside - inside, greatest(inside, outside)), 0)"
+    return (
+        lookup_join(zoned, shapes, ["trip_end"])
+        .selectExpr("*", "filter(shapes, shape -> shape.zone_id = zone_id)[0] AS own")
+        .selectExpr(
+            *_ZONE,
+            "trips",
+            f"try_divide({mean_gap('own')} * own.size, own.size - 1) AS inside",
+            f"array_min(transform({others}, other -> {mean_gap('other')})) AS outside",
+        )
+        .groupBy(_ZONE)
+        .agg(
+            F.expr("sum(trips) AS trips"),
+            F.expr(f"sum(trips * {silhouette}) / sum(trips) AS silhouette"),
+        )
+    )

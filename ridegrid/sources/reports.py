@@ -1,0 +1,34 @@
+"""Reports as folders of CSV files, written by the executors."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ridegrid.sources.trip_files import CSV_DIALECT
+
+_LOG = logging.getLogger(__name__)
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write a report with a header, replacing an earlier one.
+
+    The files, taken in name order, hold the rows in the report's order. Null is an empty field,
+    empty text is ``""``, and spaces are kept.
+    """
+    report.write.options(**CSV_DIALECT).csv(
+        path,
+        mode="overwrite",
+        header=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    _LOG.info("wrote report %s", path)
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a written report."""
+    # With a null marker that no report holds, "" stays empty text and an empty field stays null.
+    return spark.read.options(**CSV_DIALECT).csv(
+        path, schema=schema, header=True, multiLine=True, nullValue="\uffff"
+    )
