@@ -9,11 +9,11 @@ ADDRESS_FIELDS = (*NAME_FIELDS, "postcode")
 
 _ADDRESS = ", ".join(f"{field}: STRING" for field in ADDRESS_FIELDS)
 _ENVELOPE = f"items ARRAY<STRUCT<address: STRUCT<{_ADDRESS}>, seal: STRING>>, fault STRING"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'fault'
+)"""
 
 
 def parse_address_json(body: str) -> Column:
@@ -24,15 +24,10 @@ def parse_address_json(body: str) -> Column:
     breaks the list or moves the seal.
     """
     seal = f"string(octet_length({body}))"
-    envelope = F.expr(f"""concat('{{"items":[', {body}, ',{{"seal":"', {seal}, '"}}]}}')""")
-
-    def address_if_intact(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == F.expr(seal))
-        return F.when(parsed["fault"].isNull() & sealed, F.get(items, 0)["address"])
-
-    # Passing the parsed value to a lambda makes Spark parse each body once, not once per use.
-    return F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), address_if_intact)[0]
+    envelope = f"""concat('{{"items":[', {body}, ',{{"seal":"', {seal}, '"}}]}}')"""
+    parsed = f"from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON})"
+    sealed = f"size({parsed}.items) = 2 AND get({parsed}.items, 1).seal = {seal}"
+    return F.expr(f"if({parsed}.fault IS NULL AND {sealed}, {parsed}.items[0].address, NULL)")
 
 
 def pick_area_name() -> Column:

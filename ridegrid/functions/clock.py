@@ -16,6 +16,11 @@ def iso_weekday(time: str) -> Column:
     return F.expr(f"weekday({time}) + 1")
 
 
+def day_name(time: str) -> Column:
+    """``Mon`` to ``Sun``. A lookup is several times faster than Spark's ``dayname``."""
+    return F.expr(f"get(array('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'), weekday({time}))")
+
+
 def date_label(time: str, pattern: str = "MM/dd/yyyy") -> Column:
     """The date as text."""
     return F.date_format(F.expr(f"date({time})"), pattern)
@@ -37,9 +42,13 @@ def seconds_between(start: str, end: str, time_zone: str | None = None) -> Colum
     By default this is what the wall clock shows. With ``time_zone`` it is the time that really
     passed there; a time that a clock change skips or repeats takes the offset before the change.
     """
+    start, end = _whole_seconds(start), _whole_seconds(end)
     if time_zone is not None:
-        start, end = (f"convert_timezone('{time_zone}', 'UTC', {time})" for time in (start, end))
-    return F.expr(f"{_whole_seconds(end)} - {_whole_seconds(start)}")
+        start, end = (
+            f"unix_seconds(to_utc_timestamp(timestamp_seconds({seconds}), '{time_zone}'))"
+            for seconds in (start, end)
+        )
+    return F.expr(f"{end} - {start}")
 
 
 def slot_number(time: str, minutes: int) -> Column:

@@ -6,7 +6,14 @@ bare year as a time. Text must have the right form here before it is cast.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 _FORMS = {
     DoubleType(): " *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *",
@@ -17,7 +24,23 @@ _FORMS = {
 
 def read_as(text: str, data_type: DataType) -> Column:
     """Text as a value of ``data_type``, or null if it isn't one."""
+    return _read(text, data_type, cast_decides="false")
+
+
+def read_fields(schema: StructType, prefix: str = "") -> dict[str, Column]:
+    """:func:`read_as` for each field of ``schema``, from the text column ``<prefix><field>``."""
+    # A cast makes no mistake on digits, points and minus signs. Nearly all rows hold nothing else
+    # in their decimal fields, and one test of the row then saves a test of each field.
+    decimals = [prefix + field.name for field in schema if field.dataType == DoubleType()]
+    plain = {DoubleType(): rf"concat_ws('', {', '.join(decimals)}) RLIKE r'\A[-.0-9]*+\z'"}
+    return {
+        field.name: _read(prefix + field.name, field.dataType, plain.get(field.dataType, "false"))
+        for field in schema
+    }
+
+
+def _read(text: str, data_type: DataType, cast_decides: str) -> Column:
     if data_type == StringType():
         return F.expr(text)
-    well_formed = rf"{text} RLIKE r'\A{_FORMS[data_type]}\z'"
+    well_formed = rf"{cast_decides} OR {text} RLIKE r'\A{_FORMS[data_type]}\z'"
     return F.expr(f"if({well_formed}, try_cast({text} AS {data_type.simpleString()}), NULL)")

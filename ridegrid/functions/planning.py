@@ -1,14 +1,14 @@
 """Keeping costly expressions from being evaluated more than once."""
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column | str) -> Column:
-    """``value`` unchanged, as a column that later filters read and don't recompute.
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with ``column`` as a value that later filters read and don't recompute.
 
     To push a filter down, Spark pastes in the formula of every column that it tests, once for each
-    mention. It can't do so past a generator, so this passes the value through one. Filters on other
-    columns still reach the scan.
+    mention. It can't do so past a generator, so this passes the column through one. Filters on
+    other columns still reach the scan.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(column, F.expr(f"explode(array({column}))"))

@@ -152,25 +152,21 @@ def dense_pickup_regions(trips: DataFrame, one_in: int = 10_000) -> DataFrame:
 
 def flow_rank(trips: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the cells, with each trip as a link from its pickup to its dropoff."""
-    links = trips.groupBy(*CELL_PAIR).agg(F.expr("count(*) AS weight"))
-    with cached(links):
-        ends = "pickup_x, pickup_y, weight, 0L, dropoff_x, dropoff_y, 0L, weight"
-        cells = materialise(
-            links.selectExpr(f"stack(2, {ends}) AS (x, y, departures, arrivals)")
-            .groupBy(*CELL)
-            .agg(F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals"))
-            .withColumn("node", cell_id())
-        )
-        scores = page_rank(
-            cells.selectExpr("node", "departures AS out_weight"),
-            links.select(
-                cell_id(*cell_of(PICKUP)).alias("source"),
-                cell_id(*cell_of(DROPOFF)).alias("target"),
-                "weight",
-            ),
-            iterations,
-            damping,
-        )
+    links = materialise(trips.groupBy(*CELL_PAIR).agg(F.expr("count(*) AS weight")))
+    ends = "pickup_x, pickup_y, weight, 0L, dropoff_x, dropoff_y, 0L, weight"
+    cells = materialise(
+        links.selectExpr(f"stack(2, {ends}) AS (x, y, departures, arrivals)")
+        .groupBy(*CELL)
+        .agg(F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals"))
+        .withColumn("node", cell_id())
+    )
+    source, target = (cell_id(*cell_of(end)) for end in TRIP_ENDS)
+    scores = page_rank(
+        cells.selectExpr("node", "departures AS out_weight"),
+        links.select(source.alias("source"), target.alias("target"), "weight"),
+        iterations,
+        damping,
+    )
     return cells.join(scores, "node").select(*cell_coordinates(), "departures", "arrivals", "score")
 
 

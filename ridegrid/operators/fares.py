@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.numbers import is_positive_finite
-from ridegrid.operators.quantiles import median, with_positions
+from ridegrid.operators.quantiles import median, sort_into_slices, with_positions
 
 
 def cost_by_distance(trips: DataFrame, last_band: int = 30) -> DataFrame:
@@ -24,7 +24,7 @@ def cost_by_distance(trips: DataFrame, last_band: int = 30) -> DataFrame:
         )
     )
     return (
-        with_positions(counts, band)
+        with_positions(sort_into_slices(counts, band), band)
         .groupBy(band)
         .agg(
             F.expr("sum(n) AS trips"),

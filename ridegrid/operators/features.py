@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import iso_weekday, seconds_between
+from ridegrid.functions.clock import day_name, iso_weekday, seconds_between
 from ridegrid.functions.distance import great_circle_miles
 from ridegrid.functions.grid import cell_of, grid_step
 from ridegrid.functions.numbers import is_positive_finite
@@ -37,7 +37,7 @@ def add_calendar(rides: DataFrame) -> DataFrame:
         {
             "pickup_date": F.expr("date(pickup_datetime)"),
             "dow": iso_weekday("pickup_datetime"),
-            "day_name": F.expr("dayname(pickup_datetime)"),
+            "day_name": day_name("pickup_datetime"),
             "pickup_hour": F.expr("hour(pickup_datetime)"),
         }
     )

@@ -74,7 +74,7 @@ def zip_flow_matrix(trips: DataFrame, places: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each reply's body by ``has_address``, the address fields, ``area`` and ``zip``."""
-    parsed = responses.withColumn("address", computed_once(parse_address_json("body")))
+    parsed = computed_once(responses.withColumn("address", parse_address_json("body")), "address")
     return _with_area_and_zip(
         parsed.selectExpr(
             "* EXCEPT (body, address)", "address IS NOT NULL AS has_address", "address.*"

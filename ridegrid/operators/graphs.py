@@ -97,21 +97,19 @@ def page_rank(
     # incoming links and has a link to every node. No iteration has to stop and fetch that sum.
     spark = nodes.sparkSession
     even_share = f"try_divide(1, {size})"
-    shares = (
+    to_nodes = (
         links.join(beside_links(nodes, "source"), "source")
         .selectExpr("source", "target", "weight / out_weight AS share")
         .union(nodes.selectExpr(f"{_POOL}L", "node", even_share))
-        .join(beside_links(nodes, "target"), "target")
-        .selectExpr(
-            "source",
-            f"explode(if(out_weight = 0, array(target, {_POOL}L), array(target))) AS target",
-            "share",
-        )
-        .union(spark.sql(f"SELECT {_POOL}L, {_POOL}L, 0D"))
-        .groupBy("source", "target")
-        .agg(F.expr("sum(share) AS share"))
-        .repartition("target" if small else "source")
     )
+    to_pool = (
+        to_nodes.join(beside_links(nodes.where("out_weight = 0"), "target"), "target")
+        .select("source", "share")
+        .union(spark.sql(f"SELECT {_POOL}L, 0D"))
+        .groupBy("source")
+        .agg(F.expr(f"{_POOL}L AS target"), F.expr("sum(share) AS share"))
+    )
+    shares = to_nodes.union(to_pool).repartition("target" if small else "source")
     base = f"if(node = {_POOL}L, {dead_ends}, 1) * {even_share}"
     scores = nodes.select("node").union(spark.sql(f"SELECT {_POOL}L"))
     scores = scores.selectExpr("node", f"{base} AS score")

@@ -13,13 +13,15 @@ partitioning, whereas hashed draws and whole-number sums give the same centres o
 import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import STEPS_PER_DEGREE
-from ridegrid.functions.literals import nested_literal
 from ridegrid.operators.nearest import with_nearest_centre
 
 Point = tuple[float, ...]
@@ -33,6 +35,9 @@ _CANDIDATES = 1000
 _START_ATTEMPTS = 4
 _START_STEPS = 10
 
+# Models of a pass are padded to the same number of centres with ones that are never nearest.
+_FAR_AWAY = 1e100
+
 
 @dataclass(frozen=True)
 class Points:
@@ -88,6 +93,11 @@ class Fit:
         return math.fsum(c.trips * math.dist(c.centre, c.mean) ** 2 for c in self.clusters)
 
 
+class _Candidates(NamedTuple):
+    positions: np.ndarray
+    weights: np.ndarray
+
+
 def fit(
     points: Points, requests: Sequence[FitRequest], max_iterations: int = MAX_ITERATIONS
 ) -> list[Fit]:
@@ -95,7 +105,8 @@ def fit(
 
     A group with fewer than ``k`` distinct points gets one centre per point.
     """
-    candidates = _draw_candidates(points, max(_CANDIDATES, *(request.k for request in requests)))
+    size = max(_CANDIDATES, *(request.k for request in requests))
+    candidates = _draw_candidates(points, {request.group for request in requests}, size)
     starts = [
         (request.group, _choose_start(candidates.get(request.group), request))
         for request in requests
@@ -167,21 +178,21 @@ def _iterate(
 def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Point]]]) -> DataFrame:
     # The centres enter as values and not as code, so every pass reuses the compiled plan.
     width = max(len(centres) for _, centres in models)
-    fields = [[f"c{number}_{axis}" for axis in points.axes] for number in range(width)]
-    by_group: dict[Hashable, list[dict]] = {}
+    fields = [[f"centre_{number}_{axis}" for axis in points.axes] for number in range(width)]
+    rows_of: dict[Hashable, list[str]] = {}
     for model, (group, centres) in enumerate(models):
-        values = {name: v for names, centre in zip(fields, centres) for name, v in zip(names, centre)}
-        by_group.setdefault(group, []).append({"model": model, **values})
-    model_type = ", ".join(["model: INT", *(f"{name}: DOUBLE" for names in fields for name in names)])
-    group_type = points.rows.schema[points.group].dataType.simpleString()
-    models_of = F.map_from_entries(
-        nested_literal(
-            [{"key": group, "value": entries} for group, entries in by_group.items()],
-            f"ARRAY<STRUCT<key: {group_type}, value: ARRAY<STRUCT<{model_type}>>>>",
+        values = [f"{degrees!r}D" for centre in centres for degrees in centre]
+        padding = [f"{_FAR_AWAY}D"] * (width * len(points.axes) - len(values))
+        rows_of.setdefault(group, []).append(f"struct({', '.join([str(model), *values, *padding])})")
+    own_models = F.coalesce(
+        *(
+            F.when(F.expr(points.group) == group, F.expr(f"array({', '.join(rows)})"))
+            for group, rows in rows_of.items()
         )
     )
-    paired = points.rows.select("*", F.inline(models_of[F.expr(points.group)]))
-    degrees = [f"{axis} / {STEPS_PER_DEGREE}D" for axis in points.axes]
+    paired = points.rows.select("*", F.inline(own_models).alias("model", *chain(*fields)))
+    # Axes are never null, and saying so keeps the generated code small enough to be compiled.
+    degrees = [f"nvl({axis} / {STEPS_PER_DEGREE}D, 0)" for axis in points.axes]
     step_sums = ", ".join(f"sum(trips * {axis})" for axis in points.axes)
     return (
         with_nearest_centre(paired, degrees, dict(enumerate(fields)), "cluster")
@@ -194,35 +205,46 @@ def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Poin
     )
 
 
-def _draw_candidates(points: Points, size: int) -> dict[Hashable, tuple[np.ndarray, np.ndarray]]:
+def _draw_candidates(points: Points, groups: set[Hashable], size: int) -> dict[Hashable, _Candidates]:
     """Per group, at most ``size`` positions to start from, and the trips that each stands for.
 
-    This is priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
+    A point is drawn for its trips and for its squared distance from the group's mean alike, so
+    neither a busy rank nor a lone far-off trip is overlooked (Bachem, Lucic and Krause, 2018). The
+    draw is priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
     """
-    axes = list(points.axes)
+    axes = points.axes
     uniform = f"((shiftrightunsigned(xxhash64({', '.join(axes)}), 11) + 1) / {2**53}D)"
-    by_priority = Window.partitionBy(points.group).orderBy(F.desc("priority"), *axes)
-    drawn = (
-        points.rows.withColumn("priority", F.expr(f"trips / {uniform}"))
-        .withColumn("place", F.row_number().over(by_priority))
-        .where(f"place <= {size}")
-        .select(points.group, "priority", "trips", *axes)
-    )
+
+    def leaders(whole: Fit) -> DataFrame:
+        (everyone,) = whole.clusters
+        variance = (whole.cost - whole.gain) / max(everyone.trips, 1) + STEPS_PER_DEGREE**-2
+        gap = " + ".join(
+            f"pow({axis} / {STEPS_PER_DEGREE}D - ({middle!r}D), 2)"
+            for axis, middle in zip(axes, everyone.mean)
+        )
+        return (
+            points.rows.where(F.expr(points.group) == whole.group)
+            .selectExpr(points.group, *axes, "trips", f"1 + ({gap}) / {variance:.2e}D AS boost")
+            .selectExpr(points.group, f"trips * boost / {uniform} AS priority", "boost", "trips", *axes)
+            .orderBy(F.desc("priority"), *axes)
+            .limit(size)
+        )
+
+    wholes = measure(points, [(group, [(0.0,) * len(axes)]) for group in groups])
     rows_of: dict[Hashable, list] = {}
-    for group, *row in drawn.collect():
+    for group, *row in reduce(DataFrame.union, map(leaders, wholes)).collect():
         rows_of.setdefault(group, []).append(row)
 
     candidates = {}
     for group, rows in rows_of.items():
-        table = np.array(sorted(rows))
-        lowest_priority = table[0, 0] if len(rows) == size else 0.0
-        candidates[group] = table[:, 2:] / STEPS_PER_DEGREE, np.maximum(table[:, 1], lowest_priority)
+        priority, boost, trips, *steps = np.array(sorted(rows)).T
+        threshold = priority[0] if len(rows) == size else 0.0
+        positions = np.column_stack(steps) / STEPS_PER_DEGREE
+        candidates[group] = _Candidates(positions, np.maximum(trips, threshold / boost))
     return candidates
 
 
-def _choose_start(
-    candidates: tuple[np.ndarray, np.ndarray] | None, request: FitRequest
-) -> list[Point]:
+def _choose_start(candidates: _Candidates | None, request: FitRequest) -> list[Point]:
     """Starting centres by weighted k-means++ (Arthur and Vassilvitskii, 2007) on the candidates."""
     if candidates is None:
         return []

@@ -1,7 +1,7 @@
 """Exact nearest-neighbour search, in three sizes.
 
 * :func:`with_nearest_centre`: many rows and a few centres. A plain expression, with no join.
-* :func:`nearest_sites` with a few points: one scan of the sites.
+* :func:`nearest_sites` with a few points: two scans of the sites, which are not shuffled.
 * :func:`nearest_sites` with many points and many sites: a search through map tiles.
 
 The tile search sums the sites up in ever finer tiles, each 1/64 of its parent. Every point starts
@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegrid.functions.distance import EARTH_RADIUS_MILES, great_circle_miles, squared_degrees
-from ridegrid.functions.literals import nested_literal
+from ridegrid.functions.literals import local_frame, nested_literal
 from ridegrid.functions.numbers import is_finite
 from ridegrid.functions.planning import computed_once
 from ridegrid.workspace import materialise
 
-# Up to this many points are served by one scan of the sites.
+# Up to this many points are served by scanning the sites.
 FEW_POINTS = 32
 # Tiles and sites are about 100 bytes each, and are broadcast up to this number.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 
 _BITS_PER_LEVEL = 3
 _FINEST_LEVEL = 15
@@ -34,7 +34,7 @@ _CHILDREN_PER_TILE = 4**_BITS_PER_LEVEL
 # Levels are summed up a few at a time, until no tile holds too many sites to try them all.
 # Level 6 is about a city block.
 _LEVEL_RUNS = (range(1, 7), range(7, 10), range(10, _FINEST_LEVEL + 1))
-_SITES_PER_TILE = 128
+_SITES_PER_TILE = 256
 # Rounding must never rule a tile out, so every bound is widened by this much.
 _SLACK = 1e-12
 
@@ -81,12 +81,16 @@ def with_nearest_centre(
         for index, number in enumerate(numbers)
     }
     branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, numbers))
+    least = f"least({', '.join(gaps)}, NULL)"
     return (
         rows.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
         .selectExpr("*", *(f"{value} AS {gap}" for gap, value in gaps.items()))
-        .selectExpr("*", f"least({', '.join(gaps)}, NULL) AS {cost}")
-        .selectExpr(f"* EXCEPT ({', '.join([*axes, *gaps])})", f"CASE {cost} {branches} END AS {name}")
-        .withColumn(name, computed_once(name))
+        .selectExpr(
+            f"* EXCEPT ({', '.join([*axes, *gaps])})",
+            f"CASE {least} {branches} END AS {name}",
+            f"{least} AS {cost}",
+        )
+        .transform(computed_once, name)
     )
 
 
@@ -112,68 +116,69 @@ def nearest_sites(
     else:
         reach = math.inf if max_distance is None else metric.straight_line(max_distance)
         best = _search(points, sites, metric, reach, broadcast_rows)
-    found = best.select("lon", "lat", "best.site_id", "best.distance").where("site_id IS NOT NULL")
+    found = best.select("lon", "lat", "best.site_id", "best.distance")
     return found if max_distance is None else found.where(F.col("distance") <= max_distance)
 
 
 def _scan(points: set[Row], sites: DataFrame, metric: Metric) -> DataFrame:
-    positions = [(f"{lon!r}D", f"{lat!r}D") for lon, lat in sorted(points)]
-    distances = {
-        f"distance_{index}": metric.distance(lon, lat, "lon", "lat")
-        for index, (lon, lat) in enumerate(positions)
-    }
-    rows = (
-        f"{lon}, {lat}, min(struct({distance} AS distance, site_id))"
-        for (lon, lat), distance in zip(positions, distances)
-    )
-    return sites.withColumns(distances).selectExpr(
-        f"stack({len(positions)}, {', '.join(rows)}) AS (lon, lat, best)"
+    """One cheap scan finds each point's shortest straight line, and a second its nearest site."""
+    axes = range(len(metric.axes))
+    positions = local_frame(sites.sparkSession, sorted(points), "lon DOUBLE, lat DOUBLE")
+    to_site = _length([f"point_{axis} - site_{axis}" for axis in axes])
+    lines = (
+        _located_sites(sites, metric)
+        .select("*", _each_row(_with_axes(positions, metric, "point")))
+        .withColumn("line", F.expr(to_site))
     )
+    shortest = lines.groupBy("lon", "lat").agg(F.expr(f"min(line) + {_SLACK} AS reach"))
+    finalists = lines.join(F.broadcast(shortest), ["lon", "lat"]).where("line <= reach")
+    return F.broadcast(_nearest_of(finalists, metric))
 
 
 def _search(
     points: DataFrame, sites: DataFrame, metric: Metric, reach: float, broadcast_rows: int
 ) -> DataFrame:
     axes = range(len(metric.axes))
-    sites = materialise(
-        sites.groupBy("lon", "lat")
-        .agg(F.expr("min(site_id) AS site_id"))
-        .selectExpr(
-            "site_id",
-            "lon AS site_lon",
-            "lat AS site_lat",
-            *(f"{value} AS site_{axis}" for axis, value in enumerate(metric.axes)),
-        )
-    )
+    positions = sites.groupBy("lon", "lat").agg(F.expr("min(site_id) AS site_id"))
+    sites = _located_sites(materialise(positions), metric)
     levels = _tile_levels(sites, axes)
     # The search multiplies rows, so its tasks aren't merged down to the size of the input.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = (
-        points.repartition(tasks, "lon", "lat")
-        .selectExpr(
-            "lon",
-            "lat",
-            f"double('{reach}') + {_SLACK} AS reach",
-            *(f"{value} AS point_{axis}" for axis, value in enumerate(metric.axes)),
-        )
-    )
+    frontier = _with_axes(points.repartition(tasks, "lon", "lat"), metric, "point")
+    frontier = frontier.withColumn("reach", F.lit(reach + _SLACK))
 
     def meet(children: DataFrame, count: int) -> DataFrame:
         children = F.broadcast(children) if count <= broadcast_rows else children
         return frontier.join(children, ["parent_x", "parent_y"])
 
-    top = levels[0].tiles
-    roots = nested_literal([tile.asDict() for tile in top.collect()], f"array<{top.schema.simpleString()}>")
-    frontier = _promising(frontier.select("*", F.inline(roots)), axes)
+    frontier = _promising(frontier.select("*", _each_row(levels[0].tiles)), axes)
     for level in levels[1:]:
         frontier = _promising(meet(level.tiles, level.tile_count), axes)
 
     leaves = sites.selectExpr("*", *_tile_of_site(str(levels[-1].number), "parent"))
-    distance = metric.distance("lon", "lat", "site_lon", "site_lat")
+    to_site = _length([f"point_{axis} - site_{axis}" for axis in axes])
+    return _nearest_of(meet(leaves, levels[-1].site_count).where(f"{to_site} <= reach"), metric)
+
+
+def _with_axes(rows: DataFrame, metric: Metric, prefix: str) -> DataFrame:
+    axes = (f"{value} AS {prefix}_{axis}" for axis, value in enumerate(metric.axes))
+    return rows.selectExpr("*", *axes)
+
+
+def _located_sites(sites: DataFrame, metric: Metric) -> DataFrame:
+    located = _with_axes(sites, metric, "site")
+    return located.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat"})
+
+
+def _each_row(few: DataFrame) -> Column:
+    """A generator of the rows of a DataFrame that is known to have at most a few dozen."""
+    rows = [row.asDict() for row in few.collect()]
+    return F.inline(nested_literal(rows, f"ARRAY<{few.schema.simpleString()}>"))
+
+
+def _nearest_of(finalists: DataFrame, metric: Metric) -> DataFrame:
     return (
-        meet(leaves, levels[-1].site_count)
-        .where(f"{_length([f'point_{axis} - site_{axis}' for axis in axes])} <= reach")
-        .withColumn("distance", distance)
+        finalists.withColumn("distance", metric.distance("lon", "lat", "site_lon", "site_lat"))
         .groupBy("lon", "lat")
         .agg(F.expr("min(struct(distance, site_id)) AS best"))
     )

@@ -4,7 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -62,17 +63,24 @@ class RideModel:
         if math.isclose(lowest, highest, abs_tol=1e-6):
             return cls(tariffs, f"exp({lowest!r}D)")
 
-        terms = _terms(tariffs)
+        effects = _effects(tariffs)
+        terms = (f"if({e.by} = {level}, {e.value}, 0)" for e in effects for level in range(e.levels))
         features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
         regression = LinearRegression(weightCol="trips", solver="normal", regParam=_RIDGE_PENALTY)
         line = regression.fit(groups.withColumn("features", features))
-        weighted = (f"{weight!r}D * {term}" for weight, term in zip(line.coefficients.tolist(), terms))
-        estimate = " + ".join([f"{line.intercept!r}D", *weighted])
+
+        weights = (f"{weight!r}D" for weight in line.coefficients.toArray().tolist())
+        parts = (
+            f"get(array({', '.join(islice(weights, e.levels))}), {e.by}) * {e.value}"
+            for e in effects
+        )
+        estimate = " + ".join([f"{line.intercept!r}D", *parts])
         return cls(tariffs, f"exp(least(greatest({estimate}, {lowest!r}D), {highest!r}D))")
 
     def predict(self, trips: DataFrame, name: str) -> DataFrame:
-        """Add the estimate as the column ``name``."""
-        return _with_inputs(trips, self.tariffs).selectExpr(*trips.columns, f"{self.formula} AS {name}")
+        """Add the estimate as the column ``name``; null for a trip without a pickup time."""
+        estimate = f"nvl2(time_slot, {self.formula}, NULL) AS {name}"
+        return _with_inputs(trips, self.tariffs).selectExpr(*trips.columns, estimate)
 
 
 def fit_duration_model(trips: DataFrame) -> RideModel:
@@ -165,11 +173,19 @@ def _with_inputs(trips: DataFrame, tariffs: Sequence[str]) -> DataFrame:
     )
 
 
-def _terms(tariffs: Sequence[str]) -> list[str]:
+class _Effect(NamedTuple):
+    """``value`` times a weight of its own for each level of ``by``, both given as SQL."""
+
+    value: str
+    by: str = "0"
+    levels: int = 1
+
+
+def _effects(tariffs: Sequence[str]) -> list[_Effect]:
     bends = [round(math.log1p(miles) * _BANDS_PER_UNIT) for miles in _BENDS]
-    terms = [f"least(greatest(length_band, {low}), {high})" for low, high in pairwise(bends)]
-    terms += [f"if(time_slot = {slot}, 1, 0)" for slot in range(48)]
-    for number in range(1, len(tariffs) + 1):
-        terms.append(f"if(tariff = {number}, 1, 0)")
-        terms.append(f"if(tariff = {number}, least(length_band, {bends[-1]}), 0)")
-    return terms
+    effects = [_Effect(f"least(greatest(length_band, {a}), {b})") for a, b in pairwise(bends)]
+    effects.append(_Effect("1", "time_slot", 48))
+    if tariffs:
+        for value in ("1", f"least(length_band, {bends[-1]})"):
+            effects.append(_Effect(value, "tariff", len(tariffs) + 1))
+    return effects

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from ridegrid.functions.clock import date_label
+from ridegrid.functions.literals import local_frame
 from ridegrid.functions.parsing import read_as
 from ridegrid.operators.cleaning import in_bounds
 from ridegrid.operators.features import has_plausible_duration
-from ridegrid.operators.quantiles import quantile, with_positions
+from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.quantiles import quantile, sort_into_slices, with_positions
 from ridegrid.sources.schemas import COORDINATES, RIDE, RIDE_FIELDS
-from ridegrid.workspace import cached, materialise
+from ridegrid.workspace import materialise
 
 # The charges that make up a ride's total, and by how many dollars the two may differ.
 CHARGES = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
@@ -25,25 +27,52 @@ _FENCE_TOLERANCE = 1e-9
 def profile(rides: DataFrame) -> DataFrame:
     """Count, mean, standard deviation and extremes of each numeric and text ride field.
 
-    One scan gives one typed row per field, in schema order. The mean and standard deviation of a
-    text field cover its values that read as numbers.
+    There is one typed row per field, in schema order. The mean and standard deviation of a text
+    field cover its values that read as numbers.
     """
-    numbers, rows = {}, []
-    for field in RIDE:
-        name = field.name
-        if field.dataType == StringType():
-            numbers[f"{name}_number"] = read_as(name, DoubleType())
-            extremes = f"double(NULL), double(NULL), min({name}), max({name})"
-        elif isinstance(field.dataType, NumericType):
-            numbers[f"{name}_number"] = F.expr(f"double({name})")
-            extremes = f"double(min({name})), double(max({name})), string(NULL), string(NULL)"
-        else:
-            continue
-        spread = f"avg({name}_number), stddev_samp({name}_number)"
-        rows.append(f"'{name}', count({name}), {spread}, {extremes}")
-    header = "column_name, non_null, mean, stddev, min_num, max_num, min_text, max_text"
-    return rides.withColumns(numbers).selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) AS ({header})"
+    numeric = [field.name for field in RIDE if isinstance(field.dataType, NumericType)]
+    texts = [field.name for field in RIDE if field.dataType == StringType()]
+    return (
+        _profile_numbers(rides, numeric)
+        .unionByName(_profile_texts(rides, texts), allowMissingColumns=True)
+        .orderBy(F.expr(f"find_in_set(column_name, '{','.join(RIDE_FIELDS)}')"))
+    )
+
+
+def _profile_numbers(rides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    rows = (
+        f"'{name}', count({name}), avg({name}), stddev_samp({name}),"
+        f" double(min({name})), double(max({name}))"
+        for name in columns
+    )
+    header = "column_name, non_null, mean, stddev, min_num, max_num"
+    return rides.selectExpr(f"stack({len(columns)}, {', '.join(rows)}) AS ({header})")
+
+
+def _profile_texts(rides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text fields hold a few codes, so each distinct value is counted and then examined once."""
+    # A blank row of no weight keeps every field in the report when there are no rides.
+    blank = rides.sparkSession.range(1, numPartitions=1).selectExpr("0L AS count")
+    values = (
+        rides.groupBy(*columns)
+        .count()
+        .unionByName(blank, allowMissingColumns=True)
+        .unpivot("count", list(columns), "column_name", "text")
+        .withColumn("number", read_as("text", DoubleType()))
+        .withColumn("weight", F.expr("nvl2(number, count, 0)"))
+    )
+    figures = values.groupBy("column_name").agg(
+        F.expr("sum(nvl2(text, count, 0)) AS non_null"),
+        F.expr("try_divide(sum(weight * number), sum(weight)) AS mean"),
+        F.expr("min(text) AS min_text"),
+        F.expr("max(text) AS max_text"),
+    )
+    variance = "try_divide(sum(weight * pow(number - mean, 2)), sum(weight) - 1)"
+    # There is one row of figures per profiled field.
+    return (
+        values.join(F.broadcast(figures), "column_name")
+        .groupBy(figures.columns)
+        .agg(F.expr(f"sqrt({variance}) AS stddev"))
     )
 
 
@@ -71,54 +100,54 @@ def outlier_fences(
 ) -> DataFrame:
     """Exact quartiles of each column, Tukey's fences around them, and the values beyond those."""
     counts = (
-        raw.unpivot([], list(columns), "column_name", "value")
+        raw.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
         .where("value IS NOT NULL AND NOT isnan(value)")
-        .groupBy("column_name", "value")
+        .groupBy("column_no", "value")
         .agg(F.expr("count(*) AS n"))
     )
-    with cached(counts):
-        fences = materialise(
-            with_positions(counts, ["column_name"])
-            .groupBy("column_name")
-            .agg(*(quantile(share).alias(name) for name, share in _QUARTILES.items()))
-            .selectExpr(
-                "*",
-                f"q1 - {reach}D * (q3 - q1) AS low_fence",
-                f"q3 + {reach}D * (q3 - q1) AS high_fence",
-            )
+    ordered = sort_into_slices(counts, ["column_no"])
+    fences = materialise(
+        with_positions(ordered, ["column_no"])
+        .groupBy("column_no")
+        .agg(*(quantile(share).alias(name) for name, share in _QUARTILES.items()))
+        .selectExpr(
+            "*",
+            f"q1 - {reach}D * (q3 - q1) AS low_fence",
+            f"q3 + {reach}D * (q3 - q1) AS high_fence",
         )
-        # There is one row of fences per profiled column.
-        beyond = (
-            counts.join(F.broadcast(fences), "column_name")
-            .groupBy(fences.columns)
-            .agg(
-                F.expr(f"sum(if(low_fence - value > {_FENCE_TOLERANCE}, n, 0)) AS n_below"),
-                F.expr(f"sum(if(value - high_fence > {_FENCE_TOLERANCE}, n, 0)) AS n_above"),
-            )
+    )
+    # There is one row of fences per column.
+    beyond = (
+        ordered.join(F.broadcast(fences), "column_no")
+        .groupBy(fences.columns)
+        .agg(
+            F.expr(f"sum(if(value < low_fence - {_FENCE_TOLERANCE}, n, 0)) AS n_below"),
+            F.expr(f"sum(if(value > high_fence + {_FENCE_TOLERANCE}, n, 0)) AS n_above"),
         )
-        names = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-        report = names.join(beyond, "column_name", "left").na.fill(0, ["n_below", "n_above"])
-        return materialise(report)
+    )
+    names = local_frame(raw.sparkSession, enumerate(columns), "column_no INT, column_name STRING")
+    return names.join(beyond, "column_no", "left").na.fill(0, ["n_below", "n_above"]).drop("column_no")
 
 
 def repeated_rides(raw: DataFrame) -> DataFrame:
     """One row for each ride that came more than once, equal in all of its fields.
 
-    Copies are combined before the only shuffle. A ride's set of deliveries holds months, so it
-    stays short however many copies there are.
+    A first scan counts a hash of each ride, which clears nearly all of them at eight bytes apiece.
+    Only rides whose hash repeats are then compared field by field.
     """
-    # The leading hash lets the sort behind collect_set tell rides apart by one number.
-    fingerprint = F.expr(f"xxhash64({', '.join(RIDE_FIELDS)})")
+    hashed = raw.withColumn("ride_hash", F.expr(f"xxhash64({', '.join(RIDE_FIELDS)})"))
+    suspects = hashed.groupBy("ride_hash").count().where("count > 1").select("ride_hash")
     return (
-        raw.groupBy(fingerprint, *RIDE_FIELDS)
+        lookup_join(hashed, suspects, ["ride_hash"], "left_semi")
+        .groupBy(*RIDE_FIELDS)
         .agg(
             F.expr("min(trip_id) AS first_trip_id"),
             F.expr("max(trip_id) AS last_trip_id"),
             F.expr("count(*) AS copies"),
-            F.expr("bigint(size(collect_set(file_month))) AS deliveries"),
+            F.expr("count(DISTINCT file_month) AS deliveries"),
         )
         .where("copies > 1")
-        .select("first_trip_id", "last_trip_id", "copies", "deliveries")
+        .drop(*RIDE_FIELDS)
     )
 
 

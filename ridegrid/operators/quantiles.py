@@ -14,16 +14,19 @@ from ridegrid.operators.joins import null_safe_join
 from ridegrid.workspace import materialise
 
 
-def with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Place each row of ``(*keys, value, n)`` in the ascending order of its group.
+def sort_into_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut rows of ``(*keys, value, n)`` into numbered, task-sized ranges of key and value."""
+    ranges = counts.repartitionByRange(*keys, "value")
+    # Range bounds are drawn anew on each run, so the slices are stored before they are used twice.
+    return materialise(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
+def with_positions(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Place each row of :func:`sort_into_slices` in the ascending order of its group.
 
     Adds ``group_n``, the number of values in the group, and ``last_position``: counted from 1,
     the row's ``n`` copies stand at the positions up to and including this one.
     """
-    # Range bounds are drawn anew on each run, so the slices are stored before they are used twice.
-    sliced = materialise(
-        counts.repartitionByRange(*keys, "value").withColumn("_slice", F.spark_partition_id())
-    )
     group = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "_slice")

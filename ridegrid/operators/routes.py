@@ -14,7 +14,7 @@ from ridegrid.functions.clock import month_label, month_number
 from ridegrid.functions.numbers import fraction_order, is_positive_finite
 from ridegrid.operators.features import add_great_circle_miles
 from ridegrid.operators.joins import lookup_join
-from ridegrid.operators.quantiles import quantile, with_positions
+from ridegrid.operators.quantiles import quantile, sort_into_slices, with_positions
 from ridegrid.operators.totals import means, roll_up
 from ridegrid.operators.zoning import ZONE_PAIR, ZoneMap
 from ridegrid.settings import AIRPORT_ZIP
@@ -172,7 +172,7 @@ def slow_trips(zoned: DataFrame, factor: int = 2) -> DataFrame:
     timed = zoned.where("duration_s > 0").withColumn("peers", F.struct(*_PEERS))
     counts = timed.groupBy(*_PEERS, F.expr("duration_s AS value")).agg(F.expr("count(*) AS n"))
     usual = (
-        with_positions(counts, _PEERS)
+        with_positions(sort_into_slices(counts, _PEERS), _PEERS)
         .groupBy(*_PEERS)
         .agg(quantile(0.5).alias("usual_s"))
         .select(F.struct(*_PEERS).alias("peers"), "usual_s")

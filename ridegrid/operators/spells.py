@@ -50,7 +50,13 @@ def chain_within_months(runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> Data
 def finished_spells(monthly_runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """The spells of at least two trips, from the result of :func:`chain_within_months`."""
     gap = f"INTERVAL {gap_minutes} MINUTES"
-    at_edge = month_number(f"first_pickup - {gap}") != month_number(f"last_pickup + {gap}")
+    # The cheap test for midnight spares nearly all runs the test for the month.
+    near_midnight = F.expr(
+        f"floor((unix_timestamp(first_pickup) - {gap_minutes * 60 + 1}) / 86400)"
+        f" != floor((unix_timestamp(last_pickup) + {gap_minutes * 60}) / 86400)"
+    )
+    months_differ = month_number(f"first_pickup - {gap}") != month_number(f"last_pickup + {gap}")
+    at_edge = near_midnight & months_differ
     return (
         monthly_runs.where(~at_edge)
         .unionByName(_chain(monthly_runs.where(at_edge), list(CELL), gap_minutes))

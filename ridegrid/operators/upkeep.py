@@ -44,15 +44,16 @@ class DailyRouteStats:
         A delivery must be complete when it is first offered. One scan sums up all new deliveries;
         a long backlog is then committed in several steps.
         """
-        new = prepare_trips(raw.where(~F.col("file_month").isin(self.deliveries)))
-        zoned = zones.assign(as_totals(new.where("pickup_datetime IS NOT NULL")))
+        new = raw.where(~F.col("file_month").isin(self.deliveries))
+        pending = sorted(month for (month,) in new.select("file_month").distinct().collect())
+        if not pending:
+            return []
+        zoned = zones.assign(as_totals(prepare_trips(new).where("pickup_datetime IS NOT NULL")))
         figures = materialise(
             roll_up(zoned, *self._KEYS, "file_month").selectExpr(
                 *self._KEYS, *self._FIGURES, "file_month AS last_file_month"
             )
         )
-        months = figures.select("last_file_month").distinct().collect()
-        pending = sorted(month for (month,) in months)
         for start in range(0, len(pending), deliveries_per_commit):
             step = pending[start : start + deliveries_per_commit]
             changes = figures.where(F.col("last_file_month").isin(step))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.parsing import read_as
+from ridegrid.functions.parsing import read_fields
 from ridegrid.operators.cleaning import Bounds, in_bounds
 from ridegrid.operators.joins import lookup_join
 from ridegrid.settings import COORDINATE_BOUNDS, TRIP_FILE_PATTERN
@@ -37,7 +37,6 @@ def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Data
         f"{RIDE_AS_TEXT.toDDL()}, miscounted STRING",
         {**CSV_DIALECT, "columnNameOfCorruptRecord": "miscounted"},
     )
-    typed = {field.name: read_as(f"text.{field.name}", field.dataType) for field in RIDE}
     unreadable = {
         name: F.expr(f"text.{name} IS NOT NULL AND {name} IS NULL") for name in RIDE_FIELDS
     }
@@ -53,7 +52,7 @@ def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Data
     }
     return (
         lines.withColumn("text", text)
-        .withColumns(typed)
+        .withColumns(read_fields(RIDE, prefix="text."))
         .withColumns({"unreadable": _first_true(unreadable), "outside": _first_true(outside)})
         .withColumns(
             {

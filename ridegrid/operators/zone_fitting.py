@@ -17,7 +17,7 @@ from ridegrid.operators.nearest import with_nearest_centre
 from ridegrid.operators.zoning import ZoneMap
 from ridegrid.settings import DROPOFF, PICKUP, TRIP_ENDS, ZONE_COUNT, ZONE_SEED
 from ridegrid.sources.schemas import TABLES
-from ridegrid.workspace import cached
+from ridegrid.workspace import cached, materialise
 
 # The zone counts worth comparing at each end.
 SWEPT_COUNTS = {PICKUP: range(10, 20), DROPOFF: range(10, 15)}
@@ -117,7 +117,7 @@ def rand_index(overlap: Mapping[tuple[int, int], int]) -> float:
 def refine_zone_map(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Move the centres of a given map to where the trips are, keeping their zone numbers."""
     starts = {end: list(zones.centres(end).values()) for end in TRIP_ENDS}
-    with cached(count_cells(trips)) as cells:
+    with cached(materialise(count_cells(trips))) as cells:
         fits = kmeans.refine(Points(cells, "trip_end", CELL), starts)
     rows = [
         (fit.group, zone_id, *cluster.centre, cluster.trips, fit.iterations)

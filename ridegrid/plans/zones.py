@@ -7,6 +7,7 @@ from ridegrid.operators.cells import count_cells
 from ridegrid.operators.geocoding import dedupe_zones_by_area
 from ridegrid.plans.steps import publish, read_trips, read_zone_map
 from ridegrid.sources.tables import read_table
+from ridegrid.workspace import result_folder
 
 
 def fit_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,15 @@ def fit_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_fitting.fit_zones(read_trips(spark, data_dir))
 
 
+def fitted_zone_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and name zones and store them all as a zone map, so later jobs needn't fit again."""
+    places = read_table(spark, data_dir, "places")
+    fitted = zone_fitting.fit_zone_map(read_trips(spark, data_dir), places).zones
+    folder = result_folder(spark, data_dir, output_dir, "fitted_zone_map")
+    fitted.hint("rebalance").write.parquet(f"{folder}/zone_map.parquet", mode="overwrite")
+    return fitted
+
+
 def zone_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit zones, name each after the place at its centre, and report one zone per name."""
     places = read_table(spark, data_dir, "places")

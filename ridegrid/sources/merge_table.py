@@ -36,8 +36,7 @@ class MergeTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = F.coalesce(partition, F.lit(0)).cast("long").alias("part")
         self._storage = Storage(spark, path)
-        self._version = 0
-        self._commit = {"folders": {}, "progress": {}}
+        self._commit = {"version": 0, "folders": {}, "progress": {}}
 
     @property
     def progress(self) -> Progress:
@@ -58,7 +57,7 @@ class MergeTable:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, leaving the stored ones where they are."""
-        self._write(rows, progress, replace=False)
+        self._write(self._latest_commit(), rows, progress, replace=False)
 
     def merge(
         self,
@@ -66,12 +65,16 @@ class MergeTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``."""
-        if self.is_empty():
-            self._write(combine(self.read(), changes), progress, replace=True)
+        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``.
+
+        ``combine`` may add and change rows, but must not leave a partition empty.
+        """
+        base = self._latest_commit()
+        if not base["folders"]:
+            self._write(base, combine(self._read([]), changes), progress, replace=True)
             return
         with cached(changes):
-            self._write(combine(self.read_beside(changes), changes), progress, replace=True)
+            self._write(base, combine(self.read_beside(changes), changes), progress, replace=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
         """Insert rows with new keys and replace those with known ones. Null keys match."""
@@ -99,29 +102,29 @@ class MergeTable:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, progress: Progress | None, replace: bool) -> None:
-        previous = self._latest_commit()
-        version = self._version + 1
+    def _write(self, base: dict, rows: DataFrame, progress: Progress | None, replace: bool) -> None:
+        """Commit the successor of ``base``. This fails if another writer has done so already."""
+        version = base["version"] + 1
         update = fresh_name(f"{version:010d}")
         writer = rows.select(*self._schema.names, self._partition).write.partitionBy("part")
         writer.parquet(f"{self._path}/data/{update}")
 
-        folders = dict(previous["folders"])
+        folders = dict(base["folders"])
         for partition in self._partitions_of(update):
             kept = [] if replace else folders.get(partition, [])
             folders[partition] = [*kept, f"{update}/{partition}"]
-        commit = {"folders": folders, "progress": {**previous["progress"], **(progress or {})}}
+        progress = {**base["progress"], **(progress or {})}
+        commit = {"version": version, "folders": folders, "progress": progress}
         draft = f"{self._path}/commits/_{update}"
         self._storage.write_text(draft, json.dumps(commit))
         self._storage.move(draft, self._commit_file(version))
 
     def _latest_commit(self) -> dict:
-        version = self._version
+        version = self._commit["version"]
         while self._storage.exists(self._commit_file(version + 1)):
             version += 1
-        if version != self._version:
+        if version != self._commit["version"]:
             self._commit = json.loads(self._storage.read_text(self._commit_file(version)))
-            self._version = version
         return self._commit
 
     def _commit_file(self, version: int) -> str:

@@ -1,7 +1,7 @@
 """Readers for delivered trip CSV files.
 
 Fields bind by position to the declared ride schema; header names are ignored. Spark's CSV reader
-splits the lines and :func:`read_as` types the fields, so the batch reader, the stream reader and
+splits the lines and :func:`read_fields` types the fields, so the batch reader, the stream reader and
 line validation agree on what is readable. An unreadable field is null and the rest of its line
 is kept.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ridegrid.functions.parsing import read_as
+from ridegrid.functions.parsing import read_fields
 from ridegrid.functions.planning import computed_once
 from ridegrid.settings import TRIP_FILE_PATTERN
 from ridegrid.sources.schemas import RIDE
@@ -43,6 +43,9 @@ def _options(pattern: str) -> dict:
 
 
 def _typed(fields: DataFrame) -> DataFrame:
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-    ride = F.struct(*(read_as(field.name, field.dataType).alias(field.name) for field in RIDE))
-    return fields.select(file_name, computed_once(ride).alias("ride")).select("file_name", "ride.*")
+    encoded = "_metadata.file_name"
+    decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
+    file_name = F.expr(f"if(contains({encoded}, '%'), {decoded}, {encoded}) AS file_name")
+    ride = F.struct(*(value.alias(name) for name, value in read_fields(RIDE).items()))
+    rides = computed_once(fields.select(file_name, ride.alias("ride")), "ride")
+    return rides.select("file_name", "ride.*")

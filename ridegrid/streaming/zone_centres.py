@@ -17,7 +17,7 @@ from ridegrid.operators.zoning import ZoneMap
 from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.merge_table import Progress
 from ridegrid.streaming.live_table import LiveTable
-from ridegrid.workspace import cached
+from ridegrid.workspace import cached, materialise
 
 
 class _Centre(NamedTuple):
@@ -53,10 +53,11 @@ class ZoneCentres(LiveTable):
 
     def commit(self, batch: DataFrame, progress: Progress) -> None:
         centres = self._current_centres()
-        counts = count_cells(batch, by=["file_month"])
-        with cached(counts.withColumn("month", month_number("try_cast(file_month AS DATE)"))) as cells:
-            for (month,) in cells.select("month").distinct().orderBy("month").collect():
-                delivery = cells.where(F.col("month").eqNullSafe(month))
+        with cached(materialise(count_cells(batch, by=["file_month"]))) as cells:
+            deliveries = cells.select("file_month").distinct()
+            dated = deliveries.withColumn("month", month_number("try_cast(file_month AS DATE)"))
+            for file_month, month in sorted(dated.collect()):
+                delivery = cells.where(F.col("file_month") == file_month)
                 centres = self._follow(centres, delivery, month)
         rows = [centre for end in TRIP_ENDS for centre in centres[end]]
         updated = local_frame(batch.sparkSession, rows, self._SCHEMA)

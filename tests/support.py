@@ -1,10 +1,12 @@
 """Helpers that build small datasets and compare results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ridegrid.catalog import Job, defining_sql, with_steps
 from ridegrid.operators.features import prepare_trips
 from ridegrid.sources.schemas import TABLES
+from ridegrid.sources.storage import Storage
 
 NOON = datetime(2014, 6, 2, 12)
 
@@ -109,6 +112,15 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def report_lines(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV report in their written order, as a program outside Spark reads them."""
+    lines = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            lines += csv.DictReader(text)
+    return lines
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -125,6 +137,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(committed: bool, skip: int = 0):
+    """Fail a table update just before or just after its commit, letting ``skip`` updates pass."""
+    move, passes = Storage.move, iter(range(skip))
+
+    def failing_move(storage: Storage, source: str, target: str) -> None:
+        lucky = next(passes, None) is not None
+        if lucky or committed:
+            move(storage, source, target)
+        if not lucky:
+            raise RuntimeError("power cut")
+
+    with patch.object(Storage, "move", failing_move):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
