@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegrid.catalog import Job, all_jobs
 from ridegrid.plans.analysis import analyse_trip_files
 from ridegrid.settings import TRIP_FILE_PATTERN, ZONE_COUNT
+from ridegrid.sources.outputs import write_table
 from ridegrid.sources.schemas import TABLES
 
 
@@ -36,11 +37,7 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str | None
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, output_dir)
     result = job(spark, data_dir)
-    if output_dir is None:
-        return result
-    table = f"{output_dir}/{job.__name__}"
-    result.write.parquet(table, mode="overwrite")
-    return spark.read.schema(result.schema).parquet(table)
+    return result if output_dir is None else write_table(result, f"{output_dir}/{job.__name__}")
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:

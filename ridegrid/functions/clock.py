@@ -36,6 +36,11 @@ def month_label(number: str) -> Column:
     return date_label(f"add_months(DATE '0000-01-01', {number})", "yyyy-MM")
 
 
+def whole_seconds(time: str) -> Column:
+    """The seconds on the wall clock since 1970, without their fraction."""
+    return F.expr(_whole_seconds(time))
+
+
 def seconds_between(start: str, end: str, time_zone: str | None = None) -> Column:
     """``end`` minus ``start``, each first cut to whole seconds.
 

@@ -1,6 +1,7 @@
 """Putting a few Python values, such as fitted centres, into a plan without Python workers."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -11,12 +12,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def sql_double(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def nested_literal(value: Any, data_type: str) -> Column:
     """Lists and dicts as one constant of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few tuples."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

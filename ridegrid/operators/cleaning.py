@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.settings import COORDINATE_BOUNDS, FIELD_DEFAULTS
+from ridegrid.settings import COORDINATE_BOUNDS, FIELD_DEFAULTS, TRIP_ENDS
 from ridegrid.sources.schemas import COORDINATES
 
 Bounds = Mapping[str, tuple[float, float]]
@@ -22,6 +22,15 @@ ANALYSIS_COLUMNS = (
     "total_amount",
 )
 
+# Slips in recording a position, and the longitude and latitude that undo each.
+_COORDINATE_FIXES = {
+    "none": ("{lon}", "{lat}"),
+    "swapped": ("{lat}", "{lon}"),
+    "unsigned": ("-{lon}", "{lat}"),
+    "tenfold_latitude": ("{lon}", "{lat} / 10"),
+    "tenfold_longitude": ("{lon} / 10", "{lat}"),
+}
+
 
 def in_bounds(bounds: Bounds = COORDINATE_BOUNDS) -> Column:
     """True if every coordinate lies strictly inside its bounds; never for null or NaN."""
@@ -49,6 +58,29 @@ def select_analysis_columns(rides: DataFrame, keep: Sequence[str] = ()) -> DataF
     return rides.selectExpr(*keep, *ANALYSIS_COLUMNS)
 
 
+def recoverable_trips(raw: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> DataFrame:
+    """Dropped trips that undoing a common slip brings inside the bounds, with mended coordinates.
+
+    ``pickup_fix`` and ``dropoff_fix`` name the slip at that end, or are ``none``.
+    """
+    dropped = raw.where(~in_bounds(bounds).eqNullSafe(True))
+    mended = []
+    for end in TRIP_ENDS:
+        lon, lat = f"{end}_longitude", f"{end}_latitude"
+        attempts = []
+        for fix, formulas in _COORDINATE_FIXES.items():
+            new_lon, new_lat = (formula.format(lon=lon, lat=lat) for formula in formulas)
+            inside = in_bounds({new_lon: bounds[lon], new_lat: bounds[lat]})
+            position = f"struct({new_lon} AS {lon}, {new_lat} AS {lat}, '{fix}' AS {end}_fix)"
+            attempts.append(F.when(inside, F.expr(position)))
+        mended.append(F.coalesce(*attempts).alias(end))
+    return (
+        dropped.select("trip_id", *mended)
+        .dropna(subset=TRIP_ENDS)
+        .select("trip_id", *(f"{end}.*" for end in TRIP_ENDS))
+    )
+
+
 def cleaning_funnel(raw: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> DataFrame:
     """How many rows each bound drops from what the bounds before it left, in one scan."""
     rules = list(bounds.items())

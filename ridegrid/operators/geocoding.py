@@ -19,7 +19,9 @@ from ridegrid.settings import PICKUP, TRIP_ENDS
 from ridegrid.workspace import materialise
 
 
-def reverse_geocode(points: DataFrame, places: DataFrame, max_miles: float | None = None) -> DataFrame:
+def reverse_geocode(
+    points: DataFrame, places: DataFrame, max_miles: float | None = None
+) -> DataFrame:
     """Add ``place_id``, ``miles``, ``area`` and ``zip`` of the place nearest each ``lon``, ``lat``.
 
     All four are null for a point without a place in reach. ``points`` is read more than once.
@@ -132,7 +134,8 @@ def geocoded_area_demand(trips: DataFrame, responses: DataFrame) -> DataFrame:
     return (
         _with_position(count_cells(trips, [PICKUP]))
         .join(names, ["lon", "lat"], "left")
-        .groupBy(F.expr("response_id IS NOT NULL AS geocoded"), override_area_by_zip().alias("area"))
+        .withColumn("area", override_area_by_zip())
+        .groupBy(F.expr("response_id IS NOT NULL AS geocoded"), "area")
         .agg(F.expr("sum(trips) AS trips"))
     )
 

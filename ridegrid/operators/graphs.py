@@ -16,6 +16,7 @@ BROADCAST_NODES = 2_000_000
 
 _POOL = -(2**63) + 1
 _ITERATIONS_PER_CHECKPOINT = 5
+_LINKS_PER_TASK = 5_000_000
 
 
 def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
@@ -85,13 +86,14 @@ def page_rank(
     ``(node, out_weight)``. A node without outgoing weight shares its score among all nodes.
 
     The links are partitioned and cached once and never move again. If the scores are few enough to
-    broadcast, an iteration needs no shuffle; otherwise it shuffles one partial sum per node and task.
+    broadcast, an iteration needs no shuffle; otherwise it shuffles one sum per node and task.
     """
     size, dead_ends = nodes.selectExpr("count(*)", "count_if(out_weight = 0)").collect()[0]
     small = size <= broadcast_nodes
 
     def beside_links(per_node: DataFrame, side: str) -> DataFrame:
-        return per_node.withColumnRenamed("node", side).hint("broadcast" if small else "shuffle_hash")
+        strategy = "broadcast" if small else "shuffle_hash"
+        return per_node.withColumnRenamed("node", side).hint(strategy)
 
     # One extra node, the pool, holds the summed score of the dead ends: it copies all of their
     # incoming links and has a link to every node. No iteration has to stop and fetch that sum.
@@ -109,7 +111,8 @@ def page_rank(
         .groupBy("source")
         .agg(F.expr(f"{_POOL}L AS target"), F.expr("sum(share) AS share"))
     )
-    shares = to_nodes.union(to_pool).repartition("target" if small else "source")
+    tasks = max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_TASK)
+    shares = to_nodes.union(to_pool).repartition(tasks, "target" if small else "source")
     base = f"if(node = {_POOL}L, {dead_ends}, 1) * {even_share}"
     scores = nodes.select("node").union(spark.sql(f"SELECT {_POOL}L"))
     scores = scores.selectExpr("node", f"{base} AS score")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
 from ridegrid.workspace import materialise
 
@@ -47,12 +47,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def attach_trip_measures(trips: DataFrame, measures: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Add values that were computed apart from the trips, matched by a stored unique key."""
-    return trips.join(measures, key)
-
-
 def _size_in_bytes(frame: DataFrame) -> int:
-    texts = [field.name for field in frame.schema if field.dataType == StringType()]
-    row = [str(8 * (len(frame.columns) + 1)), *(f"nvl(octet_length({name}), 0)" for name in texts)]
+    """Eight bytes per row and field, plus the length as text of what isn't a number."""
+    row = [str(8 * (len(frame.columns) + 1))] + [
+        f"nvl(octet_length(string({field.name})), 0)"
+        for field in frame.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
     return frame.selectExpr(f"nvl(sum({' + '.join(row)}), 0)").collect()[0][0]

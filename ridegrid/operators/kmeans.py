@@ -11,7 +11,8 @@ partitioning, whereas hashed draws and whole-number sums give the same centres o
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import STEPS_PER_DEGREE
+from ridegrid.functions.literals import sql_double
 from ridegrid.operators.nearest import with_nearest_centre
+from ridegrid.workspace import cached, materialise
 
 Point = tuple[float, ...]
 
@@ -98,6 +101,13 @@ class _Candidates(NamedTuple):
     weights: np.ndarray
 
 
+@contextmanager
+def held(counts: DataFrame, group: str, axes: Sequence[str]) -> Iterator[Points]:
+    """Points made ready for many passes: stored against the loss of an executor, and cached."""
+    with cached(materialise(counts)) as rows:
+        yield Points(rows, group, axes)
+
+
 def fit(
     points: Points, requests: Sequence[FitRequest], max_iterations: int = MAX_ITERATIONS
 ) -> list[Fit]:
@@ -181,9 +191,9 @@ def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Poin
     fields = [[f"centre_{number}_{axis}" for axis in points.axes] for number in range(width)]
     rows_of: dict[Hashable, list[str]] = {}
     for model, (group, centres) in enumerate(models):
-        values = [f"{degrees!r}D" for centre in centres for degrees in centre]
-        padding = [f"{_FAR_AWAY}D"] * (width * len(points.axes) - len(values))
-        rows_of.setdefault(group, []).append(f"struct({', '.join([str(model), *values, *padding])})")
+        padding = [_FAR_AWAY] * ((width - len(centres)) * len(points.axes))
+        values = [str(model), *map(sql_double, chain(*centres, padding))]
+        rows_of.setdefault(group, []).append(f"struct({', '.join(values)})")
     own_models = F.coalesce(
         *(
             F.when(F.expr(points.group) == group, F.expr(f"array({', '.join(rows)})"))
@@ -205,7 +215,9 @@ def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Poin
     )
 
 
-def _draw_candidates(points: Points, groups: set[Hashable], size: int) -> dict[Hashable, _Candidates]:
+def _draw_candidates(
+    points: Points, groups: set[Hashable], size: int
+) -> dict[Hashable, _Candidates]:
     """Per group, at most ``size`` positions to start from, and the trips that each stands for.
 
     A point is drawn for its trips and for its squared distance from the group's mean alike, so
@@ -225,7 +237,9 @@ def _draw_candidates(points: Points, groups: set[Hashable], size: int) -> dict[H
         return (
             points.rows.where(F.expr(points.group) == whole.group)
             .selectExpr(points.group, *axes, "trips", f"1 + ({gap}) / {variance:.2e}D AS boost")
-            .selectExpr(points.group, f"trips * boost / {uniform} AS priority", "boost", "trips", *axes)
+            .selectExpr(
+                points.group, f"trips * boost / {uniform} AS priority", "boost", "trips", *axes
+            )
             .orderBy(F.desc("priority"), *axes)
             .limit(size)
         )

@@ -217,7 +217,7 @@ def _sum_up_tiles(sites: DataFrame, levels: range, axes: range) -> DataFrame:
         .groupBy("level", "tile_x", "tile_y")
         .agg(
             F.expr("count(*) AS sites"),
-            *(F.expr(f"shiftright(tile_{side}, {_BITS_PER_LEVEL}) AS parent_{side}") for side in "xy"),
+            *(F.expr(f"shiftright(tile_{s}, {_BITS_PER_LEVEL}) AS parent_{s}") for s in "xy"),
             *(F.expr(f"min(site_{axis}) AS low_{axis}") for axis in axes),
             *(F.expr(f"max(site_{axis}) AS high_{axis}") for axis in axes),
             *(F.expr(f"min_by(site_{axis}, site_id) AS witness_{axis}") for axis in axes),
@@ -226,10 +226,10 @@ def _sum_up_tiles(sites: DataFrame, levels: range, axes: range) -> DataFrame:
 
 
 def _tile_of_site(level: str, prefix: str) -> list[str]:
-    finest_per_degree = 2 ** (_BITS_PER_LEVEL * _FINEST_LEVEL) / 360
+    per_degree = 2 ** (_BITS_PER_LEVEL * _FINEST_LEVEL) / 360
     shift = f"{_BITS_PER_LEVEL} * ({_FINEST_LEVEL} - {level})"
     return [
-        f"shiftright(floor(pmod({degrees}, 360) * {finest_per_degree!r}D), {shift}) AS {prefix}_{side}"
+        f"shiftright(floor(pmod({degrees}, 360) * {per_degree!r}D), {shift}) AS {prefix}_{side}"
         for side, degrees in (("x", "site_lon"), ("y", "site_lat"))
     ]
 
@@ -242,7 +242,12 @@ def _promising(candidates: DataFrame, axes: range) -> DataFrame:
     nearest_known = f"min(to_witness) OVER (PARTITION BY lon, lat) + {_SLACK}"
     return (
         candidates.selectExpr(
-            *point, "reach", "tile_x", "tile_y", f"{to_box} AS to_box", f"{to_witness} AS to_witness"
+            *point,
+            "reach",
+            "tile_x",
+            "tile_y",
+            f"{to_box} AS to_box",
+            f"{to_witness} AS to_witness",
         )
         .where("to_box <= reach")
         .withColumn("reach", F.expr(f"least(reach, {nearest_known})"))

@@ -64,7 +64,7 @@ class RideModel:
             return cls(tariffs, f"exp({lowest!r}D)")
 
         effects = _effects(tariffs)
-        terms = (f"if({e.by} = {level}, {e.value}, 0)" for e in effects for level in range(e.levels))
+        terms = (f"if({e.by} = {n}, {e.value}, 0)" for e in effects for n in range(e.levels))
         features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
         regression = LinearRegression(weightCol="trips", solver="normal", regParam=_RIDGE_PENALTY)
         line = regression.fit(groups.withColumn("features", features))
@@ -144,10 +144,11 @@ def forecast_zone_demand(
         F.expr("count_if(past) AS weeks"),
         F.expr("collect_list(struct(pickup_date, trips)) FILTER (WHERE NOT past) AS coming"),
     )
+    zone_volume = "sum(seen) OVER (PARTITION BY pickup_zone)"
     city_share = "try_divide(sum(seen) OVER (PARTITION BY day, pickup_hour), sum(seen) OVER ())"
     own_factor = f"(seen + {_CITY_PATTERN_TRIPS}) / (expected + {_CITY_PATTERN_TRIPS})"
     return (
-        week.selectExpr("*", f"sum(seen) OVER (PARTITION BY pickup_zone) * {city_share} AS expected")
+        week.selectExpr("*", f"{zone_volume} * {city_share} AS expected")
         .selectExpr("*", "inline(coming)")
         .selectExpr(
             "pickup_zone",

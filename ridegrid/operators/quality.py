@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from ridegrid.functions.clock import date_label
 from ridegrid.functions.literals import local_frame
+from ridegrid.functions.numbers import is_positive_finite
 from ridegrid.functions.parsing import read_as
 from ridegrid.operators.cleaning import in_bounds
 from ridegrid.operators.features import has_plausible_duration
@@ -126,7 +127,8 @@ def outlier_fences(
         )
     )
     names = local_frame(raw.sparkSession, enumerate(columns), "column_no INT, column_name STRING")
-    return names.join(beyond, "column_no", "left").na.fill(0, ["n_below", "n_above"]).drop("column_no")
+    report = names.join(beyond, "column_no", "left").drop("column_no")
+    return report.na.fill(0, ["n_below", "n_above"])
 
 
 def repeated_rides(raw: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def implausible_trips(trips: DataFrame) -> DataFrame:
 
 
 def longest_trips(trips: DataFrame, count: int = 20) -> DataFrame:
-    """The longest-lasting trips, ranked. Each task keeps its own few, so nothing is sorted whole."""
+    """The longest-lasting trips, ranked. Each task keeps its own few; nothing is sorted whole."""
     order = [F.desc("duration_min"), F.asc("trip_id")]
     columns = ["trip_id", "pickup_datetime", "duration_min", "trip_distance", "total_amount"]
     longest = trips.select(columns).where("duration_min IS NOT NULL").orderBy(*order).limit(count)
@@ -192,3 +194,33 @@ def delivery_quality(raw: DataFrame) -> DataFrame:
             F.expr("sum(if(day IS NULL, records, 0)) AS undated"),
         )
     )
+
+
+def delivery_drift(
+    trips: DataFrame, measures: Sequence[str] = ("duration_min", "trip_distance", "cost")
+) -> DataFrame:
+    """How far each delivery's values are spread differently from those of all earlier ones.
+
+    Values fall into bands that double in width, with one more band for all that aren't positive
+    and finite. ``drift`` is the share of the delivery's trips that would have to change band for
+    it to match its predecessors; it is null for the first. A new unit or tariff shows as a jump.
+    """
+    bands = [F.when(is_positive_finite(name), F.floor(F.log2(name))) for name in measures]
+    before = "ORDER BY file_month"
+    shares = (
+        trips.select("file_month", F.posexplode(F.array(*bands)).alias("measure", "band"))
+        .groupBy("file_month", "measure", "band")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY measure, file_month) AS total",
+            f"sum(n) OVER (PARTITION BY measure, band {before}) AS n_so_far",
+            f"sum(n) OVER (PARTITION BY measure {before}) AS total_so_far",
+        )
+        .selectExpr("*", "n / total - try_divide(n_so_far - n, total_so_far - total) AS excess")
+    )
+    return (
+        shares.groupBy("file_month", "measure")
+        .agg(F.expr("sum(n) AS trips"), F.expr("sum(if(excess < 0, 0, excess)) AS drift"))
+        .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
+    )

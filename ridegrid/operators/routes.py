@@ -119,7 +119,9 @@ def monthly_route_ranks(zoned: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
-def airport_trips_by_hour(zoned: DataFrame, zones: ZoneMap, airport_zip: str = AIRPORT_ZIP) -> DataFrame:
+def airport_trips_by_hour(
+    zoned: DataFrame, zones: ZoneMap, airport_zip: str = AIRPORT_ZIP
+) -> DataFrame:
     """Trips, mean duration and mean cost ``from``, ``to`` and ``within`` the airport, per hour."""
     leaves, arrives = F.col("pickup_zip") == airport_zip, F.col("dropoff_zip") == airport_zip
     direction = F.when(leaves & arrives, "within").when(leaves, "from").when(arrives, "to")

@@ -44,7 +44,8 @@ def slot_runs(trips: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
 
 def chain_within_months(runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Unite the runs of a cell and month that overlap or are at most the gap apart."""
-    return _chain(runs.withColumn("month", run_month()), [*CELL, "month"], gap_minutes).drop("month")
+    monthly = runs.withColumn("month", run_month())
+    return _chain(monthly, ["month", *CELL], gap_minutes).drop("month")
 
 
 def finished_spells(monthly_runs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import CELL, STEPS_PER_DEGREE, cell_of
-from ridegrid.functions.literals import local_frame
+from ridegrid.functions.literals import local_frame, sql_double
 from ridegrid.operators import kmeans
 from ridegrid.operators.cells import CELL_PAIR, count_cells
 from ridegrid.operators.geocoding import name_centres
-from ridegrid.operators.kmeans import Fit, FitRequest, Points
+from ridegrid.operators.kmeans import Fit, FitRequest
 from ridegrid.operators.nearest import with_nearest_centre
 from ridegrid.operators.zoning import ZoneMap
 from ridegrid.settings import DROPOFF, PICKUP, TRIP_ENDS, ZONE_COUNT, ZONE_SEED
 from ridegrid.sources.schemas import TABLES
-from ridegrid.workspace import cached, materialise
 
 # The zone counts worth comparing at each end.
 SWEPT_COUNTS = {PICKUP: range(10, 20), DROPOFF: range(10, 15)}
@@ -29,7 +28,8 @@ _CENTRE_LISTS = "centre_lons ARRAY<DOUBLE>, centre_lats ARRAY<DOUBLE>"
 def fit_zones(trips: DataFrame, k: int = ZONE_COUNT, seed: int = ZONE_SEED) -> DataFrame:
     """``k`` centres per trip end, each with its trips and their summed squared distances."""
     requests = [FitRequest(end, k, seed) for end in TRIP_ENDS]
-    fits = _fit(Points(count_cells(trips), "trip_end", CELL), requests)
+    with kmeans.held(count_cells(trips), "trip_end", CELL) as points:
+        fits = kmeans.fit(points, requests)
     schema = f"trip_end STRING, {_ZONE_COLUMNS}, cost DOUBLE"
     return local_frame(trips.sparkSession, _cluster_rows(fits), schema)
 
@@ -46,7 +46,8 @@ def zone_cost_sweep(
 ) -> DataFrame:
     """The cost and centres of a fit for each trip end and zone count, to choose a count by."""
     requests = [FitRequest(end, k, seed) for end, ks in counts.items() for k in ks]
-    fits = _fit(Points(count_cells(trips), "trip_end", CELL), requests)
+    with kmeans.held(count_cells(trips), "trip_end", CELL) as points:
+        fits = kmeans.fit(points, requests)
     rows = [
         (request.group, request.k, fit.cost, *_centre_lists(fit))
         for request, fit in zip(requests, fits)
@@ -65,7 +66,8 @@ def zones_by_daypart(
         .agg(F.expr("count(*) AS trips"))
     )
     requests = [FitRequest(from_hour, k, seed) for from_hour in range(0, 24, hours)]
-    fits = _fit(Points(cells, "from_hour", cell_of(PICKUP)), requests)
+    with kmeans.held(cells, "from_hour", cell_of(PICKUP)) as points:
+        fits = kmeans.fit(points, requests)
     schema = f"from_hour INT, {_ZONE_COLUMNS}, cost DOUBLE"
     return local_frame(trips.sparkSession, _cluster_rows(fits), schema)
 
@@ -73,7 +75,8 @@ def zones_by_daypart(
 def trip_corridors(trips: DataFrame, k: int = ZONE_COUNT, seed: int = ZONE_SEED) -> DataFrame:
     """The main flows of travel: clusters of both ends of the trips together."""
     pairs = trips.groupBy(*CELL_PAIR).agg(F.expr("count(*) AS trips"), F.expr("true AS everyone"))
-    fits = _fit(Points(pairs, "everyone", CELL_PAIR), [FitRequest(True, k, seed)])
+    with kmeans.held(pairs, "everyone", CELL_PAIR) as points:
+        fits = kmeans.fit(points, [FitRequest(True, k, seed)])
     ends = ", ".join(f"{end}_lon DOUBLE, {end}_lat DOUBLE" for end in TRIP_ENDS)
     schema = f"corridor_id BIGINT, {ends}, trips BIGINT, cost DOUBLE"
     return local_frame(trips.sparkSession, [row[1:] for row in _cluster_rows(fits)], schema)
@@ -87,11 +90,11 @@ def zone_fit_restarts(
     ``agreement`` is the Rand index, the share of all pairs of trips that two fits treat alike. It
     follows from the sizes of the zones' overlaps, so no pairs are formed.
     """
-    with cached(count_cells(trips, [PICKUP])) as cells:
-        requests = [FitRequest(PICKUP, k, seed) for seed in seeds]
-        fits = dict(zip(seeds, kmeans.fit(Points(cells, "trip_end", CELL), requests)))
+    requests = [FitRequest(PICKUP, k, seed) for seed in seeds]
+    with kmeans.held(count_cells(trips, [PICKUP]), "trip_end", CELL) as points:
+        fits = dict(zip(seeds, kmeans.fit(points, requests)))
         best = min(seeds, key=lambda seed: (fits[seed].cost, seed))
-        overlaps = _overlaps(cells, list(fits.values()), list(fits).index(best))
+        overlaps = _overlaps(points.rows, list(fits.values()), list(fits).index(best))
     rows = [
         (seed, fit.cost, seed == best, rand_index(overlap), *_centre_lists(fit))
         for (seed, fit), overlap in zip(fits.items(), overlaps)
@@ -117,8 +120,8 @@ def rand_index(overlap: Mapping[tuple[int, int], int]) -> float:
 def refine_zone_map(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Move the centres of a given map to where the trips are, keeping their zone numbers."""
     starts = {end: list(zones.centres(end).values()) for end in TRIP_ENDS}
-    with cached(materialise(count_cells(trips))) as cells:
-        fits = kmeans.refine(Points(cells, "trip_end", CELL), starts)
+    with kmeans.held(count_cells(trips), "trip_end", CELL) as points:
+        fits = kmeans.refine(points, starts)
     rows = [
         (fit.group, zone_id, *cluster.centre, cluster.trips, fit.iterations)
         for fit in fits
@@ -127,11 +130,6 @@ def refine_zone_map(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     return local_frame(trips.sparkSession, rows, f"trip_end STRING, {_ZONE_COLUMNS}, rounds INT")
 
 
-def _fit(points: Points, requests: Sequence[FitRequest]) -> list[Fit]:
-    with cached(points.rows):
-        return kmeans.fit(points, requests)
-
-
 def _cluster_rows(fits: Sequence[Fit]) -> list[tuple]:
     return [
         (fit.group, number, *cluster.centre, cluster.trips, cluster.cost)
@@ -148,7 +146,7 @@ def _overlaps(cells: DataFrame, fits: Sequence[Fit], best: int) -> list[dict[tup
     """For each fit, the trips per pair of one of its zones and a zone of the best fit."""
     point = [f"{step} / {STEPS_PER_DEGREE}D" for step in CELL]
     for index, fit in enumerate(fits):
-        centres = {n: [f"{degrees!r}D" for degrees in centre] for n, centre in enumerate(fit.centres)}
+        centres = {n: list(map(sql_double, centre)) for n, centre in enumerate(fit.centres)}
         cells = with_nearest_centre(cells, point, centres, f"zone_{index}")
     zones = ", ".join(f"zone_{index}" for index in range(len(fits)))
     counts = (

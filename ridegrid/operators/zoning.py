@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import CELL, STEPS_PER_DEGREE, cell_of, grid_degrees, grid_step
-from ridegrid.functions.literals import local_frame
+from ridegrid.functions.literals import local_frame, sql_double
 from ridegrid.operators.joins import lookup_join
 from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites, with_nearest_centre
 from ridegrid.settings import AREA_BY_ZIP, DROPOFF, PICKUP, TRIP_ENDS
@@ -36,9 +36,10 @@ class ZoneMap:
 
     def __init__(self, zones: DataFrame, inline_zones: int = INLINE_ZONES):
         rows = zones.take(inline_zones + 1)
-        self._rows = rows if len(rows) <= inline_zones else None
+        small = len(rows) <= inline_zones
+        self._rows = rows if small else None
         self._inline_zones = inline_zones
-        self.zones = zones if self._rows is None else local_frame(zones.sparkSession, rows, zones.schema)
+        self.zones = local_frame(zones.sparkSession, rows, zones.schema) if small else zones
 
     def centres(self, end: str) -> dict[int, tuple[float, float]]:
         """The centres of one end of a small map, in the order of their zone numbers."""
@@ -59,7 +60,7 @@ class ZoneMap:
                 continue
             point = [f"{step} / {STEPS_PER_DEGREE}D" for step in cell_of(end)]
             centres = {
-                zone_id: [f"double('{degrees!r}')" for degrees in centre]
+                zone_id: list(map(sql_double, centre))
                 for zone_id, centre in self.centres(end).items()
             }
             zoned = with_nearest_centre(zoned, point, centres, f"{end}_zone")

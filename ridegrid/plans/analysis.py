@@ -15,8 +15,7 @@ from ridegrid.operators.zone_fitting import fit_zone_map
 from ridegrid.operators.zoning import ZONE_PAIR
 from ridegrid.plans.steps import restore_landing
 from ridegrid.settings import TRIP_FILE_PATTERN, ZONE_COUNT
-from ridegrid.sources.reports import read_report_csv, write_report_csv
-from ridegrid.sources.schemas import RIDE
+from ridegrid.sources.outputs import read_report_csv, write_report_csv, write_table
 from ridegrid.sources.storage import Storage
 from ridegrid.sources.tables import read_table
 from ridegrid.sources.trip_files import read_trips_csv
@@ -53,8 +52,8 @@ def analyse_trip_files(
 
     scratch = shared_folder(spark)
     with Storage(spark, scratch).staging_folder(scratch) as staging:
-        read_trips_csv(spark, input_dir, pattern).drop("file_name").write.parquet(f"{staging}/rides")
-        raw = spark.read.schema(RIDE).parquet(f"{staging}/rides")
+        rides = read_trips_csv(spark, input_dir, pattern).drop("file_name")
+        raw = write_table(rides, f"{staging}/rides")
         branches = [
             partial(publish_travel_reports, raw),
             partial(publish, "raw_quality_report", profile(raw)),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegrid.operators import demand, fares
+from ridegrid.operators import demand, fares, fleet
 from ridegrid.plans.steps import publish, read_trips, read_zone_map
 
 
@@ -72,6 +72,16 @@ def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.trips_in_progress(read_trips(spark, data_dir))
 
 
+def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where and when a cab that has set down can expect its next fare on the spot."""
+    return fleet.next_fare_wait(read_trips(spark, data_dir), read_zone_map(spark, data_dir))
+
+
+def pooling_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per hour, the trips that went the same way at once and the cabs that sharing saves."""
+    return fleet.pooling_potential(read_trips(spark, data_dir))
+
+
 def cost_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a ride costs and brings in tips, by its tariff and its length in miles."""
     return fares.cost_by_distance(read_trips(spark, data_dir))

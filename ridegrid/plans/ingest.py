@@ -7,6 +7,7 @@ from ridegrid.functions.clock import month_label, month_number
 from ridegrid.operators.validation import data_lines, validate_lines
 from ridegrid.plans.steps import restore_landing
 from ridegrid.sources.line_archive import restore_files
+from ridegrid.sources.outputs import write_table
 from ridegrid.sources.schemas import RIDE_FIELDS
 from ridegrid.sources.storage import Storage
 from ridegrid.sources.tables import read_table
@@ -34,14 +35,15 @@ def quarantine_bad_lines(
     """
     checked = validate_lines(data_lines(read_table(spark, data_dir, "trip_file_lines")))
     folder = result_folder(spark, data_dir, output_dir, "quarantine_bad_lines")
-    checked.selectExpr(
+    sorted_out = checked.selectExpr(
         *_POSITION,
         *RIDE_FIELDS,
         "reason",
         "bad_column",
         "nvl2(reason, line_text, NULL) AS line_text",
         "nvl2(reason, 'quarantined', 'accepted') AS verdict",
-    ).write.options(partitionOverwriteMode="static").parquet(folder, "overwrite", "verdict")
+    )
+    write_table(sorted_out, folder, "verdict")
 
     quarantine = f"{folder}/verdict=quarantined"
     Storage(spark, folder).make_folder(quarantine)

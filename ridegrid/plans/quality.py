@@ -28,6 +28,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(read_table(spark, data_dir, "trips"))
 
 
+def recoverable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the trips that cleaning drops only for swapped, unsigned or tenfold coordinates."""
+    return cleaning.recoverable_trips(read_table(spark, data_dir, "trips"))
+
+
 def coordinate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the raw coordinates, as a quick guide to the cleaning bounds."""
     return quality.coordinate_quartiles(read_table(spark, data_dir, "trips"))
@@ -48,6 +53,11 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_quality(read_table(spark, data_dir, "trips"))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each delivery's durations, distances and costs stray from earlier ones."""
+    return quality.delivery_drift(read_trips(spark, data_dir))
+
+
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag clean trips whose duration, distance or amounts distort the averages."""
     return quality.implausible_trips(read_trips(spark, data_dir))

@@ -7,7 +7,7 @@ from ridegrid.operators.upkeep import DailyRouteStats
 from ridegrid.operators.zone_fitting import fit_zone_map
 from ridegrid.operators.zoning import ZONE_PAIR
 from ridegrid.plans.steps import publish, read_trips, read_zone_map, read_zoned_trips
-from ridegrid.sources.reports import write_report_csv
+from ridegrid.sources.outputs import write_report_csv
 from ridegrid.sources.tables import read_table
 from ridegrid.workspace import materialise, result_folder, state_folder
 

@@ -6,7 +6,7 @@ from ridegrid.operators.features import prepare_trips
 from ridegrid.operators.totals import as_totals
 from ridegrid.operators.zoning import ZoneMap
 from ridegrid.sources.line_archive import restore_files
-from ridegrid.sources.reports import write_report_csv
+from ridegrid.sources.outputs import write_report_csv
 from ridegrid.sources.tables import read_table
 from ridegrid.workspace import materialise, result_folder
 

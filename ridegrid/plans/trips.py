@@ -8,16 +8,16 @@ from ridegrid.operators.features import add_elapsed_time, add_great_circle_miles
 from ridegrid.operators.zone_fitting import fit_zone_map
 from ridegrid.plans.steps import read_trips, read_zoned_trips
 from ridegrid.settings import TRIP_ENDS
+from ridegrid.sources.outputs import write_table
 from ridegrid.sources.tables import read_table
 from ridegrid.workspace import result_folder
 
 
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the trips with possible coordinates, cut to the analysis columns, as Parquet."""
-    trips = select_analysis_columns(filter_bounds(read_table(spark, data_dir, "trips")), ["trip_id"])
+    kept = filter_bounds(read_table(spark, data_dir, "trips"))
     table = result_folder(spark, data_dir, output_dir, "clean_trips")
-    trips.write.parquet(table, mode="overwrite")
-    return spark.read.schema(trips.schema).parquet(table)
+    return write_table(select_analysis_columns(kept, ["trip_id"]), table)
 
 
 def trip_time_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegrid.operators import zone_fitting, zone_review
+from ridegrid.operators import zone_fitting, zone_scores
 from ridegrid.operators.cells import count_cells
 from ridegrid.operators.geocoding import dedupe_zones_by_area
 from ridegrid.plans.steps import publish, read_trips, read_zone_map
+from ridegrid.sources.outputs import write_table
 from ridegrid.sources.tables import read_table
 from ridegrid.workspace import result_folder
 
@@ -20,8 +21,7 @@ def fitted_zone_map(spark: SparkSession, data_dir: str, output_dir: str | None =
     places = read_table(spark, data_dir, "places")
     fitted = zone_fitting.fit_zone_map(read_trips(spark, data_dir), places).zones
     folder = result_folder(spark, data_dir, output_dir, "fitted_zone_map")
-    fitted.hint("rebalance").write.parquet(f"{folder}/zone_map.parquet", mode="overwrite")
-    return fitted
+    return write_table(fitted.hint("rebalance"), f"{folder}/zone_map.parquet")
 
 
 def zone_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,10 +59,10 @@ def refine_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def zones_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the map's zones that have trips, with their load and how far they reach."""
     cells = count_cells(read_trips(spark, data_dir))
-    return zone_review.zones_in_use(cells, read_zone_map(spark, data_dir))
+    return zone_scores.zones_in_use(cells, read_zone_map(spark, data_dir))
 
 
 def zone_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how compact each zone of the map is, and how well apart from its neighbours."""
     cells = count_cells(read_trips(spark, data_dir))
-    return zone_review.zone_silhouette(cells, read_zone_map(spark, data_dir))
+    return zone_scores.zone_silhouette(cells, read_zone_map(spark, data_dir))

@@ -76,7 +76,9 @@ class MergeTable:
         with cached(changes):
             self._write(base, combine(self.read_beside(changes), changes), progress, replace=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+    ) -> None:
         """Insert rows with new keys and replace those with known ones. Null keys match."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work wherever Spark itself can read.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -46,6 +47,14 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def holds_only(self, folder: str, pattern: str) -> bool:
+        """Whether every entry of a folder matches a glob pattern; true if there is no folder."""
+        if not self.exists(folder):
+            return True
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        matching = self._files.globStatus(self._path(f"{literal}/{pattern}")) or ()
+        return len(matching) == len(self._files.listStatus(self._path(folder)))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file. An existing target is never replaced."""
         if self.exists(target):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridegrid.functions.clock import slot_number, slot_start
 from ridegrid.operators.demand import miles_per_hour
@@ -19,11 +20,26 @@ from ridegrid.settings import PICKUP
 from ridegrid.sources.merge_table import Progress
 from ridegrid.streaming.live_table import LiveTable
 
+# Spark saves one state store per shuffle partition after every batch. The state here is small, so
+# the thousands of partitions of a large cluster would only be thousands of tiny files.
+_STATE_STORES = 16
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _LiveAggregate(LiveTable):
     output_mode = "update"
     keys: Sequence[str]
 
+    def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        settings = raw.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), _STATE_STORES))
+        try:
+            return super().start(raw, every)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
     def commit(self, batch: DataFrame, progress: Progress) -> None:
         self.table.upsert(batch, self.keys, progress)
 
@@ -44,7 +60,8 @@ class HourlyZoneDemand(_LiveAggregate):
             self._zones.assign(dated, [PICKUP])
             .groupBy(slot_number("pickup_datetime", 60).alias("slot"), "pickup_zone")
             .agg(F.expr("count(*) AS trips"), F.expr("sum(nvl(passenger_count, 0)) AS passengers"))
-            .select(slot_start("slot", 60).alias("hour_start"), "pickup_zone", "trips", "passengers")
+            .withColumn("hour_start", slot_start("slot", 60))
+            .drop("slot")
         )
 
 

@@ -28,7 +28,9 @@ class LiveTable(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, partition: Column):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType, partition: Column
+    ):
         self._folder = folder
         self.table = MergeTable(spark, f"{folder}/table", schema, partition)
 

@@ -9,11 +9,12 @@ WITH pickups AS (
 ),
 numbered AS (
     SELECT *,
-           count(*) FILTER (after_gap) OVER (PARTITION BY cell_lon, cell_lat ORDER BY pickup_datetime)
-               AS spell
+           count(*) FILTER (after_gap)
+               OVER (PARTITION BY cell_lon, cell_lat ORDER BY pickup_datetime) AS spell
     FROM pickups
 )
-SELECT cell_lon, cell_lat, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
+SELECT cell_lon, cell_lat,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
        count(*) AS trips
 FROM numbered
 GROUP BY cell_lon, cell_lat, spell

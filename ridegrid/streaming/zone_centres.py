@@ -43,7 +43,9 @@ class ZoneCentres(LiveTable):
         month INT
     """
 
-    def __init__(self, spark: SparkSession, folder: str, zones: ZoneMap, half_life_months: float = 3):
+    def __init__(
+        self, spark: SparkSession, folder: str, zones: ZoneMap, half_life_months: float = 3
+    ):
         super().__init__(spark, folder, self._SCHEMA, F.lit(0))
         self._zones = zones
         self._monthly_fade = 0.5 ** (1 / half_life_months)
@@ -80,7 +82,7 @@ class ZoneCentres(LiveTable):
     def _current_centres(self) -> dict[str, list[_Centre]]:
         if self.table.is_empty():
             return {
-                end: [_Centre(end, zone_id, *at) for zone_id, at in self._zones.centres(end).items()]
+                end: [_Centre(end, zone, *at) for zone, at in self._zones.centres(end).items()]
                 for end in TRIP_ENDS
             }
         stored = sorted(_Centre(*row) for row in self.table.read().collect())

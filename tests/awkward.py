@@ -14,7 +14,10 @@ NAN, INF = float("nan"), float("inf")
 RANK, AIRPORT, HEIGHTS = (-73.993, 40.75), (-73.79, 40.65), (-73.95, 40.8)
 
 HEADER = ",".join(RIDE_FIELDS)
-_LINE = "VA,2014-03-01 08:00:00,2014-03-01 08:10:00,1,2.5,-73.99,40.75,1,N,-73.95,40.78,CRD,10,0,0.5,2,0,12.5"
+_LINE = (
+    "VA,2014-03-01 08:00:00,2014-03-01 08:10:00,1,2.5,-73.99,40.75,1,N,-73.95,40.78,"
+    "CRD,10,0,0.5,2,0,12.5"
+)
 
 
 def line(**fields: str) -> str:
@@ -60,6 +63,9 @@ def trips() -> list[dict]:
         ride(**dict.fromkeys(RIDE_FIELDS)),
         ride(start=(-75.0, 40.0)),
         ride(start=(-74.0, 37.0)),
+        ride(start=(40.75, -73.99), end=(73.95, 40.78)),
+        ride(start=(-73.99, 407.5), end=(-739.5, 40.78)),
+        ride(start=(73.99, 40.75), end=(0.0, 0.0)),
         ride(end=(-74.0, 37.0)),
         ride(end=(-74.0, 44.0)),
         ride(start=(-73.9855, 40.7505), end=(-73.98549999, 40.75049999)),
@@ -124,7 +130,8 @@ def places() -> list[dict]:
     ]
     rows += [{"lon": RANK[0], "lat": RANK[1], "suburb": f"Shared {n}"} for n in range(75)]
     odd = [(None, 40.75), (-73.99, None), (NAN, 40.75), (-73.99, INF), (0.0, 0.0), (106.0, -40.0)]
-    return numbered([{"lon": lon, "lat": lat, "road": "Odd"} for lon, lat in odd] + rows, "place_id")
+    rows = [{"lon": lon, "lat": lat, "road": "Odd"} for lon, lat in odd] + rows
+    return numbered(rows, "place_id")
 
 
 def geocode_responses() -> list[dict]:

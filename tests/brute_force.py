@@ -6,12 +6,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
-from tests.support import run_sql
+from tests.support import rows_of, run_sql
 
 
 def clean_columns(data_dir: str, *columns: str, where: str = "true") -> np.ndarray:
     """Numeric columns of the clean trips, one row per trip."""
-    table = run_sql(data_dir, f"-- uses: clean\nSELECT {', '.join(columns)} FROM clean WHERE {where}")
+    query = f"-- uses: clean\nSELECT {', '.join(columns)} FROM clean WHERE {where}"
+    table = run_sql(data_dir, query)
     return np.column_stack([column.to_numpy() for column in table.columns])
 
 
@@ -19,6 +20,14 @@ def cells_of(data_dir: str, end: str, where: str = "true") -> np.ndarray:
     return clean_columns(data_dir, f"{end}_lon", f"{end}_lat", where=where)
 
 
+def cell_pairs(data_dir: str) -> np.ndarray:
+    return clean_columns(data_dir, "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat")
+
+
+def zone_centres(data_dir: str) -> list[tuple]:
+    return rows_of(run_sql(data_dir, "SELECT trip_end, zone_id, lon, lat FROM zone_map ORDER BY 2"))
+
+
 def snapped(degrees: float) -> float:
     return float(Decimal(repr(degrees)).quantize(Decimal("0.001"), ROUND_HALF_UP))
 

@@ -17,7 +17,8 @@ from tests.brute_force import clean_columns
 from tests.support import assert_same_rows, prepared, ride, rows_of, run_sql
 
 DEGREES = (
-    "sqrt(pow(pickup_longitude - dropoff_longitude, 2) + pow(pickup_latitude - dropoff_latitude, 2))"
+    "sqrt(pow(pickup_longitude - dropoff_longitude, 2)"
+    " + pow(pickup_latitude - dropoff_latitude, 2))"
 )
 
 
@@ -31,7 +32,8 @@ def test_coordinate_quartiles(spark, data_dir):
     result = quality.coordinate_quartiles(spark, data_dir).collect()
     assert tuple(row.column_name for row in result) == COORDINATES
     for name, count, *quartiles in result:
-        values = run_sql(data_dir, f"SELECT {name} FROM trips WHERE NOT isnan({name})")[0].to_pylist()
+        numbers = run_sql(data_dir, f"SELECT {name} FROM trips WHERE NOT isnan({name})")
+        values = numbers[name].to_pylist()
         assert count == len(values)
         for estimate, share in zip(quartiles, (0.25, 0.5, 0.75)):
             assert_near_rank(estimate, values, share, 0.02)
@@ -113,14 +115,19 @@ def test_estimates_ignore_what_is_only_known_after_the_ride(spark, sample_dir, p
         }
     )
     before, after = (
-        {row[0]: row[2] for row in rows_of(predict(prepare_trips(rides)))} for rides in (raw, altered)
+        {row[0]: row[2] for row in rows_of(predict(prepare_trips(rides)))}
+        for rides in (raw, altered)
     )
     assert before == pytest.approx({trip_id: after[trip_id] for trip_id in before})
 
 
 @pytest.mark.parametrize(
     ("history", "low", "high"),
-    [([], 0, 0), ([ride()] * 3, 11, 11), ([ride(), ride(end=(-73.8, 40.6), total_amount=52)], 11, 50)],
+    [
+        ([], 0, 0),
+        ([ride()] * 3, 11, 11),
+        ([ride(), ride(end=(-73.8, 40.6), total_amount=52)], 11, 50),
+    ],
     ids=["none", "one kind", "two kinds"],
 )
 def test_a_scant_history_still_gives_a_quote(spark, history, low, high):
@@ -167,5 +174,6 @@ def test_forecast_ignores_the_month_that_it_forecasts(spark, sample_dir):
 def test_forecast_repeats_a_steady_weekly_rhythm(spark, awkward_dir):
     mondays = [ride(at=datetime(2014, 1, 6, 8) + timedelta(weeks=week)) for week in range(47)]
     zones = read_zone_map(spark, awkward_dir)
-    busy = prediction.forecast_zone_demand(prepared(spark, mondays), zones).where("forecast_trips > 0")
-    assert_same_rows(rows_of(busy), [(1, datetime(2014, 12, d, 8), 0, 1.0) for d in range(1, 32, 7)])
+    forecast = prediction.forecast_zone_demand(prepared(spark, mondays), zones)
+    expected = [(1, datetime(2014, 12, day, 8), 0, 1.0) for day in range(1, 32, 7)]
+    assert_same_rows(rows_of(forecast.where("forecast_trips > 0")), expected)

@@ -14,7 +14,7 @@ from ridegrid.functions.literals import local_frame
 from ridegrid.operators.cleaning import clean
 from ridegrid.plans import analysis, ingest
 from ridegrid.sources.line_archive import restore_files
-from ridegrid.sources.reports import read_report_csv, write_report_csv
+from ridegrid.sources.outputs import read_report_csv, write_report_csv
 from ridegrid.sources.schemas import RIDE_FIELDS
 from ridegrid.sources.tables import read_table
 from ridegrid.sources.trip_files import read_trips_csv
@@ -144,6 +144,16 @@ def test_a_report_reads_back_exactly(spark, tmp_path):
     assert [row["area"] for row in report_lines(tmp_path)] == [name or "" for name in names]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    folder = tmp_path / "reports [2014]"
+    for _ in range(2):
+        write_report_csv(spark.range(3), str(folder))
+    (folder / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_report_csv(spark.range(3), str(folder))
+    assert (folder / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("name", ORDER_OF_REPORT)
 def test_a_report_is_written_in_order_and_replaces_the_last(spark, awkward_dir, tmp_path, name):
     (tmp_path / name).mkdir()

@@ -28,7 +28,8 @@ def evaluate(spark):
 
 
 def test_grid_step_is_decimal_rounding_even_next_to_a_half(evaluate):
-    halves = [(step + 0.5) / 1000 for step in random.Random(1).sample(range(-180_000, 180_000), 3000)]
+    drawn = random.Random(1).sample(range(-180_000, 180_000), 3000)
+    halves = [(step + 0.5) / 1000 for step in drawn]
     beside = [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
     degrees = [40.7505, -73.9855, 0.0, -0.0004, 74.0, *halves, *beside]
     steps = evaluate(grid_step("degrees"), "degrees DOUBLE", degrees)
@@ -65,9 +66,10 @@ def test_durations_do_not_depend_on_the_session_zone(spark, evaluate, session_zo
         ("2014-06-02 12:01:30", "2014-06-02 12:00"): (-90, -90),
     }
     spans = [tuple(map(datetime.fromisoformat, span)) for span in wall_and_elapsed]
+    schema = "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ"
     with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
         wall, elapsed = (
-            evaluate(clock.seconds_between("a", "b", zone), "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", spans)
+            evaluate(clock.seconds_between("a", "b", zone), schema, spans)
             for zone in (None, "America/New_York")
         )
     assert list(zip(wall, elapsed)) == list(wall_and_elapsed.values())
@@ -99,7 +101,11 @@ def test_only_a_wholly_valid_reply_has_an_address(evaluate):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        (DoubleType(), {" -1.5 ": -1.5, "+.5": 0.5, "1e2": 100}, ["12f", "NaN", "inf", "0x1p3", "."]),
+        (
+            DoubleType(),
+            {" -1.5 ": -1.5, "+.5": 0.5, "1e2": 100},
+            ["12f", "NaN", "inf", "0x1p3", "."],
+        ),
         (IntegerType(), {"-3": -3, "007": 7}, ["1.5", "1.0", "two", "2147483648"]),
         (
             TimestampNTZType(),

@@ -40,7 +40,7 @@ def regions(points, one_in: int) -> list[tuple]:
 
 
 def test_flow_rank(spark, data_dir):
-    ends = brute_force.clean_columns(data_dir, "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat")
+    ends = brute_force.cell_pairs(data_dir)
     links = [((a, b), (c, d)) for a, b, c, d in ends.tolist()]
     departures, arrivals = (Counter(side) for side in zip(*links))
     expected = [(*c, departures[c], arrivals[c], score) for c, score in ranks(links, 20).items()]
@@ -55,8 +55,9 @@ def test_page_rank(spark, broadcast_nodes, dead_ends):
     links = [(0, 1), (0, 1), (0, 2), (1, 1), (1, 2), (2, 0), (3, 0), *dead_ends]
     expected = ranks(links, 7)
     departures = Counter(source for source, _ in links)
+    nodes = [(node, departures[node]) for node in expected]
     scores = page_rank(
-        local_frame(spark, [(n, departures[n]) for n in expected], "node BIGINT, out_weight BIGINT"),
+        local_frame(spark, nodes, "node BIGINT, out_weight BIGINT"),
         local_frame(
             spark,
             [(*link, weight) for link, weight in Counter(links).items()],

@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from ridegrid.functions.literals import local_frame
-from ridegrid.operators import joins, routes, zone_review
+from ridegrid.operators import joins, routes, zone_scores
 from ridegrid.operators.cells import count_cells
 from ridegrid.operators.quantiles import median, quantile, sort_into_slices, with_positions
 from ridegrid.operators.zoning import ZoneMap
@@ -26,7 +26,8 @@ def test_a_large_lookup_joins_like_a_small_one(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "_BUSY_KEYS", 3)
     keys = [7] * 60 + [None] * 20 + [-1] * 10 + list(range(50)) * 2
     rows = local_frame(spark, [(key, n) for n, key in enumerate(keys)], "key INT, n INT")
-    lookup = local_frame(spark, [(key, f"#{key}") for key in range(5, 99, 2)], "key INT, name STRING")
+    names = [(key, f"#{key}") for key in range(5, 99, 2)]
+    lookup = local_frame(spark, names, "key INT, name STRING")
     expected = rows_of(rows.join(lookup, "key", how))
     with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
         small = joins.lookup_join(rows, lookup, ["key"], how)
@@ -55,7 +56,8 @@ def test_quantiles_of_a_group_that_spans_tasks(spark):
         picks = [values[math.ceil(len(values) * tenths / 10) - 1] for tenths in (1, 5, 10)]
         expected.append((key, *picks, statistics.median(values)))
     figures = [quantile(0.1), quantile(0.5), quantile(1.0), median()]
-    assert_same_rows(rows_of(with_positions(sliced, ["key"]).groupBy("key").agg(*figures)), expected)
+    result = with_positions(sliced, ["key"]).groupBy("key").agg(*figures)
+    assert_same_rows(rows_of(result), expected)
 
 
 @pytest.fixture
@@ -69,7 +71,7 @@ def test_a_large_zone_map_gives_the_same_routes(spark, awkward_dir, large_map):
 
 
 def test_a_large_zone_map_gives_the_same_zones(spark, awkward_dir, large_map):
-    report = zone_review.zones_in_use(count_cells(read_trips(spark, awkward_dir)), large_map)
+    report = zone_scores.zones_in_use(count_cells(read_trips(spark, awkward_dir)), large_map)
     assert_matches_sql(report, zones_in_use, awkward_dir)
 
 

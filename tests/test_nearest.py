@@ -28,7 +28,8 @@ RANDOM.shuffle(POSITIONS)
 SITES = [(number, *position) for number, position in enumerate(POSITIONS)]
 UNUSABLE = [(-1, None, 40.75), (-2, float("nan"), 40.75), (-3, -73.9, float("inf"))]
 POINTS = [
-    *[(-74.0, 40.5), (-74.375, 41.0), (-179.99, 10.0), (-80.0, 89.9), (106.05, -40.75), (-0.1, -0.1)],
+    *[(-74.0, 40.5), (-74.375, 41.0), (-179.99, 10.0)],
+    *[(-80.0, 89.9), (106.05, -40.75), (-0.1, -0.1)],
     *scatter(10, -73.7, 40.9, 0.0001),
     *scatter(150, -73.95, 40.75, 0.3),
     *scatter(50, -73.0, 41.0, 2.0),

@@ -26,7 +26,6 @@ from tests.support import (
     numbered,
     ride,
     rows_of,
-    run_sql,
     stop_at_commit,
 )
 
@@ -97,7 +96,8 @@ def test_a_running_stream_picks_up_new_files(spark, feed):
 
 def test_a_late_trip_unites_spells_across_the_turn_of_the_year(spark, feed):
     def at(minutes: float, microseconds: int = 0) -> datetime:
-        return datetime(2014, 12, 31, 23, 40) + timedelta(minutes=minutes, microseconds=microseconds)
+        start = datetime(2014, 12, 31, 23, 40)
+        return start + timedelta(minutes=minutes, microseconds=microseconds)
 
     def spells() -> list[tuple]:
         live = PickupSpells(spark, feed.output_dir)
@@ -123,7 +123,7 @@ def test_spells_of_a_busy_rank_in_small_batches(spark, feed):
 
 
 def test_zone_centres_are_fading_means(spark, data_dir):
-    given = rows_of(run_sql(data_dir, "SELECT trip_end, zone_id, lon, lat FROM zone_map ORDER BY 2"))
+    given = brute_force.zone_centres(data_dir)
     month = "file_month[1:4]::INT * 12 + file_month[6:7]::INT"
     expected = []
     for end in TRIP_ENDS:

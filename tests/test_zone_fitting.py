@@ -1,4 +1,4 @@
-"""Fitted centres are open to choice, so fits are checked by their quality and their consequences."""
+"""Many sets of centres are right, so fits are checked by their quality and their consequences."""
 
 from collections import Counter
 from itertools import combinations
@@ -14,15 +14,7 @@ from ridegrid.plans.steps import read_trips
 from ridegrid.settings import TRIP_ENDS
 from tests import brute_force
 from tests.brute_force import cells_of, moved_to_means, nearest_centres
-from tests.support import (
-    assert_same_rows,
-    prepared,
-    report_lines,
-    ride,
-    rows_of,
-    run_sql,
-    session_settings,
-)
+from tests.support import assert_same_rows, prepared, report_lines, ride, rows_of, session_settings
 
 
 def assert_good_fit(points, centres, k, share_of_single_centre=1 / 3) -> float:
@@ -86,9 +78,7 @@ def test_zones_by_daypart(spark, data_dir):
 
 
 def test_trip_corridors(spark, data_dir):
-    points = brute_force.clean_columns(
-        data_dir, "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"
-    )
+    points = brute_force.cell_pairs(data_dir)
     assert_clusters(points, rows_of(zones.trip_corridors(spark, data_dir)), 1 / 2)
 
 
@@ -125,7 +115,7 @@ def test_rand_index_is_the_share_of_pairs_treated_alike():
 
 
 def test_refine_zone_map(spark, data_dir):
-    given = rows_of(run_sql(data_dir, "SELECT trip_end, zone_id, lon, lat FROM zone_map ORDER BY 2"))
+    given = brute_force.zone_centres(data_dir)
     expected = []
     for end in TRIP_ENDS:
         points = cells_of(data_dir, end)
@@ -146,7 +136,8 @@ def test_zone_list_keeps_the_first_zone_of_each_name(spark, data_dir, named_zone
         for number, zone in enumerate(named_zones[end]):
             firsts.setdefault(zone[2], (end, number, *zone))
     assert rows_of(zones.zone_list(spark, data_dir, str(tmp_path))) == list(firsts.values())
-    written = [(line["trip_end"], int(line["zone_id"])) for line in report_lines(tmp_path / "zone_list")]
+    lines = report_lines(tmp_path / "zone_list")
+    written = [(line["trip_end"], int(line["zone_id"])) for line in lines]
     assert written == [zone[:2] for zone in firsts.values()]
 
 
@@ -165,7 +156,8 @@ def test_popular_fitted_routes(spark, data_dir, named_zones, tmp_path):
         (p[0], p[5], *p[1:3], *p[6:8], p[3], p[8], count, by_name.get((p[3], p[8])))
         for p, count in pairs.items()
     ]
-    assert_same_rows(rows_of(routes.popular_fitted_routes(spark, data_dir, str(tmp_path))), expected)
+    result = routes.popular_fitted_routes(spark, data_dir, str(tmp_path))
+    assert_same_rows(rows_of(result), expected)
     written = [int(line["trips"]) for line in report_lines(tmp_path / "popular_fitted_routes")]
     assert written == sorted(by_name.values(), reverse=True)
 
