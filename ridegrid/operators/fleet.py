@@ -19,8 +19,8 @@ def next_fare_wait(trips: DataFrame, zones: ZoneMap, patience_minutes: int = 60)
     duration take part.
 
     This as-of join forms no pairs. Both ends are counted per cell and second, and each stretch of
-    time as long as the patience is searched on its own, along with the pickups of the next. So
-    even the busiest rank brings no more than two stretches' seconds to one window.
+    a day is searched on its own, along with the first pickups of the next. So even the busiest
+    rank brings little more than a day's seconds to one window.
     """
     patience = patience_minutes * 60
     cell = cell_of(DROPOFF)
@@ -34,10 +34,13 @@ def next_fare_wait(trips: DataFrame, zones: ZoneMap, patience_minutes: int = 60)
         .groupBy(*cell, "moment")
         .agg(F.expr("any(is_pickup) AS has_pickup"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
     )
-    own = f"floor(moment / {patience})"
-    stretches = F.expr(f"explode(if(has_pickup, array({own}, {own} - 1), array({own})))")
+    length = max(patience, 86_400)
+    own = f"floor(moment / {length})"
+    earliest = f"floor((moment - if(has_pickup, {patience}, 0)) / {length})"
+    stretches = F.expr(f"explode(sequence({earliest}, {own}))")
+    # Spark sorts fastest by a first key that is rarely tied.
     later = (
-        Window.partitionBy(*cell, "stretch")
+        Window.partitionBy(F.xxhash64(*cell, "stretch"), *cell, "stretch")
         .orderBy(F.desc("moment"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -2,7 +2,8 @@
 
 Trips in the same cell are the same point, so a fit runs over distinct points weighted by their
 trips; the objective is the same as with one point per trip. One pass assigns every point to its
-nearest centre and adds up each cluster. Only those sums leave the executors.
+nearest centre and adds up each cluster. Only those sums, and a bounded draw of points to
+choose the starting centres from, leave the executors.
 
 MLlib's ``KMeans`` is not used, for four reasons. It fits one model per pass, where a sweep here
 fits all of its models in the same passes. It can't start from given centres. Its starting centres
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import STEPS_PER_DEGREE
 from ridegrid.functions.literals import sql_double
-from ridegrid.operators.nearest import with_nearest_centre
+from ridegrid.operators.centres import with_nearest_centre
 from ridegrid.workspace import cached, materialise
 
 Point = tuple[float, ...]
@@ -201,11 +202,9 @@ def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Poin
         )
     )
     paired = points.rows.select("*", F.inline(own_models).alias("model", *chain(*fields)))
-    # Axes are never null, and saying so keeps the generated code small enough to be compiled.
-    degrees = [f"nvl({axis} / {STEPS_PER_DEGREE}D, 0)" for axis in points.axes]
     step_sums = ", ".join(f"sum(trips * {axis})" for axis in points.axes)
     return (
-        with_nearest_centre(paired, degrees, dict(enumerate(fields)), "cluster")
+        with_nearest_centre(paired, points.axes, dict(enumerate(fields)), "cluster")
         .groupBy("model", "cluster")
         .agg(
             F.expr("sum(trips) AS trips"),

@@ -1,17 +1,17 @@
-"""Exact nearest-neighbour search, in three sizes.
+"""The exact nearest site for each point, among any number of sites.
 
-* :func:`with_nearest_centre`: many rows and a few centres. A plain expression, with no join.
-* :func:`nearest_sites` with a few points: two scans of the sites, which are not shuffled.
-* :func:`nearest_sites` with many points and many sites: a search through map tiles.
+A few points are served by two scans of the sites, which are not shuffled. Many points are served by
+a search through map tiles.
 
-The tile search sums the sites up in ever finer tiles, each 1/64 of its parent. Every point starts
-with the coarsest tiles and, level by level, trades its tiles for their children. It keeps only the
-tiles that could still hold a site nearer than one it already knows. So a point meets a few dozen
-tiles per level and a few dozen sites in the end, however dense, lopsided or distant the sites are.
+That search sums the sites up in ever finer tiles, each 1/64 of its parent. Every point starts with
+the coarsest tiles and, level by level, trades its tiles for their children. It keeps only the tiles
+that could still hold a site nearer than one it already knows. So a point meets some dozens of tiles
+per level and the sites of a few small tiles in the end, however dense, lopsided or distant the
+sites are. There is no search radius to outgrow and no cap on candidates.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ridegrid.functions.distance import EARTH_RADIUS_MILES, great_circle_miles, squared_degrees
 from ridegrid.functions.literals import local_frame, nested_literal
 from ridegrid.functions.numbers import is_finite
-from ridegrid.functions.planning import computed_once
 from ridegrid.workspace import materialise
 
 # Up to this many points are served by scanning the sites.
@@ -37,6 +36,9 @@ _LEVEL_RUNS = (range(1, 7), range(7, 10), range(10, _FINEST_LEVEL + 1))
 _SITES_PER_TILE = 256
 # Rounding must never rule a tile out, so every bound is widened by this much.
 _SLACK = 1e-12
+# Spark shuffles anew for every grouping by doubles. The 64-bit hash of one double is one-to-one,
+# so points are keyed by that and stay in their task from the first level to the last.
+_POINT_KEY = ["lon_key", "lat_key"]
 
 
 @dataclass(frozen=True)
@@ -60,46 +62,11 @@ GREAT_CIRCLE_MILES = Metric(
 SQUARED_DEGREES = Metric(distance=squared_degrees, axes=("lon", "lat"), straight_line=math.sqrt)
 
 
-def with_nearest_centre(
-    rows: DataFrame, point: Sequence[str], centres: Mapping[int, Sequence[str]], name: str
-) -> DataFrame:
-    """Add ``name``, the number of the nearest centre, and ``<name>_cost``, the squared distance.
-
-    ``point`` and the centres are coordinates as SQL. Ties go to the lowest number. A null point,
-    like an empty set of centres, gives null.
-    """
-    cost = f"{name}_cost"
-    if not centres:
-        return rows.selectExpr("*", f"bigint(NULL) AS {name}", f"double(NULL) AS {cost}")
-    axes = {f"_axis_{index}": value for index, value in enumerate(point)}
-    numbers = sorted(centres)
-    gaps = {
-        f"_gap_{index}": " + ".join(
-            f"({axis} - ({value})) * ({axis} - ({value}))"
-            for axis, value in zip(axes, centres[number], strict=True)
-        )
-        for index, number in enumerate(numbers)
-    }
-    branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, numbers))
-    least = f"least({', '.join(gaps)}, NULL)"
-    return (
-        rows.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
-        .selectExpr("*", *(f"{value} AS {gap}" for gap, value in gaps.items()))
-        .selectExpr(
-            f"* EXCEPT ({', '.join([*axes, *gaps])})",
-            f"CASE {least} {branches} END AS {name}",
-            f"{least} AS {cost}",
-        )
-        .transform(computed_once, name)
-    )
-
-
 def nearest_sites(
     points: DataFrame,
     sites: DataFrame,
     metric: Metric = GREAT_CIRCLE_MILES,
     max_distance: float | None = None,
-    few_points: int = FEW_POINTS,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """``(lon, lat, site_id, distance)`` for each distinct point that has a site in reach.
@@ -110,13 +77,12 @@ def nearest_sites(
     located = is_finite("lon") & is_finite("lat")
     points = points.select("lon", "lat").where(located)
     sites = sites.select("site_id", "lon", "lat").where(located)
-    few = points.take(few_points + 1)
-    if 0 < len(few) <= few_points:
-        best = _scan(set(few), sites, metric)
+    few = points.take(FEW_POINTS + 1)
+    if 0 < len(few) <= FEW_POINTS:
+        found = _scan(set(few), sites, metric)
     else:
         reach = math.inf if max_distance is None else metric.straight_line(max_distance)
-        best = _search(points, sites, metric, reach, broadcast_rows)
-    found = best.select("lon", "lat", "best.site_id", "best.distance")
+        found = _search(points, sites, metric, reach, broadcast_rows)
     return found if max_distance is None else found.where(F.col("distance") <= max_distance)
 
 
@@ -124,40 +90,40 @@ def _scan(points: set[Row], sites: DataFrame, metric: Metric) -> DataFrame:
     """One cheap scan finds each point's shortest straight line, and a second its nearest site."""
     axes = range(len(metric.axes))
     positions = local_frame(sites.sparkSession, sorted(points), "lon DOUBLE, lat DOUBLE")
-    to_site = _length([f"point_{axis} - site_{axis}" for axis in axes])
     lines = (
         _located_sites(sites, metric)
-        .select("*", _each_row(_with_axes(positions, metric, "point")))
-        .withColumn("line", F.expr(to_site))
+        .select("*", _each_row(_located_points(positions, metric)))
+        .withColumn("line", F.expr(_line_to("site", axes)))
     )
-    shortest = lines.groupBy("lon", "lat").agg(F.expr(f"min(line) + {_SLACK} AS reach"))
-    finalists = lines.join(F.broadcast(shortest), ["lon", "lat"]).where("line <= reach")
+    shortest = lines.groupBy(_POINT_KEY).agg(F.expr(f"min(line) + {_SLACK} AS reach"))
+    finalists = lines.join(F.broadcast(shortest), _POINT_KEY).where("line <= reach")
     return F.broadcast(_nearest_of(finalists, metric))
 
 
 def _search(
     points: DataFrame, sites: DataFrame, metric: Metric, reach: float, broadcast_rows: int
 ) -> DataFrame:
+    """The tile search. A point's ``reach`` is the straight line to the nearest site it knows of."""
     axes = range(len(metric.axes))
     positions = sites.groupBy("lon", "lat").agg(F.expr("min(site_id) AS site_id"))
     sites = _located_sites(materialise(positions), metric)
     levels = _tile_levels(sites, axes)
     # The search multiplies rows, so its tasks aren't merged down to the size of the input.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = _with_axes(points.repartition(tasks, "lon", "lat"), metric, "point")
+    frontier = _located_points(points, metric).repartition(tasks, *_POINT_KEY)
     frontier = frontier.withColumn("reach", F.lit(reach + _SLACK))
 
-    def meet(children: DataFrame, count: int) -> DataFrame:
+    def descend(parents: DataFrame, children: DataFrame, count: int) -> DataFrame:
         children = F.broadcast(children) if count <= broadcast_rows else children
-        return frontier.join(children, ["parent_x", "parent_y"])
+        return parents.join(children, ["parent_x", "parent_y"])
 
     frontier = _promising(frontier.select("*", _each_row(levels[0].tiles)), axes)
     for level in levels[1:]:
-        frontier = _promising(meet(level.tiles, level.tile_count), axes)
+        frontier = _promising(descend(frontier, level.tiles, level.tile_count), axes)
 
     leaves = sites.selectExpr("*", *_tile_of_site(str(levels[-1].number), "parent"))
-    to_site = _length([f"point_{axis} - site_{axis}" for axis in axes])
-    return _nearest_of(meet(leaves, levels[-1].site_count).where(f"{to_site} <= reach"), metric)
+    finalists = descend(frontier, leaves, levels[-1].site_count)
+    return _nearest_of(finalists.where(f"{_line_to('site', axes)} <= reach"), metric)
 
 
 def _with_axes(rows: DataFrame, metric: Metric, prefix: str) -> DataFrame:
@@ -165,6 +131,11 @@ def _with_axes(rows: DataFrame, metric: Metric, prefix: str) -> DataFrame:
     return rows.selectExpr("*", *axes)
 
 
+def _located_points(points: DataFrame, metric: Metric) -> DataFrame:
+    keyed = points.selectExpr("*", "xxhash64(lon) AS lon_key", "xxhash64(lat) AS lat_key")
+    return _with_axes(keyed, metric, "point")
+
+
 def _located_sites(sites: DataFrame, metric: Metric) -> DataFrame:
     located = _with_axes(sites, metric, "site")
     return located.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat"})
@@ -179,8 +150,9 @@ def _each_row(few: DataFrame) -> Column:
 def _nearest_of(finalists: DataFrame, metric: Metric) -> DataFrame:
     return (
         finalists.withColumn("distance", metric.distance("lon", "lat", "site_lon", "site_lat"))
-        .groupBy("lon", "lat")
-        .agg(F.expr("min(struct(distance, site_id)) AS best"))
+        .groupBy(_POINT_KEY)
+        .agg(F.expr("min(struct(distance, site_id, lon, lat)) AS best"))
+        .select("best.lon", "best.lat", "best.site_id", "best.distance")
     )
 
 
@@ -210,7 +182,7 @@ def _tile_levels(sites: DataFrame, axes: range) -> list[_Level]:
 
 
 def _sum_up_tiles(sites: DataFrame, levels: range, axes: range) -> DataFrame:
-    """Per occupied tile: the box around its sites, and the position of one of them."""
+    """Per occupied tile: the box around its sites, and one of them as its witness."""
     return (
         sites.selectExpr("*", f"explode(sequence({levels[0]}, {levels[-1]})) AS level")
         .selectExpr("*", *_tile_of_site("level", "tile"))
@@ -237,9 +209,8 @@ def _tile_of_site(level: str, prefix: str) -> list[str]:
 def _promising(candidates: DataFrame, axes: range) -> DataFrame:
     """Of each point's tiles, those whose box is no further off than the nearest known site."""
     to_box = _length([f"greatest(low_{a} - point_{a}, point_{a} - high_{a}, 0)" for a in axes])
-    to_witness = _length([f"point_{axis} - witness_{axis}" for axis in axes])
-    point = ["lon", "lat", *(f"point_{axis}" for axis in axes)]
-    nearest_known = f"min(to_witness) OVER (PARTITION BY lon, lat) + {_SLACK}"
+    point = [*_POINT_KEY, "lon", "lat", *(f"point_{axis}" for axis in axes)]
+    nearest_known = f"min(to_witness) OVER (PARTITION BY {', '.join(_POINT_KEY)}) + {_SLACK}"
     return (
         candidates.selectExpr(
             *point,
@@ -247,7 +218,7 @@ def _promising(candidates: DataFrame, axes: range) -> DataFrame:
             "tile_x",
             "tile_y",
             f"{to_box} AS to_box",
-            f"{to_witness} AS to_witness",
+            f"{_line_to('witness', axes)} AS to_witness",
         )
         .where("to_box <= reach")
         .withColumn("reach", F.expr(f"least(reach, {nearest_known})"))
@@ -256,5 +227,9 @@ def _promising(candidates: DataFrame, axes: range) -> DataFrame:
     )
 
 
+def _line_to(target: str, axes: range) -> str:
+    return _length([f"point_{axis} - {target}_{axis}" for axis in axes])
+
+
 def _length(sides: Sequence[str]) -> str:
     return f"sqrt({' + '.join(f'pow({side}, 2)' for side in sides)})"

@@ -205,7 +205,9 @@ def delivery_drift(
     and finite. ``drift`` is the share of the delivery's trips that would have to change band for
     it to match its predecessors; it is null for the first. A new unit or tariff shows as a jump.
     """
-    bands = [F.when(is_positive_finite(name), F.floor(F.log2(name))) for name in measures]
+    # Bands are centred on the powers of two. With edges there, common values such as 8 dollars
+    # would fall to either side by rounding error alone.
+    bands = [F.when(is_positive_finite(name), F.rint(F.log2(name))) for name in measures]
     before = "ORDER BY file_month"
     shares = (
         trips.select("file_month", F.posexplode(F.array(*bands)).alias("measure", "band"))

@@ -67,12 +67,15 @@ def finished_spells(monthly_runs: DataFrame, gap_minutes: int = GAP_MINUTES) ->
 
 
 def _chain(runs: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy(keys).orderBy("first_pickup")
+    # Spark sorts fastest by a first key that is rarely tied.
+    runs = runs.withColumn("key_hash", F.xxhash64(*keys))
+    in_order = Window.partitionBy("key_hash", *keys).orderBy("first_pickup")
     latest_before = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_pickup") <= latest_before + F.expr(f"INTERVAL {gap_minutes} MINUTES")
     return (
         runs.withColumn("opening", F.when(continues, None).otherwise(F.col("first_pickup")))
         .withColumn("first_pickup", F.max("opening").over(in_order))
-        .groupBy(*keys, "first_pickup")
+        .groupBy("key_hash", *keys, "first_pickup")
         .agg(F.expr("max(last_pickup) AS last_pickup"), F.expr("sum(trips) AS trips"))
+        .drop("key_hash")
     )

@@ -81,7 +81,7 @@ class GeocodeCache:
 
     Taking the newest is indifferent to order and to repeats, so batches can come in any order and
     any number of times. Points of a district share one of ``buckets`` partitions, and a batch
-    rewrites only those that it touches. A cache must always be opened with the same ``buckets``.
+    rewrites only those that it touches.
     """
 
     _SCHEMA = """
@@ -92,12 +92,16 @@ class GeocodeCache:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         district = F.expr(f"pmod(hash(floor(lon * 10), floor(lat * 10)), {buckets})")
         self.table = MergeTable(spark, folder, self._SCHEMA, district)
+        self._layout = {"buckets": buckets}
+        if self.table.progress not in ({}, self._layout):
+            raise ValueError(f"the cache in {folder} was made with {self.table.progress}")
 
     def upsert(self, responses: DataFrame) -> None:
         """Apply one batch of logged replies. An unusable or older reply never replaces an entry."""
         self.table.merge(
             newest_per_point(usable_addresses(responses)),
             lambda stored, new: newest_per_point(stored.unionByName(new)),
+            self._layout,
         )
 
     def backfill(self, responses: DataFrame, batches: int = 3) -> None:

@@ -7,13 +7,13 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.grid import CELL, STEPS_PER_DEGREE, cell_of
-from ridegrid.functions.literals import local_frame, sql_double
+from ridegrid.functions.grid import CELL, cell_of
+from ridegrid.functions.literals import local_frame
 from ridegrid.operators import kmeans
 from ridegrid.operators.cells import CELL_PAIR, count_cells
+from ridegrid.operators.centres import with_nearest_centre
 from ridegrid.operators.geocoding import name_centres
 from ridegrid.operators.kmeans import Fit, FitRequest
-from ridegrid.operators.nearest import with_nearest_centre
 from ridegrid.operators.zoning import ZoneMap
 from ridegrid.settings import DROPOFF, PICKUP, TRIP_ENDS, ZONE_COUNT, ZONE_SEED
 from ridegrid.sources.schemas import TABLES
@@ -144,10 +144,8 @@ def _centre_lists(fit: Fit) -> tuple[list[float], list[float]]:
 
 def _overlaps(cells: DataFrame, fits: Sequence[Fit], best: int) -> list[dict[tuple[int, int], int]]:
     """For each fit, the trips per pair of one of its zones and a zone of the best fit."""
-    point = [f"{step} / {STEPS_PER_DEGREE}D" for step in CELL]
     for index, fit in enumerate(fits):
-        centres = {n: list(map(sql_double, centre)) for n, centre in enumerate(fit.centres)}
-        cells = with_nearest_centre(cells, point, centres, f"zone_{index}")
+        cells = with_nearest_centre(cells, CELL, dict(enumerate(fit.centres)), f"zone_{index}")
     zones = ", ".join(f"zone_{index}" for index in range(len(fits)))
     counts = (
         cells.selectExpr(f"posexplode(array({zones})) AS (fit, zone)", f"zone_{best}", "trips")

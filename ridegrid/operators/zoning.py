@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.grid import CELL, STEPS_PER_DEGREE, cell_of, grid_degrees, grid_step
-from ridegrid.functions.literals import local_frame, sql_double
+from ridegrid.functions.grid import CELL, cell_of, grid_degrees, grid_step
+from ridegrid.functions.literals import local_frame
+from ridegrid.operators.centres import with_nearest_centre
 from ridegrid.operators.joins import lookup_join
-from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites, with_nearest_centre
+from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites
 from ridegrid.settings import AREA_BY_ZIP, DROPOFF, PICKUP, TRIP_ENDS
 from ridegrid.workspace import materialise
 
@@ -57,13 +58,8 @@ class ZoneMap:
         for end in ends:
             if self._rows is None and not trips.isStreaming:
                 zoned = lookup_join(zoned, self._search_cells(trips, end), cell_of(end))
-                continue
-            point = [f"{step} / {STEPS_PER_DEGREE}D" for step in cell_of(end)]
-            centres = {
-                zone_id: list(map(sql_double, centre))
-                for zone_id, centre in self.centres(end).items()
-            }
-            zoned = with_nearest_centre(zoned, point, centres, f"{end}_zone")
+            else:
+                zoned = with_nearest_centre(zoned, cell_of(end), self.centres(end), f"{end}_zone")
         return zoned.drop(*(f"{end}_zone_cost" for end in ends))
 
     def assign_cells(self, cells: DataFrame) -> DataFrame:

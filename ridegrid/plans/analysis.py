@@ -59,7 +59,7 @@ def analyse_trip_files(
             partial(publish, "raw_quality_report", profile(raw)),
             partial(publish, "clean_quality_report", profile(clean(raw))),
         ]
-        return reduce(DataFrame.union, run_together(spark, branches))
+        return materialise(reduce(DataFrame.union, run_together(spark, branches)))
 
 
 def full_trip_analysis(

@@ -1,7 +1,7 @@
 -- uses: clean
 WITH counts AS (
     SELECT file_month, measure,
-           CASE WHEN amount > 0 AND isfinite(amount) THEN floor(log2(amount)) END AS band,
+           CASE WHEN amount > 0 AND isfinite(amount) THEN round(log2(amount)) END AS band,
            count(*) AS n
     FROM clean UNPIVOT INCLUDE NULLS (amount FOR measure IN (duration_min, trip_distance, cost))
     GROUP BY ALL

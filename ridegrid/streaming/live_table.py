@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridegrid.sources.merge_table import MergeTable, Progress
+from ridegrid.sources.storage import Storage
+
+_CHECKPOINT = "checkpoint"
 
 
 def start_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -16,7 +19,7 @@ def start_stream(writer: DataStreamWriter, folder: str, every: str | None) -> St
     worked off the input that is there now.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger).start()
 
 
 class LiveTable(ABC):
@@ -48,6 +51,9 @@ class LiveTable(ABC):
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream ``raw``; see :func:`start_stream`."""
+        checkpoint = f"{self._folder}/{_CHECKPOINT}"
+        if self.table.progress and not Storage(raw.sparkSession, checkpoint).exists(checkpoint):
+            raise FileNotFoundError(f"the table can't be continued without {checkpoint}")
         writer = self.prepare(raw).writeStream.outputMode(self.output_mode)
         return start_stream(writer.foreachBatch(self._commit_once), self._folder, every)
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from ridegrid.catalog import all_jobs
@@ -13,6 +16,11 @@ def test_list_describes_every_job(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_manual_lists_every_job():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", manual, re.MULTILINE) == list(all_jobs())
+
+
 def test_run_stores_the_result_of_a_job_that_writes_nothing(spark, awkward_dir, tmp_path, capsys):
     main(["run", "cleaning_funnel", "--data-dir", awkward_dir, "--output-dir", str(tmp_path)])
     assert "dropoff_longitude" in capsys.readouterr().out

@@ -3,7 +3,8 @@
 import pytest
 
 from ridegrid.catalog import all_jobs, defining_sql
-from tests.support import assert_matches_sql
+from tests import awkward
+from tests.support import assert_matches_sql, write_dataset
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
@@ -14,6 +15,34 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
 
+@pytest.fixture(scope="module")
+def bare_dir(tmp_path_factory) -> str:
+    """Trips, but no places, no replies, and zones for the pickup end only."""
+    zones = [zone for zone in awkward.zone_map() if zone[0] == "pickup"]
+    return write_dataset(tmp_path_factory.mktemp("bare"), trips=awkward.trips(), zone_map=zones)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "label_trips",
+        "popular_routes",
+        "slow_trips",
+        "zones_in_use",
+        "zone_silhouette",
+        "refresh_daily_route_stats",
+        "stream_route_stats",
+        "reverse_geocode_centres",
+        "reverse_geocode_cells",
+        "zip_flow_matrix",
+        "geocode_backlog",
+        "geocoded_area_demand",
+    ],
+)
+def test_job_copes_with_nothing_to_look_up(spark, bare_dir, name):
+    assert_matches_sql(JOBS[name](spark, bare_dir), JOBS[name], bare_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

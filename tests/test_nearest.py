@@ -1,9 +1,11 @@
+import math
 import random
 
 import pytest
 
 from ridegrid.functions.literals import local_frame
-from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites, with_nearest_centre
+from ridegrid.operators.centres import with_nearest_centre
+from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites
 from tests.brute_force import miles
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -71,13 +73,15 @@ def test_finds_nothing_without_a_usable_site(spark, points):
 
 
 def test_nearest_centre_breaks_ties_low_and_passes_nulls_on(spark):
-    rows = local_frame(spark, [(0.0,), (1.0,), (1.5,), (None,)], "x DOUBLE")
-    placed = with_nearest_centre(rows, ["x"], {9: ["0D"], 4: ["2D"]}, "zone")
-    assert rows_of(placed) == [(0.0, 9, 0.0), (1.0, 4, 1.0), (1.5, 4, 0.25), (None, None, None)]
+    rows = local_frame(spark, [(0,), (1000,), (1500,), (None,)], "x INT")
+    *placed, unplaced = with_nearest_centre(rows, ["x"], {9: [0.0], 4: [2.0]}, "zone").collect()
+    assert placed == [(0, 9, 0.0), (1000, 4, 1.0), (1500, 4, 0.25)]
+    assert unplaced.zone is None
+    assert math.isnan(unplaced.zone_cost)
     assert {row.zone for row in with_nearest_centre(rows, ["x"], {}, "zone").collect()} == {None}
 
 
 def test_a_filter_on_the_nearest_centre_does_not_repeat_the_distances(spark):
-    placed = with_nearest_centre(spark.range(9), ["id"], {0: ["1.25D"], 1: ["7.5D"]}, "zone")
+    placed = with_nearest_centre(spark.range(9), ["id"], {0: [1.25], 1: [7.5]}, "zone")
     filtered = placed.where("zone = 1 OR zone > 5")
     assert plan_of(filtered).count("1.25") == plan_of(placed).count("1.25")

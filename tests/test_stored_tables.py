@@ -98,3 +98,5 @@ def test_geocode_cache_ignores_order_and_replays(spark, awkward_dir, tmp_path):
     for batch in (calls[0::2], [], calls[1::2], calls[:14], calls[1::2]):
         cache.upsert(frame(spark, "geocode_responses", batch))
     assert_matches_sql(cache.read(), geocode_cache_upsert, awkward_dir)
+    with pytest.raises(ValueError, match="buckets"):
+        GeocodeCache(spark, str(tmp_path), buckets=3)

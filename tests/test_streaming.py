@@ -1,6 +1,7 @@
 """Live tables end up right whatever the order of arrival, the batch sizes and the stops."""
 
 import random
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.tables import stream_table
 from ridegrid.streaming import jobs
 from ridegrid.streaming.gauges import SlidingSpeed
-from ridegrid.streaming.rides import PickupSpells
+from ridegrid.streaming.rides import DistinctRides, PickupSpells
 from ridegrid.streaming.zone_centres import ZoneCentres
 from tests import awkward, brute_force
 from tests.support import (
@@ -94,6 +95,15 @@ def test_a_running_stream_picks_up_new_files(spark, feed):
     assert_matches_sql(gauge.read(), jobs.stream_sliding_speed, feed.data_dir)
 
 
+def test_a_table_is_not_continued_without_its_checkpoint(spark, feed):
+    feed.deliver([ride()])
+    jobs.stream_distinct_rides(spark, feed.data_dir, feed.output_dir)
+    copy = Path(feed.output_dir, "copy")
+    shutil.copytree(Path(feed.output_dir, "stream_distinct_rides", "table"), copy / "table")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        DistinctRides(spark, str(copy)).start(stream_table(spark, feed.data_dir, "trips"))
+
+
 def test_a_late_trip_unites_spells_across_the_turn_of_the_year(spark, feed):
     def at(minutes: float, microseconds: int = 0) -> datetime:
         start = datetime(2014, 12, 31, 23, 40)
