@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.functions.planning import computed_once
 from ridegrid.settings import COORDINATE_BOUNDS, FIELD_DEFAULTS, TRIP_ENDS
 from ridegrid.sources.schemas import COORDINATES
 
@@ -63,22 +64,22 @@ def recoverable_trips(raw: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Dat
 
     ``pickup_fix`` and ``dropoff_fix`` name the slip at that end, or are ``none``.
     """
-    dropped = raw.where(~in_bounds(bounds).eqNullSafe(True))
-    mended = []
+    mended = raw.where(~in_bounds(bounds).eqNullSafe(True))
     for end in TRIP_ENDS:
-        lon, lat = f"{end}_longitude", f"{end}_latitude"
-        attempts = []
-        for fix, formulas in _COORDINATE_FIXES.items():
-            new_lon, new_lat = (formula.format(lon=lon, lat=lat) for formula in formulas)
-            inside = in_bounds({new_lon: bounds[lon], new_lat: bounds[lat]})
-            position = f"struct({new_lon} AS {lon}, {new_lat} AS {lat}, '{fix}' AS {end}_fix)"
-            attempts.append(F.when(inside, F.expr(position)))
-        mended.append(F.coalesce(*attempts).alias(end))
-    return (
-        dropped.select("trip_id", *mended)
-        .dropna(subset=TRIP_ENDS)
-        .select("trip_id", *(f"{end}.*" for end in TRIP_ENDS))
-    )
+        mended = computed_once(mended.withColumn(end, _mended_position(end, bounds)), end)
+    return mended.dropna(subset=TRIP_ENDS).select("trip_id", *(f"{end}.*" for end in TRIP_ENDS))
+
+
+def _mended_position(end: str, bounds: Bounds) -> Column:
+    """A trip end's coordinates after the first fix that works, and that fix; else null."""
+    lon, lat = f"{end}_longitude", f"{end}_latitude"
+    attempts = []
+    for fix, formulas in _COORDINATE_FIXES.items():
+        new_lon, new_lat = (formula.format(lon=lon, lat=lat) for formula in formulas)
+        inside = in_bounds({new_lon: bounds[lon], new_lat: bounds[lat]})
+        position = f"struct({new_lon} AS {lon}, {new_lat} AS {lat}, '{fix}' AS {end}_fix)"
+        attempts.append(F.when(inside, F.expr(position)))
+    return F.coalesce(*attempts)
 
 
 def cleaning_funnel(raw: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> DataFrame:

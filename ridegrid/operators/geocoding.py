@@ -9,11 +9,18 @@ from ridegrid.functions.address import (
     parse_address_json,
     pick_area_name,
 )
-from ridegrid.functions.grid import CELL, cell_coordinates, cell_of, grid_degrees, grid_step
+from ridegrid.functions.grid import (
+    CELL,
+    cell_coordinates,
+    cell_id,
+    cell_of,
+    grid_degrees,
+    grid_step,
+)
 from ridegrid.functions.planning import computed_once
 from ridegrid.operators.cells import count_cells, touched_cells
-from ridegrid.operators.joins import lookup_join
 from ridegrid.operators.nearest import nearest_sites
+from ridegrid.operators.totals import means, roll_up
 from ridegrid.operators.zoning import override_area_by_zip
 from ridegrid.settings import PICKUP, TRIP_ENDS
 from ridegrid.workspace import materialise
@@ -64,14 +71,34 @@ def geocode_cells(trips: DataFrame, places: DataFrame, max_miles: float | None =
     return reverse_geocode(_with_position(materialise(touched_cells(trips))), places, max_miles)
 
 
-def zip_flow_matrix(trips: DataFrame, places: DataFrame) -> DataFrame:
-    """Trips and mean cost between ZIP codes, with each end placed by the address of its cell."""
-    zips = materialise(geocode_cells(trips, places).select(*CELL, "zip"))
-    for end in TRIP_ENDS:
-        trips = lookup_join(trips, zips.toDF(*cell_of(end), f"{end}_zip"), cell_of(end))
-    return trips.groupBy("pickup_zip", "dropoff_zip").agg(
-        F.expr("count(*) AS trips"), F.expr("avg(cost) AS avg_cost")
-    )
+def zip_flow_matrix(totals: DataFrame, places: DataFrame, busy_cells: int = 1_000_000) -> DataFrame:
+    """Trips and mean cost between ZIP codes, with each end placed by the address of its cell.
+
+    The cells can be too many to broadcast, but nearly all trips use a few of them. Cells with at
+    least one in ``busy_cells`` of the trip ends, of which there can be no more than that, are
+    looked up during the scan. The rare ones are looked up after the trips are added up.
+    """
+    named = geocode_cells(totals, places)
+    zips = materialise(named.select(cell_id().alias("cell"), "zip", "trip_ends"))
+    (trip_ends,) = zips.selectExpr("nvl(sum(trip_ends), 0)").collect()[0]
+    is_busy = F.col("trip_ends") >= trip_ends / busy_cells
+
+    def look_up(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        """Trade each end's cell for its ZIP where ``cells`` has it."""
+        for end in TRIP_ENDS:
+            settled = {
+                f"{end}_zip": F.expr(f"nvl({end}_zip, zip)"),
+                f"{end}_cell": F.expr(f"nullif({end}_cell, cell)"),
+            }
+            rows = rows.join(cells, F.expr(f"{end}_cell = cell"), "left")
+            rows = rows.withColumns(settled).drop(*cells.columns)
+        return rows
+
+    ends = {f"{end}_cell": cell_id(*cell_of(end)) for end in TRIP_ENDS}
+    zip_pair = {f"{end}_zip": F.expr("string(NULL)") for end in TRIP_ENDS}
+    mostly_placed = look_up(totals.withColumns(ends | zip_pair), F.broadcast(zips.where(is_busy)))
+    placed = look_up(roll_up(mostly_placed, *ends, *zip_pair), zips.where(~is_busy))
+    return roll_up(placed, *zip_pair).select(*zip_pair, "trips", *means("cost"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ridegrid.workspace import materialise
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Once this many of the busiest keys are set aside, no other key has more than this share of rows.
+# Once this many of the busiest keys are set aside, no other key has over one row in this many.
 _BUSY_KEYS = 10_000
 
 
@@ -19,20 +19,23 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    row_counts: str | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
     The lookup is computed and measured first, and broadcast if it is small. Otherwise only its
     entries for the busiest keys are broadcast, and just the rows of the other keys are shuffled.
-    ``how`` is any join type that doesn't keep unmatched lookup rows.
+    ``how`` is any join type that doesn't keep unmatched lookup rows. If the lookup knows the number
+    of rows of every repeated key, naming that column as ``row_counts`` saves counting them.
     """
     keys = list(keys)
     lookup = materialise(lookup)
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    busiest = rows.groupBy(keys).count().orderBy(F.desc("count")).limit(_BUSY_KEYS)
+    counted = lookup if row_counts else rows.groupBy(keys).count()
+    busiest = counted.orderBy(F.desc(row_counts or "count")).limit(_BUSY_KEYS)
     busy_keys = F.broadcast(materialise(busiest.select(keys)))
     busy_entries = F.broadcast(lookup.join(busy_keys, keys, "left_semi"))
     busy = null_safe_join(rows, busy_keys, keys, "left_semi").join(busy_entries, keys, how)

@@ -138,9 +138,9 @@ def repeated_rides(raw: DataFrame) -> DataFrame:
     Only rides whose hash repeats are then compared field by field.
     """
     hashed = raw.withColumn("ride_hash", F.expr(f"xxhash64({', '.join(RIDE_FIELDS)})"))
-    suspects = hashed.groupBy("ride_hash").count().where("count > 1").select("ride_hash")
+    suspects = hashed.groupBy("ride_hash").count().where("count > 1")
     return (
-        lookup_join(hashed, suspects, ["ride_hash"], "left_semi")
+        lookup_join(hashed, suspects, ["ride_hash"], "left_semi", row_counts="count")
         .groupBy(*RIDE_FIELDS)
         .agg(
             F.expr("min(trip_id) AS first_trip_id"),

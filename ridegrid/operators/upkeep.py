@@ -1,7 +1,5 @@
 """Stored tables that are brought up to date batch by batch, and never rebuilt."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,12 +104,12 @@ class GeocodeCache:
 
     def backfill(self, responses: DataFrame, batches: int = 3) -> None:
         """Apply a whole call log as equally long periods, each committed on its own."""
-        age = "nvl(unix_timestamp(requested_at), 0)"
-        span = "min(unix_timestamp(requested_at))", "max(unix_timestamp(requested_at))"
-        first, last = (second or 0 for second in responses.selectExpr(*span).collect()[0])
-        cuts = [first + (last - first) * step // batches for step in range(1, batches)]
-        for start, end in pairwise([-(2**62), *cuts, 2**62]):
-            self.upsert(responses.where(f"{age} >= {start} AND {age} < {end}"))
+        first, last = responses.selectExpr("min(requested_at)", "max(requested_at)").collect()[0]
+        for step in range(1, batches if first else 1):
+            cut = f"TIMESTAMP_NTZ '{first + (last - first) * step / batches}'"
+            self.upsert(responses.where(f"requested_at < {cut} OR requested_at IS NULL"))
+            responses = responses.where(f"requested_at >= {cut}")
+        self.upsert(responses)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,6 +1,7 @@
 """Sketches stay within their error, and models beat simple yardsticks on held-out trips."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -100,6 +101,31 @@ class TestRidePredictions:
         assert np.mean(errors) <= 0.85 * line_error
 
 
+def test_models_recover_a_known_rule_among_odd_rows(spark):
+    draw, rides = random.Random(8), []
+    for _ in range(3000):
+        at = datetime(2014, 1, 1) + timedelta(hours=draw.randrange(365 * 24))
+        degrees, flat_fare = draw.uniform(0.01, 0.2), draw.random() < 0.2
+        rides.append(
+            ride(
+                end=(-73.99, 40.75 + degrees),
+                at=at,
+                minutes=degrees * (500 if at.hour in (8, 17) else 250),
+                rate_code="2" if flat_fare else draw.choice(["1", None, "X"]),
+                total_amount=54.0 if flat_fare else 5 + degrees * 170,
+            )
+        )
+    odd = [
+        ride(at=None),
+        ride(minutes=-5, total_amount=math.nan),
+        ride(minutes=9999, tip_amount=None),
+    ]
+    trips = prepared(spark, rides + odd * 100)
+    for predict in (prediction.predict_durations, prediction.predict_costs):
+        _, actual, estimates = zip(*rows_of(predict(trips)))
+        assert estimates == pytest.approx(actual, rel=0.05)
+
+
 @pytest.mark.parametrize("predict", [prediction.predict_durations, prediction.predict_costs])
 def test_estimates_ignore_what_is_only_known_after_the_ride(spark, sample_dir, predict):
     raw = read_table(spark, sample_dir, "trips")

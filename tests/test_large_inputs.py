@@ -7,10 +7,11 @@ import statistics
 import pytest
 
 from ridegrid.functions.literals import local_frame
-from ridegrid.operators import joins, routes, zone_scores
+from ridegrid.operators import geocoding, joins, routes, zone_scores
 from ridegrid.operators.cells import count_cells
 from ridegrid.operators.quantiles import median, quantile, sort_into_slices, with_positions
 from ridegrid.operators.zoning import ZoneMap
+from ridegrid.plans.addresses import zip_flow_matrix
 from ridegrid.plans.routes import popular_routes
 from ridegrid.plans.steps import read_trips
 from ridegrid.plans.zones import zones_in_use
@@ -38,6 +39,20 @@ def test_a_large_lookup_joins_like_a_small_one(spark, monkeypatch, how):
         assert_same_rows(rows_of(large), expected)
 
 
+def test_a_large_lookup_can_name_its_own_busy_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BUSY_KEYS", 1)
+    rows = local_frame(spark, [(key,) for key in [7] * 30 + [1, 2, 2, 3]], "key INT")
+    repeated = rows.groupBy("key").count().where("count > 1")
+    joined = joins.lookup_join(rows, repeated, ["key"], "left_semi", "count", broadcast_bytes=0)
+    assert sorted(rows_of(joined)) == [(2,)] * 2 + [(7,)] * 30
+
+
+def test_zip_flows_are_whole_when_most_cells_are_too_rare_to_broadcast(spark, awkward_dir):
+    places = read_table(spark, awkward_dir, "places")
+    flows = geocoding.zip_flow_matrix(read_trips(spark, awkward_dir), places, busy_cells=400)
+    assert_matches_sql(flows, zip_flow_matrix, awkward_dir)
+
+
 def test_quantiles_of_a_group_that_spans_tasks(spark):
     draw = random.Random(9)
     counts = [

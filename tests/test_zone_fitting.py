@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from ridegrid.operators import zone_fitting
 from ridegrid.plans import routes, trips, zones
-from ridegrid.plans.steps import read_trips
+from ridegrid.plans.steps import read_trips, read_zone_map
 from ridegrid.settings import TRIP_ENDS
 from tests import brute_force
 from tests.brute_force import cells_of, moved_to_means, nearest_centres
@@ -130,6 +130,13 @@ def test_refine_zone_map(spark, data_dir):
     assert_same_rows(rows_of(zones.refine_zone_map(spark, data_dir)), expected)
 
 
+def test_fitted_zone_map_is_stored_as_an_input_table(spark, data_dir, named_zones, tmp_path):
+    zones.fitted_zone_map(spark, data_dir, str(tmp_path))
+    stored = read_zone_map(spark, str(tmp_path / "fitted_zone_map")).zones
+    expected = [(end, n, *zone) for end in TRIP_ENDS for n, zone in enumerate(named_zones[end])]
+    assert_same_rows(rows_of(stored), expected)
+
+
 def test_zone_list_keeps_the_first_zone_of_each_name(spark, data_dir, named_zones, tmp_path):
     firsts = {}
     for end in TRIP_ENDS:
