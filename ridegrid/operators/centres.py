@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,10 @@ from ridegrid.functions.grid import STEPS_PER_DEGREE
 from ridegrid.functions.literals import sql_double
 from ridegrid.functions.planning import computed_once
 
+# Up to this many centres are written out as one formula. Beyond that the generated code is too long
+# for the JVM to compile, and a slower loop over a list of centres is used.
+FEW_CENTRES = 32
+
 # Null travels as NaN. Without null checks the generated code is smaller and faster.
 _UNKNOWN = sql_double(math.nan)
 
@@ -26,25 +31,50 @@ def with_nearest_centre(
     if not centres:
         return rows.selectExpr("*", f"bigint(NULL) AS {name}", f"{_UNKNOWN} AS {cost}")
     axes = {f"_{step}_degrees": f"nvl({step} / {STEPS_PER_DEGREE}D, {_UNKNOWN})" for step in steps}
-    numbers = sorted(centres)
-    gaps = {f"_gap_{n}": _squared_gap(list(axes), centres[key]) for n, key in enumerate(numbers)}
-    least = f"least({', '.join(gaps)}, {_UNKNOWN})"
-    branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, numbers))
+    in_order = {
+        number: [value if isinstance(value, str) else sql_double(value) for value in centre]
+        for number, centre in sorted(centres.items())
+    }
+    choose = _by_formula if len(centres) <= FEW_CENTRES else _by_loop
+    gaps, least, nearest = choose(list(axes), in_order)
     return (
         rows.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
         .selectExpr("*", *(f"{value} AS {gap}" for gap, value in gaps.items()))
         .selectExpr(
-            f"* EXCEPT ({', '.join([*axes, *gaps])})",
-            f"CASE {least} WHEN {_UNKNOWN} THEN NULL {branches} END AS {name}",
-            f"{least} AS {cost}",
+            f"* EXCEPT ({', '.join([*axes, *gaps])})", f"{nearest} AS {name}", f"{least} AS {cost}"
         )
         .transform(computed_once, name)
     )
 
 
-def _squared_gap(axes: Sequence[str], centre: Sequence[float | str]) -> str:
-    sides = (
-        f"({axis} - ({value if isinstance(value, str) else sql_double(value)}))"
-        for axis, value in zip(axes, centre, strict=True)
+class _Choice(NamedTuple):
+    """SQL for the helper columns that hold the distances, their least, and its centre's number."""
+
+    gaps: dict[str, str]
+    least: str
+    nearest: str
+
+
+def _by_formula(axes: Sequence[str], centres: Mapping[int, Sequence[str]]) -> _Choice:
+    gaps = {f"_gap_{n}": _squared_gap(axes, centre) for n, centre in enumerate(centres.values())}
+    least = f"least({', '.join(gaps)}, {_UNKNOWN})"
+    branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, centres))
+    return _Choice(gaps, least, f"CASE {least} WHEN {_UNKNOWN} THEN NULL {branches} END")
+
+
+def _by_loop(axes: Sequence[str], centres: Mapping[int, Sequence[str]]) -> _Choice:
+    listed = ", ".join(f"array({', '.join(centre)})" for centre in centres.values())
+    gap = _squared_gap(axes, [f"centre[{index}]" for index in range(len(axes))])
+    least = "array_min(_gaps)"
+    numbers = ", ".join(f"{number}L" for number in centres)
+    first_nearest = f"get(array({numbers}), int(array_position(_gaps, {least})) - 1)"
+    return _Choice(
+        {"_gaps": f"transform(array({listed}), centre -> {gap})"},
+        least,
+        f"if(isnan({least}), NULL, {first_nearest})",
     )
+
+
+def _squared_gap(axes: Sequence[str], centre: Sequence[str]) -> str:
+    sides = (f"({axis} - ({value}))" for axis, value in zip(axes, centre, strict=True))
     return " + ".join(f"{side} * {side}" for side in sides)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import CELL, cell_of, grid_degrees, grid_step
 from ridegrid.functions.literals import local_frame
-from ridegrid.operators.centres import with_nearest_centre
+from ridegrid.operators.centres import FEW_CENTRES, with_nearest_centre
 from ridegrid.operators.joins import lookup_join
 from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites
 from ridegrid.settings import AREA_BY_ZIP, DROPOFF, PICKUP, TRIP_ENDS
@@ -15,8 +15,8 @@ from ridegrid.workspace import materialise
 
 ZONE_PAIR = ("pickup_zone", "dropoff_zone")
 
-# A map of up to this many zones becomes part of the query plan.
-INLINE_ZONES = 256
+# A map of up to this many zones is small: it is held in memory, and its names are broadcast.
+SMALL_MAP_ZONES = 1024
 
 
 def override_area_by_zip(area_by_zip: Mapping[str, str] = AREA_BY_ZIP) -> Column:
@@ -31,21 +31,22 @@ class ZoneMap:
     A trip end belongs to the zone whose centre is nearest its cell in plain degrees; a tie goes to
     the lowest ``zone_id``. The numbers of the two ends are unrelated.
 
-    A small map is compiled into an expression, so trips are placed as they are scanned, in batches
-    and streams alike. A larger one is searched once per distinct cell and joined to the trips.
+    A few centres are compiled into an expression, so trips are placed as they are scanned. More
+    are searched once per distinct cell and joined to the trips. A stream's cells aren't known
+    beforehand, so it always takes the expression and needs a small map.
     """
 
-    def __init__(self, zones: DataFrame, inline_zones: int = INLINE_ZONES):
-        rows = zones.take(inline_zones + 1)
-        small = len(rows) <= inline_zones
+    def __init__(self, zones: DataFrame, small_up_to: int = SMALL_MAP_ZONES):
+        rows = zones.take(small_up_to + 1)
+        small = len(rows) <= small_up_to
         self._rows = rows if small else None
-        self._inline_zones = inline_zones
+        self._small_up_to = small_up_to
         self.zones = local_frame(zones.sparkSession, rows, zones.schema) if small else zones
 
     def centres(self, end: str) -> dict[int, tuple[float, float]]:
         """The centres of one end of a small map, in the order of their zone numbers."""
         if self._rows is None:
-            raise ValueError(f"this needs a zone map of at most {self._inline_zones} zones")
+            raise ValueError(f"this needs a zone map of at most {self._small_up_to} zones")
         return dict(sorted((z.zone_id, (z.lon, z.lat)) for z in self._rows if z.trip_end == end))
 
     def zone_ids(self, end: str) -> DataFrame:
@@ -56,10 +57,11 @@ class ZoneMap:
         """Add ``<end>_zone`` for each end; null if the map has no zone for that end."""
         zoned = trips
         for end in ends:
-            if self._rows is None and not trips.isStreaming:
-                zoned = lookup_join(zoned, self._search_cells(trips, end), cell_of(end))
-            else:
+            few = self._rows is not None and len(self.centres(end)) <= FEW_CENTRES
+            if few or trips.isStreaming:
                 zoned = with_nearest_centre(zoned, cell_of(end), self.centres(end), f"{end}_zone")
+            else:
+                zoned = lookup_join(zoned, self._search_cells(trips, end), cell_of(end))
         return zoned.drop(*(f"{end}_zone_cost" for end in ends))
 
     def assign_cells(self, cells: DataFrame) -> DataFrame:

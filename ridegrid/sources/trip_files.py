@@ -18,8 +18,9 @@ from ridegrid.sources.tables import FILES_PER_BATCH, file_stream
 
 RIDE_AS_TEXT = StructType([StructField(field.name, StringType()) for field in RIDE])
 
-# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+# A quote inside a quoted field is doubled, and a backslash is an ordinary character. Spark fails
+# the whole job on a line with more than maxColumns fields, so junk is given ample room.
+CSV_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
 
 
 def read_trips_csv(spark: SparkSession, folder: str, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:

@@ -183,6 +183,7 @@ def trip_file_lines() -> list[tuple]:
         "transfer aborted " + "x" * 6000,
         "#" + line(),
         "," * 17,
+        "," * 30_000,
         HEADER,
         line(pickup_datetime="2014-02-30 10:15:00"),
         line(pickup_datetime="2014", dropoff_datetime="2014-03-01T08:10:00"),

@@ -15,9 +15,19 @@ from ridegrid.plans.addresses import zip_flow_matrix
 from ridegrid.plans.routes import popular_routes
 from ridegrid.plans.steps import read_trips
 from ridegrid.plans.zones import zones_in_use
+from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.tables import read_table, stream_table
 from ridegrid.streaming.gauges import RouteStats
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, session_settings
+from ridegrid.streaming.jobs import stream_route_stats
+from tests import awkward
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    session_settings,
+    write_dataset,
+)
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -77,7 +87,7 @@ def test_quantiles_of_a_group_that_spans_tasks(spark):
 
 @pytest.fixture
 def large_map(spark, awkward_dir) -> ZoneMap:
-    return ZoneMap(read_table(spark, awkward_dir, "zone_map"), inline_zones=2)
+    return ZoneMap(read_table(spark, awkward_dir, "zone_map"), small_up_to=2)
 
 
 def test_a_large_zone_map_gives_the_same_routes(spark, awkward_dir, large_map):
@@ -90,6 +100,18 @@ def test_a_large_zone_map_gives_the_same_zones(spark, awkward_dir, large_map):
     assert_matches_sql(report, zones_in_use, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [popular_routes, stream_route_stats])
+def test_a_map_of_some_hundred_zones(spark, tmp_path, job):
+    draw = random.Random(6)
+    zones = [
+        (end, number, draw.uniform(-74.3, -73.7), draw.uniform(40.4, 41), f"Area {number}", None)
+        for end in TRIP_ENDS
+        for number in range(300)
+    ]
+    data_dir = write_dataset(tmp_path, trips=awkward.trips(), zone_map=zones)
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+
 def test_a_stream_refuses_a_zone_map_that_is_too_large(spark, awkward_dir, large_map, tmp_path):
     with pytest.raises(ValueError, match="at most 2 zones"):
         RouteStats(spark, str(tmp_path), large_map).start(stream_table(spark, awkward_dir, "trips"))

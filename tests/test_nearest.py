@@ -72,9 +72,11 @@ def test_finds_nothing_without_a_usable_site(spark, points):
     assert search(spark, points, UNUSABLE).count() == 0
 
 
-def test_nearest_centre_breaks_ties_low_and_passes_nulls_on(spark):
+@pytest.mark.parametrize("decoys", [0, 50], ids=["few", "many"])
+def test_nearest_centre_breaks_ties_low_and_passes_nulls_on(spark, decoys):
+    centres = {9: [0.0], 4: [2.0]} | {-n: [-5.0 - n] for n in range(decoys)}
     rows = local_frame(spark, [(0,), (1000,), (1500,), (None,)], "x INT")
-    *placed, unplaced = with_nearest_centre(rows, ["x"], {9: [0.0], 4: [2.0]}, "zone").collect()
+    *placed, unplaced = with_nearest_centre(rows, ["x"], centres, "zone").collect()
     assert placed == [(0, 9, 0.0), (1000, 4, 1.0), (1500, 4, 0.25)]
     assert unplaced.zone is None
     assert math.isnan(unplaced.zone_cost)

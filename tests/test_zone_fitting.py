@@ -182,6 +182,12 @@ def test_few_distinct_cells_give_one_zone_each(spark):
     )
 
 
+def test_many_zones_can_be_fitted(spark, awkward_dir):
+    fitted = zone_fitting.fit_zones(read_trips(spark, awkward_dir), k=40)
+    centres = rows_of(fitted.where("trip_end = 'pickup'").select("lon", "lat"))
+    assert_good_fit(cells_of(awkward_dir, "pickup"), centres, 40)
+
+
 def test_centres_do_not_depend_on_partitioning(spark, sample_dir):
     def centres(partitions: int) -> list[tuple]:
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
