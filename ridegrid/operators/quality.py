@@ -108,7 +108,7 @@ def outlier_fences(
     )
     ordered = sort_into_slices(counts, ["column_no"])
     fences = materialise(
-        with_positions(ordered, ["column_no"])
+        with_positions(ordered, ["column_no"], only_near=list(_QUARTILES.values()))
         .groupBy("column_no")
         .agg(*(quantile(share).alias(name) for name, share in _QUARTILES.items()))
         .selectExpr(

@@ -13,36 +13,46 @@ from pyspark.sql import functions as F
 from ridegrid.operators.joins import null_safe_join
 from ridegrid.workspace import materialise
 
+# A slice holds at most 2^12 distinct values.
+_SLICE_BITS = 12
+
 
 def sort_into_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut rows of ``(*keys, value, n)`` into numbered, task-sized ranges of key and value."""
-    ranges = counts.repartitionByRange(*keys, "value")
+    """Cut rows of ``(*keys, value, n)`` into short slices, numbered by key and value."""
+    in_order = counts.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    slice_number = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
     # Range bounds are drawn anew on each run, so the slices are stored before they are used twice.
-    return materialise(ranges.withColumn("_slice", F.spark_partition_id()))
+    return materialise(in_order.withColumn("_slice", slice_number))
 
 
-def with_positions(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_positions(
+    sliced: DataFrame, keys: Sequence[str], only_near: Sequence[float] = ()
+) -> DataFrame:
     """Place each row of :func:`sort_into_slices` in the ascending order of its group.
 
     Adds ``group_n``, the number of values in the group, and ``last_position``: counted from 1,
-    the row's ``n`` copies stand at the positions up to and including this one.
+    the row's ``n`` copies stand at the positions up to and including this one. With ``only_near``,
+    just the slices that hold the quantiles of those shares are returned.
     """
     group = Window.partitionBy(*keys)
-    offsets = (
+    slices = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.expr("sum(n) AS n"))
-        .select(
-            *keys,
-            "_slice",
-            (F.sum("n").over(group.orderBy("_slice")) - F.col("n")).alias("_offset"),
-            F.sum("n").over(group).alias("group_n"),
+        .agg(F.expr("sum(n) AS _size"))
+        .withColumns(
+            {
+                "_offset": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
+                "group_n": F.sum("_size").over(group),
+            }
         )
     )
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy("value")
+    if only_near:
+        holds = (f"{_position(share)} - _offset BETWEEN 1 AND _size" for share in only_near)
+        slices = slices.where(" OR ".join(holds))
+    within_slice = Window.partitionBy("_slice", *keys).orderBy("value")
     return (
-        null_safe_join(sliced, offsets, [*keys, "_slice"], "inner")
+        null_safe_join(sliced, slices, ["_slice", *keys], "inner")
         .withColumn("last_position", F.col("_offset") + F.sum("n").over(within_slice))
-        .drop("_slice", "_offset")
+        .drop("_slice", "_size", "_offset")
     )
 
 
@@ -53,9 +63,13 @@ def value_at(position: str) -> Column:
 
 def quantile(share: float) -> Column:
     """Aggregate: the least value with at least this share of its group at or below it."""
-    return value_at(f"ceil({share}BD * group_n)")
+    return value_at(_position(share))
 
 
 def median() -> Column:
     """Aggregate: the middle value, or the mean of the two middle values."""
     return (quantile(0.5) + value_at("group_n DIV 2 + 1")) / 2
+
+
+def _position(share: float) -> str:
+    return f"ceil({share}BD * group_n)"

@@ -84,6 +84,11 @@ def test_quantiles_of_a_group_that_spans_tasks(spark):
     result = with_positions(sliced, ["key"]).groupBy("key").agg(*figures)
     assert_same_rows(rows_of(result), expected)
 
+    near = with_positions(sliced, ["key"], only_near=[0.1, 1.0])
+    assert near.count() < len(counts) / 2
+    result = near.groupBy("key").agg(quantile(0.1), quantile(1.0))
+    assert_same_rows(rows_of(result), [(key, low, top) for key, low, _, top, _ in expected])
+
 
 @pytest.fixture
 def large_map(spark, awkward_dir) -> ZoneMap:
