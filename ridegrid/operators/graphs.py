@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.literals import local_frame
+from ridegrid.functions.literals import local_frame, sql_double
 from ridegrid.workspace import cached, materialise
 
 # A graph with at most this many links, two numbers each, is finished without further Spark jobs.
@@ -88,38 +88,23 @@ def page_rank(
     The links are partitioned and cached once and never move again. If the scores are few enough to
     broadcast, an iteration needs no shuffle; otherwise it shuffles one sum per node and task.
     """
+    spark = nodes.sparkSession
     size, dead_ends = nodes.selectExpr("count(*)", "count_if(out_weight = 0)").collect()[0]
     small = size <= broadcast_nodes
+    strategy = "broadcast" if small else "shuffle_hash"
+    even_share = sql_double(1 / max(size, 1))
 
-    def beside_links(per_node: DataFrame, side: str) -> DataFrame:
-        strategy = "broadcast" if small else "shuffle_hash"
-        return per_node.withColumnRenamed("node", side).hint(strategy)
-
-    # One extra node, the pool, holds the summed score of the dead ends: it copies all of their
-    # incoming links and has a link to every node. No iteration has to stop and fetch that sum.
-    spark = nodes.sparkSession
-    even_share = f"try_divide(1, {size})"
-    to_nodes = (
-        links.join(beside_links(nodes, "source"), "source")
-        .selectExpr("source", "target", "weight / out_weight AS share")
-        .union(nodes.selectExpr(f"{_POOL}L", "node", even_share))
-    )
-    to_pool = (
-        to_nodes.join(beside_links(nodes.where("out_weight = 0"), "target"), "target")
-        .select("source", "share")
-        .union(spark.sql(f"SELECT {_POOL}L, 0D"))
-        .groupBy("source")
-        .agg(F.expr(f"{_POOL}L AS target"), F.expr("sum(share) AS share"))
-    )
     tasks = max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_TASK)
-    shares = to_nodes.union(to_pool).repartition(tasks, "target" if small else "source")
+    shares = materialise(_shares_with_pool(nodes, links, even_share, strategy))
+    shares = shares.repartition(tasks, "target" if small else "source")
+
     base = f"if(node = {_POOL}L, {dead_ends}, 1) * {even_share}"
     scores = nodes.select("node").union(spark.sql(f"SELECT {_POOL}L"))
     scores = scores.selectExpr("node", f"{base} AS score")
     with cached(shares):
         for done in range(1, iterations + 1):
             scores = (
-                shares.join(beside_links(scores, "source"), "source")
+                shares.join(scores.hint(strategy), F.expr("source = node"))
                 .selectExpr("target AS node", "share * score AS received")
                 .groupBy("node")
                 .agg(F.expr(f"{1 - damping}D * {base} + {damping}D * sum(received) AS score"))
@@ -127,3 +112,27 @@ def page_rank(
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialise(scores)
     return scores.where(f"node != {_POOL}L")
+
+
+def _shares_with_pool(
+    nodes: DataFrame, links: DataFrame, even_share: str, strategy: str
+) -> DataFrame:
+    """``(source, target, share)``: the part of its source's score that each link carries.
+
+    One extra node, the pool, holds the summed score of the dead ends: it copies all of their
+    incoming links and has a link to every node. So no iteration has to stop and fetch that sum.
+    """
+    to_nodes = (
+        links.join(nodes.hint(strategy), F.expr("source = node"))
+        .selectExpr("source", "target", "weight / out_weight AS share")
+        .union(nodes.selectExpr(f"{_POOL}L", "node", even_share))
+    )
+    # A link to itself keeps the pool in the graph when there are no dead ends.
+    to_pool = (
+        to_nodes.join(nodes.where("out_weight = 0").hint(strategy), F.expr("target = node"))
+        .select("source", "share")
+        .union(nodes.sparkSession.sql(f"SELECT {_POOL}L, 0D"))
+        .groupBy("source")
+        .agg(F.expr(f"{_POOL}L AS target"), F.expr("sum(share) AS share"))
+    )
+    return to_nodes.union(to_pool)

@@ -31,10 +31,12 @@ class _LiveAggregate(LiveTable):
     keys: Sequence[str]
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream copies the session's settings as it starts, so they can be put back at once.
         settings = raw.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), _STATE_STORES))
+        usual = int(settings.get(_SHUFFLE_PARTITIONS))
+        if usual <= _STATE_STORES:
+            return super().start(raw, every)
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        settings.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
         try:
             return super().start(raw, every)
         finally:
