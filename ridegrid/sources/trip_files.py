@@ -3,7 +3,7 @@
 Fields bind by position to the declared ride schema; header names are ignored. Spark's CSV reader
 splits the lines and :func:`read_fields` types the fields, so the batch reader, the stream reader
 and line validation agree on what is readable. An unreadable field is null and the rest of its line
-is kept.
+is kept. Spark's reader skips lines that hold nothing but white space.
 """
 
 from pyspark.sql import DataFrame, SparkSession

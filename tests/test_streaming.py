@@ -27,6 +27,7 @@ from tests.support import (
     numbered,
     ride,
     rows_of,
+    session_settings,
     stop_at_commit,
 )
 
@@ -95,6 +96,16 @@ def test_a_running_stream_picks_up_new_files(spark, feed):
     assert_matches_sql(gauge.read(), jobs.stream_sliding_speed, feed.data_dir)
 
 
+def test_a_large_session_keeps_its_partitions_but_gets_few_state_stores(spark, feed):
+    feed.deliver([ride()])
+    stream = stream_table(spark, feed.data_dir, "trips")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = SlidingSpeed(spark, feed.output_dir).start(stream)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
+
+
 def test_a_table_is_not_continued_without_its_checkpoint(spark, feed):
     feed.deliver([ride()])
     jobs.stream_distinct_rides(spark, feed.data_dir, feed.output_dir)
