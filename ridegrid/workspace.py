@@ -63,6 +63,14 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to the shared folder as Parquet, which suits large or wide results."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, name)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the executors' cache for the length of a ``with`` block."""
