@@ -11,7 +11,7 @@ syllables. And each class's training text is thinned to the words that lean towa
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 from string import punctuation
 
 import numpy as np
@@ -29,13 +29,13 @@ TRAINING_ROWS = 6_000
 TRAINING_BYTES = 20 * 1024 * 1024
 DICTIONARY_BYTES = 112 * 1024
 
-_CODE_BYTES = 8
+_CODE_BYTES = 16
 _LEVEL = 3
 _FOLDS = 4
 # G statistics from which a word may count as leaning to a class. Calibration picks one.
 _SIGNIFICANCE = (40, 20, 12, 8)
 _LEAN_RATIO = 10
-_BYTE_THRESHOLDS = (2, 4, 8, 16)
+_BYTE_THRESHOLDS = (5, 10, 20, 40)
 # Zstandard stores a block as it is unless it gains several bytes. This ending always gains them.
 _ENDING = bytes(32)
 _SPACE_FOR_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -52,7 +52,7 @@ class Dictionaries:
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         size, found = WINDOW_WORDS * _CODE_BYTES, []
         for codes in texts:
-            data = codes.tobytes()
+            data = _spell(codes)
             windows = (data[at : at + size] + _ENDING for at in range(0, len(data), size))
             found.append(np.array([len(ordinary(one)) - len(toxic(one)) for one in windows], int))
         return found
@@ -134,24 +134,29 @@ def _code_words(texts: pa.Array) -> list[np.ndarray]:
     return [codes[start:end] for start, end in pairwise(words.bounds)]
 
 
+def _contexts(codes: np.ndarray) -> np.ndarray:
+    """A hash of each word together with its two neighbours."""
+    return codes + 3 * np.roll(codes, 1) + 5 * np.roll(codes, -1)
+
+
 def _without_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
-    """One text per label and least word triple, as copies would make their every word lean."""
+    """One text per label and least context, so that no text is judged by a copy's dictionary."""
     first: dict[tuple[int, int], int] = {}
     for at, codes in enumerate(texts):
         if len(codes):
-            triples = codes + 3 * np.roll(codes, 1) + 5 * np.roll(codes, 2)
-            first.setdefault((labels[at], triples.min()), at)
+            first.setdefault((labels[at], _contexts(codes).min()), at)
     return list(first.values())
 
 
 class _Trainer:
-    """Counts in how many texts of each class a word occurs, and trains dictionaries from that."""
+    """Counts each word's distinct contexts per class, which no repeated passage can inflate."""
 
     def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray):
-        by_class = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
-        for codes, label in zip(texts, labels):
-            by_class[label].append(np.unique(codes, return_counts=True)[0])
-        counted = [np.unique(np.concatenate(part), return_counts=True) for part in by_class]
+        counted = []
+        for label in (0, 1):
+            codes = np.concatenate([np.empty(0, np.uint64), *compress(texts, labels == label)])
+            _, first_uses = np.unique(_contexts(codes), return_index=True)
+            counted.append(np.unique(codes[first_uses], return_counts=True))
         self._words = np.union1d(counted[0][0], counted[1][0])
         self._counts = np.zeros((2, len(self._words)), int)
         for label, (words, counts) in enumerate(counted):
@@ -170,13 +175,18 @@ class _Trainer:
         leaning &= self._g_statistic >= significance
         words = self._words[leaning]
         thinned = np.random.default_rng(0).permutation(words.repeat(self._counts[label, leaning]))
-        size = min(512 + 3 * words.nbytes, DICTIONARY_BYTES)
-        if thinned.nbytes <= size:
-            return thinned.tobytes()
-        samples = [code.tobytes() for code in thinned]
-        return zstandard.train_dictionary(
-            size, samples, k=2 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
-        ).as_bytes()
+        size = min(512 + 3 * len(words) * _CODE_BYTES, DICTIONARY_BYTES)
+        text = _spell(thinned)
+        if len(text) <= size:
+            return text
+        samples = [text[at : at + _CODE_BYTES] for at in range(0, len(text), _CODE_BYTES)]
+        trained = zstandard.train_dictionary(size, samples, k=2 * _CODE_BYTES, d=8, split_point=1.0)
+        return trained.as_bytes()
+
+
+def _spell(codes: np.ndarray) -> bytes:
+    """Each word's code, widened so that a match saves far more than it costs to write down."""
+    return np.column_stack([codes, codes * np.uint64(0x9E3779B97F4A7C15)]).tobytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
