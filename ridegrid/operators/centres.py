@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import STEPS_PER_DEGREE
-from ridegrid.functions.literals import sql_double
+from ridegrid.functions.literals import nested_literal, sql_double
 from ridegrid.functions.planning import computed_once
 
 # Up to this many centres are written out as one formula. Beyond that the generated code is too long
@@ -23,58 +23,57 @@ def with_nearest_centre(
 ) -> DataFrame:
     """Add ``name``, the number of the nearest centre, and ``<name>_cost``, its squared distance.
 
-    ``steps`` are the columns that hold a row's point in grid steps. A centre is in degrees, as
-    numbers or as column names. Ties go to the lowest number. A null point, like an empty set of
-    centres, gives a null number at a cost of NaN.
+    ``steps`` are the columns that hold a row's point in grid steps. A centre is in degrees; up to
+    ``FEW_CENTRES`` of them may be given as column names. Ties go to the lowest number. A null
+    point, like an empty set of centres, gives a null number at a cost of NaN.
     """
     cost = f"{name}_cost"
     if not centres:
         return rows.selectExpr("*", f"bigint(NULL) AS {name}", f"{_UNKNOWN} AS {cost}")
-    axes = {f"_{step}_degrees": f"nvl({step} / {STEPS_PER_DEGREE}D, {_UNKNOWN})" for step in steps}
-    in_order = {
-        number: [value if isinstance(value, str) else sql_double(value) for value in centre]
-        for number, centre in sorted(centres.items())
+    numbers, positions = zip(*sorted(centres.items()))
+    if len(centres) > FEW_CENTRES:
+        listed = rows.withColumn("_centres", nested_literal(positions, "ARRAY<ARRAY<DOUBLE>>"))
+        number = F.get(nested_literal(numbers, "ARRAY<BIGINT>"), name)
+        return with_nearest_in_list(listed, steps, "_centres", name).withColumn(name, number)
+
+    gaps = {
+        f"_gap_{index}": _squared_gap(steps, [v if isinstance(v, str) else sql_double(v) for v in at])
+        for index, at in enumerate(positions)
     }
-    choose = _by_formula if len(centres) <= FEW_CENTRES else _by_loop
-    gaps, least, nearest = choose(list(axes), in_order)
+    least = f"least({', '.join(gaps)}, {_UNKNOWN})"
+    branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, numbers))
+    nearest = f"CASE {least} WHEN {_UNKNOWN} THEN NULL {branches} END"
+    return _with_choice(rows, steps, gaps, least, nearest, name)
+
+
+def with_nearest_in_list(rows: DataFrame, steps: Sequence[str], listed: str, name: str) -> DataFrame:
+    """The same for centres in the array column ``listed``, which is dropped. They count from 0."""
+    gap = _squared_gap(steps, [f"centre[{index}]" for index in range(len(steps))])
+    gaps = {"_gaps": f"transform({listed}, centre -> {gap})"}
+    least = f"nvl(array_min(_gaps), {_UNKNOWN})"
+    nearest = f"if(isnan({least}), NULL, int(array_position(_gaps, {least})) - 1)"
+    return _with_choice(rows, steps, gaps, least, nearest, name).drop(listed)
+
+
+def _with_choice(
+    rows: DataFrame,
+    steps: Sequence[str],
+    gaps: Mapping[str, str],
+    least: str,
+    nearest: str,
+    name: str,
+) -> DataFrame:
+    """Compute the helper columns ``gaps``, and keep only their least and its centre's number."""
+    axes = {f"_{step}_degrees": f"nvl({step} / {STEPS_PER_DEGREE}D, {_UNKNOWN})" for step in steps}
+    helpers = ", ".join([*axes, *gaps])
     return (
         rows.selectExpr("*", *(f"{value} AS {axis}" for axis, value in axes.items()))
         .selectExpr("*", *(f"{value} AS {gap}" for gap, value in gaps.items()))
-        .selectExpr(
-            f"* EXCEPT ({', '.join([*axes, *gaps])})", f"{nearest} AS {name}", f"{least} AS {cost}"
-        )
+        .selectExpr(f"* EXCEPT ({helpers})", f"{nearest} AS {name}", f"{least} AS {name}_cost")
         .transform(computed_once, name)
     )
 
 
-class _Choice(NamedTuple):
-    """SQL for the helper columns that hold the distances, their least, and its centre's number."""
-
-    gaps: dict[str, str]
-    least: str
-    nearest: str
-
-
-def _by_formula(axes: Sequence[str], centres: Mapping[int, Sequence[str]]) -> _Choice:
-    gaps = {f"_gap_{n}": _squared_gap(axes, centre) for n, centre in enumerate(centres.values())}
-    least = f"least({', '.join(gaps)}, {_UNKNOWN})"
-    branches = " ".join(f"WHEN {gap} THEN {number}L" for gap, number in zip(gaps, centres))
-    return _Choice(gaps, least, f"CASE {least} WHEN {_UNKNOWN} THEN NULL {branches} END")
-
-
-def _by_loop(axes: Sequence[str], centres: Mapping[int, Sequence[str]]) -> _Choice:
-    listed = ", ".join(f"array({', '.join(centre)})" for centre in centres.values())
-    gap = _squared_gap(axes, [f"centre[{index}]" for index in range(len(axes))])
-    least = "array_min(_gaps)"
-    numbers = ", ".join(f"{number}L" for number in centres)
-    first_nearest = f"get(array({numbers}), int(array_position(_gaps, {least})) - 1)"
-    return _Choice(
-        {"_gaps": f"transform(array({listed}), centre -> {gap})"},
-        least,
-        f"if(isnan({least}), NULL, {first_nearest})",
-    )
-
-
-def _squared_gap(axes: Sequence[str], centre: Sequence[str]) -> str:
-    sides = (f"({axis} - ({value}))" for axis, value in zip(axes, centre, strict=True))
+def _squared_gap(steps: Sequence[str], centre: Sequence[str]) -> str:
+    sides = (f"(_{step}_degrees - ({value}))" for step, value in zip(steps, centre, strict=True))
     return " + ".join(f"{side} * {side}" for side in sides)

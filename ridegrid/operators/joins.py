@@ -31,7 +31,7 @@ def lookup_join(
     """
     keys = list(keys)
     lookup = materialise(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     counted = lookup if row_counts else rows.groupBy(keys).count()
@@ -50,7 +50,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def size_in_bytes(frame: DataFrame) -> int:
     """Eight bytes per row and field, plus the length as text of what isn't a number."""
     row = [str(8 * (len(frame.columns) + 1))] + [
         f"nvl(octet_length(string({field.name})), 0)"

@@ -2,8 +2,8 @@
 
 Trips in the same cell are the same point, so a fit runs over distinct points weighted by their
 trips; the objective is the same as with one point per trip. One pass assigns every point to its
-nearest centre and adds up each cluster. Only those sums, and a bounded draw of points to
-choose the starting centres from, leave the executors.
+nearest centre and adds up each cluster. Every pass, also of those that draw the starting centres,
+covers all points, and only a few rows per centre leave the executors.
 
 MLlib's ``KMeans`` is not used, for four reasons. It fits one model per pass, where a sweep here
 fits all of its models in the same passes. It can't start from given centres. Its starting centres
@@ -15,29 +15,27 @@ import math
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import STEPS_PER_DEGREE
-from ridegrid.functions.literals import sql_double
-from ridegrid.operators.centres import with_nearest_centre
+from ridegrid.functions.literals import nested_literal, sql_double
+from ridegrid.operators.centres import FEW_CENTRES, with_nearest_centre, with_nearest_in_list
 from ridegrid.workspace import cached, materialise
 
 Point = tuple[float, ...]
+Model = tuple[Hashable, Sequence[Point]]
 
 MAX_ITERATIONS = 20
-# A fit has settled when one more move would lower its cost by less than this share.
-SETTLED_GAIN = 0.001
+# A fit has settled when no centre moves by more than this many degrees.
+TOLERANCE = 1e-4
 
-# Starting centres are picked from this many points per group, the best of a few attempts.
-_CANDIDATES = 1000
-_START_ATTEMPTS = 4
-_START_STEPS = 10
+# The passes of k-means|| after the first point.
+_DRAWING_PASSES = 2
 
 # Models of a pass are padded to the same number of centres with ones that are never nearest.
 _FAR_AWAY = 1e100
@@ -92,14 +90,17 @@ class Fit:
         return math.fsum(cluster.cost for cluster in self.clusters)
 
     @property
-    def gain(self) -> float:
-        """How much lower the cost would be with each centre at the mean of its trips."""
-        return math.fsum(c.trips * math.dist(c.centre, c.mean) ** 2 for c in self.clusters)
+    def next_move(self) -> float:
+        """The furthest that any centre lies from the mean of its trips."""
+        return max(math.dist(cluster.centre, cluster.mean) for cluster in self.clusters)
 
 
-class _Candidates(NamedTuple):
-    positions: np.ndarray
-    weights: np.ndarray
+class _Draw(NamedTuple):
+    """A run of k-means||, which fits of a like size share. Each pass draws a point per lane."""
+
+    group: Hashable
+    seed: int
+    lanes: int
 
 
 @contextmanager
@@ -116,39 +117,44 @@ def fit(
 
     A group with fewer than ``k`` distinct points gets one centre per point.
     """
-    size = max(_CANDIDATES, *(request.k for request in requests))
-    candidates = _draw_candidates(points, {request.group for request in requests}, size)
-    starts = [
-        (request.group, _choose_start(candidates.get(request.group), request))
-        for request in requests
-    ]
-    return _iterate(
-        points,
-        starts,
-        move=lambda current: sorted(current.means),
-        settled=lambda _, current: current.gain <= SETTLED_GAIN * current.cost,
-        max_iterations=max_iterations,
-    )
+    starts = starting_centres(points, requests)
+    return _iterate(points, starts, sorted, TOLERANCE, max_iterations)
 
 
 def refine(
     points: Points,
     starts: Mapping[Hashable, Sequence[Point]],
-    tolerance: float = 1e-4,
+    tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Fit]:
     """Move each group's given centres until none moves more than ``tolerance`` degrees.
 
     The centres keep their order, and one without trips stays where it is.
     """
+    return _iterate(points, list(starts.items()), list, tolerance, max_iterations)
+
 
-    def settled(previous: Fit, current: Fit) -> bool:
-        return all(math.dist(*move) <= tolerance for move in zip(previous.centres, current.centres))
+def starting_centres(points: Points, requests: Sequence[FitRequest]) -> list[Model]:
+    """``k`` centres for each request, by weighted k-means|| (Bahmani et al., 2012).
 
-    return _iterate(points, list(starts.items()), lambda f: f.means, settled, max_iterations)
+    Each pass draws points for their trips times their squared distance from those drawn before. A
+    last pass adds up the trips nearest each of them, and these small clusters are merged into ``k``.
+    """
+    draws = [_Draw(r.group, r.seed, (FEW_CENTRES - 1) * -(-r.k // 20)) for r in requests]
+    drawn: dict[_Draw, list[Point]] = {draw: [] for draw in draws}
+    running = list(drawn)
+    for number in count():
+        found = _draw_points(points, {draw: drawn[draw] for draw in running}, number)
+        for draw, new in found.items():
+            drawn[draw] += new
+        running = [d for d in found if number < _DRAWING_PASSES or len(drawn[d]) < d.lanes]
+        if not running:
+            break
+    weighed = dict(zip(drawn, measure(points, [(d.group, drawn[d]) for d in drawn])))
+    return [(r.group, _merged(weighed[draw].clusters, r.k)) for r, draw in zip(requests, draws)]
 
 
-def measure(points: Points, models: Sequence[tuple[Hashable, Sequence[Point]]]) -> list[Fit]:
+def measure(points: Points, models: Sequence[Model]) -> list[Fit]:
     """The clusters that each ``(group, centres)`` model makes of its group, all in one pass."""
     sums = {(row.model, row.cluster): row for row in _cluster_sums(points, models).collect()}
 
@@ -167,9 +173,9 @@ def measure(points: Points, models: Sequence[tuple[Hashable, Sequence[Point]]])
 
 def _iterate(
     points: Points,
-    starts: Sequence[tuple[Hashable, Sequence[Point]]],
-    move: Callable[[Fit], Sequence[Point]],
-    settled: Callable[[Fit, Fit], bool],
+    starts: Sequence[Model],
+    arrange: Callable[[list[Point]], list[Point]],
+    tolerance: float,
     max_iterations: int,
 ) -> list[Fit]:
     """Lloyd's algorithm for all models together. A settled model takes no part in later passes."""
@@ -178,33 +184,18 @@ def _iterate(
     for iteration in range(1, max_iterations + 1):
         if not moving:
             break
-        moved = measure(points, [(fits[index].group, move(fits[index])) for index in moving])
-        previous = list(fits)
+        moved = measure(points, [(fits[at].group, arrange(fits[at].means)) for at in moving])
+        unsettled = [index for index in moving if fits[index].next_move > tolerance]
         for index, current in zip(moving, moved):
             fits[index] = replace(current, iterations=iteration)
-        moving = [index for index in moving if not settled(previous[index], fits[index])]
+        moving = unsettled
     return fits
 
 
-def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Point]]]) -> DataFrame:
-    # The centres enter as values and not as code, so every pass reuses the compiled plan.
-    width = max(len(centres) for _, centres in models)
-    fields = [[f"centre_{number}_{axis}" for axis in points.axes] for number in range(width)]
-    rows_of: dict[Hashable, list[str]] = {}
-    for model, (group, centres) in enumerate(models):
-        padding = [_FAR_AWAY] * ((width - len(centres)) * len(points.axes))
-        values = [str(model), *map(sql_double, chain(*centres, padding))]
-        rows_of.setdefault(group, []).append(f"struct({', '.join(values)})")
-    own_models = F.coalesce(
-        *(
-            F.when(F.expr(points.group) == group, F.expr(f"array({', '.join(rows)})"))
-            for group, rows in rows_of.items()
-        )
-    )
-    paired = points.rows.select("*", F.inline(own_models).alias("model", *chain(*fields)))
+def _cluster_sums(points: Points, models: Sequence[Model]) -> DataFrame:
     step_sums = ", ".join(f"sum(trips * {axis})" for axis in points.axes)
     return (
-        with_nearest_centre(paired, points.axes, dict(enumerate(fields)), "cluster")
+        _assign(points, models)
         .groupBy("model", "cluster")
         .agg(
             F.expr("sum(trips) AS trips"),
@@ -214,72 +205,85 @@ def _cluster_sums(points: Points, models: Sequence[tuple[Hashable, Sequence[Poin
     )
 
 
-def _draw_candidates(
-    points: Points, groups: set[Hashable], size: int
-) -> dict[Hashable, _Candidates]:
-    """Per group, at most ``size`` positions to start from, and the trips that each stands for.
+def _assign(points: Points, models: Sequence[Model]) -> DataFrame:
+    """Each point once per ``model`` of its group, with its ``cluster`` and ``cluster_cost``."""
+    numbered: dict[Hashable, list[tuple[int, Sequence[Point]]]] = {}
+    for model, (group, centres) in enumerate(models):
+        numbered.setdefault(group, []).append((model, centres))
+
+    def own_models(as_array: Callable[[list], Column], *fields: str) -> DataFrame:
+        cases = (F.when(F.expr(points.group) == g, as_array(own)) for g, own in numbered.items())
+        return points.rows.select("*", F.inline(F.coalesce(*cases)).alias("model", *fields))
+
+    def as_lists(own: list) -> Column:
+        values = [{"model": model, "centres": centres} for model, centres in own]
+        return nested_literal(values, "ARRAY<STRUCT<model INT, centres ARRAY<ARRAY<DOUBLE>>>>")
+
+    def as_columns(own: list) -> Column:
+        rows = []
+        for model, centres in own:
+            padding = [_FAR_AWAY] * ((width - len(centres)) * len(points.axes))
+            values = [str(model), *map(sql_double, chain(*centres, padding))]
+            rows.append(f"struct({', '.join(values)})")
+        return F.expr(f"array({', '.join(rows)})")
 
-    A point is drawn for its trips and for its squared distance from the group's mean alike, so
-    neither a busy rank nor a lone far-off trip is overlooked (Bachem, Lucic and Krause, 2018). The
-    draw is priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
+    width = max(len(centres) for _, centres in models)
+    if width > FEW_CENTRES:
+        return with_nearest_in_list(own_models(as_lists, "list"), points.axes, "list", "cluster")
+    # The centres enter as values and not as code, so every pass reuses the compiled plan.
+    fields = [[f"centre_{number}_{axis}" for axis in points.axes] for number in range(width)]
+    paired = own_models(as_columns, *chain(*fields))
+    return with_nearest_centre(paired, points.axes, dict(enumerate(fields)), "cluster")
+
+
+def _draw_points(
+    points: Points, drawn: Mapping[_Draw, Sequence[Point]], number: int
+) -> dict[_Draw, list[Point]]:
+    """One pass of each draw that has points left. The first pass draws a single point.
+
+    Points are dealt into lanes, and in each lane the one with the shortest exponential wait wins,
+    which is a draw in proportion to weight. A seeded hash serves as the random number.
     """
-    axes = points.axes
-    uniform = f"((shiftrightunsigned(xxhash64({', '.join(axes)}), 11) + 1) / {2**53}D)"
-
-    def leaders(whole: Fit) -> DataFrame:
-        (everyone,) = whole.clusters
-        variance = (whole.cost - whole.gain) / max(everyone.trips, 1) + STEPS_PER_DEGREE**-2
-        gap = " + ".join(
-            f"pow({axis} / {STEPS_PER_DEGREE}D - ({middle!r}D), 2)"
-            for axis, middle in zip(axes, everyone.mean)
+    axes = ", ".join(points.axes)
+    seeds = ", ".join(f"{draw.seed}L" for draw in drawn)
+    lanes = ", ".join(str(draw.lanes if number else 1) for draw in drawn)
+    uniform = f"(shiftrightunsigned(luck, 11) + 1) / {2**53}D"
+    winners = (
+        _assign(points, [(draw.group, centres) for draw, centres in drawn.items()])
+        .selectExpr(
+            "model",
+            *points.axes,
+            "trips * nanvl(cluster_cost, 1) AS pull",
+            f"xxhash64({axes}, array({seeds})[model], {number}) AS luck",
         )
-        return (
-            points.rows.where(F.expr(points.group) == whole.group)
-            .selectExpr(points.group, *axes, "trips", f"1 + ({gap}) / {variance:.2e}D AS boost")
-            .selectExpr(
-                points.group, f"trips * boost / {uniform} AS priority", "boost", "trips", *axes
-            )
-            .orderBy(F.desc("priority"), *axes)
-            .limit(size)
-        )
-
-    wholes = measure(points, [(group, [(0.0,) * len(axes)]) for group in groups])
-    rows_of: dict[Hashable, list] = {}
-    for group, *row in reduce(DataFrame.union, map(leaders, wholes)).collect():
-        rows_of.setdefault(group, []).append(row)
-
-    candidates = {}
-    for group, rows in rows_of.items():
-        priority, boost, trips, *steps = np.array(sorted(rows)).T
-        threshold = priority[0] if len(rows) == size else 0.0
-        positions = np.column_stack(steps) / STEPS_PER_DEGREE
-        candidates[group] = _Candidates(positions, np.maximum(trips, threshold / boost))
-    return candidates
-
-
-def _choose_start(candidates: _Candidates | None, request: FitRequest) -> list[Point]:
-    """Starting centres by weighted k-means++ (Arthur and Vassilvitskii, 2007) on the candidates."""
-    if candidates is None:
-        return []
-    positions, weights = candidates
-    random = np.random.default_rng(request.seed)
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return sum((column[:, None] - row) ** 2 for column, row in zip(positions.T, centres.T))
-
-    def attempt() -> np.ndarray:
-        chosen: list[int] = []
-        pull = weights
-        for _ in range(min(request.k, len(positions))):
-            chosen.append(random.choice(len(positions), p=pull / pull.sum()))
-            pull = weights * gaps(positions[chosen]).min(axis=1)
-        centres = positions[chosen]
-        for _ in range(_START_STEPS):
-            members = np.eye(len(centres))[gaps(centres).argmin(axis=1)].T * weights
-            mass = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ positions, mass, out=centres, where=mass > 0)
-        return centres
-
-    attempts = (attempt() for _ in range(_START_ATTEMPTS))
-    best = min(attempts, key=lambda centres: weights @ gaps(centres).min(axis=1))
-    return sorted(map(tuple, best.tolist()))
+        .groupBy("model", F.expr(f"pmod(luck, array({lanes})[model])"))
+        .agg(F.expr(f"min(if(pull > 0, struct(-ln({uniform}) / pull, {axes}), NULL)) AS winner"))
+        .where("winner IS NOT NULL")
+        .select("model", "winner")
+    )
+    found: dict[_Draw, list[Point]] = {}
+    for model, (_, *steps) in sorted(winners.collect()):
+        point = tuple(step / STEPS_PER_DEGREE for step in steps)
+        found.setdefault(list(drawn)[model], []).append(point)
+    return found
+
+
+def _merged(clusters: Sequence[Cluster], k: int) -> list[Point]:
+    """The means of ``k`` clusters, made by always uniting the two that add least cost (Ward, 1963)."""
+    means = np.array([cluster.mean for cluster in clusters])
+    trips = np.array([cluster.trips for cluster in clusters], float)
+
+    def cheapest_partner(own: int) -> tuple[float, int]:
+        added = ((means - means[own]) ** 2).sum(axis=1) * trips * trips[own] / (trips + trips[own])
+        added[trips == 0] = added[own] = math.inf
+        return added.min(), int(added.argmin())
+
+    partners = {own: cheapest_partner(own) for own in range(len(clusters))}
+    while len(partners) > k:
+        kept = min(partners, key=partners.get)
+        pair = [kept, partners[kept][1]]
+        means[kept] = np.average(means[pair], axis=0, weights=trips[pair])
+        trips[pair] = trips[pair].sum(), 0
+        del partners[pair[1]]
+        partners |= {own: cheapest_partner(own) for own in partners if partners[own][1] in pair}
+    return sorted(tuple(means[own].tolist()) for own in partners)

@@ -1,14 +1,15 @@
 """Placing trips in the zones of a zone map, and giving those zones their names."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import CELL, cell_of, grid_degrees, grid_step
 from ridegrid.functions.literals import local_frame
 from ridegrid.operators.centres import FEW_CENTRES, with_nearest_centre
-from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join, size_in_bytes
 from ridegrid.operators.nearest import SQUARED_DEGREES, nearest_sites
 from ridegrid.settings import AREA_BY_ZIP, DROPOFF, PICKUP, TRIP_ENDS
 from ridegrid.workspace import materialise
@@ -33,21 +34,19 @@ class ZoneMap:
 
     A few centres are compiled into an expression, so trips are placed as they are scanned. More
     are searched once per distinct cell and joined to the trips. A stream's cells aren't known
-    beforehand, so it always takes the expression and needs a small map.
+    beforehand, so it always takes the expression.
     """
 
     def __init__(self, zones: DataFrame, small_up_to: int = SMALL_MAP_ZONES):
         rows = zones.take(small_up_to + 1)
         small = len(rows) <= small_up_to
         self._rows = rows if small else None
-        self._small_up_to = small_up_to
         self.zones = local_frame(zones.sparkSession, rows, zones.schema) if small else zones
 
     def centres(self, end: str) -> dict[int, tuple[float, float]]:
-        """The centres of one end of a small map, in the order of their zone numbers."""
-        if self._rows is None:
-            raise ValueError(f"this needs a zone map of at most {self._small_up_to} zones")
-        return dict(sorted((z.zone_id, (z.lon, z.lat)) for z in self._rows if z.trip_end == end))
+        """The centres of one end, in the order of their zone numbers."""
+        own = (zone for zone in self._centres if zone.trip_end == end)
+        return dict(sorted((zone.zone_id, (zone.lon, zone.lat)) for zone in own))
 
     def zone_ids(self, end: str) -> DataFrame:
         """The zone numbers of one end, as the column ``<end>_zone``."""
@@ -93,6 +92,16 @@ class ZoneMap:
         """Add the map's own columns to rows of ``(trip_end, zone_id)``."""
         return self._join(rows, self.zones, ["trip_end", "zone_id"])
 
+    @cached_property
+    def _centres(self) -> list[Row]:
+        """Centres travel with the plan, so they get a broadcast's budget: over a million zones."""
+        if self._rows is not None:
+            return self._rows
+        centres = self.zones.select("trip_end", "zone_id", "lon", "lat")
+        if (size := size_in_bytes(centres)) > BROADCAST_BYTES:
+            raise ValueError(f"{size} bytes of zone centres are too many to send to every task")
+        return centres.collect()
+
     def _of_end(self, end: str) -> DataFrame:
         return self.zones.where(F.col("trip_end") == end)
 

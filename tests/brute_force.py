@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
+from ridegrid.settings import TRIP_ENDS
 from tests.support import rows_of, run_sql
 
 
@@ -55,6 +56,45 @@ def moved_to_means(points: np.ndarray, centres) -> np.ndarray:
     )
 
 
+def lloyd(points: np.ndarray, centres) -> tuple[np.ndarray, int]:
+    """The centres once none moves over 0.0001 degrees or 20 iterations are done, and how many were."""
+    for iterations in range(1, 21):
+        before, centres = np.asarray(centres), moved_to_means(points, centres)
+        if np.linalg.norm(centres - before, axis=1).max() <= 1e-4:
+            break
+    return centres, iterations
+
+
+def refined_zones(data_dir: str) -> list[tuple]:
+    expected = []
+    for end in TRIP_ENDS:
+        points, given = cells_of(data_dir, end), [z for z in zone_centres(data_dir) if z[0] == end]
+        centres, iterations = lloyd(points, [zone[2:] for zone in given])
+        sizes = np.bincount(nearest_centres(points, centres)[0], minlength=len(centres)).tolist()
+        expected += [(*z[:2], *c, n, iterations) for z, c, n in zip(given, centres.tolist(), sizes)]
+    return expected
+
+
+def fading_centres(data_dir: str) -> list[tuple]:
+    given = zone_centres(data_dir)
+    month = "file_month[1:4]::INT * 12 + file_month[6:7]::INT"
+    expected = []
+    for end in TRIP_ENDS:
+        table = clean_columns(data_dir, month, f"{end}_lon", f"{end}_lat")
+        zones = [row for row in given if row[0] == end]
+        centres = np.array([zone[2:] for zone in zones])
+        weights, trips = np.zeros(len(zones)), np.zeros(len(zones), int)
+        for now in range(int(table[:, 0].min()), int(table[:, 0].max()) + 1):
+            points = table[table[:, 0] == now, 1:]
+            new = np.bincount(nearest_centres(points, centres)[0], minlength=len(zones))
+            weights, trips = weights * 0.5 ** (1 / 3) + new, trips + new
+            pull = new / np.maximum(weights, 1)
+            centres += pull[:, None] * (moved_to_means(points, centres) - centres)
+        figures = zip(zones, centres.tolist(), weights.tolist(), trips.tolist())
+        expected += [(*zone[:2], *centre, weight, n) for zone, centre, weight, n in figures]
+    return expected
+
+
 def address_at(data_dir: str, centres) -> list[tuple[str | None, str | None]]:
     """The area and ZIP of the place nearest each centre's cell."""
     located = "SELECT * FROM places WHERE isfinite(lon) AND isfinite(lat) ORDER BY place_id"

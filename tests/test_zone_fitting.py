@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
-from ridegrid.operators import zone_fitting
+from ridegrid.functions.literals import local_frame
+from ridegrid.operators import kmeans, zone_fitting
 from ridegrid.plans import routes, trips, zones
 from ridegrid.plans.steps import read_trips, read_zone_map
 from ridegrid.settings import TRIP_ENDS
@@ -115,19 +116,26 @@ def test_rand_index_is_the_share_of_pairs_treated_alike():
 
 
 def test_refine_zone_map(spark, data_dir):
-    given = brute_force.zone_centres(data_dir)
-    expected = []
-    for end in TRIP_ENDS:
-        points = cells_of(data_dir, end)
-        centres = np.array([row[2:] for row in given if row[0] == end])
-        for iterations in range(1, 21):
-            before, centres = centres, moved_to_means(points, centres)
-            if np.linalg.norm(centres - before, axis=1).max() <= 1e-4:
-                break
-        sizes = np.bincount(nearest_centres(points, centres)[0], minlength=len(centres)).tolist()
-        ids = [row[1] for row in given if row[0] == end]
-        expected += [(end, i, *c, n, iterations) for i, c, n in zip(ids, centres.tolist(), sizes)]
-    assert_same_rows(rows_of(zones.refine_zone_map(spark, data_dir)), expected)
+    refined = rows_of(zones.refine_zone_map(spark, data_dir))
+    assert_same_rows(refined, brute_force.refined_zones(data_dir))
+
+
+def test_a_fit_on_many_cells_is_lloyds_algorithm_on_all_of_them(spark):
+    draw = np.random.default_rng(3)
+    steps = np.rint(draw.normal((-73_950, 40_750), (90, 60), (40_000, 2))).astype(int)
+    cells, counts = np.unique(steps, axis=0, return_counts=True)
+    assert len(cells) > 20_000
+    rows = [(True, *cell, n) for cell, n in zip(cells.tolist(), counts.tolist())]
+    counted = local_frame(spark, rows, "everyone BOOLEAN, x INT, y INT, trips BIGINT")
+    requests = [kmeans.FitRequest(True, 12, seed) for seed in (1, 2)]
+    with kmeans.held(counted, "everyone", ("x", "y")) as points:
+        starts, fits = kmeans.starting_centres(points, requests), kmeans.fit(points, requests)
+
+    assert not set(starts[0][1]) & set(starts[1][1])
+    for (_, start), fit in zip(starts, fits):
+        centres, iterations = brute_force.lloyd(steps / 1000, start)
+        assert fit.iterations == iterations
+        assert_same_rows(fit.centres, map(tuple, centres.tolist()))
 
 
 def test_fitted_zone_map_is_stored_as_an_input_table(spark, data_dir, named_zones, tmp_path):
