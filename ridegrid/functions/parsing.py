@@ -1,7 +1,7 @@
 """Strict conversion of text to typed values.
 
-A plain cast is too forgiving for delivered data: it reads ``12f`` and ``NaN`` as numbers and a
-bare year as a time. Text must have the right form here before it is cast.
+A plain cast is too forgiving for delivered data: it reads ``12f`` and ``NaN`` as numbers, ``1e999``
+as infinity and a bare year as a time. Text must have the right form here before it is cast.
 """
 
 from pyspark.sql import Column
@@ -29,10 +29,10 @@ def read_as(text: str, data_type: DataType) -> Column:
 
 def read_fields(schema: StructType, prefix: str = "") -> dict[str, Column]:
     """:func:`read_as` for each field of ``schema``, from the text column ``<prefix><field>``."""
-    # A cast makes no mistake on digits, points and minus signs. Nearly all rows hold nothing else
-    # in their decimal fields, and one test of the row then saves a test of each field.
+    # A cast makes no mistake on a few digits, points and minus signs. Nearly all rows hold nothing
+    # else in their decimal fields, and one test of the row then saves a test of each field.
     decimals = [prefix + field.name for field in schema if field.dataType == DoubleType()]
-    plain = {DoubleType(): rf"concat_ws('', {', '.join(decimals)}) RLIKE r'\A[-.0-9]*+\z'"}
+    plain = {DoubleType(): rf"concat_ws('', {', '.join(decimals)}) RLIKE r'\A[-.0-9]{{0,300}}+\z'"}
     return {
         field.name: _read(prefix + field.name, field.dataType, plain.get(field.dataType, "false"))
         for field in schema
@@ -42,5 +42,8 @@ def read_fields(schema: StructType, prefix: str = "") -> dict[str, Column]:
 def _read(text: str, data_type: DataType, cast_decides: str) -> Column:
     if data_type == StringType():
         return F.expr(text)
-    well_formed = rf"{cast_decides} OR {text} RLIKE r'\A{_FORMS[data_type]}\z'"
-    return F.expr(f"if({well_formed}, try_cast({text} AS {data_type.simpleString()}), NULL)")
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    readable = rf"{text} RLIKE r'\A{_FORMS[data_type]}\z'"
+    if data_type == DoubleType():
+        readable += f" AND abs({value}) < double('Infinity')"
+    return F.expr(f"if({cast_decides} OR {readable}, {value}, NULL)")

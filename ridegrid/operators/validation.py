@@ -1,17 +1,17 @@
 """Checking raw trip lines one by one, so that faulty ones can be set aside and not just lost."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.parsing import read_fields
 from ridegrid.operators.cleaning import Bounds, in_bounds
 from ridegrid.operators.joins import lookup_join
 from ridegrid.settings import COORDINATE_BOUNDS, TRIP_FILE_PATTERN
-from ridegrid.sources.line_archive import is_blank_line
 from ridegrid.sources.schemas import RIDE, RIDE_FIELDS
-from ridegrid.sources.trip_files import CSV_DIALECT, RIDE_AS_TEXT
+from ridegrid.sources.trip_files import is_blank_line, split_fields
 
 
 def data_lines(lines: DataFrame, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
@@ -19,8 +19,7 @@ def data_lines(lines: DataFrame, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
 
     In ``pattern``, a star stands for any text.
     """
-    whole_name = r"(?s)\A" + ".*".join(rf"\Q{part}\E" for part in pattern.split("*")) + r"\z"
-    filled = lines.where(F.col("file_name").rlike(whole_name) & ~is_blank_line())
+    filled = lines.where(_name_matches(pattern) & ~is_blank_line())
     headers = filled.groupBy("file_name").agg(F.expr("min(line_no) AS line_no"))
     return lookup_join(filled, headers, ["file_name", "line_no"], "left_anti")
 
@@ -31,12 +30,6 @@ def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Data
     The reason is the first that applies of ``field_count``, ``unreadable`` and ``out_of_bounds``.
     ``bad_column`` is the leftmost field with that fault.
     """
-    # Any field is valid as text, so the reader rejects a line only for its number of fields.
-    text = F.from_csv(
-        "line_text",
-        f"{RIDE_AS_TEXT.toDDL()}, miscounted STRING",
-        {**CSV_DIALECT, "columnNameOfCorruptRecord": "miscounted"},
-    )
     unreadable = {
         name: F.expr(f"text.{name} IS NOT NULL AND {name} IS NULL") for name in RIDE_FIELDS
     }
@@ -51,7 +44,7 @@ def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Data
         "out_of_bounds": F.expr("outside IS NOT NULL"),
     }
     return (
-        lines.withColumn("text", text)
+        lines.withColumn("text", split_fields())
         .withColumns(read_fields(RIDE, prefix="text."))
         .withColumns({"unreadable": _first_true(unreadable), "outside": _first_true(outside)})
         .withColumns(
@@ -64,5 +57,37 @@ def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> Data
     )
 
 
+def audit_files(lines: DataFrame, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
+    """Per file: whether ``pattern`` picks it, its lines, and whether its header fits the schema.
+
+    ``seen_lines`` counts its data lines that a file of a lower name holds too, and ``seen_in`` is
+    the lowest such name. Lines are shuffled as digests and counted per file first, so a line that
+    is everywhere brings one row per file to its window.
+    """
+    filled = F.when(~is_blank_line(), F.struct("line_no", "line_text"))
+    names = F.translate(F.min(filled)["line_text"], f'{ascii_uppercase} "', ascii_lowercase)
+    files = lines.groupBy("file_name").agg(
+        _name_matches(pattern).alias("selected"),
+        F.count_if(is_blank_line()).alias("blank_lines"),
+        F.greatest(F.count(filled) - 1, F.lit(0)).alias("data_lines"),
+        (names == ",".join(RIDE_FIELDS)).alias("header_ok"),
+    )
+    seen = (
+        data_lines(lines, "*")
+        .groupBy(F.expr("unhex(sha2(line_text, 256)) AS digest"), "file_name")
+        .count()
+        .withColumn("first_file", F.min("file_name").over(Window.partitionBy("digest")))
+        .where("first_file < file_name")
+        .groupBy("file_name")
+        .agg(F.expr("sum(count) AS seen_lines"), F.expr("min(first_file) AS seen_in"))
+    )
+    return files.join(seen, "file_name", "left").na.fill(0, ["seen_lines"])
+
+
+def _name_matches(pattern: str) -> Column:
+    whole_name = r"(?s)\A" + ".*".join(rf"\Q{part}\E" for part in pattern.split("*")) + r"\z"
+    return F.col("file_name").rlike(whole_name)
+
+
 def _first_true(tests: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(test, name) for name, test in tests.items()))

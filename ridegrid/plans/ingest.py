@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import month_label, month_number
-from ridegrid.operators.validation import data_lines, validate_lines
+from ridegrid.operators.validation import audit_files, data_lines, validate_lines
 from ridegrid.plans.steps import restore_landing
 from ridegrid.sources.line_archive import restore_files
 from ridegrid.sources.outputs import write_table
@@ -19,6 +19,11 @@ _POSITION = ("file_name", "line_no")
 _FAULT = ("reason", "bad_column", "line_text")
 
 
+def landing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every delivered file: is it picked, does its header fit, and is it a repeat."""
+    return audit_files(read_table(spark, data_dir, "trip_file_lines"))
+
+
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the reporting year's trip CSV files as one typed table."""
     landing_dir = restore_landing(spark, data_dir, fresh_folder(spark, "load_trip_files"))
@@ -62,11 +67,8 @@ def incremental_file_load(
     folder = state_folder(spark, output_dir, "incremental_file_load")
     landing_dir = f"{folder}/landing"
     lines = read_table(spark, data_dir, "trip_file_lines")
-    names = sorted(name for (name,) in lines.select("file_name").distinct().collect())
     for run in range(runs):
-        due = names[len(names) * run // runs : len(names) * (run + 1) // runs]
-        is_due = F.col("file_name").between(due[0], due[-1]) if due else F.lit(False)
-        restore_files(lines.where(is_due), landing_dir)
+        restore_files(lines.where(f"pmod(xxhash64(file_name), {runs}) = {run}"), landing_dir)
         table = TripFileLoader(spark, landing_dir, folder).catch_up()
     return (
         table.groupBy("file_name", month_number("pickup_datetime").alias("pickup_month"))

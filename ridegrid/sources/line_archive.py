@@ -3,71 +3,49 @@
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.operators.joins import lookup_join
 from ridegrid.sources.storage import Storage
+from ridegrid.sources.trip_files import list_files
 from ridegrid.workspace import run_together
 
-# One task writes one file. This keeps a task to a few gigabytes of trip lines.
-LINES_PER_VOLUME = 20_000_000
+LINES_PER_PART = 10_000
 
+_PARTITION = "file_name="
 
-def is_blank_line() -> Column:
-    """Whether an archived line is empty or holds only spaces."""
-    return F.expr("trim(line_text) = ''")
 
-
-def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write rows of ``(file_name, line_no, line_text)`` out as the files they name, unchanged.
 
-    Executors write the files to a hidden folder, and each is then renamed into place, so a
-    reader never sees half a file. A file that is already there is left alone.
-
-    A file too long for one task continues under the same name in ``volume-1/``, ``volume-2/``
-    and so on, each time below a copy of its header. The trip readers give the same rows for it.
+    Ranges of lines are sorted and joined into parts all over the cluster, so the task that writes a
+    file only appends finished parts, however long the file is. It writes to a hidden folder, and
+    the file is then renamed into place, so a reader never sees half of it. The lines of a file that
+    is already there are dropped at the scan.
     """
     spark = lines.sparkSession
+    storage = Storage(spark, folder)
+    if storage.exists(folder):
+        lines = lookup_join(lines, list_files(spark, folder, "*"), ["file_name"], "left_anti")
+    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     writer = (
-        _in_volumes(lines, lines_per_volume)
-        .repartition("volume", "file_name")
-        .sortWithinPartitions("volume", "file_name", "line_no")
-        .select("volume", "file_name", "line_text")
-        .write.partitionBy("volume", "file_name")
+        lines.groupBy("file_name", F.expr(f"line_no DIV {lines_per_part} AS part"))
+        .agg(F.concat_ws("\n", F.expr(in_order)).alias("text"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "part")
+        .select("file_name", "text")
+        .write.partitionBy("file_name")
         .options(compression="none", maxRecordsPerFile=0)
     )
-    storage = Storage(spark, folder)
     with storage.staging_folder(folder) as staging:
         writer.mode("append").text(staging)
-        for volume, volume_folder in _partitions(storage, staging, "volume"):
-            target = folder if volume == "0" else f"{folder}/volume-{volume}"
-            storage.make_folder(target)
-            files = _partitions(storage, volume_folder, "file_name")
-            run_together(spark, [partial(_place, storage, *file, target) for file in files])
-
-
-def _in_volumes(lines: DataFrame, lines_per_volume: int) -> DataFrame:
-    lines = lines.withColumn("volume", F.expr(f"greatest(line_no - 1, 0) DIV {lines_per_volume}"))
-    if lines.where(f"line_no > {lines_per_volume}").isEmpty():
-        return lines
-    header_copies = (
-        lines.where(~is_blank_line())
-        .groupBy("file_name", "volume")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-        .withColumn("header", F.min("opening").over(Window.partitionBy("file_name")))
-        .where("opening != header")
-        .select("file_name", "volume", "header.*")
-    )
-    return lines.unionByName(header_copies)
-
-
-def _partitions(storage: Storage, folder: str, column: str) -> list[tuple[str, str]]:
-    prefix = f"{column}="
-    return [
-        (unquote(name.removeprefix(prefix)), f"{folder}/{name}")
-        for name in storage.names_in(folder)
-        if name.startswith(prefix)
-    ]
+        written = {
+            unquote(name.removeprefix(_PARTITION)): f"{staging}/{name}"
+            for name in storage.names_in(staging)
+            if name.startswith(_PARTITION)
+        }
+        run_together(spark, [partial(_place, storage, *file, folder) for file in written.items()])
 
 
 def _place(storage: Storage, file_name: str, written_to: str, folder: str) -> None:

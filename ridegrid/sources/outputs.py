@@ -26,7 +26,7 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     _LOG.info("wrote report %s", path)
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The rows of a written report."""
     # With a null marker that no report holds, "" stays empty text and an empty field stays null.
     return spark.read.options(**CSV_DIALECT).csv(

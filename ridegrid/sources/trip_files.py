@@ -1,31 +1,40 @@
 """Readers for delivered trip CSV files.
 
-Fields bind by position to the declared ride schema; header names are ignored. Spark's CSV reader
-splits the lines and :func:`read_fields` types the fields, so the batch reader, the stream reader
-and line validation agree on what is readable. An unreadable field is null and the rest of its line
-is kept. Spark's reader skips lines that hold nothing but white space.
+A line ends at a line feed, with or without a carriage return before it. Lines that are empty or
+only spaces are skipped, each file's first other line is its header, and every further line gives
+one row. Fields bind by position to the declared ride schema. An unreadable field is null and the
+rest of its line is kept.
+
+Spark's CSV source would silently drop lines of tabs or other control characters, so the files are
+read as text and each line is parsed by ``from_csv``. The batch reader, the stream reader and line
+validation share those steps, and so agree on what a data line is and on what is readable.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ridegrid.functions.parsing import read_fields
 from ridegrid.functions.planning import computed_once
 from ridegrid.settings import TRIP_FILE_PATTERN
-from ridegrid.sources.schemas import RIDE
+from ridegrid.sources.schemas import RIDE, RIDE_FIELDS
 from ridegrid.sources.tables import FILES_PER_BATCH, file_stream
 
-RIDE_AS_TEXT = StructType([StructField(field.name, StringType()) for field in RIDE])
+# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
+CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-# A quote inside a quoted field is doubled, and a backslash is an ordinary character. Spark fails
-# the whole job on a line with more than maxColumns fields, so junk is given ample room.
-CSV_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
+# Spark's parser fails the whole job on a line with more fields than it has room for.
+_MAX_FIELDS = 2_000
+_FIELD = r"""(?:"(?:[^"]++|"")*+"?)?+[^,]*+"""
 
 
 def read_trips_csv(spark: SparkSession, folder: str, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
     """The rides of all files under ``folder`` whose name matches, each with its ``file_name``."""
-    return _typed(spark.read.schema(RIDE_AS_TEXT).options(**_options(pattern)).csv(folder))
+    return _rides(spark.read.options(**_options(pattern)).text(folder))
 
 
 def stream_trips_csv(
@@ -35,18 +44,68 @@ def stream_trips_csv(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """:func:`read_trips_csv` as a stream of the folder's present and future files."""
-    reader = file_stream(spark, RIDE_AS_TEXT, files_per_batch)
-    return _typed(reader.options(**_options(pattern)).csv(folder))
+    reader = file_stream(spark, StructType([StructField("value", StringType())]), files_per_batch)
+    return _rides(reader.options(**_options(pattern)).text(folder))
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
+    """The ``file_name`` of each file that the readers would read. No content is read."""
+    files = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
+    return files.select(_file_name())
+
+
+def is_blank_line() -> Column:
+    """Whether ``line_text`` is empty or holds only spaces."""
+    return F.expr(r"ltrim(line_text) IN ('', '\r')")
+
+
+def split_fields() -> Column:
+    """The ride fields of ``line_text`` as texts, and ``miscounted``, null if there are just those.
+
+    A line long enough to overflow the parser is first cut after its first extra field.
+    """
+    line = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    leading = rf"\A(?:{_FIELD},){{0,{len(RIDE)}}}+{_FIELD}"
+    cut = f"if(octet_length(line_text) < {_MAX_FIELDS}, {line}, regexp_substr({line}, r'{leading}'))"
+    # Any field is valid as text, so the parser rejects a line only for its number of fields.
+    return F.from_csv(
+        F.expr(cut),
+        ", ".join(f"{name} STRING" for name in (*RIDE_FIELDS, "miscounted")),
+        {**CSV_DIALECT, "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "miscounted"},
+    )
 
 
 def _options(pattern: str) -> dict:
-    return {**CSV_DIALECT, "header": True, "pathGlobFilter": pattern, "recursiveFileLookup": True}
+    return {"lineSep": "\n", "pathGlobFilter": pattern, "recursiveFileLookup": True}
 
 
-def _typed(fields: DataFrame) -> DataFrame:
+def _rides(text: DataFrame) -> DataFrame:
+    opening = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    lines = text.select(_file_name(), F.expr("value AS line_text"), opening.alias("opening"))
+    data = lines.where(~is_blank_line()).where(~_starts_a_run("opening"))
+    fields = computed_once(data.withColumn("text", split_fields()), "text")
+    ride = F.struct(*(value.alias(name) for name, value in read_fields(RIDE, "text.").items()))
+    rides = computed_once(fields.select("file_name", ride.alias("ride")), "ride")
+    return rides.select("file_name", "ride.*")
+
+
+def _starts_a_run(number: str) -> Column:
+    """Whether a number isn't 0 and differs from that of the task's previous row.
+
+    This finds the headers during the scan. No built-in function can look at the previous row
+    without a shuffle, so these eight bytes per line, and nothing else, pass through Python.
+    """
+
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            previous = np.concatenate([previous[-1:], batch.to_numpy()])
+            yield pa.array((previous[1:] != previous[:-1]) & (previous[1:] != 0))
+
+    return F.arrow_udf(differs, "boolean").asNondeterministic()(number)
+
+
+def _file_name() -> Column:
     encoded = "_metadata.file_name"
     decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
-    file_name = F.expr(f"if(contains({encoded}, '%'), {decoded}, {encoded}) AS file_name")
-    ride = F.struct(*(value.alias(name) for name, value in read_fields(RIDE).items()))
-    rides = computed_once(fields.select(file_name, ride.alias("ride")), "ride")
-    return rides.select("file_name", "ride.*")
+    return F.expr(f"if(contains({encoded}, '%'), {decoded}, {encoded}) AS file_name")

@@ -195,6 +195,11 @@ def trip_file_lines() -> list[tuple]:
         line(tip_amount=" "),
         line(pickup_longitude="", pickup_latitude="38"),
         line(dropoff_latitude="44"),
+        line(fare_amount="1e999", tip_amount="9" * 400),
+        line() + ',"a,b"' * 3000,
+        "\t",
+        "\0\0",
+        "\x1a",
     ]
     valid = [
         line(),
@@ -210,6 +215,7 @@ def trip_file_lines() -> list[tuple]:
         "tripdata_2014-03_0000.csv": [HEADER, *valid, "", "   ", *faulty],
         "tripdata_2014-04 a+b%20.csv": ["", "  ", HEADER.upper(), *valid],
         "tripdata_2014-05_0000.csv": [line(), line()],
+        "tripdata_2014-05_0001.csv": ["\t", line(), line(payment_type="C\rD")],
         "tripdata_2014-06_0000.csv": [HEADER],
         "tripdata_2014-07_0000.csv": [""],
         "tripdata_2014-03_0000.csv.tmp": [HEADER, line()],
