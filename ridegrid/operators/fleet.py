@@ -7,8 +7,9 @@ from ridegrid.functions.clock import slot_number, whole_seconds
 from ridegrid.functions.grid import cell_of
 from ridegrid.operators.cells import CELL_PAIR
 from ridegrid.operators.features import has_plausible_duration
+from ridegrid.operators.quality import first_copies
 from ridegrid.operators.zoning import ZoneMap
-from ridegrid.settings import DROPOFF
+from ridegrid.settings import DROPOFF, MOST_PLAUSIBLE_PASSENGERS
 
 
 def next_fare_wait(trips: DataFrame, zones: ZoneMap, patience_minutes: int = 60) -> DataFrame:
@@ -69,13 +70,15 @@ def pooling_potential(
 
     Trips keep company if they start in the same slot of the clock and have both ends in the same
     blocks of ``block_steps`` cells square. Such a group needs one cab per ``seats`` passengers, and
-    never more cabs than it used. A trip carries at least one passenger.
+    never more cabs than it used. A ride that was delivered twice counts once, and a passenger count
+    that is missing or impossible counts as one passenger.
     """
     blocks = [F.expr(f"floor({step} / {block_steps})") for step in CELL_PAIR]
+    riders = f"if(passenger_count BETWEEN 1 AND {MOST_PLAUSIBLE_PASSENGERS}, passenger_count, 1)"
     return (
-        trips.where("pickup_datetime IS NOT NULL")
+        first_copies(trips.where("pickup_datetime IS NOT NULL"))
         .groupBy("pickup_hour", slot_number("pickup_datetime", slot_minutes), *blocks)
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(greatest(passenger_count, 1)) AS riders"))
+        .agg(F.expr("count(*) AS trips"), F.expr(f"sum({riders}) AS riders"))
         .groupBy("pickup_hour")
         .agg(
             F.expr("sum(trips) AS trips"),

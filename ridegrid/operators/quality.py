@@ -1,8 +1,9 @@
 """Profiles and audits that show how far the ride records can be trusted."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
@@ -10,7 +11,7 @@ from ridegrid.functions.clock import date_label
 from ridegrid.functions.literals import local_frame
 from ridegrid.functions.numbers import is_positive_finite
 from ridegrid.functions.parsing import read_as
-from ridegrid.operators.cleaning import in_bounds
+from ridegrid.operators.cleaning import fill_defaults, in_bounds
 from ridegrid.operators.features import has_plausible_duration
 from ridegrid.operators.joins import lookup_join
 from ridegrid.operators.quantiles import quantile, sort_into_slices, with_positions
@@ -23,6 +24,11 @@ TOTAL_TOLERANCE = 0.005
 
 _QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 _FENCE_TOLERANCE = 1e-9
+_NUMBER_FIELDS = [field.name for field in RIDE if isinstance(field.dataType, NumericType)]
+_TEXT_FIELDS = [field.name for field in RIDE if field.dataType == StringType()]
+# Bands of drift are about 4% wide and reach from 1/16 to 1,024; the outer ones take the rest.
+_BANDS_PER_DOUBLING = 16
+_LOWEST_BAND, _HIGHEST_BAND = -64, 160
 
 
 def profile(rides: DataFrame) -> DataFrame:
@@ -31,49 +37,56 @@ def profile(rides: DataFrame) -> DataFrame:
     There is one typed row per field, in schema order. The mean and standard deviation of a text
     field cover its values that read as numbers.
     """
-    numeric = [field.name for field in RIDE if isinstance(field.dataType, NumericType)]
-    texts = [field.name for field in RIDE if field.dataType == StringType()]
-    return (
-        _profile_numbers(rides, numeric)
-        .unionByName(_profile_texts(rides, texts), allowMissingColumns=True)
-        .orderBy(F.expr(f"find_in_set(column_name, '{','.join(RIDE_FIELDS)}')"))
-    )
+    return _profile_of(materialise(field_summary(rides)))
 
 
-def _profile_numbers(rides: DataFrame, columns: Sequence[str]) -> DataFrame:
-    rows = (
-        f"'{name}', count({name}), avg({name}), stddev_samp({name}),"
-        f" double(min({name})), double(max({name}))"
-        for name in columns
+def raw_and_clean_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`profile` before and after cleaning, both from the same single scan."""
+    summary = materialise(field_summary(raw, in_bounds().alias("is_clean")))
+    return _profile_of(summary), _profile_of(fill_defaults(summary.where("is_clean")))
+
+
+def field_summary(rides: DataFrame, *by: Column) -> DataFrame:
+    """Mergeable figures of the numeric fields for each combination of the few text codes."""
+    figures = (
+        f"struct(count({name}) AS n, double(sum({name})) AS total, var_pop({name}) AS variance,"
+        f" double(min({name})) AS least, double(max({name})) AS most) AS {name}"
+        for name in _NUMBER_FIELDS
     )
-    header = "column_name, non_null, mean, stddev, min_num, max_num"
-    return rides.selectExpr(f"stack({len(columns)}, {', '.join(rows)}) AS ({header})")
+    return rides.groupBy(*by, *_TEXT_FIELDS).agg(F.expr("count(*) AS rides"), *map(F.expr, figures))
 
 
-def _profile_texts(rides: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Text fields hold a few codes, so each distinct value is counted and then examined once."""
+def _profile_of(summary: DataFrame) -> DataFrame:
     # A blank row of no weight keeps every field in the report when there are no rides.
-    blank = rides.sparkSession.range(1, numPartitions=1).selectExpr("0L AS count")
-    values = (
-        rides.groupBy(*columns)
-        .count()
-        .unionByName(blank, allowMissingColumns=True)
-        .unpivot("count", list(columns), "column_name", "text")
-        .withColumn("number", read_as("text", DoubleType()))
-        .withColumn("weight", F.expr("nvl2(number, count, 0)"))
+    blank = summary.sparkSession.range(1, numPartitions=1).selectExpr("0L AS rides")
+    fields = [
+        *(f"'{name}', {name}, NULL" for name in _NUMBER_FIELDS),
+        *(f"'{name}', NULL, {name}" for name in _TEXT_FIELDS),
+    ]
+    parts = (
+        summary.unionByName(blank, allowMissingColumns=True)
+        .selectExpr("rides", f"stack({len(fields)}, {', '.join(fields)}) AS (column_name, f, text)")
+        .select("*", read_as("text", DoubleType()).alias("number"))
+        .selectExpr("*", "nvl2(number, rides, f.n) AS n", "nvl(rides * number, f.total) AS total")
     )
-    figures = values.groupBy("column_name").agg(
-        F.expr("sum(nvl2(text, count, 0)) AS non_null"),
-        F.expr("try_divide(sum(weight * number), sum(weight)) AS mean"),
-        F.expr("min(text) AS min_text"),
-        F.expr("max(text) AS max_text"),
+    figures = parts.groupBy("column_name").agg(
+        F.expr("sum(nvl2(text, rides, nvl(n, 0))) AS non_null"),
+        F.expr("try_divide(sum(total), sum(n)) AS mean"),
     )
-    variance = "try_divide(sum(weight * pow(number - mean, 2)), sum(weight) - 1)"
+    squares = "n * (nvl(f.variance, 0) + pow(try_divide(total, n) - mean, 2))"
     # There is one row of figures per profiled field.
     return (
-        values.join(F.broadcast(figures), "column_name")
+        parts.join(F.broadcast(figures), "column_name")
         .groupBy(figures.columns)
-        .agg(F.expr(f"sqrt({variance}) AS stddev"))
+        .agg(
+            F.expr(f"sqrt(try_divide(sum({squares}), sum(n) - 1)) AS stddev"),
+            F.expr("min(f.least) AS min_num"),
+            F.expr("max(f.most) AS max_num"),
+            F.expr("min(text) AS min_text"),
+            F.expr("max(text) AS max_text"),
+        )
+        .coalesce(1)
+        .sortWithinPartitions(F.expr(f"find_in_set(column_name, '{','.join(RIDE_FIELDS)}')"))
     )
 
 
@@ -132,15 +145,9 @@ def outlier_fences(
 
 
 def repeated_rides(raw: DataFrame) -> DataFrame:
-    """One row for each ride that came more than once, equal in all of its fields.
-
-    A first scan counts a hash of each ride, which clears nearly all of them at eight bytes apiece.
-    Only rides whose hash repeats are then compared field by field.
-    """
-    hashed = raw.withColumn("ride_hash", F.expr(f"xxhash64({', '.join(RIDE_FIELDS)})"))
-    suspects = hashed.groupBy("ride_hash").count().where("count > 1")
+    """One row for each ride that came more than once, equal in all of its fields."""
     return (
-        lookup_join(hashed, suspects, ["ride_hash"], "left_semi", row_counts="count")
+        _possible_repeats(with_ride_hash(raw))
         .groupBy(*RIDE_FIELDS)
         .agg(
             F.expr("min(trip_id) AS first_trip_id"),
@@ -153,6 +160,37 @@ def repeated_rides(raw: DataFrame) -> DataFrame:
     )
 
 
+def mark_repeats(raw: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: true for each copy of a ride but the one with the lowest ``trip_id``."""
+    hashed = with_ride_hash(raw)
+    firsts = (
+        _possible_repeats(hashed)
+        .groupBy("ride_hash", *RIDE_FIELDS)
+        .agg(F.expr("min(trip_id) AS first_id"), F.expr("count(*) AS copies"))
+        .groupBy("ride_hash")
+        .agg(F.expr("collect_list(first_id) AS first_ids"), F.expr("sum(copies) AS copies"))
+    )
+    return lookup_join(hashed, firsts, ["ride_hash"], row_counts="copies").selectExpr(
+        *raw.columns, "array_contains(first_ids, trip_id) IS FALSE AS is_repeat"
+    )
+
+
+def first_copies(raw: DataFrame) -> DataFrame:
+    """Each ride once, under its lowest ``trip_id``."""
+    return mark_repeats(raw).where("NOT is_repeat").drop("is_repeat")
+
+
+def with_ride_hash(rides: DataFrame) -> DataFrame:
+    """Add ``ride_hash``, which is equal for equal rides and nearly always differs for others."""
+    return rides.withColumn("ride_hash", F.xxhash64(*RIDE_FIELDS))
+
+
+def _possible_repeats(hashed: DataFrame) -> DataFrame:
+    """The rides whose hash repeats. Counting hashes clears nearly all at eight bytes apiece."""
+    suspects = hashed.groupBy("ride_hash").count().where("count > 1")
+    return lookup_join(hashed, suspects, ["ride_hash"], "left_semi", row_counts="count")
+
+
 def implausible_trips(trips: DataFrame) -> DataFrame:
     """The trips whose duration, distance, fare or total can't be right, with a flag for each."""
     passes = {
@@ -197,32 +235,47 @@ def delivery_quality(raw: DataFrame) -> DataFrame:
 
 
 def delivery_drift(
-    trips: DataFrame, measures: Sequence[str] = ("duration_min", "trip_distance", "cost")
+    trips: DataFrame,
+    measures: Sequence[str] = ("duration_min", "trip_distance", "cost"),
+    false_alarms: float = 0.001,
+    usual_drift: float = 0.03,
 ) -> DataFrame:
-    """How far each delivery's values are spread differently from those of all earlier ones.
+    """Whether each delivery's values are spread differently from those of all earlier ones.
 
-    Values fall into bands that double in width, with one more band for all that aren't positive
-    and finite. ``drift`` is the share of the delivery's trips that would have to change band for
-    it to match its predecessors; it is null for the first. A new unit or tariff shows as a jump.
+    ``drift`` is the Kolmogorov-Smirnov distance over narrow bands: the most by which the two differ
+    in their share of trips up to any value. All values that aren't positive and finite count as the
+    lowest. ``noise`` is the drift that samples of these sizes exceed by chance in a share
+    ``false_alarms`` of cases. A delivery has ``changed``, as by a new unit or tariff, if it drifts
+    beyond both that and the ``usual_drift`` of the seasons. The first has null figures.
     """
-    # Bands are centred on the powers of two. With edges there, common values such as 8 dollars
-    # would fall to either side by rounding error alone.
-    bands = [F.when(is_positive_finite(name), F.rint(F.log2(name))) for name in measures]
-    before = "ORDER BY file_month"
-    shares = (
+    bands = [
+        F.when(
+            is_positive_finite(name),
+            F.expr(
+                f"least(greatest(int(rint({_BANDS_PER_DOUBLING} * log2({name}))), {_LOWEST_BAND}),"
+                f" {_HIGHEST_BAND})"
+            ),
+        ).otherwise(_LOWEST_BAND - 1)
+        for name in measures
+    ]
+    earlier = "OVER (PARTITION BY measure, band ORDER BY file_month)"
+    spread = f"{math.log(2 / false_alarms) / 2}D * (1 / trips + try_divide(1, trips_before))"
+    return (
         trips.select("file_month", F.posexplode(F.array(*bands)).alias("measure", "band"))
         .groupBy("file_month", "measure", "band")
         .agg(F.expr("count(*) AS n"))
+        .groupBy("file_month", "measure")
+        .agg(F.expr("sum(n) AS trips"), F.expr("collect_list(struct(band, n)) AS counts"))
+        .selectExpr("*", f"explode(sequence({_LOWEST_BAND - 1}, {_HIGHEST_BAND})) AS band")
+        .withColumn("n", F.expr("aggregate(counts, 0L, (n, c) -> n + if(c.band <= band, c.n, 0))"))
         .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY measure, file_month) AS total",
-            f"sum(n) OVER (PARTITION BY measure, band {before}) AS n_so_far",
-            f"sum(n) OVER (PARTITION BY measure {before}) AS total_so_far",
+            "*", f"sum(n) {earlier} - n AS n_before", f"sum(trips) {earlier} - trips AS trips_before"
         )
-        .selectExpr("*", "n / total - try_divide(n_so_far - n, total_so_far - total) AS excess")
-    )
-    return (
-        shares.groupBy("file_month", "measure")
-        .agg(F.expr("sum(n) AS trips"), F.expr("sum(if(excess < 0, 0, excess)) AS drift"))
+        .groupBy("file_month", "measure", "trips")
+        .agg(
+            F.expr("max(abs(n / trips - try_divide(n_before, trips_before))) AS drift"),
+            F.expr(f"max(sqrt({spread})) AS noise"),
+        )
+        .withColumn("changed", F.expr(f"nvl(drift > greatest(noise, {usual_drift}D), false)"))
         .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
     )

@@ -54,7 +54,7 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each delivery's durations, distances and costs stray from earlier ones."""
+    """Flag deliveries whose durations, distances or costs stray further than chance explains."""
     return quality.delivery_drift(read_trips(spark, data_dir))
 
 

@@ -1,21 +1,27 @@
 -- uses: clean
 WITH counts AS (
     SELECT file_month, measure,
-           CASE WHEN amount > 0 AND isfinite(amount) THEN round(log2(amount)) END AS band,
+           CASE WHEN amount > 0 AND isfinite(amount)
+                THEN least(greatest(round(16 * log2(amount)), -64), 160) ELSE -65 END AS band,
            count(*) AS n
     FROM clean UNPIVOT INCLUDE NULLS (amount FOR measure IN (duration_min, trip_distance, cost))
     GROUP BY ALL
 ),
 compared AS (
-    SELECT this.*,
-           sum(if(earlier.band IS NOT DISTINCT FROM this.band, earlier.n, 0)) / sum(earlier.n)
-               AS earlier_share
-    FROM counts this
-    LEFT JOIN counts earlier
-           ON earlier.measure = this.measure AND earlier.file_month < this.file_month
+    SELECT this.file_month, this.measure, edge,
+           sum(n) FILTER (other.file_month = this.file_month) AS trips,
+           sum(n) FILTER (other.file_month < this.file_month) AS earlier,
+           sum(if(band <= edge, n, 0)) FILTER (other.file_month = this.file_month) AS below,
+           sum(if(band <= edge, n, 0)) FILTER (other.file_month < this.file_month) AS earlier_below
+    FROM (SELECT DISTINCT file_month, measure, unnest(range(-65, 161)) AS edge FROM counts) this
+    JOIN counts other USING (measure)
+    GROUP BY ALL
+)
+SELECT *, coalesce(drift > greatest(noise, 0.03), false) AS changed
+FROM (
+    SELECT file_month, measure, trips::BIGINT AS trips,
+           max(abs(below / trips - earlier_below / earlier)) AS drift,
+           max(sqrt(ln(2 / 0.001) / 2 * (1 / trips + 1 / earlier))) AS noise
+    FROM compared
     GROUP BY ALL
 )
-SELECT file_month, measure, sum(n)::BIGINT AS trips,
-       1 - sum(least(own_share, earlier_share)) FILTER (earlier_share IS NOT NULL) AS drift
-FROM (SELECT *, n / sum(n) OVER (PARTITION BY file_month, measure) AS own_share FROM compared)
-GROUP BY ALL

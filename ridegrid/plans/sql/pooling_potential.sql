@@ -1,7 +1,8 @@
--- uses: clean
+-- uses: clean, first_copies
 WITH parties AS (
-    SELECT pickup_hour, count(*) AS n, sum(greatest(passenger_count, 1)) AS riders
-    FROM clean
+    SELECT pickup_hour, count(*) AS n,
+           sum(if(passenger_count BETWEEN 1 AND 9, passenger_count, 1)) AS riders
+    FROM clean JOIN first_copies USING (trip_id)
     WHERE pickup_datetime IS NOT NULL
     GROUP BY pickup_date, pickup_hour, minute(pickup_datetime) // 10,
              floor(round(pickup_lon * 1000) / 5), floor(round(pickup_lat * 1000) / 5),

@@ -34,3 +34,5 @@ CITY_TIME_ZONE = "America/New_York"
 
 # A ride that lasts longer is taken for a meter left running.
 LONGEST_PLAUSIBLE_MINUTES = 180
+# A higher passenger count is taken for a slip at the meter.
+MOST_PLAUSIBLE_PASSENGERS = 9
