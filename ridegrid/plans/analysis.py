@@ -1,15 +1,17 @@
 """The whole analysis in one run: trip CSV files in, eleven CSV reports out."""
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions.literals import local_frame
 from ridegrid.operators import demand, routes
-from ridegrid.operators.cleaning import clean
 from ridegrid.operators.features import prepare_trips
 from ridegrid.operators.geocoding import dedupe_zones_by_area
-from ridegrid.operators.quality import profile
+from ridegrid.operators.quality import raw_and_clean_profiles
 from ridegrid.operators.totals import as_totals, roll_up
 from ridegrid.operators.zone_fitting import fit_zone_map
 from ridegrid.operators.zoning import ZONE_PAIR
@@ -18,8 +20,15 @@ from ridegrid.settings import TRIP_FILE_PATTERN, ZONE_COUNT
 from ridegrid.sources.outputs import read_report_csv, write_report_csv, write_table
 from ridegrid.sources.storage import Storage
 from ridegrid.sources.tables import read_table
-from ridegrid.sources.trip_files import read_trips_csv
-from ridegrid.workspace import materialise, result_folder, run_together, shared_folder
+from ridegrid.sources.trip_files import list_files, read_trips_csv
+from ridegrid.workspace import materialise, result_folder, run_together, shared_folder, state_folder
+
+# Two years in turn, and then a mistyped pattern, which must leave the last year's reports alone.
+RELEASE_PATTERNS = ("tripdata_2013-*.csv", "tripdata_2014-*.csv", "trip_data_2014-*.csv")
+
+
+class NoTripFiles(FileNotFoundError):
+    """The file pattern of an analysis matches nothing."""
 
 
 def analyse_trip_files(
@@ -35,10 +44,63 @@ def analyse_trip_files(
     Each report goes to its own folder in ``output_dir`` and replaces an earlier one. Returns one
     row per report, counted from the written files: ``report``, ``row_count`` and ``trips``.
 
-    The CSV text is parsed once, into a temporary Parquet table in the shared folder. That is
-    scanned four times: for each profile, for the zone fit, and for one summary by zone pair, date
-    and hour, from which all eight travel reports are added up.
+    If no file matches, ``NoTripFiles`` is raised before anything is written or deleted.
+    """
+    if list_files(spark, input_dir, pattern).isEmpty():
+        raise NoTripFiles(f"no file in {input_dir} matches {pattern}")
+    return _analyse(read_trips_csv(spark, input_dir, pattern), places, output_dir, zone_count)
+
+
+def full_trip_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole analysis on the dataset's archived trip files, and list the eleven reports.
+
+    An archive without any line gives empty reports. One whose files don't match is refused.
+    """
+    places = read_table(spark, data_dir, "places")
+    reports_dir = result_folder(spark, data_dir, output_dir, "full_trip_analysis")
+    with _scratch_folder(spark) as scratch:
+        landing_dir = restore_landing(spark, data_dir, scratch)
+        if read_table(spark, data_dir, "trip_file_lines").isEmpty():
+            return _analyse(read_trips_csv(spark, landing_dir), places, reports_dir, ZONE_COUNT)
+        return analyse_trip_files(spark, landing_dir, places, reports_dir)
+
+
+def guarded_report_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    patterns: Sequence[str] = RELEASE_PATTERNS,
+) -> DataFrame:
+    """Publish the reports of several file patterns in turn, refusing one that matches nothing.
+
+    Returns, per run, its matching files, its status, and what the shared folder holds afterwards.
     """
+    places = read_table(spark, data_dir, "places")
+    reports_dir = state_folder(spark, output_dir, "guarded_report_release")
+    runs = []
+    with _scratch_folder(spark) as scratch:
+        landing_dir = restore_landing(spark, data_dir, scratch)
+        for run_no, pattern in enumerate(patterns, start=1):
+            try:
+                analyse_trip_files(spark, landing_dir, places, reports_dir, pattern)
+                status = "published"
+            except NoTripFiles:
+                status = "refused"
+            files = list_files(spark, landing_dir, pattern).count()
+            runs.append((run_no, files, status, *_describe_reports(spark, reports_dir)))
+    schema = "run_no INT, files BIGINT, status STRING, reports INT, date_rows BIGINT, trips BIGINT"
+    return local_frame(spark, runs, schema)
+
+
+def _analyse(rides: DataFrame, places: DataFrame, output_dir: str, zone_count: int) -> DataFrame:
+    """The CSV text is parsed once, into a temporary Parquet table in the shared folder.
+
+    That is scanned three times: for both profiles, for the zone fit, and for one summary by zone
+    pair, date and hour, from which all eight travel reports are added up.
+    """
+    spark = rides.sparkSession
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         write_report_csv(report, f"{output_dir}/{name}")
@@ -46,32 +108,37 @@ def analyse_trip_files(
         trips = F.sum("trips") if "trips" in report.columns else F.expr("bigint(NULL)")
         return written.agg(F.lit(name), F.count("*"), trips).toDF("report", "row_count", "trips")
 
-    def publish_travel_reports(raw: DataFrame) -> DataFrame:
-        reports = _travel_reports(raw, places, zone_count).items()
+    def publish_all(make: Callable[..., dict[str, DataFrame]], *arguments) -> DataFrame:
+        reports = make(*arguments).items()
         return reduce(DataFrame.union, run_together(spark, [partial(publish, *r) for r in reports]))
 
-    scratch = shared_folder(spark)
-    with Storage(spark, scratch).staging_folder(scratch) as staging:
-        rides = read_trips_csv(spark, input_dir, pattern).drop("file_name")
-        raw = write_table(rides, f"{staging}/rides")
+    with _scratch_folder(spark) as scratch:
+        raw = write_table(rides.drop("file_name"), f"{scratch}/rides")
         branches = [
-            partial(publish_travel_reports, raw),
-            partial(publish, "raw_quality_report", profile(raw)),
-            partial(publish, "clean_quality_report", profile(clean(raw))),
+            partial(publish_all, _travel_reports, raw, places, zone_count),
+            partial(publish_all, _quality_reports, raw),
         ]
         return materialise(reduce(DataFrame.union, run_together(spark, branches)))
 
 
-def full_trip_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the whole analysis on the dataset's archived trip files, and list the eleven reports."""
-    places = read_table(spark, data_dir, "places")
-    reports_dir = result_folder(spark, data_dir, output_dir, "full_trip_analysis")
-    scratch = shared_folder(spark)
-    with Storage(spark, scratch).staging_folder(scratch) as staging:
-        landing_dir = restore_landing(spark, data_dir, staging)
-        return analyse_trip_files(spark, landing_dir, places, reports_dir)
+@contextmanager
+def _scratch_folder(spark: SparkSession) -> Iterator[str]:
+    parent = shared_folder(spark)
+    with Storage(spark, parent).staging_folder(parent) as folder:
+        yield folder
+
+
+def _describe_reports(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """How many reports a folder holds, and the rows and trips of its report by date."""
+    names = Storage(spark, folder).names_in(folder)
+    if "trips_by_date" not in names:
+        return len(names), 0, 0
+    dates = read_report_csv(spark, f"{folder}/trips_by_date", "date_label STRING, trips BIGINT")
+    return len(names), *dates.selectExpr("count(*)", "nvl(sum(trips), 0)").first()
+
+
+def _quality_reports(raw: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(("raw_quality_report", "clean_quality_report"), raw_and_clean_profiles(raw)))
 
 
 def _travel_reports(raw: DataFrame, places: DataFrame, zone_count: int) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,8 @@ from ridegrid.catalog import all_jobs, defining_sql
 from ridegrid.functions.literals import local_frame
 from ridegrid.operators.cleaning import clean
 from ridegrid.plans import analysis, ingest
-from ridegrid.sources.line_archive import restore_files
+from ridegrid.sources import line_archive
+from ridegrid.sources.line_archive import LINES_PER_PART, restore_files
 from ridegrid.sources.outputs import read_report_csv, write_report_csv
 from ridegrid.sources.schemas import RIDE_FIELDS
 from ridegrid.sources.tables import read_table
@@ -66,20 +68,84 @@ ORDER_OF_REPORT = {
 }
 
 
-def test_restored_files_equal_the_archived_lines(spark, awkward_dir, tmp_path):
-    expected = defaultdict(str)
+def contents(folder: Path) -> dict[str, bytes]:
+    files = (path for path in folder.rglob("*") if path.is_file() and not path.name.startswith("."))
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
+@pytest.mark.parametrize("lines_per_part", [2, LINES_PER_PART])
+def test_restored_files_equal_the_archive_byte_for_byte(spark, awkward_dir, tmp_path, lines_per_part):
+    expected = defaultdict(bytes)
     for name, _, text in sorted(awkward.trip_file_lines()):
-        expected[name] += text + "\n"
-    for _ in range(2):
-        restore_files(read_table(spark, awkward_dir, "trip_file_lines"), str(tmp_path))
-        files = [path for path in tmp_path.iterdir() if not path.name.startswith(".")]
-        assert {path.name: path.read_text(encoding="utf-8") for path in files} == expected
+        expected[name] += text.encode() + b"\n"
+    restore_files(read_table(spark, awkward_dir, "trip_file_lines"), str(tmp_path), lines_per_part)
+    assert contents(tmp_path) == expected
+
+
+def test_restoring_again_writes_only_the_missing_files(spark, awkward_dir, tmp_path):
+    lines, late = read_table(spark, awkward_dir, "trip_file_lines"), "tripdata_2014-06_0000.csv"
+    restore_files(lines.where(F.col("file_name") != late), str(tmp_path))
+    with patch.object(line_archive, "_place", wraps=line_archive._place) as place:
+        for _ in range(2):
+            restore_files(lines, str(tmp_path))
+    assert [call.args[1] for call in place.call_args_list] == [late]
+
+
+# Made-up damaged files, each with the passenger counts of the rows that it must give.
+DAMAGED_FILES = {
+    "tab": ([HEADER, "\t", line()], [None, 1]),
+    "nul": ([HEADER, "\0\0\0", "\x1a"], [None, None]),
+    "lone-return": ([HEADER, line(vendor_id="V\rA", passenger_count="2")], [2]),
+    "crlf": ([" \r", f"{HEADER}\r", "\r", f"{line()}\r", f"{line()}\r"], [1, 1]),
+    "tab-header": (["", "\t", line(passenger_count="3")], [3]),
+    "wide": ([HEADER, line(passenger_count="4") + "," * 1_200_000], [4]),
+}
 
 
-def test_a_file_restored_in_volumes_reads_the_same(spark, awkward_dir, tmp_path):
-    restore_files(read_table(spark, awkward_dir, "trip_file_lines"), str(tmp_path), 2)
-    assert (tmp_path / "volume-3" / "tripdata_2014-03_0000.csv").exists()
-    assert_matches_sql(read_trips_csv(spark, str(tmp_path)), ingest.load_trip_files, awkward_dir)
+def test_every_line_but_blanks_and_the_header_gives_one_row(spark, tmp_path):
+    files = {f"tripdata_2014-{name}.csv": file for name, file in DAMAGED_FILES.items()}
+    archive = [(name, *row) for name, (lines, _) in files.items() for row in enumerate(lines, 1)]
+    expected = [(name, count) for name, (_, counts) in files.items() for count in counts]
+    data_dir, landing = write_dataset(tmp_path / "data", trip_file_lines=archive), f"{tmp_path}/in"
+    restore_files(read_table(spark, data_dir, "trip_file_lines"), landing)
+
+    streamed = TripFileLoader(spark, landing, f"{tmp_path}/load", lambda rides: rides).catch_up()
+    for rides in (read_trips_csv(spark, landing), streamed):
+        assert_same_rows(rows_of(rides.select("file_name", "passenger_count")), expected)
+        assert rides.where("passenger_count > 0 AND total_amount IS NULL").isEmpty()
+
+    assert ingest.quarantine_bad_lines(spark, data_dir, str(tmp_path)).count() == 4
+    judged = spark.read.parquet(f"{tmp_path}/quarantine_bad_lines")
+    assert_same_rows(rows_of(judged.select("file_name", "passenger_count")), expected)
+
+
+def test_a_file_read_in_many_splits_and_batches_loses_only_its_header(spark, tmp_path):
+    rides = [line(passenger_count=str(number)) for number in range(300)]
+    for name in ("tripdata_2014-01.csv", "tripdata_2014-02.csv"):
+        (tmp_path / name).write_text("\n".join(["", HEADER, *rides]))
+    small = {
+        "spark.sql.files.maxPartitionBytes": "9000",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, small):
+        counts = rows_of(read_trips_csv(spark, str(tmp_path)).select("passenger_count"))
+    assert_same_rows(counts, [(number,) for number in range(300)] * 2)
+
+
+def test_a_pattern_that_matches_nothing_leaves_earlier_reports_alone(spark, awkward_dir, tmp_path):
+    runs = rows_of(analysis.guarded_report_release(spark, awkward_dir, str(tmp_path)))
+    dates = "-- uses: clean_file_rides\nSELECT pickup_datetime::DATE FROM clean_file_rides"
+    rides = rows_of(run_sql(awkward_dir, dates))
+    year = (11, len(set(rides)), len(rides))
+    assert runs == [(1, 1, "published", 11, 1, 1), (2, 6, "published", *year), (3, 0, "refused", *year)]
+
+    reports, landing = tmp_path / "guarded_report_release", tmp_path / "landing"
+    before, places = contents(reports), read_table(spark, awkward_dir, "places")
+    restore_files(read_table(spark, awkward_dir, "trip_file_lines"), str(landing))
+    with pytest.raises(analysis.NoTripFiles, match="trip_data"):
+        analysis.analyse_trip_files(spark, str(landing), places, str(reports), "trip_data*")
+    assert contents(reports) == before
 
 
 def test_an_archived_name_cannot_lead_out_of_the_folder(spark, tmp_path):
