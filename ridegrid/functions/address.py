@@ -9,6 +9,9 @@ ADDRESS_FIELDS = (*NAME_FIELDS, "postcode")
 
 _ADDRESS = ", ".join(f"{field}: STRING" for field in ADDRESS_FIELDS)
 _ENVELOPE = f"items ARRAY<STRUCT<address: STRUCT<{_ADDRESS}>, seal: STRING>>, fault STRING"
+# Spark would rewrite a number such as 1e4, so one that is an address field is put in quotes.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NUMERIC_FIELD = rf"""("(?:{"|".join(ADDRESS_FIELDS)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])"""
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -24,7 +27,8 @@ def parse_address_json(body: str) -> Column:
     breaks the list or moves the seal.
     """
     seal = f"string(octet_length({body}))"
-    envelope = f"""concat('{{"items":[', {body}, ',{{"seal":"', {seal}, '"}}]}}')"""
+    quoted = f"""regexp_replace({body}, r'{_NUMERIC_FIELD}', '$1"$2"')"""
+    envelope = f"""concat('{{"items":[', {quoted}, ',{{"seal":"', {seal}, '"}}]}}')"""
     parsed = f"from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON})"
     sealed = f"size({parsed}.items) = 2 AND get({parsed}.items, 1).seal = {seal}"
     return F.expr(f"if({parsed}.fault IS NULL AND {sealed}, {parsed}.items[0].address, NULL)")

@@ -33,10 +33,9 @@ def reverse_geocode(
 
     All four are null for a point without a place in reach. ``points`` is read more than once.
     """
-    sites = places.withColumnRenamed("place_id", "site_id")
-    nearest = nearest_sites(points, sites, max_distance=max_miles)
-    addresses = _with_area_and_zip(places).select("place_id", "area", "zip")
-    named = nearest.toDF("lon", "lat", "place_id", "miles").join(addresses, "place_id")
+    sites = _with_area_and_zip(places).withColumnRenamed("place_id", "site_id")
+    nearest = nearest_sites(points, sites, max_distance=max_miles, carry=["area", "zip"])
+    named = nearest.withColumnsRenamed({"site_id": "place_id", "distance": "miles"})
     return points.join(named, ["lon", "lat"], "left")
 
 
@@ -83,22 +82,23 @@ def zip_flow_matrix(totals: DataFrame, places: DataFrame, busy_cells: int = 1_00
     (trip_ends,) = zips.selectExpr("nvl(sum(trip_ends), 0)").collect()[0]
     is_busy = F.col("trip_ends") >= trip_ends / busy_cells
 
-    def look_up(rows: DataFrame, cells: DataFrame) -> DataFrame:
-        """Trade each end's cell for its ZIP where ``cells`` has it."""
-        for end in TRIP_ENDS:
-            settled = {
-                f"{end}_zip": F.expr(f"nvl({end}_zip, zip)"),
-                f"{end}_cell": F.expr(f"nullif({end}_cell, cell)"),
-            }
-            rows = rows.join(cells, F.expr(f"{end}_cell = cell"), "left")
-            rows = rows.withColumns(settled).drop(*cells.columns)
-        return rows
+    def look_up(rows: DataFrame, end: str, cells: DataFrame) -> DataFrame:
+        """Trade an end's cell for its ZIP where ``cells`` has it."""
+        settled = {f"{end}_zip": F.col("zip"), f"{end}_cell": F.expr(f"nullif({end}_cell, cell)")}
+        found = rows.join(cells, F.expr(f"{end}_cell = cell"), "left")
+        return found.withColumns(settled).drop(*cells.columns)
 
     ends = {f"{end}_cell": cell_id(*cell_of(end)) for end in TRIP_ENDS}
-    zip_pair = {f"{end}_zip": F.expr("string(NULL)") for end in TRIP_ENDS}
-    mostly_placed = look_up(totals.withColumns(ends | zip_pair), F.broadcast(zips.where(is_busy)))
-    placed = look_up(roll_up(mostly_placed, *ends, *zip_pair), zips.where(~is_busy))
-    return roll_up(placed, *zip_pair).select(*zip_pair, "trips", *means("cost"))
+    zip_pair = [f"{end}_zip" for end in TRIP_ENDS]
+    flows = totals.withColumns(ends)
+    for end in TRIP_ENDS:
+        flows = look_up(flows, end, F.broadcast(zips.where(is_busy)))
+    flows = materialise(roll_up(flows, *ends, *zip_pair))
+    # Placed ends have a null cell. They bypass the shuffle, where they would all meet in one task.
+    for end in TRIP_ENDS:
+        unplaced = look_up(flows.where(f"{end}_cell IS NOT NULL"), end, zips.where(~is_busy))
+        flows = flows.where(f"{end}_cell IS NULL").unionByName(unplaced)
+    return roll_up(flows, *zip_pair).select(*zip_pair, "trips", *means("cost"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.literals import local_frame, sql_double
+from ridegrid.operators.joins import lookup_join
 from ridegrid.workspace import cached, materialise
 
 # A graph with at most this many links, two numbers each, is finished without further Spark jobs.
 LOCAL_LINKS = 100_000
-# Scores are 16 bytes each, and are broadcast up to this number.
-BROADCAST_NODES = 2_000_000
+# The links of a node that has more than this many are spread over several tasks.
+LINKS_PER_LANE = 10_000
 
-_POOL = -(2**63) + 1
-_ITERATIONS_PER_CHECKPOINT = 5
 _LINKS_PER_TASK = 5_000_000
 
 
@@ -25,11 +24,12 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
     A component is named by one of its nodes. A large graph is shrunk by randomised contraction
     (Boegeholz, Brand and Todor, 2020): each node merges into the member of its neighbourhood with
     the least hash, which removes a constant share of the nodes per pass however long the chains
-    are. What is left once the graph is small is finished by union-find.
+    are. Each hash serves a few passes in a row, since a star then collapses in two. What is left
+    once the graph has at most ``local_links`` links is finished by union-find.
     """
     links = links.select("source", "target")
     merges = []
-    for salt in count():
+    for number in count():
         remaining = links.take(local_links + 1)
         if len(remaining) <= local_links:
             break
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
         )
         merge = materialise(
             neighbourhoods.groupBy("node").agg(
-                F.expr(f"min_by(member, xxhash64(member, {salt})) AS component")
+                F.expr(f"min_by(member, xxhash64(member, {number // 4})) AS component")
             )
         )
         merges.append(merge)
@@ -78,61 +78,43 @@ def page_rank(
     links: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    broadcast_nodes: int = BROADCAST_NODES,
+    links_per_lane: int = LINKS_PER_LANE,
 ) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations from equal scores.
 
     ``links`` is ``(source, target, weight)`` with one row per pair, and ``nodes`` is
     ``(node, out_weight)``. A node without outgoing weight shares its score among all nodes.
 
-    The links are partitioned and cached once and never move again. If the scores are few enough to
-    broadcast, an iteration needs no shuffle; otherwise it shuffles one sum per node and task.
+    The links are partitioned by source and cached once, and never move again. Those of a hub are
+    dealt into lanes, each of which gets a copy of the hub's score. What the dead ends hand out is
+    one number per iteration.
     """
-    spark = nodes.sparkSession
-    size, dead_ends = nodes.selectExpr("count(*)", "count_if(out_weight = 0)").collect()[0]
-    small = size <= broadcast_nodes
-    strategy = "broadcast" if small else "shuffle_hash"
-    even_share = sql_double(1 / max(size, 1))
-
-    tasks = max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_TASK)
-    shares = materialise(_shares_with_pool(nodes, links, even_share, strategy))
-    shares = shares.repartition(tasks, "target" if small else "source")
-
-    base = f"if(node = {_POOL}L, {dead_ends}, 1) * {even_share}"
-    scores = nodes.select("node").union(spark.sql(f"SELECT {_POOL}L"))
-    scores = scores.selectExpr("node", f"{base} AS score")
-    with cached(shares):
-        for done in range(1, iterations + 1):
-            scores = (
-                shares.join(scores.hint(strategy), F.expr("source = node"))
-                .selectExpr("target AS node", "share * score AS received")
+    size = max(nodes.count(), 1)
+    lanes = links.groupBy("source").agg(F.expr(f"ceil(count(*) / {links_per_lane}) AS lanes"))
+    nodes = materialise(nodes.join(lanes.toDF("node", "lanes"), "node", "left").na.fill(0))
+    sources = nodes.where("lanes > 0").withColumnRenamed("node", "source")
+    shares = materialise(
+        lookup_join(links, sources, ["source"], "inner", row_counts="lanes").selectExpr(
+            "source", "pmod(xxhash64(target), lanes) AS lane", "target", "weight / out_weight AS share"
+        )
+    )
+    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, shares.count() // _LINKS_PER_TASK)
+    nothing_received = nodes.selectExpr("node", "lanes", "0D AS received")
+    scores = nodes.selectExpr("node", "lanes", f"{sql_double(1 / size)} AS score")
+    with cached(shares.repartition(tasks, "source", "lane")) as shares:
+        for _ in range(iterations):
+            (stranded,) = scores.selectExpr("nvl(sum(score) FILTER (WHERE lanes = 0), 0)").first()
+            base = sql_double((1 - damping + damping * stranded) / size)
+            senders = scores.where("lanes > 0").selectExpr(
+                "node AS source", "explode(sequence(0, lanes - 1)) AS lane", "score"
+            )
+            carried = shares.join(senders.hint("shuffle_hash"), ["source", "lane"])
+            scores = materialise(
+                nothing_received.union(carried.selectExpr("target", "0L", "share * score"))
                 .groupBy("node")
-                .agg(F.expr(f"{1 - damping}D * {base} + {damping}D * sum(received) AS score"))
+                .agg(
+                    F.expr("max(lanes) AS lanes"),
+                    F.expr(f"{base} + {damping}D * sum(received) AS score"),
+                )
             )
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialise(scores)
-    return scores.where(f"node != {_POOL}L")
-
-
-def _shares_with_pool(
-    nodes: DataFrame, links: DataFrame, even_share: str, strategy: str
-) -> DataFrame:
-    """``(source, target, share)``: the part of its source's score that each link carries.
-
-    One extra node, the pool, holds the summed score of the dead ends: it copies all of their
-    incoming links and has a link to every node. So no iteration has to stop and fetch that sum.
-    """
-    to_nodes = (
-        links.join(nodes.hint(strategy), F.expr("source = node"))
-        .selectExpr("source", "target", "weight / out_weight AS share")
-        .union(nodes.selectExpr(f"{_POOL}L", "node", even_share))
-    )
-    # A link to itself keeps the pool in the graph when there are no dead ends.
-    to_pool = (
-        to_nodes.join(nodes.where("out_weight = 0").hint(strategy), F.expr("target = node"))
-        .select("source", "share")
-        .union(nodes.sparkSession.sql(f"SELECT {_POOL}L, 0D"))
-        .groupBy("source")
-        .agg(F.expr(f"{_POOL}L AS target"), F.expr("sum(share) AS share"))
-    )
-    return to_nodes.union(to_pool)
+    return scores.select("node", "score")

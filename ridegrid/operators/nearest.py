@@ -1,7 +1,7 @@
 """The exact nearest site for each point, among any number of sites.
 
-A few points are served by two scans of the sites, which are not shuffled. Many points are served by
-a search through map tiles.
+A few points are served by one scan of the sites, which are not shuffled. Many points are served by a
+search through map tiles.
 
 That search sums the sites up in ever finer tiles, each 1/64 of its parent. Every point starts with
 the coarsest tiles and, level by level, trades its tiles for their children. It keeps only the tiles
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegrid.functions.distance import EARTH_RADIUS_MILES, great_circle_miles, squared_degrees
-from ridegrid.functions.literals import local_frame, nested_literal
+from ridegrid.functions.literals import nested_literal, sql_double
 from ridegrid.functions.numbers import is_finite
 from ridegrid.workspace import materialise
 
@@ -68,36 +68,39 @@ def nearest_sites(
     metric: Metric = GREAT_CIRCLE_MILES,
     max_distance: float | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``(lon, lat, site_id, distance)`` for each distinct point that has a site in reach.
+    """``(lon, lat, site_id, distance, *carry)`` for each distinct point that has a site in reach.
 
     ``points`` has ``lon`` and ``lat``; ``sites`` also has a unique ``site_id``, the lowest of which
-    wins a tie. Rows without a finite position take no part. ``points`` is read more than once.
+    wins a tie, and the columns in ``carry``. Rows without a finite position take no part.
+    ``points`` is read more than once.
     """
     located = is_finite("lon") & is_finite("lat")
     points = points.select("lon", "lat").where(located)
-    sites = sites.select("site_id", "lon", "lat").where(located)
+    sites = sites.select("site_id", "lon", "lat", *carry).where(located)
     few = points.take(FEW_POINTS + 1)
     if 0 < len(few) <= FEW_POINTS:
-        found = _scan(set(few), sites, metric)
+        found = _scan(set(few), sites, metric, carry)
     else:
         reach = math.inf if max_distance is None else metric.straight_line(max_distance)
         found = _search(points, sites, metric, reach, broadcast_rows)
+        found = found.join(sites.select("site_id", *carry), "site_id") if carry else found
+    found = found.select("lon", "lat", "site_id", "distance", *carry)
     return found if max_distance is None else found.where(F.col("distance") <= max_distance)
 
 
-def _scan(points: set[Row], sites: DataFrame, metric: Metric) -> DataFrame:
-    """One cheap scan finds each point's shortest straight line, and a second its nearest site."""
-    axes = range(len(metric.axes))
-    positions = local_frame(sites.sparkSession, sorted(points), "lon DOUBLE, lat DOUBLE")
-    lines = (
-        _located_sites(sites, metric)
-        .select("*", _each_row(_located_points(positions, metric)))
-        .withColumn("line", F.expr(_line_to("site", axes)))
+def _scan(points: set[Row], sites: DataFrame, metric: Metric, carry: Sequence[str]) -> DataFrame:
+    """Every task keeps the nearest of its sites for each point, which takes no sort or shuffle."""
+    places = [[sql_double(degrees) for degrees in point] for point in sorted(points)]
+    distances = {f"to_{at}": metric.distance(*place, "lon", "lat") for at, place in enumerate(places)}
+    site = ", ".join(["site_id", *carry])
+    nearest = ", ".join(
+        f"struct({lon} AS lon, {lat} AS lat, min(struct({distance} AS distance, {site})) AS best)"
+        for (lon, lat), distance in zip(places, distances)
     )
-    shortest = lines.groupBy(_POINT_KEY).agg(F.expr(f"min(line) + {_SLACK} AS reach"))
-    finalists = lines.join(F.broadcast(shortest), _POINT_KEY).where("line <= reach")
-    return F.broadcast(_nearest_of(finalists, metric))
+    found = sites.withColumns(distances).selectExpr(f"inline(array({nearest}))")
+    return F.broadcast(found.where("best IS NOT NULL").select("lon", "lat", "best.*"))
 
 
 def _search(

@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridegrid.functions.literals import local_frame
 from ridegrid.operators import cells as cell_operators
+from ridegrid.operators import graphs
 from ridegrid.operators.graphs import connected_components, page_rank
 from ridegrid.plans import cells
 from tests import brute_force
@@ -49,9 +52,9 @@ def test_flow_rank(spark, data_dir):
     assert sum(row[-1] for row in result) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 100], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("links_per_lane", [1, 100], ids=["split hubs", "whole hubs"])
 @pytest.mark.parametrize("dead_ends", [[], [(1, 8), (2, 9)]], ids=["closed", "dead ends"])
-def test_page_rank(spark, broadcast_nodes, dead_ends):
+def test_page_rank(spark, links_per_lane, dead_ends):
     links = [(0, 1), (0, 1), (0, 2), (1, 1), (1, 2), (2, 0), (3, 0), *dead_ends]
     expected = ranks(links, 7)
     departures = Counter(source for source, _ in links)
@@ -64,11 +67,21 @@ def test_page_rank(spark, broadcast_nodes, dead_ends):
             "source BIGINT, target BIGINT, weight BIGINT",
         ),
         iterations=7,
-        broadcast_nodes=broadcast_nodes,
+        links_per_lane=links_per_lane,
     )
     assert_same_rows(rows_of(scores), expected.items())
 
 
+def test_no_task_holds_all_links_of_a_hub(spark):
+    nodes = spark.range(2000).selectExpr("id AS node", "if(id = 0, 2000L, 0L) AS out_weight")
+    links = spark.range(2000).selectExpr("0L AS source", "id AS target", "1L AS weight")
+    with patch.object(graphs, "cached", wraps=graphs.cached) as held:
+        scores = page_rank(nodes, links, iterations=1, links_per_lane=50)
+    per_task = held.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in per_task.collect()) < 1500
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(1)
+
+
 def test_dense_pickup_regions(spark, data_dir):
     expected = regions(brute_force.cells_of(data_dir, "pickup").tolist(), 10_000)
     assert_same_rows(rows_of(cells.dense_pickup_regions(spark, data_dir)), expected)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 
 import pytest
@@ -14,12 +15,15 @@ from ridegrid.operators.zoning import ZoneMap
 from ridegrid.plans.addresses import zip_flow_matrix
 from ridegrid.plans.routes import popular_routes
 from ridegrid.plans.steps import read_trips
-from ridegrid.plans.zones import zones_in_use
+from ridegrid.plans.zones import refine_zone_map, zones_in_use
 from ridegrid.settings import TRIP_ENDS
-from ridegrid.sources.tables import read_table, stream_table
-from ridegrid.streaming.gauges import RouteStats
-from ridegrid.streaming.jobs import stream_route_stats
-from tests import awkward
+from ridegrid.sources.tables import read_table
+from ridegrid.streaming.jobs import (
+    stream_hourly_zone_demand,
+    stream_route_stats,
+    stream_zone_centres,
+)
+from tests import awkward, brute_force
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -60,7 +64,14 @@ def test_a_large_lookup_can_name_its_own_busy_keys(spark, monkeypatch):
 def test_zip_flows_are_whole_when_most_cells_are_too_rare_to_broadcast(spark, awkward_dir):
     places = read_table(spark, awkward_dir, "places")
     flows = geocoding.zip_flow_matrix(read_trips(spark, awkward_dir), places, busy_cells=400)
-    assert_matches_sql(flows, zip_flow_matrix, awkward_dir)
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        plan = plan_of(flows)
+        assert_matches_sql(flows, zip_flow_matrix, awkward_dir)
+    joins = list(re.finditer(r"SortMergeJoin \[(\w+_cell)#", plan))
+    assert joins
+    for join in joins:
+        first_filter = re.search(r"Filter .*", plan[join.end() :])[0]
+        assert f"isnotnull({join[1]}" in first_filter
 
 
 def test_quantiles_of_a_group_that_spans_tasks(spark):
@@ -105,18 +116,27 @@ def test_a_large_zone_map_gives_the_same_zones(spark, awkward_dir, large_map):
     assert_matches_sql(report, zones_in_use, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [popular_routes, stream_route_stats])
-def test_a_map_of_some_hundred_zones(spark, tmp_path, job):
+@pytest.fixture(scope="module")
+def many_zones_dir(tmp_path_factory) -> str:
     draw = random.Random(6)
     zones = [
         (end, number, draw.uniform(-74.3, -73.7), draw.uniform(40.4, 41), f"Area {number}", None)
         for end in TRIP_ENDS
-        for number in range(300)
+        for number in range(1000)
     ]
-    data_dir = write_dataset(tmp_path, trips=awkward.trips(), zone_map=zones)
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+    return write_dataset(tmp_path_factory.mktemp("zones"), trips=awkward.trips(), zone_map=zones)
+
+
+@pytest.mark.parametrize("job", [popular_routes, stream_route_stats, stream_hourly_zone_demand])
+def test_reports_on_a_map_of_two_thousand_zones(spark, many_zones_dir, job):
+    assert_matches_sql(job(spark, many_zones_dir), job, many_zones_dir)
+
+
+def test_refining_a_map_of_two_thousand_zones(spark, many_zones_dir):
+    refined = rows_of(refine_zone_map(spark, many_zones_dir))
+    assert_same_rows(refined, brute_force.refined_zones(many_zones_dir))
 
 
-def test_a_stream_refuses_a_zone_map_that_is_too_large(spark, awkward_dir, large_map, tmp_path):
-    with pytest.raises(ValueError, match="at most 2 zones"):
-        RouteStats(spark, str(tmp_path), large_map).start(stream_table(spark, awkward_dir, "trips"))
+def test_following_a_map_of_two_thousand_zones(spark, many_zones_dir):
+    followed = [row[:6] for row in rows_of(stream_zone_centres(spark, many_zones_dir))]
+    assert_same_rows(followed, brute_force.fading_centres(many_zones_dir))

@@ -1,13 +1,15 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from ridegrid.catalog import all_jobs
-from ridegrid.operators import demand, routes
+from ridegrid.operators import demand, quality, routes
 from ridegrid.plans.steps import read_trips, read_zoned_trips
 from ridegrid.sources.schemas import COORDINATES
+from ridegrid.sources.tables import read_table
 from tests.support import plan_of, session_settings
 
 JOBS = all_jobs()
@@ -59,3 +61,17 @@ def test_per_trip_results_do_not_shuffle_the_trips(spark, sample_dir, name):
 def test_hotspots_are_cut_to_their_leaders_before_the_ranking_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["pickup_hotspots"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_a_profile_scans_the_rides_once(spark, sample_dir):
+    raw = read_table(spark, sample_dir, "trips")
+    with patch.object(quality, "materialise", wraps=quality.materialise) as computed:
+        profiles = [quality.profile(raw), *quality.raw_and_clean_profiles(raw)]
+    summaries = [call.args[0].select("*") for call in computed.call_args_list]
+    assert [plan_of(summary).count("FileScan") for summary in summaries] == [1, 1]
+    assert not any("FileScan" in plan_of(profile) for profile in profiles)
+
+
+def test_naming_the_centres_scans_the_places_once(spark, sample_dir):
+    plan = plan_of(JOBS["reverse_geocode_centres"](spark, sample_dir))
+    assert len(re.findall(r"FileScan .*place_id", plan)) == 1
