@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.clock import month_number
 from ridegrid.operators.features import prepare_trips
 from ridegrid.operators.geocoding import newest_per_point, usable_addresses
+from ridegrid.operators.joins import lookup_join
 from ridegrid.operators.totals import as_totals, means, roll_up
 from ridegrid.operators.zoning import ZONE_PAIR, ZoneMap
 from ridegrid.sources.merge_table import MergeTable
@@ -78,8 +79,9 @@ class GeocodeCache:
     """The newest usable address of each point that the geocoder was asked about.
 
     Taking the newest is indifferent to order and to repeats, so batches can come in any order and
-    any number of times. Points of a district share one of ``buckets`` partitions, and a batch
-    rewrites only those that it touches.
+    any number of times. A batch writes only the replies that beat the stored entry of their point,
+    and reading takes each point's newest. Points are hashed evenly over ``buckets`` partitions, of
+    which a batch searches those that it touches; a large cache should be given more.
     """
 
     _SCHEMA = """
@@ -88,19 +90,23 @@ class GeocodeCache:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        district = F.expr(f"pmod(hash(floor(lon * 10), floor(lat * 10)), {buckets})")
-        self.table = MergeTable(spark, folder, self._SCHEMA, district)
-        self._layout = {"buckets": buckets}
+        bucket = F.expr(f"pmod(xxhash64(lon, lat), {buckets})")
+        self.table = MergeTable(spark, folder, self._SCHEMA, bucket)
+        self._layout = {"point_buckets": buckets}
         if self.table.progress not in ({}, self._layout):
             raise ValueError(f"the cache in {folder} was made with {self.table.progress}")
 
     def upsert(self, responses: DataFrame) -> None:
         """Apply one batch of logged replies. An unusable or older reply never replaces an entry."""
-        self.table.merge(
-            newest_per_point(usable_addresses(responses)),
-            lambda stored, new: newest_per_point(stored.unionByName(new)),
-            self._layout,
-        )
+        news = newest_per_point(usable_addresses(responses))
+        if not self.table.is_empty():
+            news, point = materialise(news), ["lon", "lat"]
+            known = lookup_join(self.table.read_beside(news), news.select(point), point, "left_semi")
+            known = materialise(known)
+            news = materialise(newest_per_point(known.unionByName(news)).subtract(known))
+            if news.isEmpty():
+                return
+        self.table.append(news, self._layout)
 
     def backfill(self, responses: DataFrame, batches: int = 3) -> None:
         """Apply a whole call log as equally long periods, each committed on its own."""
@@ -112,4 +118,4 @@ class GeocodeCache:
         self.upsert(responses)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return newest_per_point(self.table.read())

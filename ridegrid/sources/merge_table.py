@@ -9,7 +9,9 @@ A table has one writer at a time. Nothing is deleted; see :meth:`MergeTable.unus
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,10 @@ from ridegrid.workspace import cached, fresh_name
 
 Progress = Mapping[str, Any]
 
+# This many appends to a partition are folded into one folder, as are this many such folds, and so
+# on. A partition's folders and the times that a row is copied then both grow only as a logarithm.
+FOLD_APPENDS = 16
+
 
 class MergeTable:
     """The table stored at ``path``, empty if nothing was committed there yet.
@@ -52,12 +58,19 @@ class MergeTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall in."""
-        touched = rows.select(self._partition).distinct().collect()
-        return self._read([f"part={row.part}" for row in touched])
+        return self._read(self._touched_by(rows))
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows, leaving the stored ones where they are."""
-        self._write(self._latest_commit(), rows, progress, replace=False)
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows, in files sorted as asked. Stored rows move only if a fold is due."""
+        base = self._latest_commit()
+        due = {part: _folds_due(count) for part, count in base.get("appends", {}).items()}
+        touched = self._touched_by(rows) if any(due.values()) else []
+        folded = {part: base["folders"][part][-due[part] :] for part in touched if due.get(part)}
+        if folded:
+            rows = rows.unionByName(self._read_folders(chain(*folded.values())))
+        self._write(base, rows, progress, folded, counted=True, sort_by=sort_by)
 
     def merge(
         self,
@@ -71,10 +84,11 @@ class MergeTable:
         """
         base = self._latest_commit()
         if not base["folders"]:
-            self._write(base, combine(self._read([]), changes), progress, replace=True)
+            self._write(base, combine(self._read([]), changes), progress, {})
             return
         with cached(changes):
-            self._write(base, combine(self.read_beside(changes), changes), progress, replace=True)
+            merged = combine(self.read_beside(changes), changes)
+            self._write(base, merged, progress, base["folders"])
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
@@ -97,34 +111,60 @@ class MergeTable:
         )
         return [f"{self._path}/data/{name}" for name in written if name not in current]
 
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        return [f"part={row.part}" for row in rows.select(self._partition).distinct().collect()]
+
     def _read(self, partitions: Sequence[str]) -> DataFrame:
         folders = self._latest_commit()["folders"]
-        paths = [f"{self._path}/data/{name}" for key in partitions for name in folders.get(key, ())]
+        return self._read_folders(name for key in partitions for name in folders.get(key, ()))
+
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/data/{name}" for name in names]
         if not paths:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, base: dict, rows: DataFrame, progress: Progress | None, replace: bool) -> None:
-        """Commit the successor of ``base``. This fails if another writer has done so already."""
+    def _write(
+        self,
+        base: dict,
+        rows: DataFrame,
+        progress: Progress | None,
+        replaced: Mapping[str, Sequence[str]],
+        counted: bool = False,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        """Commit the successor of ``base``. This fails if another writer has done so already.
+
+        A partition that gets rows loses its ``replaced`` folders. Its first folder, which is often
+        a large initial load, isn't ``counted`` as an append and so is never folded.
+        """
         version = base["version"] + 1
         update = fresh_name(f"{version:010d}")
-        writer = rows.select(*self._schema.names, self._partition).write.partitionBy("part")
+        rows = rows.select(*self._schema.names, self._partition)
+        writer = rows.sortWithinPartitions("part", *sort_by).write.partitionBy("part")
         writer.parquet(f"{self._path}/data/{update}")
 
-        folders = dict(base["folders"])
-        for partition in self._partitions_of(update):
-            kept = [] if replace else folders.get(partition, [])
-            folders[partition] = [*kept, f"{update}/{partition}"]
+        folders, appends = dict(base["folders"]), dict(base.get("appends", {}))
+        for part in self._partitions_of(update):
+            appends[part] = appends.get(part, 0) + 1 if counted and part in folders else 0
+            kept = [name for name in folders.get(part, ()) if name not in replaced.get(part, ())]
+            folders[part] = [*kept, f"{update}/{part}"]
         progress = {**base["progress"], **(progress or {})}
-        commit = {"version": version, "folders": folders, "progress": progress}
+        commit = {"version": version, "folders": folders, "appends": appends, "progress": progress}
         draft = f"{self._path}/commits/_{update}"
         self._storage.write_text(draft, json.dumps(commit))
         self._storage.move(draft, self._commit_file(version))
 
     def _latest_commit(self) -> dict:
-        version = self._commit["version"]
-        while self._storage.exists(self._commit_file(version + 1)):
-            version += 1
+        """Versions have no gaps, so the last is found by doubling a step and then halving it."""
+
+        def is_missing(version: int) -> bool:
+            return not self._storage.exists(self._commit_file(version))
+
+        version, step = self._commit["version"], 1
+        while not is_missing(version + step):
+            version, step = version + step, 2 * step
+        version += bisect_left(range(version + 1, version + step), True, key=is_missing)
         if version != self._commit["version"]:
             self._commit = json.loads(self._storage.read_text(self._commit_file(version)))
         return self._commit
@@ -135,3 +175,9 @@ class MergeTable:
     def _partitions_of(self, update: str) -> list[str]:
         names = self._storage.names_in(f"{self._path}/data/{update}")
         return [name for name in names if name.startswith("part=")]
+
+
+def _folds_due(appends: int) -> int:
+    """How many of a partition's newest folders the next append takes in, like a counter's carry."""
+    carried, last_digit = divmod(appends, FOLD_APPENDS)
+    return last_digit + _folds_due(carried) if last_digit == FOLD_APPENDS - 1 else 0

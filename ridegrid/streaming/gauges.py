@@ -19,6 +19,7 @@ from ridegrid.operators.zoning import ZoneMap
 from ridegrid.settings import PICKUP
 from ridegrid.sources.merge_table import Progress
 from ridegrid.streaming.live_table import LiveTable
+from ridegrid.workspace import in_own_session
 
 # Spark saves one state store per shuffle partition after every batch. The state here is small, so
 # the thousands of partitions of a large cluster would only be thousands of tiny files.
@@ -31,16 +32,9 @@ class _LiveAggregate(LiveTable):
     keys: Sequence[str]
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = raw.sparkSession.conf
-        usual = int(settings.get(_SHUFFLE_PARTITIONS))
-        if usual <= _STATE_STORES:
-            return super().start(raw, every)
-        # A stream copies the session's settings as it starts, so they can be put back at once.
-        settings.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
-        try:
-            return super().start(raw, every)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        if int(raw.sparkSession.conf.get(_SHUFFLE_PARTITIONS)) > _STATE_STORES:
+            raw = in_own_session(raw, {_SHUFFLE_PARTITIONS: str(_STATE_STORES)})
+        return super().start(raw, every)
 
     def commit(self, batch: DataFrame, progress: Progress) -> None:
         self.table.upsert(batch, self.keys, progress)

@@ -1,15 +1,20 @@
 """Live tables that grow with the trips. The stored table is their only memory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import month_number
 from ridegrid.operators import spells
 from ridegrid.operators.features import prepare_trips
-from ridegrid.operators.joins import null_safe_join
+from ridegrid.operators.joins import lookup_join, null_safe_join
+from ridegrid.operators.quality import with_ride_hash
 from ridegrid.sources.merge_table import Progress
 from ridegrid.sources.schemas import RIDE, RIDE_FIELDS
 from ridegrid.streaming.live_table import LiveTable
-from ridegrid.workspace import cached
+from ridegrid.workspace import cached, materialise
+
+# Up to this many hashes are handed to the Parquet reader, which then skips the pages without them.
+_PUSHED_HASHES = 1000
 
 
 class DistinctRides(LiveTable):
@@ -17,31 +22,46 @@ class DistinctRides(LiveTable):
 
     Without a watermark, ``dropDuplicates`` would hold a second copy of every ride in the state
     store for ever, and send all copies of a ride to one task. Here copies within a batch are
-    combined before the shuffle, and the rest is checked against the table. Equal rides have equal
-    pickup times, so only the pickup months of the batch are read.
+    combined before the shuffle, and the rest is checked against the table, which is sorted by a
+    stored hash of each ride. Only that column is searched, and only in the pickup months of the
+    batch. The ride fields are compared just where a hash is found.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, RIDE, month_number("pickup_datetime"))
+        schema = f"{RIDE.toDDL()}, ride_hash BIGINT"
+        super().__init__(spark, folder, schema, month_number("pickup_datetime"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw.selectExpr(*RIDE_FIELDS)
 
     def commit(self, batch: DataFrame, progress: Progress) -> None:
+        rides = with_ride_hash(batch.distinct())
         if self.table.is_empty():
-            self.table.append(batch.distinct(), progress)
+            self.table.append(rides, progress, sort_by=["ride_hash"])
             return
-        with cached(batch.distinct()) as rides:
-            # Spark can serve this semi-join by broadcasting a small batch, where an anti-join
-            # straight against the table would shuffle all stored rides of those months.
-            repeats = null_safe_join(self.table.read_beside(rides), rides, RIDE_FIELDS, "left_semi")
-            self.table.append(null_safe_join(rides, repeats, RIDE_FIELDS, "left_anti"), progress)
+        with cached(rides):
+            new = null_safe_join(rides, self.stored_lookalikes(rides), RIDE_FIELDS, "left_anti")
+            self.table.append(new, progress, sort_by=["ride_hash"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("ride_hash")
+
+    def stored_lookalikes(self, rides: DataFrame) -> DataFrame:
+        """The stored rides that have the ``ride_hash`` of one of ``rides``."""
+        stored = self.table.read_beside(rides)
+        key = ["ride_hash"]
+        hits = materialise(lookup_join(stored.select(key), rides.select(key), key, "left_semi"))
+        few = [row.ride_hash for row in hits.take(_PUSHED_HASHES + 1)]
+        if len(few) <= _PUSHED_HASHES:
+            return stored.where(F.col("ride_hash").isin(few))
+        return lookup_join(stored, hits, key, "left_semi")
 
 
 class PickupSpells(LiveTable):
     """Runs of back-to-back pickups in one cell. A late trip can extend a spell or unite two.
 
-    The table holds each month's runs, lone pickups included, since any of them can still grow.
+    A batch only appends its own short runs, lone pickups included, and neither reads nor rewrites
+    those of earlier batches. The runs are chained into spells when the result is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = spells.GAP_MINUTES):
@@ -52,10 +72,8 @@ class PickupSpells(LiveTable):
         return prepare_trips(raw).select("pickup_x", "pickup_y", "pickup_date", "pickup_datetime")
 
     def commit(self, batch: DataFrame, progress: Progress) -> None:
-        self.table.merge(spells.slot_runs(batch, self._gap_minutes), self._chain, progress)
+        self.table.append(spells.slot_runs(batch, self._gap_minutes), progress)
 
     def read(self) -> DataFrame:
-        return spells.finished_spells(self.table.read(), self._gap_minutes)
-
-    def _chain(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return spells.chain_within_months(stored.unionByName(new), self._gap_minutes)
+        runs = spells.chain_within_months(self.table.read(), self._gap_minutes)
+        return spells.finished_spells(runs, self._gap_minutes)

@@ -7,7 +7,7 @@ so no result depends on a single executor or on a machine's own disk.
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -81,6 +81,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def in_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a copy of its session with other settings, which no other query then sees."""
+    spark, name = frame.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    frame.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, under the caller's job group and tags."""
     inherit = inheritable_thread_target(spark)

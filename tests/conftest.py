@@ -1,10 +1,8 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_dataset
+from tests.support import provided_dataset, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided datasets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return provided_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")

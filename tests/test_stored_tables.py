@@ -1,9 +1,12 @@
 """Stored tables survive stops, reruns and any order of their input."""
 
+import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.literals import local_frame
@@ -11,7 +14,9 @@ from ridegrid.operators.upkeep import DailyRouteStats, GeocodeCache
 from ridegrid.plans.addresses import geocode_cache_upsert
 from ridegrid.plans.routes import refresh_daily_route_stats
 from ridegrid.plans.steps import read_zone_map
+from ridegrid.sources import merge_table
 from ridegrid.sources.merge_table import MergeTable
+from ridegrid.sources.storage import Storage
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -100,3 +105,43 @@ def test_geocode_cache_ignores_order_and_replays(spark, awkward_dir, tmp_path):
     assert_matches_sql(cache.read(), geocode_cache_upsert, awkward_dir)
     with pytest.raises(ValueError, match="buckets"):
         GeocodeCache(spark, str(tmp_path), buckets=3)
+
+
+def test_a_small_batch_writes_only_its_newer_replies_to_a_large_cache(spark, tmp_path):
+    def replies(points: range, month: int) -> DataFrame:
+        body = '{"address": {"road": "Main Street"}}'
+        calls = [(n * 100 + month, datetime(2014, month, 1), n / 1000, 40.7, 200, body) for n in points]
+        return frame(spark, "geocode_responses", calls)
+
+    cache = GeocodeCache(spark, str(tmp_path))
+    cache.upsert(replies(range(2000), month=6))
+    before = cache.table.read()
+    sizes = before.groupBy(F.regexp_extract(F.input_file_name(), r"part=\d+", 0)).count()
+    assert max(row["count"] for row in sizes.collect()) < 350
+
+    for _ in range(2):
+        cache.upsert(replies(range(300), month=5).union(replies(range(1990, 2020), month=7)))
+    assert set(before.inputFiles()) < set(cache.table.read().inputFiles())
+    assert (cache.table.read().count(), cache.read().count()) == (2030, 2020)
+
+
+def test_appends_are_folded_so_that_folders_stay_few(spark, open_table, monkeypatch):
+    monkeypatch.setattr(merge_table, "FOLD_APPENDS", 3)
+    table, folders = open_table(), []
+    for number in range(11):
+        table.append(local_frame(spark, [(1, str(number))], SCHEMA))
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert_same_rows(rows_of(open_table().read()), [(1, str(number)) for number in range(11)])
+
+
+@pytest.mark.parametrize("versions", [1, 2, 1023, 1024, 3000])
+def test_opening_a_table_probes_few_of_its_versions(open_table, tmp_path, versions):
+    commits = tmp_path / "table" / "commits"
+    commits.mkdir(parents=True)
+    for version in range(1, versions + 1):
+        commit = {"version": version, "folders": {}, "progress": {"n": version}}
+        (commits / f"{version:010d}.json").write_text(json.dumps(commit))
+    with patch.object(Storage, "exists", autospec=True, side_effect=Storage.exists) as probe:
+        assert open_table().progress == {"n": versions}
+    assert probe.call_count <= 24

@@ -5,13 +5,12 @@ import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridegrid.operators.quality import with_ride_hash
 from ridegrid.operators.zoning import ZoneMap
-from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.tables import stream_table
 from ridegrid.streaming import jobs
 from ridegrid.streaming.gauges import SlidingSpeed
@@ -143,25 +142,37 @@ def test_spells_of_a_busy_rank_in_small_batches(spark, feed):
     assert_matches_sql(found, jobs.stream_pickup_spells, feed.data_dir)
 
 
+def half_a_year_of_rides() -> list[dict]:
+    return [ride(at=datetime(2014, 1, 1) + timedelta(hours=hours)) for hours in range(4000)]
+
+
+@pytest.mark.parametrize("live_table", [PickupSpells, DistinctRides])
+def test_a_small_late_batch_writes_only_its_own_rows(spark, feed, live_table):
+    def stored_after(rides: list[dict]):
+        feed.deliver(rides)
+        live = live_table(spark, feed.output_dir)
+        live.catch_up(stream_table(spark, feed.data_dir, "trips"))
+        return live.table.read()
+
+    before = stored_after(half_a_year_of_rides())
+    after = stored_after([ride(at=datetime(2014, month, 2, 8, 5)) for month in range(1, 7)])
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert (before.count(), after.count()) == (4000, 4006)
+
+
+@pytest.mark.parametrize("repeats", [3, 1500])
+def test_only_stored_rides_with_a_known_hash_are_compared(spark, feed, repeats):
+    stored = half_a_year_of_rides()
+    feed.deliver(stored)
+    live = DistinctRides(spark, feed.output_dir)
+    live.catch_up(stream_table(spark, feed.data_dir, "trips"))
+    batch = frame(spark, "trips", numbered([*stored[:repeats], ride(fare_amount=99.0)]))
+    assert live.stored_lookalikes(with_ride_hash(batch)).count() == repeats
+
+
 def test_zone_centres_are_fading_means(spark, data_dir):
-    given = brute_force.zone_centres(data_dir)
-    month = "file_month[1:4]::INT * 12 + file_month[6:7]::INT"
-    expected = []
-    for end in TRIP_ENDS:
-        table = brute_force.clean_columns(data_dir, month, f"{end}_lon", f"{end}_lat")
-        zones = [row for row in given if row[0] == end]
-        centres = np.array([zone[2:] for zone in zones])
-        weights, trips = np.zeros(len(zones)), np.zeros(len(zones), int)
-        for now in range(int(table[:, 0].min()), int(table[:, 0].max()) + 1):
-            points = table[table[:, 0] == now, 1:]
-            new = np.bincount(brute_force.nearest_centres(points, centres)[0], minlength=len(zones))
-            weights, trips = weights * 0.5 ** (1 / 3) + new, trips + new
-            pull = new / np.maximum(weights, 1)
-            centres += pull[:, None] * (brute_force.moved_to_means(points, centres) - centres)
-        figures = zip(zones, centres.tolist(), weights.tolist(), trips.tolist())
-        expected += [(*zone[:2], *centre, weight, n) for zone, centre, weight, n in figures]
     result = rows_of(jobs.stream_zone_centres(spark, data_dir))
-    assert_same_rows([row[:6] for row in result], expected)
+    assert_same_rows([row[:6] for row in result], brute_force.fading_centres(data_dir))
 
 
 def test_zone_centres_follow_demand_across_restarts(spark, feed):
