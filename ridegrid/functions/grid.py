@@ -16,7 +16,7 @@ def cell_of(end: str) -> tuple[str, str]:
     return f"{end}_x", f"{end}_y"
 
 
-def grid_step(degrees: str) -> Column:
+def grid_step(degrees: str, per_degree: int = STEPS_PER_DEGREE) -> Column:
     """The grid step nearest a coordinate, with decimal halves going away from zero.
 
     This equals ``round(degrees, 3) * 1000`` without its detour through decimal text. Dividing
@@ -24,8 +24,8 @@ def grid_step(degrees: str) -> Column:
     comparison decides. The result is null for NaN and for values far beyond any coordinate.
     """
     size = f"abs({degrees})"
-    below = f"double(floor({size} * {STEPS_PER_DEGREE}))"
-    nearest = f"{below} + if({size} >= ({below} + 0.5D) / {STEPS_PER_DEGREE}, 1, 0)"
+    below = f"double(floor({size} * {per_degree}))"
+    nearest = f"{below} + if({size} >= ({below} + 0.5D) / {per_degree}, 1, 0)"
     return F.expr(f"try_cast(signum({degrees}) * ({nearest}) AS INT)")
 
 

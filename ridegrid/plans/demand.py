@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.operators import demand, fares, fleet
+from ridegrid.operators.blurring import blur_trips
+from ridegrid.operators.quality import first_copies
+from ridegrid.operators.shifts import cab_shifts
+from ridegrid.operators.tariffs import billable_trips, fit_tariffs, overcharged_trips
 from ridegrid.plans.steps import publish, read_trips, read_zone_map
+from ridegrid.sources.outputs import write_table
+from ridegrid.workspace import result_folder
 
 
 def trips_by_weekday(
@@ -82,6 +88,28 @@ def pooling_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.pooling_potential(read_trips(spark, data_dir))
 
 
+def simulate_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain the rides into cab shifts, and measure each shift's idle time and empty miles."""
+    return cab_shifts(first_copies(read_trips(spark, data_dir)))
+
+
+def blurred_trip_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ride counts with place and time coarsened until each group holds five rides."""
+    release = blur_trips(first_copies(read_trips(spark, data_dir)))
+    return publish(release, data_dir, output_dir, "blurred_trip_release")
+
+
+def fare_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover each tariff's prices from its rides, and store the rides charged over twice those."""
+    billable = billable_trips(read_trips(spark, data_dir))
+    tariffs = fit_tariffs(billable)
+    folder = result_folder(spark, data_dir, output_dir, "fare_audit")
+    write_table(overcharged_trips(billable, tariffs), folder)
+    return tariffs
+
+
 def cost_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a ride costs and brings in tips, by its tariff and its length in miles."""
     return fares.cost_by_distance(read_trips(spark, data_dir))

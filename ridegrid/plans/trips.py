@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.functions.clock import date_label
 from ridegrid.operators.cleaning import filter_bounds, select_analysis_columns
-from ridegrid.operators.features import add_elapsed_time, add_great_circle_miles
+from ridegrid.operators.curation import mend_values, with_reason_to_set_aside
+from ridegrid.operators.features import add_elapsed_time, add_great_circle_miles, prepare_trips
 from ridegrid.operators.zone_fitting import fit_zone_map
-from ridegrid.plans.steps import read_trips, read_zoned_trips
+from ridegrid.plans.steps import read_trips, read_zone_map, read_zoned_trips
 from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.outputs import write_table
 from ridegrid.sources.tables import read_table
@@ -20,6 +21,18 @@ def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(select_analysis_columns(kept, ["trip_id"]), table)
 
 
+def curate_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each clean ride once, with impossible values replaced by those typical of its route.
+
+    The table ``trips`` is returned. All other records go to ``set_aside``, with their reason.
+    """
+    folder = result_folder(spark, data_dir, output_dir, "curate_trips")
+    judged = with_reason_to_set_aside(read_table(spark, data_dir, "trips"))
+    write_table(judged.where("reason IS NOT NULL"), f"{folder}/set_aside")
+    zoned = read_zone_map(spark, data_dir).assign(prepare_trips(judged.where("reason IS NULL")))
+    return write_table(mend_values(zoned), f"{folder}/trips")
+
+
 def trip_time_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trip its weekday, hour, date label, duration and cost without the tip."""
     return read_trips(spark, data_dir).select(
