@@ -43,6 +43,19 @@ def lookup_join(
     return busy.unionByName(quiet)
 
 
+def sized_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join on keys that are never busy, such as ids. ``other`` is broadcast if it measures small."""
+    other = materialise(other)
+    small = size_in_bytes(other) <= broadcast_bytes
+    return rows.join(F.broadcast(other) if small else other, list(keys), how)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

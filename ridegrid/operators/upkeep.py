@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.clock import month_number
 from ridegrid.operators.features import prepare_trips
 from ridegrid.operators.geocoding import newest_per_point, usable_addresses
-from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.joins import sized_join
 from ridegrid.operators.totals import as_totals, means, roll_up
 from ridegrid.operators.zoning import ZONE_PAIR, ZoneMap
 from ridegrid.sources.merge_table import MergeTable
@@ -101,7 +101,7 @@ class GeocodeCache:
         news = newest_per_point(usable_addresses(responses))
         if not self.table.is_empty():
             news, point = materialise(news), ["lon", "lat"]
-            known = lookup_join(self.table.read_beside(news), news.select(point), point, "left_semi")
+            known = sized_join(self.table.read_beside(news), news.select(point), point, "left_semi")
             known = materialise(known)
             news = materialise(newest_per_point(known.unionByName(news)).subtract(known))
             if news.isEmpty():

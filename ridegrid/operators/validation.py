@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.parsing import read_fields
 from ridegrid.operators.cleaning import Bounds, in_bounds
-from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.joins import sized_join
 from ridegrid.settings import COORDINATE_BOUNDS, TRIP_FILE_PATTERN
 from ridegrid.sources.schemas import RIDE, RIDE_FIELDS
 from ridegrid.sources.trip_files import is_blank_line, split_fields
@@ -21,7 +21,7 @@ def data_lines(lines: DataFrame, pattern: str = TRIP_FILE_PATTERN) -> DataFrame:
     """
     filled = lines.where(_name_matches(pattern) & ~is_blank_line())
     headers = filled.groupBy("file_name").agg(F.expr("min(line_no) AS line_no"))
-    return lookup_join(filled, headers, ["file_name", "line_no"], "left_anti")
+    return sized_join(filled, headers, ["file_name", "line_no"], "left_anti")
 
 
 def validate_lines(lines: DataFrame, bounds: Bounds = COORDINATE_BOUNDS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.clock import month_number
 from ridegrid.operators import spells
 from ridegrid.operators.features import prepare_trips
-from ridegrid.operators.joins import lookup_join, null_safe_join
+from ridegrid.operators.joins import null_safe_join, sized_join
 from ridegrid.operators.quality import with_ride_hash
 from ridegrid.sources.merge_table import Progress
 from ridegrid.sources.schemas import RIDE, RIDE_FIELDS
@@ -50,11 +50,11 @@ class DistinctRides(LiveTable):
         """The stored rides that have the ``ride_hash`` of one of ``rides``."""
         stored = self.table.read_beside(rides)
         key = ["ride_hash"]
-        hits = materialise(lookup_join(stored.select(key), rides.select(key), key, "left_semi"))
+        hits = materialise(sized_join(stored.select(key), rides.select(key), key, "left_semi"))
         few = [row.ride_hash for row in hits.take(_PUSHED_HASHES + 1)]
         if len(few) <= _PUSHED_HASHES:
             return stored.where(F.col("ride_hash").isin(few))
-        return lookup_join(stored, hits, key, "left_semi")
+        return sized_join(stored, hits, key, "left_semi")
 
 
 class PickupSpells(LiveTable):
