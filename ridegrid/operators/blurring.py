@@ -23,9 +23,9 @@ _LEVELS = ((2, "period_start"), (2, _DAY), (2, _MONTH), (1, _MONTH))
 def blur_trips(totals: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Release each ride at the finest level at which its group holds ``min_group`` rides.
 
-    The levels group by two decimals and the hour, the day and the month, and last by one decimal and
-    the month. Each takes only the rides that are left, and what the last leaves is withheld. Trips
-    are scanned once, and every level works on the sums that the one before it left over.
+    The levels group by two decimals and the hour, the day and the month, and last by one decimal
+    and the month. Each takes only the rides that are left, and what the last leaves is withheld.
+    Trips are added up once, and every level works on the sums that the one before it left over.
     """
     # Rounding twice isn't rounding once, so each grid is made from the stored coordinates.
     grids = {
@@ -39,14 +39,18 @@ def blur_trips(totals: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     left = (
         totals.where("pickup_datetime IS NOT NULL")
         .withColumns({**steps, "hour": slot_number("pickup_datetime", 60)})
-        .select(*steps, slot_start("hour", 60).alias("period_start"), "trips", "cost_sum", "cost_count")
+        .select(
+            *steps, slot_start("hour", 60).alias("period_start"), "trips", "cost_sum", "cost_count"
+        )
     )
     released = []
     for level, (decimals, period) in enumerate(_LEVELS, start=1):
         group = ["period_start", *grids[decimals]]
         coarser = [name for fewer, grid in grids.items() if fewer < decimals for name in grid]
         sums = roll_up(left.withColumn("period_start", F.expr(period)), *group, *coarser)
-        sums = materialise(sums.withColumn("rides", F.sum("trips").over(Window.partitionBy(*group))))
+        sums = materialise(
+            sums.withColumn("rides", F.sum("trips").over(Window.partitionBy(*group)))
+        )
         left = sums.where(f"rides < {min_group}")
         places = (f"{step} / {10**decimals}D AS {to}" for step, to in zip(grids[decimals], _PLACES))
         released.append(

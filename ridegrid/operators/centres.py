@@ -37,7 +37,9 @@ def with_nearest_centre(
         return with_nearest_in_list(listed, steps, "_centres", name).withColumn(name, number)
 
     gaps = {
-        f"_gap_{index}": _squared_gap(steps, [v if isinstance(v, str) else sql_double(v) for v in at])
+        f"_gap_{index}": _squared_gap(
+            steps, [v if isinstance(v, str) else sql_double(v) for v in at]
+        )
         for index, at in enumerate(positions)
     }
     least = f"least({', '.join(gaps)}, {_UNKNOWN})"
@@ -46,7 +48,9 @@ def with_nearest_centre(
     return _with_choice(rows, steps, gaps, least, nearest, name)
 
 
-def with_nearest_in_list(rows: DataFrame, steps: Sequence[str], listed: str, name: str) -> DataFrame:
+def with_nearest_in_list(
+    rows: DataFrame, steps: Sequence[str], listed: str, name: str
+) -> DataFrame:
     """The same for centres in the array column ``listed``, which is dropped. They count from 0."""
     gap = _squared_gap(steps, [f"centre[{index}]" for index in range(len(steps))])
     gaps = {"_gaps": f"transform({listed}, centre -> {gap})"}

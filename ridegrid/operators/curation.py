@@ -22,15 +22,16 @@ SOURCE_COLUMNS = {
 
 def with_reason_to_set_aside(raw: DataFrame) -> DataFrame:
     """Add ``reason``: ``out_of_bounds``, else ``repeat`` for a ride's later copies, else null."""
-    reason = F.when(~in_bounds().eqNullSafe(True), "out_of_bounds").when(F.col("is_repeat"), "repeat")
+    outside = ~in_bounds().eqNullSafe(True)
+    reason = F.when(outside, "out_of_bounds").when(F.col("is_repeat"), "repeat")
     return mark_repeats(raw).withColumn("reason", reason).drop("is_repeat")
 
 
 def mend_values(zoned: DataFrame) -> DataFrame:
     """Replace each impossible duration, distance and fare by the exact median of the good ones.
 
-    A value's source is ``own``, or ``route`` for the median of its zone pair, or ``all`` for that of
-    all trips, or ``none`` if it stays null. Of two middle values the median is the lower.
+    A value's source is ``own``, or ``route`` for the median of its zone pair, or ``all`` for that
+    of all trips, or ``none`` if it stays null. Of two middle values the median is the lower.
     """
     good = {name: F.when(is_positive_finite(name), F.col(name)) for name in SOURCE_COLUMNS}
     good["duration_min"] = F.when(has_plausible_duration(), F.col("duration_min"))

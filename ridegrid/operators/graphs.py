@@ -95,10 +95,15 @@ def page_rank(
     sources = nodes.where("lanes > 0").withColumnRenamed("node", "source")
     shares = materialise(
         lookup_join(links, sources, ["source"], "inner", row_counts="lanes").selectExpr(
-            "source", "pmod(xxhash64(target), lanes) AS lane", "target", "weight / out_weight AS share"
+            "source",
+            "pmod(xxhash64(target), lanes) AS lane",
+            "target",
+            "weight / out_weight AS share",
         )
     )
-    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, shares.count() // _LINKS_PER_TASK)
+    tasks = max(
+        nodes.sparkSession.sparkContext.defaultParallelism, shares.count() // _LINKS_PER_TASK
+    )
     nothing_received = nodes.selectExpr("node", "lanes", "0D AS received")
     scores = nodes.selectExpr("node", "lanes", f"{sql_double(1 / size)} AS score")
     with cached(shares.repartition(tasks, "source", "lane")) as shares:

@@ -50,7 +50,7 @@ def sized_join(
     how: str,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join on keys that are never busy, such as ids. ``other`` is broadcast if it measures small."""
+    """Join on keys that are never busy, such as ids. A measured small ``other`` is broadcast."""
     other = materialise(other)
     small = size_in_bytes(other) <= broadcast_bytes
     return rows.join(F.broadcast(other) if small else other, list(keys), how)

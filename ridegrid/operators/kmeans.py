@@ -138,7 +138,7 @@ def starting_centres(points: Points, requests: Sequence[FitRequest]) -> list[Mod
     """``k`` centres for each request, by weighted k-means|| (Bahmani et al., 2012).
 
     Each pass draws points for their trips times their squared distance from those drawn before. A
-    last pass adds up the trips nearest each of them, and these small clusters are merged into ``k``.
+    last pass adds up the trips nearest each of them, and these clusters are merged into ``k``.
     """
     draws = [_Draw(r.group, r.seed, (FEW_CENTRES - 1) * -(-r.k // 20)) for r in requests]
     drawn: dict[_Draw, list[Point]] = {draw: [] for draw in draws}
@@ -269,7 +269,7 @@ def _draw_points(
 
 
 def _merged(clusters: Sequence[Cluster], k: int) -> list[Point]:
-    """The means of ``k`` clusters, made by always uniting the two that add least cost (Ward, 1963)."""
+    """The means of ``k`` clusters, made by uniting the two that add least cost (Ward, 1963)."""
     means = np.array([cluster.mean for cluster in clusters])
     trips = np.array([cluster.trips for cluster in clusters], float)
 

@@ -1,7 +1,7 @@
 """The exact nearest site for each point, among any number of sites.
 
-A few points are served by one scan of the sites, which are not shuffled. Many points are served by a
-search through map tiles.
+A few points are served by one scan of the sites, which are not shuffled. Many points are served by
+a search through map tiles.
 
 That search sums the sites up in ever finer tiles, each 1/64 of its parent. Every point starts with
 the coarsest tiles and, level by level, trades its tiles for their children. It keeps only the tiles
@@ -93,7 +93,9 @@ def nearest_sites(
 def _scan(points: set[Row], sites: DataFrame, metric: Metric, carry: Sequence[str]) -> DataFrame:
     """Every task keeps the nearest of its sites for each point, which takes no sort or shuffle."""
     places = [[sql_double(degrees) for degrees in point] for point in sorted(points)]
-    distances = {f"to_{at}": metric.distance(*place, "lon", "lat") for at, place in enumerate(places)}
+    distances = {
+        f"to_{at}": metric.distance(*place, "lon", "lat") for at, place in enumerate(places)
+    }
     site = ", ".join(["site_id", *carry])
     nearest = ", ".join(
         f"struct({lon} AS lon, {lat} AS lat, min(struct({distance} AS distance, {site})) AS best)"

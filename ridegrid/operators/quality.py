@@ -269,7 +269,9 @@ def delivery_drift(
         .selectExpr("*", f"explode(sequence({_LOWEST_BAND - 1}, {_HIGHEST_BAND})) AS band")
         .withColumn("n", F.expr("aggregate(counts, 0L, (n, c) -> n + if(c.band <= band, c.n, 0))"))
         .selectExpr(
-            "*", f"sum(n) {earlier} - n AS n_before", f"sum(trips) {earlier} - trips AS trips_before"
+            "*",
+            f"sum(n) {earlier} - n AS n_before",
+            f"sum(trips) {earlier} - trips AS trips_before",
         )
         .groupBy("file_month", "measure", "trips")
         .agg(

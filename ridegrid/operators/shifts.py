@@ -39,9 +39,9 @@ def cab_shifts(
 ) -> DataFrame:
     """One row per cab: its first and last trip, its trips, its idle minutes and its empty miles.
 
-    A cab waits for up to ``patience_minutes``. A pickup that finds none starts a new cab. Times count
-    in whole seconds, ties go to the lowest ``trip_id``, and only rides of plausible duration take
-    part. The length of the stretches into which a square is cut doesn't change the result.
+    A cab waits for up to ``patience_minutes``. A pickup that finds none starts a new cab. Times
+    count in whole seconds, ties go to the lowest ``trip_id``, and only rides of plausible duration
+    take part. The length of the stretches into which a square is cut doesn't change the result.
     """
     patience = patience_minutes * 60
     rides = trips.where(has_plausible_duration()).select(
@@ -50,7 +50,9 @@ def cab_shifts(
     events = _events(stored(rides, "rides"), patience, max(stretch_minutes * 60, patience))
     handovers = stored(_match(events, _cabs_carried_over(events, patience), patience), "handovers")
 
-    links = handovers.where("previous_id IS NOT NULL").selectExpr("previous_id source", "trip_id target")
+    links = handovers.where("previous_id IS NOT NULL").selectExpr(
+        "previous_id source", "trip_id target"
+    )
     cabs = connected_components(links, local_links=0).toDF("trip_id", "cab")
     empty_miles = F.sum(great_circle_miles("from_lon", "from_lat", "lon", "lat"))
     return (
@@ -79,7 +81,9 @@ def _events(rides: DataFrame, patience: int, length: int) -> DataFrame:
     return (
         rides.selectExpr("trip_id", ends)
         .withColumns({s: grid_step(a, SQUARES_PER_DEGREE) for s, a in (("x", "lon"), ("y", "lat"))})
-        .withColumns({"square": cell_id(), "stretch": F.expr(f"explode(sequence({own}, {latest}))")})
+        .withColumns(
+            {"square": cell_id(), "stretch": F.expr(f"explode(sequence({own}, {latest}))")}
+        )
         .withColumn("is_earlier", F.expr(f"stretch > {own}"))
     )
 
@@ -92,13 +96,17 @@ def _cabs_carried_over(events: DataFrame, patience: int) -> DataFrame:
     stretch = "(free, s) -> least(greatest(free + s.shift, s.fewest), s.most)"
     return (
         events.groupBy("square", "stretch", "is_earlier", "moment")
-        .agg(F.expr("count_if(NOT is_pickup) AS arrivals"), F.expr("count_if(is_pickup) AS pickups"))
+        .agg(
+            F.expr("count_if(NOT is_pickup) AS arrivals"), F.expr("count_if(is_pickup) AS pickups")
+        )
         .selectExpr("*", f"sum(arrivals) OVER ({recent}) AS patient")
         .where("NOT is_earlier")
         .groupBy("square", "stretch")
         .agg(
             F.expr("sum(arrivals - pickups) AS shift"),
-            F.expr("sort_array(collect_list(struct(moment, arrivals, pickups, patient))) AS seconds"),
+            F.expr(
+                "sort_array(collect_list(struct(moment, arrivals, pickups, patient))) AS seconds"
+            ),
         )
         .selectExpr(
             "* EXCEPT (seconds)",
@@ -132,7 +140,9 @@ def _match(events: DataFrame, carried: DataFrame, patience: int) -> DataFrame:
                 if is_earlier and len(waiting) > free:
                     waiting.popleft()
             if served:
-                yield pa.record_batch([list(column) for column in zip(*served)], schema=arrow_schema)
+                yield pa.record_batch(
+                    [list(column) for column in zip(*served)], schema=arrow_schema
+                )
 
     return (
         events.repartition("square", "stretch")

@@ -38,14 +38,18 @@ def fit_tariffs(billable: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     distinct = _keyed(billable.groupBy("rate_code", *_AMOUNTS[1:], "fare_amount").count())
     with cached(materialise(distinct)) as points:
         unpriced = points.selectExpr("*", *(f"0D AS {name}" for name in (*PRICES, "scale")))
-        sums = materialise(_weighted_sums(unpriced.withColumn("last_error", F.expr("double(NULL)"))))
+        sums = materialise(
+            _weighted_sums(unpriced.withColumn("last_error", F.expr("double(NULL)")))
+        )
         enough = f"{_SETTLED_SHARE} * typical_error + {_SETTLED_DOLLARS}"
         for _ in range(max_passes):
             if sums.where(f"(last_error - mean_abs_error < {enough}) IS NOT TRUE").isEmpty():
                 break
             priced = lookup_join(points, _better_prices(sums), ["tariff"], row_counts="trips")
             sums = materialise(_weighted_sums(priced))
-    return sums.selectExpr("tariff[0] AS rate_code", "trips", *PRICES, "mean_abs_error", "overcharged")
+    return sums.selectExpr(
+        "tariff[0] AS rate_code", "trips", *PRICES, "mean_abs_error", "overcharged"
+    )
 
 
 def overcharged_trips(billable: DataFrame, tariffs: DataFrame) -> DataFrame:

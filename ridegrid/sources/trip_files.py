@@ -66,7 +66,8 @@ def split_fields() -> Column:
     """
     line = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     leading = rf"\A(?:{_FIELD},){{0,{len(RIDE)}}}+{_FIELD}"
-    cut = f"if(octet_length(line_text) < {_MAX_FIELDS}, {line}, regexp_substr({line}, r'{leading}'))"
+    is_short = f"octet_length(line_text) < {_MAX_FIELDS}"
+    cut = f"if({is_short}, {line}, regexp_substr({line}, r'{leading}'))"
     # Any field is valid as text, so the parser rejects a line only for its number of fields.
     return F.from_csv(
         F.expr(cut),

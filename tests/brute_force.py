@@ -57,7 +57,7 @@ def moved_to_means(points: np.ndarray, centres) -> np.ndarray:
 
 
 def lloyd(points: np.ndarray, centres) -> tuple[np.ndarray, int]:
-    """The centres once none moves over 0.0001 degrees or 20 iterations are done, and how many were."""
+    """The centres once none moves over 0.0001 degrees, and the iterations, at most 20."""
     for iterations in range(1, 21):
         before, centres = np.asarray(centres), moved_to_means(points, centres)
         if np.linalg.norm(centres - before, axis=1).max() <= 1e-4:

@@ -74,7 +74,9 @@ def contents(folder: Path) -> dict[str, bytes]:
 
 
 @pytest.mark.parametrize("lines_per_part", [2, LINES_PER_PART])
-def test_restored_files_equal_the_archive_byte_for_byte(spark, awkward_dir, tmp_path, lines_per_part):
+def test_restored_files_equal_the_archive_byte_for_byte(
+    spark, awkward_dir, tmp_path, lines_per_part
+):
     expected = defaultdict(bytes)
     for name, _, text in sorted(awkward.trip_file_lines()):
         expected[name] += text.encode() + b"\n"
@@ -138,7 +140,8 @@ def test_a_pattern_that_matches_nothing_leaves_earlier_reports_alone(spark, awkw
     dates = "-- uses: clean_file_rides\nSELECT pickup_datetime::DATE FROM clean_file_rides"
     rides = rows_of(run_sql(awkward_dir, dates))
     year = (11, len(set(rides)), len(rides))
-    assert runs == [(1, 1, "published", 11, 1, 1), (2, 6, "published", *year), (3, 0, "refused", *year)]
+    assert runs[0] == (1, 1, "published", 11, 1, 1)
+    assert runs[1:] == [(2, 6, "published", *year), (3, 0, "refused", *year)]
 
     reports, landing = tmp_path / "guarded_report_release", tmp_path / "landing"
     before, places = contents(reports), read_table(spark, awkward_dir, "places")

@@ -14,7 +14,15 @@ from ridegrid.operators.tariffs import fit_tariffs
 from ridegrid.plans.demand import fare_audit, simulate_cab_shifts
 from ridegrid.plans.steps import read_trips
 from tests import brute_force
-from tests.support import assert_same_rows, numbered, prepared, ride, rows_of, run_sql, write_dataset
+from tests.support import (
+    assert_same_rows,
+    numbered,
+    prepared,
+    ride,
+    rows_of,
+    run_sql,
+    write_dataset,
+)
 
 RIDES = """-- uses: clean, first_copies
     SELECT epoch(date_trunc('second', pickup_datetime))::BIGINT, trip_id, duration_s,
@@ -75,7 +83,9 @@ def least_error(amounts: np.ndarray, fares: np.ndarray) -> float:
     errors = np.ones(len(fares))
     for _ in range(500):
         scale = np.maximum(errors, 1e-6) ** -0.5
-        errors = np.abs(fares - amounts @ np.linalg.lstsq(amounts * scale[:, None], fares * scale)[0])
+        errors = np.abs(
+            fares - amounts @ np.linalg.lstsq(amounts * scale[:, None], fares * scale)[0]
+        )
     return errors.mean()
 
 

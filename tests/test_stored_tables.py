@@ -110,7 +110,9 @@ def test_geocode_cache_ignores_order_and_replays(spark, awkward_dir, tmp_path):
 def test_a_small_batch_writes_only_its_newer_replies_to_a_large_cache(spark, tmp_path):
     def replies(points: range, month: int) -> DataFrame:
         body = '{"address": {"road": "Main Street"}}'
-        calls = [(n * 100 + month, datetime(2014, month, 1), n / 1000, 40.7, 200, body) for n in points]
+        calls = [
+            (n * 100 + month, datetime(2014, month, 1), n / 1000, 40.7, 200, body) for n in points
+        ]
         return frame(spark, "geocode_responses", calls)
 
     cache = GeocodeCache(spark, str(tmp_path))
