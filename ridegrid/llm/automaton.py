@@ -99,7 +99,9 @@ def compile_patterns(
             row.append(numbers[state])
         rows.append(row)
         if len(states) > max_states:
-            raise ValueError(f"the patterns need over {max_states} states; use fewer counted repeats")
+            raise ValueError(
+                f"the patterns need over {max_states} states; use fewer counted repeats"
+            )
 
     table, accepts, start = _minimise(np.array(rows), np.array([state[1] for state in states]))
     columns = [classes.index(fitting) for fitting in positions.of_byte]
@@ -119,7 +121,7 @@ def _minimise(table: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class _Part(NamedTuple):
-    """A part of a pattern: whether it may be empty, and its first and last positions as bit sets."""
+    """Whether a part of a pattern may be empty, and its first and last positions as bit sets."""
 
     optional: bool = True
     first: int = 0

@@ -181,14 +181,15 @@ class Codec:
         rows, places = np.empty((0, _WIDEST_ROW), np.int64), np.empty((0, 1), np.int64)
         for width in range(_WIDEST_ROW, 0, -1):
             columns, joining = np.arange(width), starts[lengths == width, None]
-            rows, places = np.vstack([rows, symbols[joining + columns]]), np.vstack([places, joining])
+            rows = np.vstack([rows, symbols[joining + columns]])
+            places = np.vstack([places, joining])
             shorter, goes_on = self._merge_best_pairs(rows)
             slots[places[~goes_on] + columns] = rows[~goes_on]
             rows, places = shorter, places[goes_on]
         return slots
 
     def _merge_best_pairs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that have a merge, with the leftmost of their lowest rank made, and their mask."""
+        """The rows that allow a merge, after the leftmost of lowest rank, and their mask."""
         pairs = rows[:, :-1] << 32 | rows[:, 1:]
         if not pairs.size:
             return pairs[:0], np.zeros(len(rows), bool)

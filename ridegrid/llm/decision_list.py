@@ -41,7 +41,7 @@ class DecisionList:
     rules: tuple[Rule, ...] = ()
 
     def first_match(self, row: Column) -> Column:
-        """The wording of the first rule that holds for a struct of statistics; null if none does."""
+        """The wording of the first rule that holds for a struct of statistics, else null."""
         cases = F.when(F.lit(False), F.lit(""))
         for rule in self.rules:
             cases = cases.when(_covers(rule, row), " AND ".join(map(str, rule)))
@@ -68,7 +68,8 @@ def learn_decision_list(
         # The shortest of the best beginnings.
         beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
         rule = max(beginnings, key=lambda part: _worth(part, table, target, for_pruning))
-        if _worth(rule, table, target, for_pruning) < 0 or _worth(rule, table, target, remaining) < 2:
+        unseen, overall = (_worth(rule, table, target, rows) for rows in (for_pruning, remaining))
+        if unseen < 0 or overall < 2:
             break
         rules.append(rule)
         remaining &= ~_covers(rule, table)

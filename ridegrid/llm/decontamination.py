@@ -1,11 +1,11 @@
 """Finding benchmark passages in training documents, through a positional inverted index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.columns import let
 from ridegrid.llm.phrase_index import PhraseIndex, terms
-from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join
+from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join, sized_join
 from ridegrid.workspace import materialise
 
 WINDOW_WORDS = 10
@@ -75,13 +75,13 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs`` without those that ``find_contamination`` calls contaminated. Null ids stay."""
     report = find_contamination(docs, benchmark, window_words, 0, id_col, text_col)
-    return lookup_join(docs, report.where("contaminated").select(id_col), [id_col], "left_anti")
+    return sized_join(docs, report.where("contaminated").select(id_col), [id_col], "left_anti")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``(terms, item_ids, phrase_id)`` of each distinct window."""
 
-    def cut(words):
+    def cut(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.slice(words, start, window_words))
 

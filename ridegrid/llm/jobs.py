@@ -99,7 +99,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     digest = F.sha2(items, 256).alias("items_sha256")
-    return report.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated", "n_near_hit")
+    return report.select(
+        "doc_id", "n_words", "n_hit", "n_items", digest, "contaminated", "n_near_hit"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ridegrid.functions.literals import local_frame
 from ridegrid.llm.columns import let, or_empty
 from ridegrid.llm.licence_templates import TEMPLATES
 from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join
-from ridegrid.workspace import materialise, stored
+from ridegrid.workspace import stored
 
 MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
@@ -56,7 +56,9 @@ def scan_licences(
     repeated or not and whatever its id, gives one row. Other input columns are ignored.
     """
     parts = F.array_remove(F.split(F.col(path_col), "/"), "")
-    is_licence_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
+    is_licence_file = F.coalesce(
+        F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False)
+    )
     text = F.lower(or_empty(text_col))
     notices = files.select(
         F.col(id_col).alias("id"),
@@ -89,7 +91,7 @@ def scan_licences(
             f"id AS `{id_col}`",
             "path",
             "applies.licence",
-            "CASE WHEN own IS NOT NULL THEN 'own' WHEN applies IS NOT NULL THEN 'inherited' END origin",
+            "nvl2(own, 'own', nvl2(inherited, 'inherited', NULL)) AS origin",
             "applies.similarity",
             "applies.found_in",
         )
@@ -110,7 +112,9 @@ def _term_weights(rows: DataFrame, *keys: str) -> DataFrame:
     """The words and word pairs of each ``notice``, weighted by the log of their count."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     words = F.regexp_extract_all(F.lower("notice"), F.lit(r"\p{L}+|[0-9]+(\.[0-9]+)?"), 0)

@@ -113,7 +113,9 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_share: float =
     surge = surge_share * max(sums, default=0)
 
     # A hill runs from the foot of a rise to the next dive.
-    hills = [list(hill) for high, hill in groupby(range(len(sums)), lambda at: sums[at] > 0) if high]
+    hills = [
+        list(hill) for high, hill in groupby(range(len(sums)), lambda at: sums[at] > 0) if high
+    ]
     surging = [hill for hill in hills if any(sums[at] >= surge for at in hill)]
     # An inset can split an article, whose smaller part then lies in the same box as a surge.
     boxes = {column[at].element.box for hill in surging for at in hill if column[at]}

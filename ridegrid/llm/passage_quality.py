@@ -183,11 +183,12 @@ def describe_passages(texts: pa.Array) -> Bags:
     passages = bounds[owners] + places * counts[owners] // lengths[owners]
 
     sizes = np.bincount(passages, minlength=bounds[-1])[:, None]
-    shares = [
-        np.bincount(passages * kinds + trait, minlength=bounds[-1] * kinds).reshape(-1, kinds) / sizes
+    tallies = [
+        np.bincount(passages * kinds + trait, minlength=bounds[-1] * kinds).reshape(-1, kinds)
         for trait, kinds in zip(_word_traits(words, places), _TRAIT_SIZES, strict=True)
     ]
-    return Bags(np.sqrt(np.hstack([*shares, sizes / PASSAGE_WORDS]), dtype=np.float32), bounds)
+    shares = np.hstack([np.hstack(tallies) / sizes, sizes / PASSAGE_WORDS])
+    return Bags(np.sqrt(shares, dtype=np.float32), bounds)
 
 
 def _word_traits(words: Words, places: np.ndarray) -> list[np.ndarray]:

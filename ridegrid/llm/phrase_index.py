@@ -58,7 +58,9 @@ class PhraseIndex:
             end = docs.sparkSession.range(1).select(F.lit(_END))
             wanted = vocabulary.select("term").union(end).distinct()
             postings = lookup_join(postings, wanted, ["term"], "left_semi", None, broadcast_bytes)
-        return cls(stored(postings.select("term", "doc_id", "position"), "postings"), broadcast_bytes)
+        return cls(
+            stored(postings.select("term", "doc_id", "position"), "postings"), broadcast_bytes
+        )
 
     def lengths(self) -> DataFrame:
         """``(doc_id, n_words)`` of every document."""
@@ -79,7 +81,9 @@ class PhraseIndex:
         )
         expected = (
             self._lookup(candidates, plans.select("phrase_id", "terms"), "phrase_id")
-            .selectExpr("phrase_id", "doc_id", "origin", "size(terms) AS length", "posexplode(terms)")
+            .selectExpr(
+                "phrase_id", "doc_id", "origin", "size(terms) AS length", "posexplode(terms)"
+            )
             .selectExpr("phrase_id", "doc_id", "origin", "length", "pos AS offset", "col AS term")
             .withColumn("position", _within(F.expr("origin + offset"), slop))
         )
@@ -121,14 +125,18 @@ class PhraseIndex:
         Overlapping phrases often share those terms and their distance, and so one intersection.
         """
         pair = ["rarest", "term", "distance"]
-        partners = plans.groupBy("rarest").agg(F.expr("collect_set(struct(term, distance)) AS next"))
+        partners = plans.groupBy("rarest").agg(
+            F.expr("collect_set(struct(term, distance)) AS next")
+        )
         probes = (
             self._lookup(self.postings.toDF("rarest", "doc_id", "anchor"), partners, "rarest")
             .selectExpr("doc_id", "anchor", "rarest", "inline(next)")
             .withColumn("drift", F.explode(F.sequence(F.lit(0), F.lit(slop))))
             .withColumn("position", F.expr("anchor + distance + int(sign(distance)) * drift"))
         )
-        seconds = self._lookup(self.postings, plans.select("term").distinct(), "term", how="left_semi")
+        seconds = self._lookup(
+            self.postings, plans.select("term").distinct(), "term", how="left_semi"
+        )
         users = plans.groupBy(pair).agg(F.expr("collect_list(struct(phrase_id, offset)) AS users"))
         meetings = materialise(probes.join(seconds, ["doc_id", "position", "term"], "left_semi"))
         return (
@@ -137,7 +145,9 @@ class PhraseIndex:
             .selectExpr("phrase_id", "doc_id", "anchor - offset AS origin")
         )
 
-    def _lookup(self, rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    def _lookup(
+        self, rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner"
+    ) -> DataFrame:
         return lookup_join(rows, lookup, keys, how, broadcast_bytes=self.broadcast_bytes)
 
 

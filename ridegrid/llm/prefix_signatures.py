@@ -1,10 +1,10 @@
 """Token-combination prefixes: signatures of which two similar sets are certain to share one.
 
 Tokens are ordered by frequency class, rarest first. A partner lacks at most ``slack`` tokens of a
-set, so a prefix of ``slack + 1`` rare tokens holds a shared one. Frequent tokens would pair too many
-sets on their own, so they are indexed in combinations of k. A group of n such tokens keeps a shared
-combination until n - k + 1 of them are lacking, and the prefix is extended until these numbers add
-up to ``slack + 1`` (Wang, Xiao, Qin, Wang, Zhang and Ishikawa, 2016).
+set, so a prefix of ``slack + 1`` rare tokens holds a shared one. Frequent tokens would pair too
+many sets on their own, so they are indexed in combinations of k. A group of n such tokens keeps a
+shared combination until n - k + 1 of them are lacking, and the prefix is extended until these
+numbers add up to ``slack + 1`` (Wang, Xiao, Qin, Wang, Zhang and Ishikawa, 2016).
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,7 @@ import numpy as np
 def signatures(
     tokens: np.ndarray, classes: np.ndarray, arities: Sequence[int], threshold: Fraction
 ) -> np.ndarray:
-    """The signatures of a set of sorted tokens. Those of class c are combined ``arities[c]`` at a time.
+    """The signatures of a sorted set. Tokens of class c are combined ``arities[c]`` at a time.
 
     To keep the combinations few, each class is divided into ranges of tokens, and the more finely
     the larger the set is. Two sets meet under the division of the smaller one, so a set is signed

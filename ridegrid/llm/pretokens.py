@@ -54,7 +54,9 @@ class WordFinder:
     def _plain_words(self, text: str) -> list[str]:
         if _younger_character().search(text):
             normaliser, splitter = self._library.normalizer, self._library.pre_tokenizer
-            words = splitter.pre_tokenize_str(normaliser.normalize_str(text) if normaliser else text)
+            words = splitter.pre_tokenize_str(
+                normaliser.normalize_str(text) if normaliser else text
+            )
             return [token_bytes(word).decode() for word, _ in words]
         if self._composes:
             text = unicodedata.normalize("NFC", text)

@@ -106,12 +106,16 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(repeated: Column) -> Column:
         added = F.transform(
-            repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW))
+            repeated, lambda start, at: F.least(
+                start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW)
+            )
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, at: F.struct(one.alias("words"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda one, at: F.struct(one.alias("words"), at.alias("start"))
+        )
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
             let(let(F.sort_array(placed), repeated_starts), covered)
         )
@@ -136,5 +140,7 @@ def _measures() -> Column:
         "distinct_word_share": ("n_distinct_words", "n_words"),
         "words_per_line": ("n_words", "n_lines"),
     }
-    shares = (F.expr(f"{part} / greatest({whole}, 1) AS {name}") for name, (part, whole) in ratios.items())
+    shares = (
+        F.expr(f"{part} / greatest({whole}, 1) AS {name}") for name, (part, whole) in ratios.items()
+    )
     return F.struct("n_words", *shares)

@@ -102,8 +102,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def train_toxicity(examples: Examples) -> ToxicityModel:
-    """Train the dictionaries, and calibrate on texts that the dictionaries judging them never saw."""
-    texts = [codes for part in slices(examples.texts) for codes in _code_words(examples.texts[part])]
+    """Train, and calibrate on texts judged by dictionaries that never saw them."""
+    texts = [
+        codes for part in slices(examples.texts) for codes in _code_words(examples.texts[part])
+    ]
     originals = _without_copies(texts, examples.labels)
     texts, labels = [texts[at] for at in originals], examples.labels[originals]
 
@@ -128,7 +130,9 @@ def train_toxicity(examples: Examples) -> ToxicityModel:
 def _code_words(texts: pa.Array) -> list[np.ndarray]:
     """Each text as the codes of its words, without regard to case and punctuation."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    words = split_words(pa.array([text.translate(_SPACE_FOR_PUNCTUATION) for text in encoded], pa.string()))
+    words = split_words(
+        pa.array([text.translate(_SPACE_FOR_PUNCTUATION) for text in encoded], pa.string())
+    )
     plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OTHER_PUNCTUATION))
     codes = hash_words(plain)[words.ids]
     return [codes[start:end] for start, end in pairwise(words.bounds)]

@@ -76,10 +76,10 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``listed``.
 
-    The host follows the first ``://`` and has A to Z in lower case; the path ends at ``?`` or ``#``.
+    The host follows the first ``://`` and has A to Z lowered; the path ends at ``?`` or ``#``.
     ``rule`` is the longest rule that fits, of equally long ones the first, and gives the verdict.
-    Without one, a page is blocked if it is ``listed``: if its ``canonical_url`` is that of a ``url``
-    in ``block_list``.
+    Without one, a page is blocked if it is ``listed``: if its ``canonical_url`` is that of a
+    ``url`` in ``block_list``.
 
     A null URL or one without ``://`` has an empty host and path and is allowed. Such entries of the
     list are ignored, as are repeats, and an empty list blocks nothing. Every page, repeated or not,
@@ -98,13 +98,11 @@ def judge_urls(
         .agg(F.count("*").alias(copies))
         .join(listed_urls.toDF(key).hint("shuffle_hash"), key, "left_semi")
     )
-    in_order = [key, possible, copies]
     checked = lookup_join(suspects, confirmed, [key], row_counts=copies)
     cleared = probed.where(~F.col(possible)).withColumn(copies, F.lit(None).cast("long"))
     verdict = _verdict(url_col, rules, F.col(copies).isNotNull())
-    return reduce(
-        DataFrame.union, (with_fields(part, verdict).drop(*in_order) for part in (checked, cleared))
-    )
+    judged = (with_fields(part, verdict).drop(key, possible, copies) for part in (checked, cleared))
+    return reduce(DataFrame.union, judged)
 
 
 def canonical_url(url_col: str) -> Column:

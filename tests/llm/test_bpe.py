@@ -29,7 +29,9 @@ def test_digests_equal_those_of_the_tokenizers_library(spark, corpus):
     library, expected = Tokenizer.from_str(Vocabulary.load().definition), []
     for doc_id, text in texts_by_id(corpus).items():
         ids = library.encode(text, add_special_tokens=False).ids
-        outputs = pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
+        outputs = pack(f"<{len(ids)}I", *ids), library.decode(
+            ids, skip_special_tokens=False
+        ).encode()
         expected.append((doc_id, len(ids), *(sha256(output).hexdigest() for output in outputs)))
     assert_same_rows(rows_of(token_digests(spark, corpus)), expected)
 
@@ -43,7 +45,8 @@ def test_random_mixtures_of_scripts_spaces_and_special_tokens(name):
     expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == expected
-    assert codec.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    decoded = library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == decoded
 
 
 def test_every_character_of_the_basic_plane():

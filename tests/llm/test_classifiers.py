@@ -108,14 +108,17 @@ def test_the_gradient_equals_finite_differences():
 
 def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     texts = [prose(number, 30) for number in range(60)]
-    marks = [*((number, number % 2) for number in range(50)), (3, 1), (None, 1), (55, None), (56, 7)]
+    marks = [
+        *((number, number % 2) for number in range(50)), (3, 1), (None, 1), (55, None), (56, 7)
+    ]
     docs, labels = docs_of(spark, texts), local_frame(spark, marks, "doc_id BIGINT, mark INT")
 
     def drawn(docs, max_rows: int, max_bytes: int) -> list[str]:
         sample = labelled_sample(docs, labels, "mark", max_rows, "doc_id", "text")
         return fetch_examples(sample, max_bytes).texts.to_pylist()
 
-    assert sorted(drawn(with_clashes(docs.union(docs), "id label"), 99, 10**6)) == sorted(texts[:50])
+    repeated = with_clashes(docs.union(docs), "id label")
+    assert sorted(drawn(repeated, 99, 10**6)) == sorted(texts[:50])
     few = drawn(docs, 20, 2000)
     assert few == drawn(docs.repartition(7), 20, 2000)
     assert set(few) < set(texts) and 1700 < sum(map(len, few)) <= 2000

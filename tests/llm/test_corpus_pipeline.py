@@ -21,8 +21,11 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
 
     docs = read_table(spark, data_dir, "documents")
     docs, kept, outputs = docs.union(docs.where("doc_id = 3")), set(range(59)), []
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(40, 54), (54, 55), [56], [], []]):
-        docs = stored(stage(spark, with_clashes(docs, "score predicted n_tokens id"), data_dir), name)
+    to_drop = [range(40, 54), (54, 55), [56], [], []]
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, to_drop):
+        docs = stored(
+            stage(spark, with_clashes(docs, "score predicted n_tokens id"), data_dir), name
+        )
         rows, kept = docs.collect(), kept - set(dropped)
         assert sorted(row.doc_id for row in rows) == sorted([*kept, 3])
         outputs.append({row.doc_id: row.asDict() for row in rows})

@@ -37,9 +37,13 @@ def test_proximity_search_equals_trying_every_start_also_if_nothing_is_small(spa
 
 
 def test_odd_rows_on_both_sides(spark):
-    texts = [(1, "A b, c d"), (1, "A b, c d"), (2, "a x b c"), (3, None), (None, "a b c"), (4, "q r")]
+    texts = [
+        (1, "A b, c d"), (1, "A b, c d"), (2, "a x b c"), (3, None), (None, "a b c"), (4, "q r")
+    ]
     items = [("k", "a b c d"), ("k", "a b c d"), ("j", "b c d"), (None, "q"), ("m", None)]
-    docs = with_clashes(local_frame(spark, texts, "doc_id BIGINT, text STRING"), "term n_hit position")
+    docs = with_clashes(
+        local_frame(spark, texts, "doc_id BIGINT, text STRING"), "term n_hit position"
+    )
     benchmark = with_clashes(local_frame(spark, items, "item_id STRING, text STRING"), "terms")
     assert sorted(rows_of(find_contamination(docs, benchmark, window_words=3))) == [
         (1, 4, 4, 2, ["j", "k"], True, 4),

@@ -71,7 +71,9 @@ def test_every_link_between_classes_is_listed_once(spark, texts):
 def test_work_on_a_large_group_of_near_copies_is_linear(spark):
     original = prose(1, 200)
     docs = docs_of(spark, [f"{original} {number}" for number in range(900)])
-    with patch.object(jaccard_join, "compare_in_blocks", wraps=jaccard_join.compare_in_blocks) as spy:
+    with patch.object(
+        jaccard_join, "compare_in_blocks", wraps=jaccard_join.compare_in_blocks
+    ) as spy:
         found = JaccardJoin(block_tokens=3000).components(docs)
     assert {row.component_id for row in found.collect()} == {0}
     assert sum(call.args[0].count() for call in spy.call_args_list) < 3 * 900

@@ -65,8 +65,10 @@ def test_similarities_equal_dense_cosines(spark):
 
     texts = [f"Copyright 2021 Somebody. {wording}" for _, wording in TEMPLATES]
     files = local_frame(spark, [(n, f"{n}/LICENSE", text) for n, text in enumerate(texts)], FILES)
-    for row, text, (licence, wording) in zip(sorted(scan_licences(files).collect()), texts, TEMPLATES):
-        assert (row.licence, row.similarity) == (licence, pytest.approx(cosine(text, wording), 1e-5))
+    rows = sorted(scan_licences(files).collect())
+    for row, text, (licence, wording) in zip(rows, texts, TEMPLATES, strict=True):
+        assert row.licence == licence
+        assert row.similarity == pytest.approx(cosine(text, wording), 1e-5)
 
 
 def test_ties_go_to_the_first_name_and_an_empty_table_is_fine(spark):

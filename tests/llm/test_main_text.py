@@ -27,7 +27,7 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     [
         "<div>{menu}</div><div>{aside}</div><div>{article}</div><div>{aside}</div>",
         "<table><tr><td>{menu}<td>{article}<td><p>{aside}</p></table><div>{aside}</div>",
-        '<div class="a"><p>{aside}</p></div><div class="b">{article}</div><div id="c">{aside}</div>',
+        '<div class="a"><p>{aside}</p></div><div class="b">{article}</div><div id=c>{aside}</div>',
     ],
 )
 def test_without_any_hint_the_distribution_alone_finds_the_article(layout):
@@ -54,8 +54,8 @@ def test_an_article_goes_on_after_an_inset():
 
 
 def test_references_white_space_and_links_inside_the_text():
-    page = '<p title="a > b">Fish &amp;\n\tchips&nbsp;&#8364;5 &lt;b&gt; 1 < 2, see <a href=x>it</a>.'
-    assert main_text(page) == "Fish & chips €5 <b> 1 < 2, see it."
+    page = '<p title="a > b">Fish &amp;\n\tchips&nbsp;&#8364;5 &lt;b&gt; 1 < 2, <a href=x>it</a>.'
+    assert main_text(page) == "Fish & chips €5 <b> 1 < 2, it."
 
 
 @pytest.mark.parametrize("junk", ["<div>", "<a ", "<!--", "</p>", '<i x="', "<b>"])

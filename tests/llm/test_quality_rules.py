@@ -25,7 +25,9 @@ def test_repeated_windows_cover_each_word_once(spark):
 
 
 def test_rules_are_right_on_held_out_documents(spark):
-    docs, labels = (read_table(spark, provided_dataset("sf0.01"), n) for n in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, provided_dataset("sf0.01"), n) for n in ("documents", "labels")
+    )
     rules = fit_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     unseen = apply_quality_rules(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
     rows = unseen.where("NOT base_failed").select("kept", "quality").collect()

@@ -16,12 +16,15 @@ from tests.support import assert_same_rows, rows_of
 
 # Per kind: the pattern, and the least length of its last group.
 BASE_PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
 PIECES = [
-    *"token Passwd API_KEY apikey secret AKIA = = : \" ' abc 0123456789ab QRSTUVWX é 😀 . ſecret".split(),
+    *"token Passwd API_KEY apikey secret AKIA = = : \" '".split(),
+    *"abc 0123456789ab QRSTUVWX é 😀 . ſecret".split(),
     " ",
     "\n",
 ]
@@ -56,7 +59,9 @@ def test_random_near_misses_and_overlaps(scanner):
     draw = random.Random(3)
     texts = ["".join(draw.choices(PIECES, k=draw.randrange(120))) for _ in range(3000)]
     texts += ["token=token: abcdefgh", "password=" + "x" * 20_000, "f" * 5000 + " " + "f" * 23]
-    found = [[s[:3] for s in one if s.kind in BASE_PATTERNS] for one in scanner.scan(pa.array(texts))]
+    found = [
+        [s[:3] for s in one if s.kind in BASE_PATTERNS] for one in scanner.scan(pa.array(texts))
+    ]
     assert found == [base_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == set(BASE_PATTERNS)
 
@@ -79,7 +84,9 @@ def test_further_kinds(scanner, kind, secret):
     assert ([found[:3] for found in whole], cut) == ([(kind, 2, 2 + len(secret))], [])
 
 
-@pytest.mark.parametrize("pattern", ["(a|bc)*c", "a{2,3}(b?c){2,}", "(?i)[^A]+b|", r"(?:a*b*)*\x63.{2}"])
+@pytest.mark.parametrize(
+    "pattern", ["(a|bc)*c", "a{2,3}(b?c){2,}", "(?i)[^A]+b|", r"(?:a*b*)*\x63.{2}"]
+)
 def test_an_automaton_accepts_what_its_pattern_matches(pattern):
     forwards, backwards = compile_patterns([pattern]), compile_patterns([pattern], True)
     draw, matches = random.Random(4), re.compile(pattern.encode()).fullmatch
@@ -105,7 +112,8 @@ def test_odd_rows_and_redaction(spark):
     leak, long = f'😀 token = "{"ab12" * 8}" and AKIA{"X" * 16}.', "word " * 200_000
     texts = [None, "", "clean", leak, leak, f"{long}secret:madeup"]
     docs = with_clashes(docs_of(spark, texts), "secrets n_secrets")
-    assert [len(row.secrets) for row in find_secrets(docs, BASE_RULES).collect()] == [0, 0, 0, 3, 3, 1]
+    found = find_secrets(docs, BASE_RULES).collect()
+    assert [len(row.secrets) for row in found] == [0, 0, 0, 3, 3, 1]
 
     masked, safe = redact_secrets(docs, BASE_RULES), '😀 token = "[SECRET]" and [SECRET].'
     expected = ["", "", "clean", safe, safe, f"{long}secret:[SECRET]"]

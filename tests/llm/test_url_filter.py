@@ -14,7 +14,9 @@ def urls(spark, values):
 
 def test_the_longest_rule_decides_and_else_the_list(spark):
     expected = {
-        "http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow", True),
+        "http://A.Example.NET/en/x?q#f": (
+            "a.example.net", "/en/x", "example.net/en/", "allow", True
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block", False),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block", False),
         "http://example.net": ("example.net", "", None, "allow", False),
@@ -50,7 +52,9 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
 
 
 def test_the_join_removes_the_false_positives_of_an_overfull_filter(spark):
-    pages = spark.range(6000).selectExpr("id", "concat('http://site.test/', least(id, 4000)) AS url")
+    pages = spark.range(6000).selectExpr(
+        "id", "concat('http://site.test/', least(id, 4000)) AS url"
+    )
     judged = judge_urls(pages, pages.where("id % 2 = 0"), max_blocks=1)
     blocked = [row.id for row in judged.where("verdict = 'block'").collect()]
     assert sorted(blocked) == [*range(0, 4000, 2), *range(4000, 6000)]
