@@ -54,6 +54,8 @@ _FURNITURE_NAMES = frozenset(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe toolbar""".split()
 )
+# These are furniture only outside of the content, within which they hold the title.
+_HEADER_NAMES = frozenset("header page-header site-header".split())
 # A class such as "has-sidebar" or "tag-social" describes the content and doesn't name furniture.
 _DESCRIBING_NAMES = frozenset("category has no tag with without".split())
 
@@ -86,6 +88,7 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
+    position: int = 0
     block: str = ""
     # Tag lines between the top of the page and here, if every block's tag stood on its own line.
     depth: int = 0
@@ -107,7 +110,10 @@ class _Line:
 
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The text between the surges and dives of one page."""
-    column = list(_with_blanks(_content_lines(_Stripper().strip(page)), window_lines))
+    stripper = _Stripper()
+    # If nothing is left, what looked like furniture around the title was the whole page's wrapper.
+    lines = stripper.strip(page) or _Stripper(stripper.around_title).strip(page)
+    column = list(_with_blanks(_content_lines(lines), window_lines))
     totals = [0, *accumulate(len(line.text) if line else 0 for line in column)]
     sums = [totals[min(at + window_lines, len(column))] - totals[at] for at in range(len(column))]
     surge = surge_share * max(sums, default=0)
@@ -149,7 +155,9 @@ def _with_blanks(lines: list[_Line], window_lines: int) -> Iterator[_Line | None
 class _Stripper:
     """Removes the markup and the furniture of one page, in time linear in its length."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
+        self.around_title: frozenset[int] = frozenset()
+        self._wrappers = wrappers
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, bool]] = []
@@ -198,12 +206,17 @@ class _Stripper:
         parent = self._stack[-1]
         label, role, marked = _read_attributes(attributes)
         is_main = tag == "main" or role == "main"
+        is_header = tag == "header" or label in _HEADER_NAMES
         # An article inside another is a reader's comment or a teaser.
-        is_furniture = (
+        is_furniture = position not in self._wrappers and (
             tag in _FURNITURE_TAGS
             or (marked and tag not in ("html", "body"))
-            or (tag == "article" if parent.in_article else "header" in (tag, label))
+            or (is_header and not (parent.in_article or parent.in_main))
+            or (tag == "article" and parent.in_article)
         )
+        if tag == "h1" and not self.around_title:
+            possible = (one for one in self._stack if one.tag in ("", "article", "div", "form"))
+            self.around_title = frozenset(one.position for one in possible)
         depth, box = parent.depth + (tag in _PARAGRAPHS), parent.box
         if tag in _BOXES and not parent.in_article:
             depth += 2 if label else 1
@@ -212,6 +225,7 @@ class _Stripper:
         self._stack.append(
             _Element(
                 tag=tag,
+                position=position,
                 block=tag if tag in _BLOCKS else parent.block,
                 depth=depth,
                 box=box,

@@ -48,6 +48,12 @@ def test_furniture_goes_even_if_it_is_longer_than_the_article():
     assert main_text(page) == "News Short body. More."
 
 
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_article():
+    page = f'<form><div class="sidebar-left"><aside>{SECOND}</aside><h1>Title</h1><p>{FIRST}'
+    assert main_text(page) == f"Title {FIRST}"
+    assert main_text(f"<header><h1>Site</h1></header><form>{FIRST}</form>") == ""
+
+
 def test_an_article_goes_on_after_an_inset():
     page = f'<div><p>{FIRST}</p><div class="x"><p>{ASIDE}</p></div><p>End.</p></div>'
     assert main_text(page) == f"{FIRST} End."
