@@ -12,9 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegrid.llm.automaton import SEPARATOR, compile_patterns
 from ridegrid.llm.batches import with_computed
+from ridegrid.llm.columns import unused_name
 from ridegrid.llm.words import bounds_of
 
 
@@ -90,17 +92,21 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with ``placeholder`` for each secret value in the text, and with ``n_secrets``.
 
-    Overlapping values become one placeholder. A text without secrets stays as it is, except that a
-    null becomes empty. Otherwise as ``find_secrets``.
+    Overlapping values become one placeholder. A text without secrets, null included, stays as it
+    is and isn't even sent back from Python. Otherwise as ``find_secrets``.
     """
-    scanner = SecretScanner(rules)
+    scanner, masked = SecretScanner(rules), unused_name()
 
-    def redact(texts: pa.Array) -> tuple[list[str], list[int]]:
+    def redact(texts: pa.Array) -> tuple[list[str | None], list[int]]:
         found = scanner.scan(texts)
-        masked = map(_public_parts, texts.to_pylist(), found)
-        return [placeholder.join(parts) for parts in masked], [len(secrets) for secrets in found]
-
-    return with_computed(docs, text_col, f"`{text_col}` STRING, n_secrets BIGINT", redact)
+        changed = [
+            placeholder.join(_public_parts(text.as_py(), secrets)) if secrets else None
+            for text, secrets in zip(texts, found)
+        ]
+        return changed, [len(secrets) for secrets in found]
+
+    docs = with_computed(docs, text_col, f"{masked} STRING, n_secrets BIGINT", redact)
+    return docs.withColumn(text_col, F.coalesce(masked, text_col)).drop(masked)
 
 
 class SecretScanner:

@@ -116,6 +116,6 @@ def test_odd_rows_and_redaction(spark):
     assert [len(row.secrets) for row in found] == [0, 0, 0, 3, 3, 1]
 
     masked, safe = redact_secrets(docs, BASE_RULES), '😀 token = "[SECRET]" and [SECRET].'
-    expected = ["", "", "clean", safe, safe, f"{long}secret:[SECRET]"]
+    expected = [None, "", "clean", safe, safe, f"{long}secret:[SECRET]"]
     assert [row.text for row in masked.collect()] == expected
-    assert not any(map(base_spans, expected))
+    assert not any(map(base_spans, expected[1:]))
