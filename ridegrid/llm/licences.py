@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.literals import local_frame
+from ridegrid.functions.literals import nested_literal
 from ridegrid.llm.columns import let, or_empty
 from ridegrid.llm.licence_templates import TEMPLATES
 from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join
@@ -127,12 +127,13 @@ def _term_weights(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Per term, its ``idf`` among the templates and its ``postings`` in their unit vectors."""
-    numbered = ((number, *template) for number, template in enumerate(templates))
-    rows = local_frame(spark, numbered, "template INT, licence STRING, notice STRING")
+    listed = F.posexplode(nested_literal(list(templates), "ARRAY<ARRAY<STRING>>"))
+    rows = spark.range(1).coalesce(1).select(listed.alias("template", "pair"))
+    rows = rows.selectExpr("template", "pair[0] AS licence", "pair[1] AS notice")
     holders = F.count("*").over(Window.partitionBy("term"))
     norm = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("template")))
     return (
-        _term_weights(rows.coalesce(1), "template", "licence")
+        _term_weights(rows, "template", "licence")
         .withColumn("idf", F.log1p(len(templates) / holders))
         .withColumn("weight", F.expr("tf * idf") / norm)
         .groupBy("term", "idf")
