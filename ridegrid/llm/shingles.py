@@ -76,20 +76,19 @@ def count_own_shingles(docs: DataFrame, width: int, share: float, total: int) ->
                 keys = (tokens[counted] >> 32) % buckets << 32 | tokens[counted] & 0xFFFFFFFF
                 yield _pack(keys, owners[counted])
 
-    def count_lone_keys(packs: pa.Table) -> pa.Table:
+    def owners_of_lone_keys(packs: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(packs["keys"].to_pylist()), np.uint32)
         owners, runs = (pc.list_flatten(packs[name]).to_numpy() for name in ("owners", "runs"))
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        ids, own = np.unique(owners.repeat(runs)[first[counts == 1]], return_counts=True)
-        return pa.table({"id": ids, "own": own})
+        return pa.table({"id": owners.repeat(runs)[np.sort(first[counts == 1])]})
 
     return (
         docs.select("id", valid_text("text").alias("text"))
         .mapInArrow(deal, "bucket BIGINT, keys BINARY, owners ARRAY<BIGINT>, runs ARRAY<BIGINT>")
         .groupBy("bucket")
-        .applyInArrow(count_lone_keys, "id BIGINT, own BIGINT")
+        .applyInArrow(owners_of_lone_keys, "id BIGINT")
         .groupBy("id")
-        .agg(F.sum("own").alias("own"))
+        .agg(F.count("*").alias("own"))
     )
 
 
