@@ -23,9 +23,12 @@ from ridegrid.llm.prefix_signatures import signatures
 from ridegrid.llm.set_blocks import compare_in_blocks
 from ridegrid.llm.shingles import count_own_shingles, list_array, list_sets, summarise_sets
 from ridegrid.operators.graphs import connected_components
-from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join
+from ridegrid.operators.joins import lookup_join
 from ridegrid.workspace import materialise, stored
 
+# A hash table of tokens takes several times its measured bytes, so little is broadcast here.
+BROADCAST_BYTES = 4 * 1024 * 1024
+
 # In a block, a set weighs as much as this many tokens besides its own.
 _SET_WEIGHT = 100
 
