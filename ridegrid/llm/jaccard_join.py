@@ -109,14 +109,14 @@ class JaccardJoin:
         sets = stored(list_sets(self._may_have_partner(docs, classes), self.shingle_words), "sets")
         entries, homes = self._index(sets)
         if all_links:
-            seats = _seats(entries, homes.withColumn("anchored", F.lit(False)))
+            seats = _seats(entries, homes.withColumn("anchored", F.lit(False)), self.broadcast_bytes)
             return members, self._verify(sets, seats, all_links)
 
         anchor_links = materialise(self._verify(sets, _anchor_seats(homes), all_links))
         anchored = anchor_links.selectExpr("target AS id", "true AS anchored")
         homes = materialise(homes.join(anchored, "id", "left").fillna({"anchored": False}))
-        links = self._verify(sets, _seats(entries, homes), all_links).union(anchor_links)
-        return members, links.where("source != target")
+        links = self._verify(sets, _seats(entries, homes, self.broadcast_bytes), all_links)
+        return members, links.union(anchor_links).where("source != target")
 
     def _may_have_partner(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
         """The representatives that don't have too many shingles of their own."""
@@ -199,7 +199,7 @@ def _anchor_seats(homes: DataFrame) -> DataFrame:
     return guests.union(guests.selectExpr("block.anchor", "false", "block").distinct())
 
 
-def _seats(entries: DataFrame, homes: DataFrame) -> DataFrame:
+def _seats(entries: DataFrame, homes: DataFrame, broadcast_bytes: int) -> DataFrame:
     """``(id, is_guest, block)`` such that any two sets with a shared signature meet once.
 
     A party is the sets of a home that are, or are not, ``anchored``: linked to the home's anchor.
@@ -213,11 +213,12 @@ def _seats(entries: DataFrame, homes: DataFrame) -> DataFrame:
         .join(signed, "signature")
         .where("visitors < party OR visitors = party AND part > 0")
         .where("NOT (visitors.anchored AND party.anchored AND visitors.home.anchor = party.home.anchor)")
-        .groupBy(F.col("visitors"))
-        .agg(F.expr("collect_set(struct(party, part)) AS blocks"))
+        .groupBy("visitors")
+        .agg(F.expr("collect_set(struct(party, part))"))
+        .toDF("party", "blocks")
     )
     guests = (
-        hosts.join(visits, F.expr("party = visitors"))
+        lookup_join(hosts, visits, ["party"], "inner", broadcast_bytes=broadcast_bytes)
         .selectExpr("id", "struct(party, part) AS own", "explode(blocks) AS block")
         .where("own < block")
     )
