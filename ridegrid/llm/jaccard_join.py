@@ -23,7 +23,7 @@ from ridegrid.llm.prefix_signatures import signatures
 from ridegrid.llm.set_blocks import compare_in_blocks
 from ridegrid.llm.shingles import count_own_shingles, list_array, list_sets, summarise_sets
 from ridegrid.operators.graphs import connected_components
-from ridegrid.operators.joins import lookup_join
+from ridegrid.operators.joins import lookup_join, sized_join
 from ridegrid.workspace import materialise, stored
 
 # A hash table of tokens takes several times its measured bytes, so little is broadcast here.
@@ -68,9 +68,10 @@ class JaccardJoin:
         """
         members, links = self._join(docs, all_links=False)
         labels = connected_components(materialise(links), local_links=0)
-        least = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-        labels = self._lookup(labels, least, "component", "inner", "n")
-        return self._lookup(members, labels.selectExpr("node AS class_id", "least"), "class_id").select(
+        least = labels.groupBy("component").agg(F.expr("min(node) least"), F.expr("count(*) nodes"))
+        labels = self._lookup(labels, least, "component", "inner", "nodes")
+        labels = labels.selectExpr("node AS class_id", "least")
+        return self._lookup(members, labels, "class_id", "left", None).select(
             F.col("id").alias(self.id_col),
             F.col("size").alias("n_shingles"),
             F.coalesce("least", "class_id").alias("component_id"),
@@ -86,12 +87,13 @@ class JaccardJoin:
         links = links.selectExpr(
             "least(source, target) AS left_id", "greatest(source, target) AS right_id", "similarity"
         )
-        return links, members.select("id", "size", "class_id").toDF(self.id_col, "n_shingles", "class_id")
+        return links, members.toDF(self.id_col, "n_shingles", "class_id")
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """``docs`` with only the least id of each component. Rows with a null id stay."""
         copies = self.components(docs).where(F.col(self.id_col) != F.col("component_id"))
-        return self._lookup(docs, copies.select(self.id_col), self.id_col, "left_anti")
+        key = [self.id_col]
+        return sized_join(docs, copies.select(key), key, "left_anti", self.broadcast_bytes)
 
     def _join(self, docs: DataFrame, all_links: bool) -> tuple[DataFrame, DataFrame]:
         docs = docs.select(F.col(self.id_col).cast("long"), self.text_col).toDF("id", "text")
@@ -109,7 +111,8 @@ class JaccardJoin:
         sets = stored(list_sets(self._may_have_partner(docs, classes), self.shingle_words), "sets")
         entries, homes = self._index(sets)
         if all_links:
-            seats = _seats(entries, homes.withColumn("anchored", F.lit(False)), self.broadcast_bytes)
+            homes = homes.withColumn("anchored", F.lit(False))
+            seats = _seats(entries, homes, self.broadcast_bytes)
             return members, self._verify(sets, seats, all_links)
 
         anchor_links = materialise(self._verify(sets, _anchor_seats(homes), all_links))
@@ -128,25 +131,27 @@ class JaccardJoin:
             .where(f"(size - nvl(own, 0)) * {whole} >= size * {part}")
             .select("id")
         )
-        return self._lookup(docs, hopeful, "id", "left_semi")
+        return sized_join(docs, hopeful, ["id"], "left_semi", self.broadcast_bytes)
 
     def _index(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``(signature, id)`` entries that several sets share, and each such set's home."""
         index = stored(self._sign(sets), "signatures")
         # The anchor, with the fewest rare tokens, is likely the original of a group of near copies.
+        # One number ranks by that and then by id, which keeps this a fast aggregate.
+        originality = f"shiftleft(rare_tokens, 40) + pmod(id, {2**40})"
         crowds = (
             index.groupBy("signature")
             .agg(
                 F.count("*").alias("crowd"),
                 F.expr(f"ceil(sum(size + {_SET_WEIGHT}) / {self.block_tokens}) AS blocks"),
-                F.expr("min_by(id, shiftleft(rare_tokens, 40) + pmod(id, 1099511627776)) AS anchor"),
+                F.expr(f"min_by(id, {originality}) AS anchor"),
             )
             .where("crowd > 1")
         )
         entries = index.select("signature", "id")
         entries = stored(self._lookup(entries, crowds, "signature", "inner", "crowd"), "entries")
-        homes = entries.groupBy("id").agg(F.expr("max(struct(crowd, signature, blocks, anchor)) home"))
-        return entries, materialise(homes)
+        home = F.expr("max(struct(crowd, signature, blocks, anchor)) AS home")
+        return entries, materialise(entries.groupBy("id").agg(home))
 
     def _sign(self, sets: DataFrame) -> DataFrame:
         """``(id, size, rare_tokens, signature)`` for every signature of every set."""
@@ -165,7 +170,7 @@ class JaccardJoin:
             for tokens, common, ranks in zip(*(c.to_numpy(zero_copy_only=False) for c in columns)):
                 classes = np.zeros(len(tokens), np.int8)
                 if common is not None:
-                    classes[np.searchsorted(tokens, common)] = ranks
+                    classes[np.searchsorted(tokens[:-1], common)] = ranks
                 signed.append(signatures(tokens, classes, arities, threshold))
             return list_array(signed)
 
@@ -179,11 +184,11 @@ class JaccardJoin:
 
     def _verify(self, sets: DataFrame, seats: DataFrame, all_links: bool) -> DataFrame:
         tickets = seats.groupBy("id").agg(F.expr("collect_list(struct(block, is_guest)) AS seats"))
-        seated = self._lookup(sets, tickets, "id", "inner").selectExpr("id", "tokens", "inline(seats)")
-        return compare_in_blocks(seated, self.threshold, all_links)
+        seated = sized_join(sets, tickets, ["id"], "inner", self.broadcast_bytes)
+        return compare_in_blocks(seated.selectExpr("*", "inline(seats)"), self.threshold, all_links)
 
     def _lookup(
-        self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", counts: str | None = None
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: str | None
     ) -> DataFrame:
         return lookup_join(rows, lookup, [key], how, counts, self.broadcast_bytes)
 
@@ -208,11 +213,12 @@ def _seats(entries: DataFrame, homes: DataFrame, broadcast_bytes: int) -> DataFr
     """
     hosts = homes.selectExpr("id", "struct(home, anchored) AS party", f"{_PART} AS part")
     signed = entries.select("id", "signature").join(hosts, "id").drop("id").distinct()
+    connected = "visitors.anchored AND party.anchored AND visitors.home.anchor = party.home.anchor"
     visits = (
         signed.selectExpr("signature", "party AS visitors")
         .join(signed, "signature")
         .where("visitors < party OR visitors = party AND part > 0")
-        .where("NOT (visitors.anchored AND party.anchored AND visitors.home.anchor = party.home.anchor)")
+        .where(f"NOT ({connected})")
         .groupBy("visitors")
         .agg(F.expr("collect_set(struct(party, part))"))
         .toDF("party", "blocks")

@@ -33,7 +33,8 @@ def compare_in_blocks(seats: DataFrame, threshold: Fraction, all_links: bool) ->
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = groupby(_read_seats(batches), lambda seat: seat.block)
+        repeated = groupby(_read_seats(batches), lambda seat: (seat.block, seat.is_guest, seat.id))
+        blocks = groupby((next(copies) for _, copies in repeated), lambda seat: seat.block)
         links = chain.from_iterable(_links(block, threshold, all_links) for _, block in blocks)
         while found := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*found)], schema=_LINKS)
@@ -78,7 +79,7 @@ class _Hosts:
         self._components = np.arange(len(members))
 
     def links(self, seat: _Seat, count: int) -> Iterator[tuple[int, int, float]]:
-        """The links of a set with the first ``count`` hosts. It is the next host, or else a guest."""
+        """The links of a set with the first ``count`` hosts. It is the next host or a guest."""
         numbers = np.searchsorted(self._vocabulary[:-1], seat.tokens)
         held = np.zeros(len(self._vocabulary), np.int32)
         held[numbers[self._vocabulary[numbers] == seat.tokens]] = 1

@@ -22,7 +22,7 @@ _KEYS_PER_BUCKET = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, sorted. A text of fewer words is one shingle, if it has any."""
+    """Each text's distinct shingles, sorted. A text of fewer words, but not none, is one."""
     words = split_words(pc.ascii_lower(texts))
     hashes = hash_words(words.vocabulary)[words.ids]
     rolled = _roll(hashes, width)
@@ -59,7 +59,7 @@ def count_own_shingles(docs: DataFrame, width: int, share: float, total: int) ->
     """``(id, own)``: at least this many shingles of a document occur in no other.
 
     All documents are read, but only shingles in a ``share`` of the hash range are counted, by short
-    keys. Either can only lower the count. The buckets grow in number with the ``total`` of shingles,
+    keys. Either can only lower the count. Buckets grow in number with the ``total`` of shingles,
     and a batch sends a key at most twice, so a passage that is everywhere fills none of them.
     """
     ship_library(docs.sparkSession)
