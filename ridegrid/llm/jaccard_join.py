@@ -6,8 +6,8 @@
 4. Sets that share a signature are verified exactly by ``set_blocks``.
 
 A large group of near copies shares many signatures, and must not be compared once for each. So a
-set is at home under its most crowded signature only. Homes are cut into blocks of bounded size, and
-a set visits another home's block if its own home shares a signature with that block.
+set is at home under its most crowded signature only, and joins the party of that crowd's anchor.
+Parties are cut into blocks of bounded size, and visit the blocks that they share a signature with.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.prefix_signatures import signatures
@@ -111,14 +111,13 @@ class JaccardJoin:
         sets = stored(list_sets(self._may_have_partner(docs, classes), self.shingle_words), "sets")
         entries, homes = self._index(sets)
         if all_links:
-            homes = homes.withColumn("anchored", F.lit(False))
-            seats = _seats(entries, homes, self.broadcast_bytes)
+            seats = self._seats(entries, homes.withColumn("anchored", F.lit(False)))
             return members, self._verify(sets, seats, all_links)
 
-        anchor_links = materialise(self._verify(sets, _anchor_seats(homes), all_links))
+        anchor_links = materialise(self._verify(sets, _anchor_seats(homes), all_links, few=True))
         anchored = anchor_links.selectExpr("target AS id", "true AS anchored")
         homes = materialise(homes.join(anchored, "id", "left").fillna({"anchored": False}))
-        links = self._verify(sets, _seats(entries, homes, self.broadcast_bytes), all_links)
+        links = self._verify(sets, self._seats(entries, homes), all_links)
         return members, links.union(anchor_links).where("source != target")
 
     def _may_have_partner(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -143,15 +142,16 @@ class JaccardJoin:
             index.groupBy("signature")
             .agg(
                 F.count("*").alias("crowd"),
-                F.expr(f"ceil(sum(size + {_SET_WEIGHT}) / {self.block_tokens}) AS blocks"),
+                self._blocks(),
                 F.expr(f"min_by(id, {originality}) AS anchor"),
             )
             .where("crowd > 1")
         )
-        entries = index.select("signature", "id")
-        entries = stored(self._lookup(entries, crowds, "signature", "inner", "crowd"), "entries")
+        # Crowds are nearly as many as entries, so only the busiest are ever broadcast.
+        entries = lookup_join(index.drop("rare_tokens"), crowds, ["signature"], "inner", "crowd", 0)
+        entries = stored(entries, "entries")
         home = F.expr("max(struct(crowd, signature, blocks, anchor)) AS home")
-        return entries, materialise(entries.groupBy("id").agg(home))
+        return entries, materialise(entries.groupBy("id", "size").agg(home))
 
     def _sign(self, sets: DataFrame) -> DataFrame:
         """``(id, size, rare_tokens, signature)`` for every signature of every set."""
@@ -182,9 +182,46 @@ class JaccardJoin:
             F.explode(signed).alias("signature"),
         )
 
-    def _verify(self, sets: DataFrame, seats: DataFrame, all_links: bool) -> DataFrame:
+    def _seats(self, entries: DataFrame, homes: DataFrame) -> DataFrame:
+        """``(id, is_guest, block)`` such that any two sets with a shared signature meet once.
+
+        A party is the sets with one anchor that are, or are not, ``anchored``: linked to it. Those
+        that are needn't meet, being connected already, which keeps the work for a huge group of
+        near copies in proportion to its size. Smaller parties visit larger ones.
+        """
+        hosts = homes.selectExpr("id", "size", "struct(home.anchor, anchored) AS tie")
+        parties = hosts.groupBy("tie").agg(F.count("*").alias("sets"), self._blocks())
+        hosts = self._lookup(hosts, parties, "tie", "inner", "sets").selectExpr(
+            "id", "struct(sets, tie.*) AS party", "pmod(xxhash64(id), blocks) AS part"
+        )
+        signed = entries.select("id", "signature").join(hosts, "id").drop("id").distinct()
+        visits = (
+            signed.selectExpr("signature", "party AS visitors")
+            .join(signed, "signature")
+            .where("visitors < party OR visitors = party AND part > 0 AND NOT party.anchored")
+            .groupBy("visitors")
+            .agg(F.expr("collect_set(struct(party, part))"))
+            .toDF("party", "blocks")
+        )
+        guests = (
+            self._lookup(hosts, visits, "party", "inner", None)
+            .selectExpr("id", "struct(party, part) AS own", "explode(blocks) AS block")
+            .where("own < block")
+        )
+        return hosts.selectExpr("id", "false AS is_guest", "struct(party, part) AS block").union(
+            guests.selectExpr("id", "true", "block")
+        )
+
+    def _blocks(self) -> Column:
+        """Aggregate: the number of blocks that a group of sets fills."""
+        return F.expr(f"ceil(sum(size + {_SET_WEIGHT}) / {self.block_tokens}) AS blocks")
+
+    def _verify(
+        self, sets: DataFrame, seats: DataFrame, all_links: bool, few: bool = False
+    ) -> DataFrame:
+        """Bring each set to its seats. Those may be broadcast only if ``few`` sets have any."""
         tickets = seats.groupBy("id").agg(F.expr("collect_list(struct(block, is_guest)) AS seats"))
-        seated = sized_join(sets, tickets, ["id"], "inner", self.broadcast_bytes)
+        seated = sized_join(sets, tickets, ["id"], "inner", self.broadcast_bytes if few else 0)
         return compare_in_blocks(seated.selectExpr("*", "inline(seats)"), self.threshold, all_links)
 
     def _lookup(
@@ -193,41 +230,8 @@ class JaccardJoin:
         return lookup_join(rows, lookup, [key], how, counts, self.broadcast_bytes)
 
 
-_PART = "pmod(xxhash64(id), home.blocks)"
-
-
 def _anchor_seats(homes: DataFrame) -> DataFrame:
     """Seats that compare each set of a large home with the home's anchor, a block at a time."""
-    guests = homes.where("home.blocks > 1").selectExpr(
-        "id", "true AS is_guest", f"struct(home.anchor, home.signature, {_PART} AS part) AS block"
-    )
+    block = "struct(home.anchor, pmod(xxhash64(id), home.blocks) AS part)"
+    guests = homes.where("home.blocks > 1").selectExpr("id", "true AS is_guest", f"{block} block")
     return guests.union(guests.selectExpr("block.anchor", "false", "block").distinct())
-
-
-def _seats(entries: DataFrame, homes: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """``(id, is_guest, block)`` such that any two sets with a shared signature meet once.
-
-    A party is the sets of a home that are, or are not, ``anchored``: linked to the home's anchor.
-    Sets anchored to the same one are connected already and needn't meet, which keeps the work for a
-    huge group of near copies in proportion to its size. Smaller parties visit larger ones.
-    """
-    hosts = homes.selectExpr("id", "struct(home, anchored) AS party", f"{_PART} AS part")
-    signed = entries.select("id", "signature").join(hosts, "id").drop("id").distinct()
-    connected = "visitors.anchored AND party.anchored AND visitors.home.anchor = party.home.anchor"
-    visits = (
-        signed.selectExpr("signature", "party AS visitors")
-        .join(signed, "signature")
-        .where("visitors < party OR visitors = party AND part > 0")
-        .where(f"NOT ({connected})")
-        .groupBy("visitors")
-        .agg(F.expr("collect_set(struct(party, part))"))
-        .toDF("party", "blocks")
-    )
-    guests = (
-        lookup_join(hosts, visits, ["party"], "inner", broadcast_bytes=broadcast_bytes)
-        .selectExpr("id", "struct(party, part) AS own", "explode(blocks) AS block")
-        .where("own < block")
-    )
-    return hosts.selectExpr("id", "false AS is_guest", "struct(party, part) AS block").union(
-        guests.selectExpr("id", "true", "block")
-    )
