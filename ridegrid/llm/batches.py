@@ -19,8 +19,9 @@ from ridegrid.sources.storage import Storage
 from ridegrid.workspace import fresh_folder
 
 # Working arrays are some tens of times the size of their texts, so this bounds a worker's memory.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "ridegrid-sources.zip"
 
 
@@ -32,7 +33,7 @@ def with_computed(
     Only the text travels to Python, and a null arrives as the empty string. The new columns replace
     any of the same name. Nothing is shuffled, so a lost task is simply run again.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -51,12 +52,24 @@ def valid_text(name: str) -> Column:
 
 def slices(texts: pa.Array) -> list[slice]:
     """Consecutive runs of whole texts, each of about ``SLICE_BYTES``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
+    sizes = pc.binary_length(texts).to_numpy()
+    offsets = np.cumsum(sizes, dtype=np.int64) - sizes
+    starts = np.flatnonzero(np.diff(offsets // SLICE_BYTES, prepend=-1)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run these operators' Python on its executors.
+
+    Spark hands over up to 64 MB of text at once, and both sides keep several copies of it outside
+    the heap. Unless the session has a batch size of its own, it is given a small one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, though it is installed only where the job starts.
 
     A library that was itself submitted as an archive is on the executors already.

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.batches import ship_library, with_computed
+from ridegrid.llm.batches import prepare_workers, with_computed
 from ridegrid.llm.pretokens import WordFinder, token_bytes
 from ridegrid.llm.words import bounds_of
 
@@ -69,7 +69,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     Special tokens are spelled out, and null or unknown ids are skipped. A null or empty array gives
     the empty text. If the tokenizer file names no decoder, tokens are joined by spaces.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
         return _codec(vocabulary).decode(ids)

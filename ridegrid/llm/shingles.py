@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from ridegrid.llm.batches import ship_library, slices, valid_text, with_computed
+from ridegrid.llm.batches import prepare_workers, slices, valid_text, with_computed
 from ridegrid.llm.words import bounds_of, hash_words, split_words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,7 +62,7 @@ def count_own_shingles(docs: DataFrame, width: int, share: float, total: int) ->
     keys. Either can only lower the count. Buckets grow in number with the ``total`` of shingles,
     and a batch sends a key at most twice, so a passage that is everywhere fills none of them.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     buckets = int(total * share) // _KEYS_PER_BUCKET + 1
     cutoff = int(share * 2**16)
 
@@ -79,8 +79,10 @@ def count_own_shingles(docs: DataFrame, width: int, share: float, total: int) ->
     def owners_of_lone_keys(packs: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(packs["keys"].to_pylist()), np.uint32)
         owners, runs = (pc.list_flatten(packs[name]).to_numpy() for name in ("owners", "runs"))
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        return pa.table({"id": owners.repeat(runs)[np.sort(first[counts == 1])]})
+        by_key, is_lone = np.argsort(keys), np.ones(len(keys), bool)
+        has_twin = np.diff(keys[by_key]) == 0
+        is_lone[by_key[1:][has_twin]] = is_lone[by_key[:-1][has_twin]] = False
+        return pa.table({"id": owners.repeat(runs)[is_lone]})
 
     return (
         docs.select("id", valid_text("text").alias("text"))
