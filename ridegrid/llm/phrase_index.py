Decontamination: split texts into words more cheaply

Symptom: The decontamination query (op7) took 366 CPU seconds a GB on 0.51 GB of documents.
Evidence: Building the index took 128 s of JVM CPU, about 70% of the run; it sent every character through translate() and then through a regex of character ranges.
Fix: Split at a table of separators, lower ASCII words with lower(), and translate only the other words. The postings are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 643 -> 387 s, shuffle 0.78 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 206 -> 105 MB; at 6 GB of input CPU 4056 -> 1546 s, shuffle 8.13 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 273 -> 135 MB; with hot keys, at 0.6 GB of input CPU 432 -> 324 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 170 -> 105 MB.

@@ -15,14 +15,25 @@ from ridegrid.llm.columns import lower_ascii, or_empty
 from ridegrid.operators.joins import BROADCAST_BYTES, lookup_join
 from ridegrid.workspace import materialise, stored
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks single characters up in a table, whereas it would try ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # No word is empty, so this term can mark the end of each document and thereby record its length.
 _END = ""
 
 
 def terms(text_col: str) -> Column:
     """The runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
-    return F.regexp_extract_all(lower_ascii(or_empty(text_col)), F.lit(_WORD), 0)
+    return F.transform(_words(text_col), _as_term)
+
+
+def _words(text_col: str) -> Column:
+    return F.array_remove(F.split(or_empty(text_col), f"[{_SEPARATORS}]+"), "")
+
+
+def _as_term(word: Column) -> Column:
+    """``lower`` is much the faster, but beyond ASCII it would change other letters too."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(lower_ascii(word))
 
 
 @dataclass(frozen=True)
@@ -50,14 +61,17 @@ class PhraseIndex:
         lists. A null text has no terms. Rows with a null id are left out, and rows with the same id
         are one document.
         """
-        postings = docs.where(F.col(id_col).isNotNull()).select(
-            F.col(id_col).alias("doc_id"),
-            F.posexplode(F.concat(terms(text_col), F.array(F.lit(_END)))).alias("position", "term"),
+        words = F.concat(_words(text_col), F.array(F.lit(_END)))
+        postings = (
+            docs.where(F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("position", "word"))
+            .withColumn("term", _as_term(F.col("word")))
         )
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(_END))
             wanted = vocabulary.select("term").union(end).distinct()
-            postings = lookup_join(postings, wanted, ["term"], "left_semi", None, broadcast_bytes)
+            # A semi join would compute each term twice, once as its key and once for the result.
+            postings = lookup_join(postings, wanted, ["term"], "inner", None, broadcast_bytes)
         return cls(
             stored(postings.select("term", "doc_id", "position"), "postings"), broadcast_bytes
         )

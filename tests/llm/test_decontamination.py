@@ -1,18 +1,50 @@
 import random
+import re
+from unittest.mock import patch
 
 from ridegrid.functions.literals import local_frame
+from ridegrid.llm import phrase_index
 from ridegrid.llm.decontamination import drop_contaminated, find_contamination
-from ridegrid.llm.jobs import benchmark_overlap
-from ridegrid.llm.phrase_index import PhraseIndex
+from ridegrid.llm.jobs import benchmark_overlap, read_table
+from ridegrid.llm.phrase_index import PhraseIndex, terms
 from ridegrid.operators import joins
-from tests.llm.support import assert_matches_sql, docs_of, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, docs_of, with_clashes
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_overlap_matches_its_sql(spark, corpus):
     assert_matches_sql(benchmark_overlap(spark, corpus), "exact_benchmark_overlap", corpus)
 
 
+def test_only_ascii_characters_part_words_or_change_case(spark):
+    # Made up for the test: every ASCII character, unusual capitals, and bytes that aren't UTF-8.
+    made_up = [*(f"{c}A{c}{c}b{c}" for c in map(chr, range(128))), "ÉCOLE \u212aB İI Σ A\xa0B"]
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, *made_up]] + [b"A\xffB C\x80 D"]
+    expected = [
+        re.findall("[0-9a-z\x80-\U0010ffff]+", text.lower().decode(errors="replace"))
+        for text in texts
+    ]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id BIGINT, text BINARY").selectExpr(
+        "doc_id", "string(text) AS text"
+    )
+    assert sorted(rows_of(docs.select("doc_id", terms("text")))) == list(enumerate(expected))
+    assert sorted(rows_of(PhraseIndex.build(docs).postings)) == sorted(
+        (term, doc_id, position)
+        for doc_id, words in enumerate(expected)
+        for position, term in enumerate([*words, ""])
+    )
+
+
+def test_indexing_lowers_each_word_once_and_translates_no_whole_text(spark, odd_corpus):
+    vocabulary = local_frame(spark, [("alpha",), ("alpha",), (None,)], "term STRING")
+    with patch.object(phrase_index, "stored", wraps=phrase_index.stored) as store:
+        index = PhraseIndex.build(read_table(spark, odd_corpus, "documents"), vocabulary)
+    plan = plan_of(store.call_args.args[0])
+    assert re.findall(r"translate\((\w+)", plan) == ["word"]
+    assert "regexp_extract_all" not in plan
+    assert index.postings.where("term = 'alpha'").count() == 2
+
+
 def earliest_end(words: list[str], start: int, phrase: list[str]) -> int | None:
     rest = iter(enumerate(words[start:], start + 1))
     ends = [next((end for end, word in rest if word == term), None) for term in phrase]
