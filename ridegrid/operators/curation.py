curate_trips: scan the trips twice, not five times

Symptom: curate_trips read 11.9 million rows for 2.0 million trips.
Evidence: Five stages scanned the trips and hashed all 18 ride fields (hash count, first ids, set-aside table, medians, result), and two of them placed every trip in its zones.
Fix: One scan checkpoints eight narrow columns of the clean trips with their zones. A second keeps whole only the records that are out of bounds or share a hash. All else works from those two results.
Effect: at 1 GB of input CPU 687 -> 557 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 1.86 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1980 -> 1531 s, shuffle 1.76 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 25.41 -> 11.15 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 614 -> 482 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 1.86 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,13 +18,18 @@ SOURCE_COLUMNS = {
     "trip_distance": "distance_source",
     "fare_amount": "fare_source",
 }
+# All that mending reads of a trip.
+MENDING_COLUMNS = ("trip_id", *ZONE_PAIR, "duration_s", *SOURCE_COLUMNS)
 
 
-def with_reason_to_set_aside(raw: DataFrame) -> DataFrame:
-    """Add ``reason``: ``out_of_bounds``, else ``repeat`` for a ride's later copies, else null."""
+def with_reason_to_set_aside(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Add ``reason``: ``out_of_bounds``, else ``repeat`` for a ride's later copies, else null.
+
+    ``firsts`` is as in :func:`mark_repeats`.
+    """
     outside = ~in_bounds().eqNullSafe(True)
     reason = F.when(outside, "out_of_bounds").when(F.col("is_repeat"), "repeat")
-    return mark_repeats(raw).withColumn("reason", reason).drop("is_repeat")
+    return mark_repeats(raw, firsts).withColumn("reason", reason).drop("is_repeat")
 
 
 def mend_values(zoned: DataFrame) -> DataFrame:

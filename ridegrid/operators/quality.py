@@ -146,8 +146,9 @@ def outlier_fences(
 
 def repeated_rides(raw: DataFrame) -> DataFrame:
     """One row for each ride that came more than once, equal in all of its fields."""
+    hashed = with_ride_hash(raw)
     return (
-        _possible_repeats(with_ride_hash(raw))
+        _possible_repeats(hashed, among=hashed)
         .groupBy(*RIDE_FIELDS)
         .agg(
             F.expr("min(trip_id) AS first_trip_id"),
@@ -160,24 +161,34 @@ def repeated_rides(raw: DataFrame) -> DataFrame:
     )
 
 
-def mark_repeats(raw: DataFrame) -> DataFrame:
-    """Add ``is_repeat``: true for each copy of a ride but the one with the lowest ``trip_id``."""
-    hashed = with_ride_hash(raw)
-    firsts = (
-        _possible_repeats(hashed)
-        .groupBy("ride_hash", *RIDE_FIELDS)
-        .agg(F.expr("min(trip_id) AS first_id"), F.expr("count(*) AS copies"))
-        .groupBy("ride_hash")
-        .agg(F.expr("collect_list(first_id) AS first_ids"), F.expr("sum(copies) AS copies"))
-    )
+def mark_repeats(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Add ``is_repeat``: true for each copy of a ride but the one with the lowest ``trip_id``.
+
+    Given ``firsts`` from :func:`first_ids`, the copies aren't searched for again, and the rows need
+    their ``ride_hash`` in place of the ride fields.
+    """
+    hashed = raw
+    if firsts is None:
+        hashed = with_ride_hash(raw)
+        firsts = first_ids(_possible_repeats(hashed, among=hashed))
     return lookup_join(hashed, firsts, ["ride_hash"], row_counts="copies").selectExpr(
         *raw.columns, "array_contains(first_ids, trip_id) IS FALSE AS is_repeat"
     )
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
-    """Each ride once, under its lowest ``trip_id``."""
-    return mark_repeats(raw).where("NOT is_repeat").drop("is_repeat")
+def first_copies(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Each ride once, under its lowest ``trip_id``. ``firsts`` is as in :func:`mark_repeats`."""
+    return mark_repeats(raw, firsts).where("NOT is_repeat").drop("is_repeat")
+
+
+def first_ids(hashed: DataFrame) -> DataFrame:
+    """``(ride_hash, first_ids, copies)``: the lowest id of each ride, and the rows of the hash."""
+    return (
+        hashed.groupBy("ride_hash", *RIDE_FIELDS)
+        .agg(F.expr("min(trip_id) AS first_id"), F.expr("count(*) AS copies"))
+        .groupBy("ride_hash")
+        .agg(F.expr("collect_list(first_id) AS first_ids"), F.expr("sum(copies) AS copies"))
+    )
 
 
 def with_ride_hash(rides: DataFrame) -> DataFrame:
@@ -185,10 +196,21 @@ def with_ride_hash(rides: DataFrame) -> DataFrame:
     return rides.withColumn("ride_hash", F.xxhash64(*RIDE_FIELDS))
 
 
-def _possible_repeats(hashed: DataFrame) -> DataFrame:
-    """The rides whose hash repeats. Counting hashes clears nearly all at eight bytes apiece."""
-    suspects = hashed.groupBy("ride_hash").count().where("count > 1")
-    return lookup_join(hashed, suspects, ["ride_hash"], "left_semi", row_counts="count")
+def doubtful_records(hashed: DataFrame, clean: DataFrame) -> DataFrame:
+    """The records that are out of bounds, or whose hash repeats among the ``clean`` trips."""
+    return _possible_repeats(hashed, among=clean, also=~in_bounds().eqNullSafe(True))
+
+
+def _possible_repeats(
+    hashed: DataFrame, among: DataFrame, also: Column | bool = False
+) -> DataFrame:
+    """The rides whose hash repeats in ``among``, and those for which ``also`` holds.
+
+    Counting hashes clears nearly all at eight bytes apiece.
+    """
+    suspects = among.groupBy("ride_hash").agg(F.expr("count(*) AS _rows")).where("_rows > 1")
+    counted = lookup_join(hashed, suspects, ["ride_hash"], row_counts="_rows")
+    return counted.where(F.col("_rows").isNotNull() | also).drop("_rows")
 
 
 def implausible_trips(trips: DataFrame) -> DataFrame:

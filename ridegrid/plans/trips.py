@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.functions.clock import date_label
 from ridegrid.operators.cleaning import filter_bounds, select_analysis_columns
-from ridegrid.operators.curation import mend_values, with_reason_to_set_aside
+from ridegrid.operators.curation import MENDING_COLUMNS, mend_values, with_reason_to_set_aside
 from ridegrid.operators.features import add_elapsed_time, add_great_circle_miles, prepare_trips
+from ridegrid.operators.quality import doubtful_records, first_copies, first_ids, with_ride_hash
 from ridegrid.operators.zone_fitting import fit_zone_map
 from ridegrid.plans.steps import read_trips, read_zone_map, read_zoned_trips
 from ridegrid.settings import TRIP_ENDS
 from ridegrid.sources.outputs import write_table
 from ridegrid.sources.tables import read_table
-from ridegrid.workspace import result_folder
+from ridegrid.workspace import materialise, result_folder
 
 
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,10 +28,18 @@ def curate_trips(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The table ``trips`` is returned. All other records go to ``set_aside``, with their reason.
     """
     folder = result_folder(spark, data_dir, output_dir, "curate_trips")
-    judged = with_reason_to_set_aside(read_table(spark, data_dir, "trips"))
+    records = with_ride_hash(read_table(spark, data_dir, "trips"))
+    zoned = read_zone_map(spark, data_dir).assign(prepare_trips(records))
+
+    # Only these two read the input: a few columns of every clean trip, and a few records whole.
+    zoned = materialise(zoned.select("ride_hash", *MENDING_COLUMNS))
+    doubtful = materialise(doubtful_records(records, zoned))
+
+    # A record out of bounds can share its hash with a clean trip, which it must not displace.
+    firsts = materialise(first_ids(filter_bounds(doubtful)))
+    judged = with_reason_to_set_aside(doubtful, firsts).drop("ride_hash")
     write_table(judged.where("reason IS NOT NULL"), f"{folder}/set_aside")
-    zoned = read_zone_map(spark, data_dir).assign(prepare_trips(judged.where("reason IS NULL")))
-    return write_table(mend_values(zoned), f"{folder}/trips")
+    return write_table(mend_values(first_copies(zoned, firsts)), f"{folder}/trips")
 
 
 def trip_time_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from ridegrid.catalog import all_jobs
 from ridegrid.operators import demand, quality, routes
+from ridegrid.plans import trips
 from ridegrid.plans.steps import read_trips, read_zoned_trips
 from ridegrid.sources.schemas import COORDINATES
 from ridegrid.sources.tables import read_table
@@ -72,6 +73,25 @@ def test_a_profile_scans_the_rides_once(spark, sample_dir):
     assert not any("FileScan" in plan_of(profile) for profile in profiles)
 
 
+def test_curating_scans_the_trips_twice_and_places_them_in_zones_once(spark, sample_dir, tmp_path):
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting_plan(action):
+        def run(rows, *args):
+            plans.append(plan_of(rows.select("*")))
+            return action(rows, *args)
+
+        return run
+
+    with (
+        patch.object(frame_type, "checkpoint", noting_plan(frame_type.checkpoint)),
+        patch.object(trips, "write_table", noting_plan(trips.write_table)),
+    ):
+        trips.curate_trips(spark, sample_dir, str(tmp_path))
+    assert sum(len(re.findall(r"FileScan .*pickup_latitude", plan)) for plan in plans) == 2
+    assert sum("_gap_0" in plan for plan in plans) == 1
+
+
 def test_naming_the_centres_scans_the_places_once(spark, sample_dir):
     plan = plan_of(JOBS["reverse_geocode_centres"](spark, sample_dir))
     assert len(re.findall(r"FileScan .*place_id", plan)) == 1

@@ -10,6 +10,7 @@ from ridegrid.operators.blurring import blur_trips
 from ridegrid.operators.totals import as_totals
 from ridegrid.operators.zoning import ZoneMap
 from ridegrid.plans.trips import curate_trips
+from ridegrid.sources.schemas import TABLES
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -114,6 +115,34 @@ def test_bad_values_take_the_median_of_their_route_or_else_of_all(spark, tmp_pat
     assert sorted(rows_of(aside)) == [(5, "out_of_bounds"), (6, "repeat"), (7, "out_of_bounds")]
 
 
+def test_curating_tells_rides_apart_whatever_their_ids_and_hashes(spark, tmp_path):
+    # Made up for the test: a hash skips nulls, so moving values by one field leaves it equal.
+    lone = ride(trip_distance=None)
+    shifted = ride(start=(HERE[1], None), trip_distance=HERE[0])
+    taxed, surcharged = ride(surcharge=None), ride(mta_tax=None)
+    records = [
+        *((trip_id, ride()) for trip_id in (1, 1, 2, 2, None)),
+        (2, ride(minutes=20)),
+        *zip(range(3, 9), [shifted, shifted, lone, taxed, surcharged, surcharged]),
+        (9, {}),
+    ]
+    rows = [{"trip_id": trip_id, **fields} for trip_id, fields in records]
+    hashes = quality.with_ride_hash(frame(spark, "trips", rows)).select("ride_hash")
+    assert hashes.distinct().count() == 5
+
+    kept = curate_trips(spark, write_dataset(tmp_path / "data", trips=rows), str(tmp_path))
+    assert_same_rows(
+        rows_of(kept.select("trip_id", "duration_min")),
+        [(2, 20.0), *((trip_id, 10.0) for trip_id in (1, 1, None, 5, 6, 7))],
+    )
+    aside = spark.read.parquet(f"{tmp_path}/curate_trips/set_aside")
+    assert aside.columns == [*TABLES["trips"].names, "reason"]
+    assert_same_rows(
+        rows_of(aside.select("trip_id", "reason")),
+        [*((n, "repeat") for n in (2, 2, 8)), *((n, "out_of_bounds") for n in (3, 4, 9))],
+    )
+
+
 def test_each_ride_is_released_at_the_finest_level_with_five_rides(spark):
     times = [after(step * n) for step in (1, 60, 1440) for n in range(1, 6)]
     scattered = [ride(start=(-73.96 - n / 100, 40.76), at=datetime(2014, 7, 9)) for n in range(5)]
