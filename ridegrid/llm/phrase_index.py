Decontamination: store the vocabulary's terms as numbers

Symptom: The decontamination query (op7) still took 279 CPU seconds a GB on 0.51 GB of documents.
Evidence: The two scans that pick out the rarest terms took 12 s of JVM CPU each, decoding and looking up a string for each of 70 million postings.
Fix: Number the vocabulary's terms in the join that already filters the postings, and search by those numbers. An index without a vocabulary keeps its text.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 643 -> 387 s, shuffle 0.78 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 206 -> 105 MB; at 6 GB of input CPU 4056 -> 1546 s, shuffle 8.13 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 273 -> 135 MB; with hot keys, at 0.6 GB of input CPU 432 -> 324 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 170 -> 105 MB.

@@ -19,6 +19,7 @@ from ridegrid.workspace import materialise, stored
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # No word is empty, so this term can mark the end of each document and thereby record its length.
 _END = ""
+_END_NUMBER = -1
 
 
 def terms(text_col: str) -> Column:
@@ -40,11 +41,15 @@ def _as_term(word: Column) -> Column:
 class PhraseIndex:
     """Stored postings ``(term, doc_id, position)``, with positions counted from 0.
 
+    With ``numbers``, rows of ``(term, number)``, a posting holds its term's number in place of the
+    text, which makes it cheaper to store, scan and look up.
+
     What a search joins to the postings is measured, and broadcast only up to ``broadcast_bytes``.
     """
 
     postings: DataFrame
     broadcast_bytes: int = BROADCAST_BYTES
+    numbers: DataFrame | None = None
 
     @classmethod
     def build(
@@ -58,8 +63,8 @@ class PhraseIndex:
         """Index whole texts, and write the postings to the shared folder.
 
         If the searches are known, a ``vocabulary`` of their ``term`` values saves storing the other
-        lists. A null text has no terms. Rows with a null id are left out, and rows with the same id
-        are one document.
+        lists, and its terms are stored as numbers. A null text has no terms. Rows with a null id
+        are left out, and rows with the same id are one document.
         """
         words = F.concat(_words(text_col), F.array(F.lit(_END)))
         postings = (
@@ -67,18 +72,16 @@ class PhraseIndex:
             .select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("position", "word"))
             .withColumn("term", _as_term(F.col("word")))
         )
+        numbers = None
         if vocabulary is not None:
-            end = docs.sparkSession.range(1).select(F.lit(_END))
-            wanted = vocabulary.select("term").union(end).distinct()
-            # A semi join would compute each term twice, once as its key and once for the result.
-            postings = lookup_join(postings, wanted, ["term"], "inner", None, broadcast_bytes)
-        return cls(
-            stored(postings.select("term", "doc_id", "position"), "postings"), broadcast_bytes
-        )
+            numbers = _number_terms(vocabulary)
+            postings = _with_numbers(postings, numbers, broadcast_bytes)
+        postings = stored(postings.select("term", "doc_id", "position"), "postings")
+        return cls(postings, broadcast_bytes, numbers)
 
     def lengths(self) -> DataFrame:
         """``(doc_id, n_words)`` of every document."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("term") == (_END if self.numbers is None else _END_NUMBER))
         return ends.groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -112,20 +115,20 @@ class PhraseIndex:
     def _plan(self, phrases: DataFrame) -> DataFrame:
         """Each phrase whose terms all occur, with its rarest two and the distance between them."""
         counts = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
-        placed = phrases.selectExpr("phrase_id", "posexplode(terms) AS (offset, term)")
-        ranked = (
-            placed.join(counts, "term")
-            .groupBy("phrase_id")
-            .agg(F.expr("sort_array(collect_list(struct(frequency, offset, term))) AS ranked"))
+        placed = phrases.selectExpr(
+            "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )
+        if self.numbers is not None:
+            placed = _with_numbers(placed, self.numbers, self.broadcast_bytes)
         return materialise(
-            phrases.select("phrase_id", "terms")
-            .join(ranked, "phrase_id")
-            .where("size(ranked) = size(terms)")
+            placed.join(counts, "term")
+            .groupBy("phrase_id", "length")
+            .agg(F.expr("sort_array(collect_list(struct(frequency, offset, term))) AS ranked"))
+            .where("size(ranked) = length")
             .withColumn("second", F.expr("nvl(get(ranked, 1), ranked[0])"))
             .selectExpr(
                 "phrase_id",
-                "terms",
+                "array_sort(ranked, (a, b) -> a.offset - b.offset).term AS terms",
                 "ranked[0].term AS rarest",
                 "ranked[0].offset AS offset",
                 "second.term AS term",
@@ -165,6 +168,20 @@ class PhraseIndex:
         return lookup_join(rows, lookup, keys, how, broadcast_bytes=self.broadcast_bytes)
 
 
+def _number_terms(vocabulary: DataFrame) -> DataFrame:
+    """``(term, number)`` for each distinct term, and for the end of a document."""
+    wanted = vocabulary.select("term").where(F.col("term") != _END).distinct()
+    end = vocabulary.sparkSession.range(1).select(F.lit(_END), F.lit(_END_NUMBER))
+    # The numbers depend on the order of the rows, so they are fixed before they are used twice.
+    return materialise(wanted.withColumn("number", F.monotonically_increasing_id()).union(end))
+
+
+def _with_numbers(rows: DataFrame, numbers: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The rows whose ``term`` has a number, with that number as their ``term``."""
+    known = lookup_join(rows, numbers, ["term"], "inner", broadcast_bytes=broadcast_bytes)
+    return known.drop("term").withColumnRenamed("number", "term")
+
+
 def _within(position: Column, slop: int) -> Column:
     return F.explode(F.sequence(position - slop, position + slop))
 

@@ -42,7 +42,21 @@ def test_indexing_lowers_each_word_once_and_translates_no_whole_text(spark, odd_
     plan = plan_of(store.call_args.args[0])
     assert re.findall(r"translate\((\w+)", plan) == ["word"]
     assert "regexp_extract_all" not in plan
-    assert index.postings.where("term = 'alpha'").count() == 2
+    alpha = index.numbers.where("term = 'alpha'").first().number
+    assert index.postings.where(f"term = {alpha}").count() == 2
+
+
+def test_a_vocabulary_is_stored_as_numbers_and_searched_by_its_words(spark):
+    texts = [(1, "b A x c"), (1, "b A x c"), (2, "a b"), (3, None), (None, "b a c")]
+    docs = local_frame(spark, texts, "doc_id BIGINT, text STRING")
+    vocabulary = local_frame(spark, zip([*"abcca", "unseen", "", None]), "term STRING")
+    index = PhraseIndex.build(docs, vocabulary, broadcast_bytes=0)
+    assert dict(index.postings.dtypes)["term"] == "bigint"
+    assert sorted(rows_of(index.lengths())) == [(1, 4), (2, 2), (3, 0)]
+
+    phrases = [[*"bac"], [*"ab"], [*"ax"], ["a", "unseen"], ["a", None], [], None]
+    wanted = local_frame(spark, enumerate(phrases), "phrase_id INT, terms ARRAY<STRING>")
+    assert sorted(rows_of(index.search(wanted, 1))) == [(0, 1, 0, 4, False), (1, 2, 0, 2, True)]
 
 
 def earliest_end(words: list[str], start: int, phrase: list[str]) -> int | None:
