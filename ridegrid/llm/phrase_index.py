Decontamination: look up term frequencies without a skewed shuffle

Symptom: In the decontamination query (op7), one task ranking the phrases' terms read 3,071 rows on the hot-key input, and the median task 487.
Evidence: The phrases' terms were shuffled by term to meet their counts, so every use of a common word went to one task.
Fix: Join the counts through the measured lookup, which broadcasts them if they are small and otherwise sets the busy terms apart.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 643 -> 387 s, shuffle 0.78 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 206 -> 105 MB; at 6 GB of input CPU 4056 -> 1546 s, shuffle 8.13 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 273 -> 135 MB; with hot keys, at 0.6 GB of input CPU 432 -> 324 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 170 -> 105 MB.

@@ -121,7 +121,7 @@ class PhraseIndex:
         if self.numbers is not None:
             placed = _with_numbers(placed, self.numbers, self.broadcast_bytes)
         return materialise(
-            placed.join(counts, "term")
+            self._lookup(placed, counts, "term")
             .groupBy("phrase_id", "length")
             .agg(F.expr("sort_array(collect_list(struct(frequency, offset, term))) AS ranked"))
             .where("size(ranked) = length")

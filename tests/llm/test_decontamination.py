@@ -9,7 +9,7 @@ from ridegrid.llm.jobs import benchmark_overlap, read_table
 from ridegrid.llm.phrase_index import PhraseIndex, terms
 from ridegrid.operators import joins
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, docs_of, with_clashes
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 
 def test_overlap_matches_its_sql(spark, corpus):
@@ -59,6 +59,18 @@ def test_a_vocabulary_is_stored_as_numbers_and_searched_by_its_words(spark):
     assert sorted(rows_of(index.search(wanted, 1))) == [(0, 1, 0, 4, False), (1, 2, 0, 2, True)]
 
 
+def test_phrases_that_share_a_word_are_not_shuffled_by_it(spark):
+    index = PhraseIndex.build(docs_of(spark, ["the cat", "the dog", None]))
+    phrases = [(1, ["the", "cat"]), (2, ["the", "dog"])]
+    wanted = local_frame(spark, phrases, "phrase_id INT, terms ARRAY<STRING>")
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(phrase_index, "materialise", wraps=phrase_index.materialise) as computed,
+    ):
+        index.search(wanted)
+    assert "SortMergeJoin" not in plan_of(computed.call_args_list[0].args[0])
+
+
 def earliest_end(words: list[str], start: int, phrase: list[str]) -> int | None:
     rest = iter(enumerate(words[start:], start + 1))
     ends = [next((end for end, word in rest if word == term), None) for term in phrase]
