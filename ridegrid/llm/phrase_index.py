Decontamination: verify candidates by block of positions

Symptom: The decontamination query (op7) shuffled 572 MB for 0.51 GB of documents, growing faster than the input.
Evidence: Each candidate became one row per term and allowed position: 9.9 million rows and 285 MB, whose join took 12 s of JVM CPU.
Fix: Send a candidate once to each block of 64 positions that it touches, and compare its terms with the postings there.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 643 -> 387 s, shuffle 0.78 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 206 -> 105 MB; at 6 GB of input CPU 4056 -> 1546 s, shuffle 8.13 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 273 -> 135 MB; with hot keys, at 0.6 GB of input CPU 432 -> 324 s, shuffle 0.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 170 -> 105 MB.

@@ -20,6 +20,8 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 # No word is empty, so this term can mark the end of each document and thereby record its length.
 _END = ""
 _END_NUMBER = -1
+# A candidate meets its postings in blocks of this many positions, however long its document is.
+_BLOCK_WORDS = 64
 
 
 def terms(text_col: str) -> Column:
@@ -96,16 +98,11 @@ class PhraseIndex:
         nearby = self._lookup(
             self.postings, candidates.select("doc_id").distinct(), "doc_id", how="left_semi"
         )
-        expected = (
-            self._lookup(candidates, plans.select("phrase_id", "terms"), "phrase_id")
-            .selectExpr(
-                "phrase_id", "doc_id", "origin", "size(terms) AS length", "posexplode(terms)"
-            )
-            .selectExpr("phrase_id", "doc_id", "origin", "length", "pos AS offset", "col AS term")
-            .withColumn("position", _within(F.expr("origin + offset"), slop))
-        )
+        expected = self._lookup(candidates, plans.select("phrase_id", "terms"), "phrase_id")
         found = (
-            expected.join(nearby, ["doc_id", "position", "term"])
+            _join_postings_in_reach(expected.withColumn("length", F.size("terms")), nearby, slop)
+            .withColumn("offset", _within(F.expr("position - origin"), slop))
+            .where("get(terms, offset) = term")
             .groupBy("phrase_id", "doc_id", "origin", "length")
             .agg(F.expr("sort_array(collect_set(struct(offset, position))) AS places"))
             .where("size(places) >= length")
@@ -182,6 +179,25 @@ def _with_numbers(rows: DataFrame, numbers: DataFrame, broadcast_bytes: int) ->
     return known.drop("term").withColumnRenamed("number", "term")
 
 
+def _join_postings_in_reach(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Each ``(doc_id, origin, length)`` with the postings in that span or up to ``slop`` off it."""
+
+    def block(position: str) -> Column:
+        return F.expr(f"({position}) DIV {_BLOCK_WORDS}")
+
+    first, last = f"origin - {slop}", f"origin + length - 1 + {slop}"
+    candidates = candidates.withColumn("block", F.explode(F.sequence(block(first), block(last))))
+    postings = postings.withColumn("block", block("position"))
+    # These rows compress well, so partitions merged by their shuffled size would make large sorts.
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["doc_id", "block"]
+    return (
+        candidates.repartition(tasks, *keys)
+        .join(postings.repartition(tasks, *keys), keys)
+        .where(f"position BETWEEN {first} AND {last}")
+    )
+
+
 def _within(position: Column, slop: int) -> Column:
     return F.explode(F.sequence(position - slop, position + slop))
 

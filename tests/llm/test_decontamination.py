@@ -94,6 +94,24 @@ def test_proximity_search_equals_trying_every_start_also_if_nothing_is_small(spa
     assert_same_rows(rows_of(index.search(wanted, slop)), expected)
 
 
+def test_candidates_are_verified_by_block_and_match_across_block_ends(spark):
+    slop, phrases = 2, [[*"aabc"], [*"cbaa"], [f"w{n}" for n in range(150)]]
+    passage = [*"axaxbcbxaxaxxabc", *phrases[2][:70], "x", *phrases[2][70:]]
+    texts = [["a"] * shift + passage for shift in range(70)]
+    expected = [
+        (phrase_id, doc_id, start, end, end - start == len(phrase))
+        for phrase_id, phrase in enumerate(phrases)
+        for doc_id, words in enumerate(texts)
+        for start in range(len(words))
+        if (end := earliest_end(words, start, phrase)) and end - start <= len(phrase) + slop
+    ]
+    docs = docs_of(spark, [*map(" ".join, texts), None, ""])
+    wanted = local_frame(spark, enumerate(phrases), "phrase_id INT, terms ARRAY<STRING>")
+    matches = PhraseIndex.build(docs.union(docs)).search(wanted, slop)
+    assert not re.search(r"hashpartitioning\(.*position", plan_of(matches))
+    assert_same_rows(rows_of(matches), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     texts = [
         (1, "A b, c d"), (1, "A b, c d"), (2, "a x b c"), (3, None), (None, "a b c"), (4, "q r")
