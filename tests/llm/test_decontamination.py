@@ -108,8 +108,9 @@ def test_candidates_are_verified_by_block_and_match_across_block_ends(spark):
     docs = docs_of(spark, [*map(" ".join, texts), None, ""])
     wanted = local_frame(spark, enumerate(phrases), "phrase_id INT, terms ARRAY<STRING>")
     matches = PhraseIndex.build(docs.union(docs)).search(wanted, slop)
-    assert not re.search(r"hashpartitioning\(.*position", plan_of(matches))
-    assert_same_rows(rows_of(matches), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search(r"hashpartitioning\(.*position", plan_of(matches))
+        assert_same_rows(rows_of(matches), expected)
 
 
 def test_odd_rows_on_both_sides(spark):
